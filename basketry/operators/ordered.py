@@ -1,0 +1,120 @@
+"""Order-dependent calculations over groups of any size.
+
+A window sends its whole group to one task. Ordinary groups get just that. Hot groups are cut
+into ordered pieces by a range shuffle; the window runs within each piece, and one summary row
+per piece carries its outcome over to the pieces that follow.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from basketry.operators.skew import hot_groups, null_safe_join, split_hot
+from basketry.sources.scratch import materialize
+
+_PIECE = "_piece"
+
+
+def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # Range bounds differ from run to run, so the pieces are stored before they are read twice.
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn(_PIECE, F.spark_partition_id()))
+
+
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``previous_COLUMN`` from the row directly before. ``order`` must have no ties."""
+    values = F.struct(*columns)
+
+    def lagged(*partition: str) -> Column:
+        return F.lag(values).over(Window.partitionBy(*partition).orderBy(*order))
+
+    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    if hot is None:
+        linked = rows.withColumn("_previous", lagged(*keys))
+    else:
+        ordinary, large = split_hot(rows, hot, keys)
+        pieces = _cut_into_pieces(large, keys, order)
+        across = Window.partitionBy(*keys).orderBy(_PIECE)
+        carried = (
+            pieces.groupBy(*keys, _PIECE)
+            .agg(F.max_by(values, F.struct(*order)).alias("_last"))
+            .select(*keys, _PIECE, F.lag("_last").over(across).alias("_previous"))
+        )
+        linked = (
+            null_safe_join(pieces, carried, [*keys, _PIECE])
+            .withColumn("_previous", F.coalesce(lagged(*keys, _PIECE), "_previous"))
+            .unionByName(ordinary.withColumn("_previous", lagged(*keys)))
+        )
+    unpacked = (f"_previous.{column} AS previous_{column}" for column in columns)
+    return linked.selectExpr(*rows.columns, *unpacked)
+
+
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measure: str
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "before": F.coalesce(F.sum(measure).over(earlier), F.lit(0)),
+            "total": F.sum(measure).over(whole),
+        }
+    )
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add up rows that tie in ``order``, then lay each group out along the first of ``sums``.
+
+    The result has one row per group and ``order`` value with the named ``sums``. ``before`` is
+    the first sum over the group's earlier rows, and ``total`` over all its rows.
+    """
+    measure = next(iter(sums))
+
+    def merge_ties(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, *order).agg(
+            *(F.sum(value).alias(name) for name, value in sums.items())
+        )
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        return _accumulate(merge_ties(part.repartition(*keys)), keys, order, measure)
+
+    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    if hot is None:
+        return in_one_task(rows)
+    ordinary, large = split_hot(rows, hot, keys)
+    pieces = _cut_into_pieces(merge_ties(large), keys, order)
+    piece_sums = pieces.groupBy(*keys, _PIECE).agg(F.sum(measure).alias(measure))
+    carried = _accumulate(piece_sums, keys, [_PIECE], measure).selectExpr(
+        *keys, _PIECE, "before AS _carried", "total"
+    )
+    within = _accumulate(pieces, [*keys, _PIECE], order, measure).drop("total")
+    return in_one_task(ordinary).unionByName(
+        null_safe_join(within, carried, [*keys, _PIECE])
+        .withColumn("before", F.expr("_carried + before"))
+        .drop(_PIECE, "_carried")
+    )
+
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies a limit on a row number in every map task too, so a hot group sends only ``n``
+    rows per task into the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    ranked = rows.withColumn("place", place).where(F.col("place") <= n)
+    return ranked.withColumn("place", F.col("place").cast("bigint"))

@@ -1,0 +1,63 @@
+"""Exact quantiles of groups that are far too large to sort in one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from basketry.functions.years import named
+from basketry.operators.ordered import running_totals
+from basketry.operators.skew import salted_join
+from basketry.sources.scratch import materialize
+
+# Bins are about 0.1% wide. Even the whole range of doubles needs only 1.5 million of them.
+_BINS_PER_LOG_UNIT = 1024
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """One row per group with each named quantile of the positive ``value``, interpolated linearly.
+
+    Spark's ``percentile`` holds a whole group in one buffer. Here a first pass counts values
+    into logarithmic bins, which shows the few bins that hold the wanted ranks. A second pass
+    orders only the distinct values of those bins. Null is a key like any other.
+    """
+    binned = rows.selectExpr(*keys, value, f"floor(ln({value}) * {_BINS_PER_LOG_UNIT}) AS bin")
+    positions = {name: f"({fraction}D * (n_values - 1))" for name, fraction in fractions.items()}
+
+    group = Window.partitionBy(*keys)
+    lower_bins = group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    holds_a_rank = " OR ".join(
+        f"(floor({position}) < below + count AND ceil({position}) >= below)"
+        for position in positions.values()
+    )
+    wanted_bins = materialize(
+        binned.groupBy(*keys, "bin")
+        .count()
+        .withColumn("below", F.coalesce(F.sum("count").over(lower_bins), F.lit(0)))
+        .withColumn("n_values", F.sum("count").over(group))
+        .where(holds_a_rank)
+        .drop("count")
+    )
+
+    candidates = salted_join(binned, wanted_bins, [*keys, "bin"], null_safe=True)
+    ranked = running_totals(
+        candidates,
+        [*keys, "bin"],
+        [value, "below", "n_values"],
+        {"copies": F.lit(1)},
+        sized_by=binned,
+    )
+
+    def value_at(rank: str) -> str:
+        covers = f"{rank} - below - before BETWEEN 0 AND copies - 1"
+        return f"max(if({covers}, {value}, NULL))"
+
+    def interpolated(position: str) -> str:
+        low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        return f"{low} + max({position} - floor({position})) * ({high} - {low})"
+
+    return ranked.groupBy(*keys).agg(
+        *named(**{name: interpolated(position) for name, position in positions.items()})
+    )

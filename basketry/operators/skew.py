@@ -1,0 +1,123 @@
+"""Finding hot groups, and joins and shuffles that spread them over many tasks.
+
+Most baskets have a few dozen rows while one may hold a third of a table. Salting every group
+would multiply the small side of each join, so hot groups are found first and only they are
+split. Which groups count as hot decides how the work is spread and never what the result is.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+HOT_ROWS_SETTING = "spark.basketry.hotGroupRows"
+DEFAULT_HOT_ROWS = 100_000
+
+SLICE = "_slice"
+_N_SLICES = "_n_slices"
+_BYTES_PER_ROW = 100
+_PROBES_PER_HOT_GROUP = 100
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Size of the tables that ``rows`` are read from, as far as Spark knows it."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups too large for one task, ready to broadcast, or None if there are none.
+
+    A group is hot if it would fill half a shuffle partition by itself and has at least
+    ``spark.basketry.hotGroupRows`` rows. There can be at most two such groups per partition,
+    which bounds the list whatever the size of the data. Sizes are estimated from a thin probe
+    of the key columns; input that fits one task as a whole is not probed at all.
+    """
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if _input_bytes(rows) < least_rows * _BYTES_PER_ROW:
+        return None
+    most_groups = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _PROBES_PER_HOT_GROUP / least_rows)
+    key_rows = rows.select(*keys)
+    sizes = (
+        key_rows.sample(fraction, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg((F.count("*") / fraction).alias("n_rows"), F.grouping_id().alias("is_total"))
+        .where(F.col("n_rows") >= least_rows)
+        .orderBy(F.desc("is_total"), F.desc("n_rows"))
+        .take(1 + most_groups)
+    )
+    if not sizes:
+        return None
+    total, *groups = sizes
+    hot_rows = max(least_rows, total.n_rows / most_groups)
+    hot = [
+        (*group[: len(keys)], math.ceil(4 * group.n_rows / hot_rows))
+        for group in groups
+        if group.n_rows >= hot_rows
+    ]
+    schema = StructType([*key_rows.schema, StructField(_N_SLICES, IntegerType())])
+    return F.broadcast(spark.createDataFrame(hot, schema)) if hot else None
+
+
+def null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join in which null is a key like any other. The left key columns are kept."""
+    renamed = {key: f"_right_{key}" for key in on}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def split_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups and those of hot groups."""
+    return null_safe_join(rows, hot, keys, "anti"), null_safe_join(rows, hot, keys, "semi")
+
+
+def with_slice(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Add the salt: 0 in ordinary groups, a hash of ``spread_by`` in hot ones.
+
+    A hash, unlike a random number, sends a row to the same place when its task is retried.
+    """
+    salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col(_N_SLICES)), F.lit(0)).cast("int")
+    return null_safe_join(rows, hot, keys, "left").withColumn(SLICE, salt).drop(_N_SLICES)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, which may be skewed, to a ``lookup`` with few rows per key.
+
+    ``how`` is inner, left, semi or anti. The lookup is never forced into a broadcast, as it
+    grows with the data; Spark still chooses one when it knows the lookup to be small. If ``rows``
+    are costly to compute, ``sized_by`` names a cheaper frame with the same hot keys.
+    """
+    join = null_safe_join if null_safe else DataFrame.join
+    hot = hot_groups(rows if sized_by is None else sized_by, on)
+    if hot is None:
+        return join(rows, lookup, list(on), how)
+    every_slice = F.expr(f"explode(sequence(0, coalesce({_N_SLICES}, 1) - 1))")
+    copies = null_safe_join(lookup, hot, on, "left").withColumn(SLICE, every_slice).drop(_N_SLICES)
+    return join(with_slice(rows, hot, on, rows.columns), copies, [*on, SLICE], how).drop(SLICE)
+
+
+def cluster_unless_hot(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle once on ``keys``, so that later steps on these or finer keys need no shuffle.
+
+    If any group is hot the rows stay where they are, and each later aggregation shrinks them
+    on the map side before it shuffles on its own, finer keys.
+    """
+    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    return rows.repartition(*keys) if hot is None else rows

@@ -1,0 +1,49 @@
+"""Small file operations through Hadoop, so they work wherever Spark can read and write."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def finished_folders(spark: SparkSession, location: str) -> list[str]:
+    """Names of the subfolders that Spark has written completely."""
+    file_system, pattern = _resolve(spark, f"{location}/*/_SUCCESS")
+    markers = file_system.globStatus(pattern) or []
+    return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small control file, empty if there is none."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small control file, creating its folder if needed."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -1,0 +1,46 @@
+"""A stored long panel that takes corrections."""
+
+from pyspark.sql import DataFrame
+
+from basketry.defaults import BASKET
+from basketry.operators.revisions import apply_revisions, winning_revisions
+from basketry.operators.skew import salted_join
+from basketry.sources.change_log import AppendLog
+from basketry.sources.store import TableStore
+from basketry.sources.tables import SCHEMAS
+
+_WINNERS = (
+    "basket_id bigint, item string, year bigint, revised_at timestamp_ntz, revision_id bigint, "
+    "is_delete boolean, category string, price double, weight double"
+)
+
+
+class RevisedPanel:
+    """The panel as first stored, and the winning revisions of every feed merged since.
+
+    A merge writes only the feed, however large the panel is. Deletes are kept with their time,
+    so an older revision that comes late undoes nothing, and merging a feed twice, or in pieces in
+    any order, gives the same table.
+    """
+
+    def __init__(self, store: TableStore, name: str = "panel"):
+        self._original = AppendLog(store, f"{name}/original", SCHEMAS["basket_panel"])
+        self._revisions = AppendLog(store, f"{name}/revisions", _WINNERS)
+
+    def initialise(self, panel: DataFrame) -> None:
+        """Store the unrevised panel, unless one is stored already."""
+        self._original.append(0, panel)
+
+    def merge(self, revisions: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge a feed, wholly or if stopped not at all, and return the baskets it revises."""
+        if version is None:
+            version = self._revisions.last_version() + 1
+        stored = self._revisions.append(version, winning_revisions(revisions))
+        return stored.select(*BASKET).distinct()
+
+    def read(self, baskets: DataFrame | None = None) -> DataFrame:
+        """The merged panel, or only the part for the given distinct ``baskets``."""
+        sides = [self._original.read(), self._revisions.read()]
+        if baskets is not None:
+            sides = [salted_join(side, baskets, BASKET, "semi") for side in sides]
+        return apply_revisions(*sides)

@@ -1,0 +1,60 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that every executor can reach.
+
+    A temporary folder stands in only when Spark runs on one machine and none is set.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused location. All of an application's lie under one folder, named after its id."""
+    application = f"basketry-{spark.sparkContext.applicationId}"
+    return f"{shared_dir(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage.
+
+    A written table is used rather than a checkpoint because its readers get column pruning and
+    its true size, which lets Spark broadcast it exactly when it is small enough.
+    """
+    spark = rows.sparkSession
+    location = new_folder(spark, "scratch")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and count the rows that meet ``condition`` in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count_if(condition).alias("n")))
+    return stored, observation.get["n"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block that uses them twice. Lost parts are redone."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
