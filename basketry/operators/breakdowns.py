@@ -173,7 +173,7 @@ def top_items(
         .withColumn("contribution", F.expr("share * price_change"))
         .where("contribution IS NOT NULL")
     )
-    order = [F.round(F.abs("contribution"), RANKING_DECIMALS).desc(), F.asc("item")]
+    order = [F.rint(F.abs("contribution") * 10**RANKING_DECIMALS).desc(), F.asc("item")]
     return top_rows(candidates, [*by, "year"], order, n).select(
         *by, "year", "place", "item", "category", "price_change", "contribution"
     )

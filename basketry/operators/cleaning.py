@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from basketry.defaults import YEARS
 from basketry.functions.csv_cells import split_cells, unquote, without_carriage_return
 from basketry.functions.numbers import parse_decimal, strip_price
-from basketry.functions.years import named, per_year
-from basketry.sources.deliveries import IS_DATA_LINE, basket_layout
+from basketry.sources.deliveries import basket_layout, data_lines, typed_rows
 
 _TEXT_CELLS = 2
 
@@ -33,26 +32,23 @@ def clean_price_lines(
     cells. In a cleaned ``line_text`` an unreadable price is empty and all other cells are as they
     were written. Beside it stand ``item``, the typed prices and ``n_unreadable``.
     """
-    n_years, n_cells = len(years), len(basket_layout(years).columns)
-    written = split_cells(without_carriage_return(F.col("line_text")), keep_quotes=True)
-    split = lines.where(f"file_kind = 'basket' AND {IS_DATA_LINE}").withColumn("cells", written)
-    well_shaped = F.array_size("cells").eqNullSafe(n_cells)
-    rewritten = f"""concat(slice(cells, 1, {_TEXT_CELLS}), plain,
-                           slice(cells, {_TEXT_CELLS + n_years + 1}, {n_years}))"""
+    layout, n_years = basket_layout(years), len(years)
+    text = without_carriage_return(F.col("line_text"))
+    already_plain = F.col("line_text").rlike(layout.plain_line_pattern())
+    written = split_cells(text, keep_quotes=True)
+    well_shaped = already_plain | F.array_size(written).eqNullSafe(len(layout.columns))
+    rewritten = f"""array_join(concat(slice(written, 1, {_TEXT_CELLS}), plain,
+                               slice(written, {_TEXT_CELLS + n_years + 1}, {n_years})), ',', '')"""
+    n_lost = "array_size(array_remove(prices, '')) - array_size(array_compact(plain))"
+    candidates = data_lines(lines, layout)
     cleaned = (
-        split.where(well_shaped)
-        .withColumn("prices", F.transform(F.slice("cells", _TEXT_CELLS + 1, n_years), unquote))
+        candidates.where(well_shaped)
+        .withColumn("written", F.when(~already_plain, written))
+        .withColumn("prices", F.transform(F.slice("written", _TEXT_CELLS + 1, n_years), unquote))
         .withColumn("plain", F.transform("prices", _plain_price))
-        .select(
-            "delivery_id",
-            "file_kind",
-            "line_no",
-            *named(line_text=f"array_join({rewritten}, ',', '')"),
-            F.nullif(unquote(F.get("cells", 0)), F.lit("")).alias("item"),
-            *per_year(years, lambda y: {f"price_{y}": f"double(plain[{years.index(y)}])"}),
-            *named(
-                n_unreadable="bigint(size(array_remove(prices, '')) - size(array_compact(plain)))"
-            ),
-        )
+        .withColumn("line_text", F.coalesce(F.expr(rewritten), text))
+        .withColumn("n_unreadable", F.expr(f"coalesce({n_lost}, 0L)"))
     )
-    return cleaned, split.where(~well_shaped).drop("cells")
+    typed = typed_rows(cleaned, layout, keep=[*lines.columns, "n_unreadable"])
+    columns = [*lines.columns, "item", *(f"price_{year}" for year in years), "n_unreadable"]
+    return typed.select(*columns), candidates.where(~well_shaped)

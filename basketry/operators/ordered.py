@@ -50,6 +50,7 @@ def with_previous(
         linked = (
             null_safe_join(pieces, carried, [*keys, _PIECE])
             .withColumn("_previous", F.coalesce(lagged(*keys, _PIECE), "_previous"))
+            .drop(_PIECE)
             .unionByName(ordinary.withColumn("_previous", lagged(*keys)))
         )
     unpacked = (f"_previous.{column} AS previous_{column}" for column in columns)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET
-from basketry.functions.years import named
+from basketry.functions.years import named, stack
 from basketry.operators.relatives import item_years, with_base_values, with_prior_values
 from basketry.operators.screening import first_reason
-from basketry.operators.series import chain_product, seed_base_link, with_growth
+from basketry.operators.series import chain_product, with_growth
 
 
 def yearly_levels(
@@ -80,20 +80,40 @@ def fixed_index(panel: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BAS
     return with_growth(fixed_levels(item_years(panel, by), base, by), {"index_fixed": "yoy"}, by)
 
 
-def chained_index(panel: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BASKET) -> DataFrame:
-    """Screened ``year, link, index_chain, yoy``: the base year and each later year with rows."""
-    levels = yearly_levels(item_years(panel.where(F.col("year") >= base), by), base, by)
-    links = seed_base_link(levels, panel, base, by).withColumn(
-        "nonpositive_link", F.col("link") <= 0
+def chained_levels(cells: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BASKET) -> DataFrame:
+    """Screened ``year, link, index_chain, yoy`` of merged cells.
+
+    Every basket gets the base year, whatever years it has, and each later year with cells.
+    Years before the base have no effect, not even through their faults.
+    """
+    faults = {
+        "repeated_item": F.expr(f"year >= {base} AND repeated_item"),
+        "zero_prior_price": F.expr(f"year > {base} AND zero_prior_price"),
+        "nonpositive_link": F.expr("link <= 0"),
+    }
+    # A basket's first row also gives rise to its base-year row, which saves a second scan.
+    seeded = stack(
+        [
+            {"year": f"{base}L", "link": "1D", "wanted": "place = 1"},
+            {"year": "bigint(year)", "link": "link", "wanted": f"year > {base}"},
+        ]
+    )
+    links = (
+        _screen(yearly_levels(cells, base, by).withColumns(faults), list(faults), by)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy("year")))
+        .select(*by, seeded, "refusal")
+        .where("wanted")
     )
-    faults = ["repeated_item", "zero_prior_price", "nonpositive_link"]
-    # The panel's own base-year row has no link. It only reports faults, then yields to the seed.
-    screened = _screen(links, faults, by).where(f"year > {base} OR link IS NOT NULL")
-    return with_growth(chain_product(screened, by), {"index_chain": "yoy"}, by).select(
+    return with_growth(chain_product(links, by), {"index_chain": "yoy"}, by).select(
         *by, "year", "link", "index_chain", "yoy", "refusal"
     )
 
 
+def chained_index(panel: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BASKET) -> DataFrame:
+    """:func:`chained_levels` of a panel."""
+    return chained_levels(item_years(panel, by), base, by)
+
+
 def unit_value_indices(
     panel: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BASKET
 ) -> DataFrame:

@@ -6,7 +6,7 @@ The windows here run over one item of one basket. They expect one row per year,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET
@@ -20,10 +20,8 @@ def _item_history(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by, "item").orderBy("year")
 
 
-def item_years(
-    panel: DataFrame, by: Sequence[str] = BASKET, counts: Sequence[Column] = ()
-) -> DataFrame:
-    """Merge a panel into cells: one per basket, item and year, with ``n_rows`` and any ``counts``.
+def item_years(panel: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
+    """Merge a panel into cells: one per basket, item and year, with its ``n_rows``.
 
     Weights add up, so totals still include rows without an item. The price of a cell with
     several rows is never used, because a repeated item refuses its basket.
@@ -31,7 +29,7 @@ def item_years(
     return (
         cluster_unless_hot(panel, [*by, "item"])
         .groupBy(*by, "item", "year")
-        .agg(*named(n_rows="count(*)", price="max(price)", weight="sum(weight)"), *counts)
+        .agg(*named(n_rows="count(*)", price="max(price)", weight="sum(weight)"))
     )
 
 

@@ -13,58 +13,77 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import named, stack
 from basketry.operators.panel_index import fixed_levels
-from basketry.operators.relatives import item_years
-from basketry.operators.skew import salted_join
+from basketry.operators.skew import cluster_unless_hot, salted_join
 
 PANEL_KEY = (*BASKET, "item", "year")
-_VALUES = ("category", "price", "weight")
-_LATEST = f"max(struct(revised_at, revision_id, is_delete, {', '.join(_VALUES)}))"
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """The revision that holds for each key. Deletes stay, so that they keep outranking others."""
-    return revisions.groupBy(*PANEL_KEY).agg(*named(winner=_LATEST)).select(*PANEL_KEY, "winner.*")
+    winner = "max(struct(revised_at, revision_id, is_delete, category, price, weight))"
+    return revisions.groupBy(*PANEL_KEY).agg(*named(winner=winner)).select(*PANEL_KEY, "winner.*")
 
 
 def apply_revisions(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     """The panel with revised keys replaced or deleted; ``revision_id`` is null on other rows."""
-    columns = [*PANEL_KEY, *_VALUES]
+    columns = [*PANEL_KEY, "category", "price", "weight"]
     revised_keys = revisions.select(*PANEL_KEY).distinct()
     untouched = salted_join(panel.select(*columns), revised_keys, PANEL_KEY, "anti")
     replaced = winning_revisions(revisions).where("NOT is_delete").select(*columns, "revision_id")
     return untouched.unionByName(replaced, allowMissingColumns=True)
 
 
+def _with_winners(panel: DataFrame, revisions: DataFrame, **known: str) -> DataFrame:
+    """One row per key: its panel cell, and the winner among the revisions of each condition.
+
+    Panel and feed go through one shuffle together, the same that an index needs anyway.
+    """
+    winner = "max(struct(revised_at, revision_id, is_delete, price, weight))"
+    unrevised = "FILTER (WHERE revision_id IS NULL)"
+    rows = panel.unionByName(revisions, allowMissingColumns=True)
+    return (
+        cluster_unless_hot(rows, [*BASKET, "item"])
+        .groupBy(*PANEL_KEY)
+        .agg(
+            *named(
+                n_rows=f"count(*) {unrevised}",
+                price=f"max(price) {unrevised}",
+                weight=f"sum(weight) {unrevised}",
+                **{name: f"{winner} FILTER (WHERE {sql})" for name, sql in known.items()},
+            )
+        )
+    )
+
+
+def _cell_under(winner: str) -> dict[str, str]:
+    return {
+        "n_rows": f"if({winner} IS NULL, n_rows, if({winner}.is_delete, 0, 1))",
+        "n_revised": f"if({winner} IS NULL, 0L, 1L)",
+        "price": f"if({winner} IS NULL, price, {winner}.price)",
+        "weight": f"if({winner} IS NULL, weight, {winner}.weight)",
+    }
+
+
+def revised_cells(panel: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The cells of the revised panel, as the index operators take them, with ``n_revised``."""
+    keys = _with_winners(panel, revisions, winner="revision_id IS NOT NULL")
+    return keys.select(*PANEL_KEY, *named(**_cell_under("winner"))).where("n_rows > 0")
+
+
 def fixed_index_vintages(
     panel: DataFrame, revisions: DataFrame, dates: Sequence[datetime.date], base: int = BASE_YEAR
 ) -> DataFrame:
     """The fixed index from the revisions received before each date, and its change since the last.
 
-    A key carries its state at all dates through the shuffles in one row, and is spread out by
-    date only afterwards, so more dates cost computation but no more traffic per panel row.
+    Keys are spread out by date only after the shuffle, so more dates cost no more traffic.
     """
     dates = sorted(dates)
-    known = {
-        f"known_{number}": f"{_LATEST} FILTER (WHERE received_at < TIMESTAMP_NTZ '{date}')"
-        for number, date in enumerate(dates)
-    }
+    known = {f"known_{n}": f"received_at < TIMESTAMP_NTZ '{date}'" for n, date in enumerate(dates)}
     states = stack(
-        {
-            "vintage": str(number),
-            "as_of": f"DATE '{date}'",
-            "n_rows": f"if({winner} IS NULL, n_rows, if({winner}.is_delete, 0, 1))",
-            "price": f"if({winner} IS NULL, price, {winner}.price)",
-            "weight": f"if({winner} IS NULL, weight, {winner}.weight)",
-        }
-        for number, (date, winner) in enumerate(zip(dates, known))
-    )
-    cells = (
-        item_years(panel)
-        .join(revisions.groupBy(*PANEL_KEY).agg(*named(**known)), list(PANEL_KEY), "full")
-        .repartition(*BASKET, "item")
-        .select(*PANEL_KEY, states)
-        .where("n_rows > 0")
+        {"vintage": str(n), "as_of": f"DATE '{date}'", **_cell_under(f"known_{n}")}
+        for n, date in enumerate(dates)
     )
+    cells = _with_winners(panel, revisions, **known).select(*PANEL_KEY, states).where("n_rows > 0")
     levels = fixed_levels(cells, base, [*BASKET, "vintage", "as_of"]).where("refusal IS NULL")
     date_before = Window.partitionBy(*BASKET, "year").orderBy("vintage").rangeBetween(-1, -1)
     change = F.col("index_fixed") - F.max("index_fixed").over(date_before)

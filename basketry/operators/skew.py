@@ -6,11 +6,12 @@ split. Which groups count as hot decides how the work is spread and never what t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 HOT_ROWS_SETTING = "spark.basketry.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -19,6 +20,8 @@ SLICE = "_slice"
 _N_SLICES = "_n_slices"
 _BYTES_PER_ROW = 100
 _PROBES_PER_HOT_GROUP = 100
+_SLICES_PER_HOT_SIZE = 8
+_MOST_LISTED_IDS = 5_000
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -27,6 +30,12 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups too large for one task, ready to broadcast, or None if there are none.
 
@@ -55,12 +64,14 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     total, *groups = sizes
     hot_rows = max(least_rows, total.n_rows / most_groups)
     hot = [
-        (*group[: len(keys)], math.ceil(4 * group.n_rows / hot_rows))
+        {**group.asDict(), _N_SLICES: math.ceil(_SLICES_PER_HOT_SIZE * group.n_rows / hot_rows)}
         for group in groups
         if group.n_rows >= hot_rows
     ]
-    schema = StructType([*key_rows.schema, StructField(_N_SLICES, IntegerType())])
-    return F.broadcast(spark.createDataFrame(hot, schema)) if hot else None
+    if not hot:
+        return None
+    schema = to_arrow_schema(key_rows.schema).append(pa.field(_N_SLICES, pa.int32()))
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(hot, schema)))
 
 
 def null_safe_join(
@@ -98,11 +109,14 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``lookup`` with few rows per key.
 
-    ``how`` is inner, left, semi or anti. The lookup is never forced into a broadcast, as it
-    grows with the data; Spark still chooses one when it knows the lookup to be small. If ``rows``
-    are costly to compute, ``sized_by`` names a cheaper frame with the same hot keys.
+    ``how`` is inner, left, semi or anti. A lookup within Spark's broadcast threshold is
+    broadcast, and skew is then harmless. A larger one is shuffled, with the rows of hot keys
+    salted and their lookup rows copied to every slice. If ``rows`` are costly to compute,
+    ``sized_by`` names a cheaper frame with the same hot keys.
     """
     join = null_safe_join if null_safe else DataFrame.join
+    if _fits_broadcast(lookup):
+        return join(rows, F.broadcast(lookup), list(on), how)
     hot = hot_groups(rows if sized_by is None else sized_by, on)
     if hot is None:
         return join(rows, lookup, list(on), how)
@@ -111,6 +125,19 @@ def salted_join(
     return join(with_slice(rows, hot, on, rows.columns), copies, [*on, SLICE], how).drop(SLICE)
 
 
+def group_filter(groups: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose integer ``key`` occurs in ``groups``.
+
+    A few ids become a predicate that Parquet scans use to skip data. More are joined.
+    """
+    ids = groups.select(key).distinct()
+    listed = ids.take(_MOST_LISTED_IDS + 1)
+    if len(listed) > _MOST_LISTED_IDS:
+        return lambda rows: salted_join(rows, ids, [key], "semi")
+    predicate = f"{key} IN ({', '.join(f'{row[key]:d}L' for row in listed) or 'NULL'})"
+    return lambda rows: rows.where(predicate)
+
+
 def cluster_unless_hot(
     rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:

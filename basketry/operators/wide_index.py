@@ -28,7 +28,7 @@ def laspeyres(year: int, weight_year: int) -> str:
 
 
 def _any_item(condition: str) -> str:
-    return f"bool_or(item IS NOT NULL AND ({condition}))"
+    return f"count_if(item IS NOT NULL AND ({condition})) > 0"
 
 
 def with_repeat_markers(wide: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
@@ -179,10 +179,10 @@ def indices_by_base_year(
     return (
         with_repeat_markers(wide, by)
         .groupBy(*by)
-        .agg(F.count("extra_rows").alias("n_repeated"), *per_year(years, sums))
-        .where("n_repeated = 0")
+        .agg(*named(n_items="count(item)", n_repeated="count(extra_rows)"), *per_year(years, sums))
+        .where("n_items > 0 AND n_repeated = 0")
         .select(*by, rows)
-        .where("zero_price IS NOT TRUE")
+        .where("NOT zero_price")
         .withColumn("rebased_index", F.try_divide("index_fixed", "anchor_level"))
         .drop("anchor_level", "zero_price")
     )

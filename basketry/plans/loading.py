@@ -14,7 +14,7 @@ def _load(store: TableStore, lines: DataFrame, layout: deliveries.Layout) -> Dat
     """Check every cell in one pass, then type the lines of the sound files in a second."""
     checked = deliveries.check_lines(lines.where(f"file_kind = '{layout.kind}'"), layout)
     refused = store.replace(f"{layout.kind}_refused", deliveries.refused_files(checked))
-    return store.replace(layout.kind, deliveries.load_accepted(checked, layout, refused))
+    return store.replace(layout.kind, deliveries.load_accepted(lines, layout, refused))
 
 
 def load_basket_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

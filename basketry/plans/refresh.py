@@ -115,7 +115,7 @@ class Refresh:
         verdicts = self._work.replace("files", deliveries.summarise_files(checked))
         loaded = {
             layout.kind: deliveries.load_accepted(
-                checked, layout, refused=verdicts.where(f"{layout.kind}_fault IS NOT NULL")
+                self.lines, layout, refused=verdicts.where(f"{layout.kind}_fault IS NOT NULL")
             )
             for layout in layouts
         }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
-from basketry.operators import panel_index
+from basketry.operators.panel_index import chained_levels
 from basketry.operators.revisions import fixed_index_vintages
 from basketry.operators.screening import accepted, refusals
 from basketry.operators.wide_index import chained_series, extend_chain, summarise_baskets
@@ -41,7 +41,7 @@ class StoredChainedIndex:
         )
         self.panel.initialise(panel)
         if self.index.last_version() < 0:
-            self.index.upsert(0, accepted(panel_index.chained_index(self.panel.read())))
+            self.index.upsert(0, accepted(chained_levels(self.panel.cells())))
 
     def update(self, revisions: DataFrame) -> DataFrame:
         """Merge a feed and redo the baskets it names, which are returned.
@@ -49,7 +49,7 @@ class StoredChainedIndex:
         Repeating an update, finished or stopped, leaves the same rows.
         """
         revised = self.panel.merge(revisions)
-        levels = accepted(panel_index.chained_index(self.panel.read(revised)))
+        levels = accepted(chained_levels(self.panel.cells(revised)))
         self.index.upsert(self.index.last_version() + 1, levels, replacing=revised)
         return revised
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.defaults import DELIVERY, YEARS
-from basketry.functions.csv_cells import split_cells, without_carriage_return
+from basketry.functions.csv_cells import CELL, split_cells, without_carriage_return
 from basketry.functions.numbers import parse_decimal, parse_integer
 from basketry.functions.years import measure_columns, named, stack
 from basketry.operators.skew import salted_join
@@ -21,9 +21,15 @@ from basketry.sources.csv_files import read_lines
 from basketry.sources.tables import SCHEMAS
 
 # Line 1 is a header whatever it says, and empty lines carry nothing.
-IS_DATA_LINE = r"line_no <> 1 AND line_text NOT IN ('', '\r')"
+_IS_DATA_LINE = r"line_no <> 1 AND line_text NOT IN ('', '\r')"
 
 _PARSERS = {"double": parse_decimal, "bigint": parse_integer}
+# Cells that are readable on sight: numbers without decoration and too short to overflow.
+_PLAIN_CELLS = {
+    "string": CELL,
+    "double": r"(?:-?[0-9]{1,99}+(?:\.[0-9]*+)?+)?+",
+    "bigint": r"[0-9]{0,18}+",
+}
 
 
 @dataclass(frozen=True)
@@ -33,8 +39,16 @@ class Layout:
     kind: str
     columns: tuple[tuple[str, str], ...]
 
+    def plain_line_pattern(self) -> str:
+        """Matches most sound lines and no bad one, at far less cost than reading the cells."""
+        cells = ",".join(_PLAIN_CELLS[data_type] for _, data_type in self.columns)
+        return rf"\A{cells}\r?\z"
+
     def first_unreadable(self, cells: Column) -> Column:
-        """Position, from 1, of the first non-empty cell that is not of its type, or null."""
+        """Position, from 1, of the first non-empty cell that is not of its type.
+
+        It is 0 if there is none, and null if the cells do not fit the layout at all.
+        """
 
         def unreadable(cell: Column, index: Column) -> Column:
             verdict = F.when(cell == "", False)
@@ -44,7 +58,8 @@ class Layout:
                     verdict = verdict.when(index.isin(positions), parse(cell).isNull())
             return verdict
 
-        return F.array_position(F.transform(cells, unreadable), True)
+        fits = F.array_size(cells) == len(self.columns)
+        return F.when(fits, F.array_position(F.transform(cells, unreadable), True))
 
 
 def basket_layout(years: Sequence[int] = YEARS) -> Layout:
@@ -80,31 +95,28 @@ def read_deliveries(spark: SparkSession, location: str, input_format: str = "lin
     )
 
 
+def _cells() -> Column:
+    return split_cells(without_carriage_return(F.col("line_text")))
+
+
 def check_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
-    """Add ``cells``, ``reason`` and ``cell_no`` to the data lines of the given kinds of file.
+    """Add ``reason`` and ``cell_no``, which are null except on bad lines of the given kinds.
 
-    ``reason`` is ``bad_shape`` for broken quoting or a wrong number of cells, ``not_a_number``
-    if cell ``cell_no`` cannot be read, and null on sound lines. All three are null on other lines.
+    ``reason`` is ``bad_shape`` for broken quoting or a wrong number of cells, and
+    ``not_a_number`` if cell ``cell_no`` cannot be read.
     """
-    kind, cells = F.col("file_kind"), F.col("cells")
-    is_data = F.expr(IS_DATA_LINE) & kind.isin([layout.kind for layout in layouts])
-    unreadable_at = F.coalesce(
-        *(
-            F.when(
-                (kind == layout.kind) & (F.array_size(cells) == len(layout.columns)),
-                layout.first_unreadable(cells),
-            )
-            for layout in layouts
+    position = F.when(~F.expr(_IS_DATA_LINE), 0)
+    for layout in layouts:
+        suspect = ~F.col("line_text").rlike(layout.plain_line_pattern())
+        position = position.when(
+            (F.col("file_kind") == layout.kind) & suspect, layout.first_unreadable(_cells())
         )
-    )
-    reason = F.expr(
-        "CASE WHEN cell_no IS NULL THEN 'bad_shape' WHEN cell_no > 0 THEN 'not_a_number' END"
-    )
-    text = without_carriage_return(F.col("line_text"))
-    return (
-        lines.withColumn("cells", F.when(is_data, split_cells(text)))
-        .withColumn("cell_no", unreadable_at)
-        .withColumns({"reason": F.when(is_data, reason), "cell_no": F.expr("nullif(cell_no, 0)")})
+    # Passing the position through a generator makes Spark work it out once per line. As a plain
+    # column it would be copied into every filter and expression that depends on it.
+    return lines.select("*", F.explode(F.array(position.otherwise(0))).alias("at")).selectExpr(
+        *lines.columns,
+        "CASE WHEN at IS NULL THEN 'bad_shape' WHEN at > 0 THEN 'not_a_number' END AS reason",
+        "nullif(at, 0) AS cell_no",
     )
 
 
@@ -134,23 +146,29 @@ def refused_files(checked: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame
     )
 
 
-def typed_rows(checked: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
-    """The declared columns of every data line of one kind. Empty cells are null.
+def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of one kind of file, without headers and empty lines."""
+    return lines.where(f"file_kind = '{layout.kind}' AND {_IS_DATA_LINE}")
+
+
+def typed_rows(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """The declared columns of :func:`data_lines`. Empty cells are null.
 
-    Cells are cast without being checked again, so files with bad lines must be left out.
+    Cells are cast without being checked, so the rows of files with bad lines must not be used.
     """
-    values = (
-        f"try_cast(nullif(get(cells, {index}), '') AS {data_type}) AS {name}"
-        for index, (name, data_type) in enumerate(layout.columns)
-    )
-    data_lines = checked.where(f"file_kind = '{layout.kind}' AND {IS_DATA_LINE}")
-    return data_lines.selectExpr(*keep, *values)
+
+    def value(index: int, data_type: str) -> str:
+        cell = f"get(cells, {index})"
+        return f"if({cell} = '', NULL, try_cast({cell} AS {data_type}))"
+
+    values = (f"{value(at, kind)} AS {name}" for at, (name, kind) in enumerate(layout.columns))
+    return lines.withColumn("cells", _cells()).selectExpr(*keep, *values)
 
 
-def load_accepted(checked: DataFrame, layout: Layout, refused: DataFrame) -> DataFrame:
+def load_accepted(lines: DataFrame, layout: Layout, refused: DataFrame) -> DataFrame:
     """Typed rows, with ``delivery_id`` and ``line_no``, of all deliveries not in ``refused``."""
-    rows = typed_rows(checked, layout, keep=[*DELIVERY, "line_no"])
-    return salted_join(rows, refused.select(*DELIVERY), DELIVERY, "anti")
+    sound = salted_join(data_lines(lines, layout), refused.select(*DELIVERY), DELIVERY, "anti")
+    return typed_rows(sound, layout, keep=[*DELIVERY, "line_no"])
 
 
 def load_faults(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -176,7 +194,7 @@ def _read_strictly(spark: SparkSession, location: str, layout: Layout) -> DataFr
     complaint = F.format_string("%s, line %d: %s", "file_path", "line_no", "reason")
     # As a filter the check runs on every line, whichever columns the query goes on to use.
     sound = checked.where(F.assert_true(F.col("reason").isNull(), complaint).isNull())
-    return typed_rows(sound, layout)
+    return typed_rows(data_lines(sound, layout), layout)
 
 
 def read_basket_csv(spark: SparkSession, location: str, years: Sequence[int] = YEARS) -> DataFrame:

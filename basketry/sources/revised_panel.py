@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from basketry.defaults import BASKET
-from basketry.operators.revisions import apply_revisions, winning_revisions
-from basketry.operators.skew import salted_join
+from basketry.operators.revisions import apply_revisions, revised_cells, winning_revisions
+from basketry.operators.skew import group_filter
 from basketry.sources.change_log import AppendLog
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS
@@ -38,9 +38,13 @@ class RevisedPanel:
         stored = self._revisions.append(version, winning_revisions(revisions))
         return stored.select(*BASKET).distinct()
 
-    def read(self, baskets: DataFrame | None = None) -> DataFrame:
-        """The merged panel, or only the part for the given distinct ``baskets``."""
+    def read(self) -> DataFrame:
+        """The merged panel."""
+        return apply_revisions(self._original.read(), self._revisions.read())
+
+    def cells(self, baskets: DataFrame | None = None) -> DataFrame:
+        """The merged panel as input to an index, for all baskets or only the given ones."""
         sides = [self._original.read(), self._revisions.read()]
         if baskets is not None:
-            sides = [salted_join(side, baskets, BASKET, "semi") for side in sides]
-        return apply_revisions(*sides)
+            sides = map(group_filter(baskets, "basket_id"), sides)
+        return revised_cells(*sides)

@@ -8,13 +8,14 @@ from basketry.defaults import BASE_YEAR, DELIVERY, LEVELS, YEARS
 from basketry.operators.comparison import compare
 from basketry.operators.delivery_index import summarise_deliveries
 from basketry.operators.screening import first_reason
-from basketry.operators.skew import salted_join
+from basketry.operators.skew import group_filter
 from basketry.operators.wide_index import both_series
 from basketry.sources.change_log import AppendLog, UpsertLog
 from basketry.sources.deliveries import (
     OFFICIAL_LAYOUT,
     basket_layout,
     check_lines,
+    data_lines,
     summarise_files,
     typed_rows,
 )
@@ -27,17 +28,16 @@ from basketry.streaming.job import StreamJob
 class DeliveryRefresh(StreamJob):
     """Keeps ``status`` and ``comparison`` current, redoing only deliveries that got new lines.
 
-    Each line is split and checked once, when it arrives. A delivery is ``waiting`` until both its
+    Each line is checked once, when it arrives. A delivery is ``waiting`` until both its
     files have a line, and then ``published`` or ``refused``; a later line can change either.
     """
 
     def __init__(self, store: TableStore, years: Sequence[int] = YEARS, base: int = BASE_YEAR):
         super().__init__(store)
         self.years, self.base = years, base
+        self.layouts = (basket_layout(years), OFFICIAL_LAYOUT)
         levels = ", ".join(f"{level} double" for level in LEVELS)
-        self.lines = AppendLog(
-            store, "lines", f"{SCHEMAS['delivery_lines']}, cells array<string>, reason string"
-        )
+        self.lines = AppendLog(store, "lines", f"{SCHEMAS['delivery_lines']}, reason string")
         self.comparison = UpsertLog(
             store,
             "comparison",
@@ -52,13 +52,14 @@ class DeliveryRefresh(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_lines(stream, basket_layout(self.years), OFFICIAL_LAYOUT)
+        return check_lines(stream, *self.layouts)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.lines.append(batch_id, batch).select(*DELIVERY).distinct()
-        lines = salted_join(self.lines.read(), touched, DELIVERY, "semi")
-        basket = typed_rows(lines, basket_layout(self.years), DELIVERY)
-        official = typed_rows(lines, OFFICIAL_LAYOUT, DELIVERY)
+        touched = group_filter(self.lines.append(batch_id, batch), "delivery_id")
+        lines = touched(self.lines.read())
+        basket, official = (
+            typed_rows(data_lines(lines, layout), layout, DELIVERY) for layout in self.layouts
+        )
         files = summarise_files(lines)
         status = first_reason(
             waiting="basket_fault LIKE 'missing%' OR official_fault LIKE 'missing%'",

@@ -8,7 +8,7 @@ from basketry.functions.years import all_positive, named
 from basketry.operators.ordered import with_previous
 from basketry.operators.quotes import BASKET_ITEM, IS_USABLE_QUOTE, observed_month, with_month_start
 from basketry.operators.screening import first_reason
-from basketry.operators.skew import salted_join
+from basketry.operators.skew import group_filter, salted_join
 from basketry.sources.change_log import AppendLog, UpsertLog
 from basketry.sources.scratch import cached
 from basketry.sources.store import TableStore
@@ -135,9 +135,8 @@ class LiveIndex(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.newest_quotes.append(batch_id, self._newest(batch))
-        touched = arrived.select(*BASKET).distinct()
-        items = salted_join(self.base_items.read(), touched, BASKET, "semi")
-        quotes = salted_join(self.newest_quotes.read(), touched, BASKET, "semi")
+        touched = group_filter(arrived, "basket_id")
+        items, quotes = touched(self.base_items.read()), touched(self.newest_quotes.read())
         quoted_weight = "sum(if(price IS NULL, NULL, weight))"
         levels = (
             items.join(self._newest(quotes), list(BASKET_ITEM), "left")

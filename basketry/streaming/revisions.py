@@ -1,11 +1,9 @@
 """A fixed index that follows a stream of panel corrections."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.operators.panel_index import fixed_levels
-from basketry.operators.relatives import item_years
 from basketry.operators.screening import accepted
 from basketry.sources.change_log import UpsertLog
 from basketry.sources.revised_panel import RevisedPanel
@@ -31,12 +29,12 @@ class RevisedIndex(StreamJob):
         )
         if self.index.last_version() < 0:
             self.panel.initialise(panel)
-            self.index.upsert(0, self._levels(self.panel.read()))
+            self.index.upsert(0, self._levels())
 
-    def _levels(self, panel: DataFrame) -> DataFrame:
-        cells = item_years(panel, counts=[F.count("revision_id").alias("n_revised")])
+    def _levels(self, baskets: DataFrame | None = None) -> DataFrame:
+        cells = self.panel.cells(baskets)
         return accepted(fixed_levels(cells, self.base, counts=["n_rows", "n_revised"]))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         revised = self.panel.merge(batch, batch_id)
-        self.index.upsert(batch_id + 1, self._levels(self.panel.read(revised)), replacing=revised)
+        self.index.upsert(batch_id + 1, self._levels(revised), replacing=revised)

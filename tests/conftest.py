@@ -5,6 +5,8 @@ import os
 import pytest
 
 from basketry.session import build_session
+from tests.awkward_data import write_awkward_tables
+from tests.support import AS_IF_HUGE, session_with
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,27 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    """Sample tables large enough to measure a model's accuracy on."""
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Tables built by the tests, full of nulls, zeros, ties, repeats and hot keys."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session that treats small tables as it would huge ones."""
+    return session_with(spark, AS_IF_HUGE)
+
+
+@pytest.fixture(params=["whole groups", "split groups"])
+def any_spark(request, spark, splitting_spark):
+    """Runs a test once on the plans for ordinary groups and once on those for hot ones."""
+    return spark if request.param == "whole groups" else splitting_spark

@@ -1,7 +1,6 @@
 """Building small tables, and comparing results with expected rows or with SQL."""
 
 import importlib
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,8 +10,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from basketry.operators.skew import HOT_ROWS_SETTING
 from basketry.sources.tables import SCHEMAS
 
+# Nothing is small enough to broadcast, and a few rows make a group hot.
+AS_IF_HUGE = {HOT_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -90,14 +93,19 @@ def assert_rows(result, expected):
     assert actual == [pytest.approx(row, abs=1e-6) for row in sorted(expected, key=key)]
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+def session_with(spark, values):
+    """A session of its own with the given settings."""
+    session = spark.newSession()
+    for name, value in values.items():
+        session.conf.set(name, value)
+    return session
+
+
+def to_pandas(result):
+    """A Spark result as a pandas frame, by way of Arrow."""
+    return result.toArrow().to_pandas()
+
+
+def load(data_dir, name):
+    """An input table as a pandas frame."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
