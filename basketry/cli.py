@@ -4,11 +4,10 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from basketry import plans
+from basketry import files, plans
 from basketry.defaults import BASE_YEAR, YEARS
 from basketry.plans.refresh import Refresh, RefreshSettings
 from basketry.session import build_session
-from basketry.sources import files
 from basketry.sources.store import TableStore
 
 

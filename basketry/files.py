@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so they work wherever Spark can read and write."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,11 +22,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def finished_folders(spark: SparkSession, location: str) -> list[str]:
-    """Names of the subfolders that Spark has written completely."""
-    file_system, pattern = _resolve(spark, f"{location}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching a glob pattern that Spark has written completely."""
+    file_system, path = _resolve(spark, f"{pattern}/_SUCCESS")
+    return [mark.getPath().getParent().getName() for mark in file_system.globStatus(path) or []]
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder, which alone is removed when the application ends."""
+    file_system, path = _resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return path.toString()
 
 
 def read_note(spark: SparkSession, location: str) -> str:

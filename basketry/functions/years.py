@@ -49,3 +49,9 @@ def stack_years(years: Iterable[int], cells: YearCells) -> Column:
 def all_positive(*columns: str) -> str:
     """SQL condition that every column is above zero."""
     return "({})".format(" AND ".join(f"{column} > 0" for column in columns))
+
+
+def positive_relative(year: int) -> str:
+    """SQL for the year's price over last year's, null unless both are positive."""
+    now, before = f"price_{year}", f"price_{year - 1}"
+    return f"if({all_positive(now, before)}, {now} / {before}, NULL)"

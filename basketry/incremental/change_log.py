@@ -3,7 +3,7 @@
 Parquet cannot update rows in place, and rewriting a table for every batch would cost as much as
 the table is large. Each change is therefore written once, to a folder of its own, and readers
 combine the folders. A folder counts only when Spark has marked it complete, and a complete
-version is never written again. A writer that was stopped can so simply repeat its last step.
+version is never written again, so a writer that was stopped can simply repeat its last step.
 """
 
 from collections.abc import Sequence
@@ -12,88 +12,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketry.operators.skew import salted_join
-from basketry.sources import files
+from basketry import files
+from basketry.scale.skew import salted_join
 from basketry.sources.store import TableStore
 
-SNAPSHOT_EVERY = 32
-
 
 class AppendLog:
     """A table to which each version adds rows.
 
-    After ``snapshot_every`` versions their rows are folded into a snapshot, from which readers
-    then start. Folders from before the newest snapshot are needed only to read old versions.
+    Files are sorted by ``sort_by``, so that reading a few such keys skips most of their pages.
     """
 
-    def __init__(
-        self, store: TableStore, name: str, schema: str, snapshot_every: int = SNAPSHOT_EVERY
-    ):
+    def __init__(self, store: TableStore, name: str, schema: str, sort_by: Sequence[str] = ()):
         self.spark = store.spark
         self.location = store.path(name)
         self.schema = StructType.fromDDL(schema)
-        self.snapshot_every = snapshot_every
-
-    def _numbers(self, kind: str, folders: Sequence[str]) -> list[int]:
-        return sorted(int(name.split("-")[1]) for name in folders if name.startswith(f"{kind}-"))
+        self.sort_by = sort_by
 
-    def last_version(self) -> int:
-        """The newest complete version, or -1 if there is none."""
-        folders = files.finished_folders(self.spark, self.location)
-        return max([-1, *self._numbers("version", folders), *self._numbers("snapshot", folders)])
-
-    def _folders(self, as_of: int | None) -> list[str]:
-        folders = files.finished_folders(self.spark, self.location)
-        newest = float("inf") if as_of is None else as_of
-        start = max([-1, *(n for n in self._numbers("snapshot", folders) if n <= newest)])
-        later = [f"version-{n}" for n in self._numbers("version", folders) if start < n <= newest]
-        return later if start < 0 else [f"snapshot-{start}", *later]
+    def _numbers(self, kind: str, as_of: int | None = None) -> list[int]:
+        names = files.finished_folders(self.spark, f"{self.location}/{kind}-*")
+        numbers = (int(name.removeprefix(f"{kind}-")) for name in names)
+        return sorted(number for number in numbers if as_of is None or number <= as_of)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         paths = (f"{self.location}/{folder}" for folder in folders)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, folder: str, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        rows = rows.select(*self.schema.names)
+        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.location}/{folder}"
+            f"{self.location}/{folder}", mode="overwrite"
         )
 
-    def _snapshot(self, version: int) -> DataFrame:
-        return self.read(version)
+    def last_version(self) -> int:
+        """The newest complete version, or -1 if there is none."""
+        return max(self._numbers("version"), default=-1)
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``version``, unless it is there already, and return what it holds."""
         if version > self.last_version():
             self._write(f"version-{version}", rows)
-            if len(self._folders(version)) > self.snapshot_every:
-                self._write(f"snapshot-{version}", self._snapshot(version))
         return self._scan([f"version-{version}"])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after version ``as_of``."""
-        return self._scan(self._folders(as_of))
+        return self._scan([f"version-{number}" for number in self._numbers("version", as_of)])
 
 
 class UpsertLog(AppendLog):
     """A table in which each version replaces or removes all rows of some non-null keys."""
 
-    def __init__(
-        self,
-        store: TableStore,
-        name: str,
-        schema: str,
-        key: Sequence[str],
-        snapshot_every: int = SNAPSHOT_EVERY,
-    ):
-        super().__init__(store, name, f"{schema}, _version bigint, _live boolean", snapshot_every)
-        self.key = list(key)
-
-    def _stamped(self, rows: DataFrame, version: int, live: str) -> DataFrame:
-        return rows.selectExpr("*", f"{version}L AS _version", f"{live} AS _live")
-
-    def _snapshot(self, version: int) -> DataFrame:
-        return self._stamped(self.read(version), version, live="true")
+    def __init__(self, store: TableStore, name: str, schema: str, key: Sequence[str]):
+        super().__init__(store, name, f"{schema}, _version bigint, _live boolean")
+        self.key = key
 
     def upsert(
         self,
@@ -107,19 +81,21 @@ class UpsertLog(AppendLog):
         A key is removed if its row meets the SQL condition ``remove_if``, or if it is in
         ``replacing`` and has no new rows.
         """
-        changes = self._stamped(rows, version, live=f"NOT ({remove_if})")
+        changes = _stamped(rows, version, live=f"({remove_if}) IS NOT TRUE")
         if replacing is not None:
-            removals = self._stamped(replacing.select(*self.key), version, live="false")
+            removals = _stamped(replacing.select(*self.key), version, live="false")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         return self.append(version, changes).where("_live").drop("_version", "_live")
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """Each key's rows from the newest version that mentions it.
 
-        Only keys changed since the first folder are looked up. While those are few, Spark
-        broadcasts them and the bulk of the table is read without a shuffle.
+        Only keys changed since the first folder are looked up. While those are few they are
+        broadcast, and the bulk of the table is read without a shuffle.
         """
-        folders = self._folders(as_of)
+        snapshots = self._numbers("snapshot", as_of)[-1:]
+        versions = (n for n in self._numbers("version", as_of) if n > max(snapshots, default=-1))
+        folders = [*(f"snapshot-{n}" for n in snapshots), *(f"version-{n}" for n in versions)]
         rows = self._scan(folders).where("_live")
         if len(folders) > 1:
             changed = self._scan(folders[1:]).groupBy(*self.key)
@@ -128,3 +104,13 @@ class UpsertLog(AppendLog):
                 "_version = coalesce(_newest, _version)"
             )
         return rows.select(*self.schema.names).drop("_version", "_live")
+
+    def compact(self) -> None:
+        """Store the current rows as a snapshot, so that readers can skip the versions before."""
+        version = self.last_version()
+        if version > max(self._numbers("snapshot"), default=-1):
+            self._write(f"snapshot-{version}", _stamped(self.read(version), version, live="true"))
+
+
+def _stamped(rows: DataFrame, version: int, live: str) -> DataFrame:
+    return rows.selectExpr("*", f"{version}L AS _version", f"{live} AS _live")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from basketry.defaults import BASKET
+from basketry.incremental.change_log import AppendLog
 from basketry.operators.revisions import apply_revisions, revised_cells, winning_revisions
-from basketry.operators.skew import group_filter
-from basketry.sources.change_log import AppendLog
+from basketry.scale.skew import group_filter
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS
 
@@ -24,8 +24,8 @@ class RevisedPanel:
     """
 
     def __init__(self, store: TableStore, name: str = "panel"):
-        self._original = AppendLog(store, f"{name}/original", SCHEMAS["basket_panel"])
-        self._revisions = AppendLog(store, f"{name}/revisions", _WINNERS)
+        self._original = AppendLog(store, f"{name}/original", SCHEMAS["basket_panel"], BASKET)
+        self._revisions = AppendLog(store, f"{name}/revisions", _WINNERS, BASKET)
 
     def initialise(self, panel: DataFrame) -> None:
         """Store the unrevised panel, unless one is stored already."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.years import named
-from basketry.operators.skew import salted_join
+from basketry.scale.skew import salted_join
 
 # Stands in every item, so that one with no known word gets the most common category.
 _ANY_ITEM = ""

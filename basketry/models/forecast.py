@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, SERIES, YEARS
 from basketry.functions.years import all_positive, named, per_year, stack_years
-from basketry.operators.skew import salted_join
-from basketry.sources.scratch import materialize
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import salted_join
 
 # Yearly log changes are clipped to this size, so that a mistyped price teaches nothing wild.
 LARGEST_CHANGE = 0.3
@@ -52,7 +52,8 @@ def predict_prices(wide: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     evidence = rows.selectExpr("*", f"{overall.total}L AS all_total", f"{overall.n}L AS all_n")
     for key in SHRINKAGE:
         sums = {f"{key}_total": "coalesce(sum(change), 0)", f"{key}_n": "count(change)"}
-        evidence = salted_join(evidence, rows.groupBy(key).agg(*named(**sums)), [key], sized_by=rows)
+        group_sums = rows.groupBy(key).agg(*named(**sums))
+        evidence = salted_join(evidence, group_sums, [key], sized_by=rows)
 
     def mean_of_others(group: str, prior: str, prior_rows: float) -> str:
         total = f"{group}_total - coalesce(change, 0) + {prior_rows}D * {prior}"
@@ -97,6 +98,9 @@ def _series_history(
         change = _clipped_change(year)
         return {f"sum_{year}": f"sum({change})", f"n_{year}": f"count({change})"}
 
+    def level(year: int) -> dict[str, str]:
+        return {f"level_{year}": f"max(if(year = {year}, official_index, NULL))"}
+
     changes = (
         wide.groupBy(*BASKET)
         .agg(*per_year(years[1:], sums))
@@ -104,12 +108,8 @@ def _series_history(
         .groupBy(*SERIES)
         .agg(*per_year(years[1:], lambda y: {f"change_{y}": f"sum(sum_{y}) / sum(n_{y})"}))
     )
-    levels = (
-        official.where("official_index > 0")
-        .groupBy(*SERIES)
-        .agg(*per_year(years, lambda y: {f"level_{y}": f"max(if(year = {y}, official_index, NULL))"}))
-    )
-    return levels.join(changes, list(SERIES))
+    levels = official.where("official_index > 0").groupBy(*SERIES).agg(*per_year(years, level))
+    return changes.join(levels, list(SERIES), "left")
 
 
 def nowcast_growth(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.years import named
-from basketry.operators.skew import SLICE, hot_groups, split_hot, with_slice
+from basketry.scale.skew import SLICE, hot_groups, split_hot, with_slice
 
 # Sorted labels, and a stack of label-by-label matrices.
 Moments = tuple[np.ndarray, np.ndarray]
@@ -125,7 +125,7 @@ def fit_groups(
     if hot is None:
         return in_one_task(rows)
     ordinary, large = split_hot(rows, hot, keys)
-    slices = with_slice(units(large), hot, keys, [unit]).drop(unit).groupBy(*keys, SLICE)
+    slices = with_slice(units(large), hot, keys).drop(unit).groupBy(*keys, SLICE)
     return in_one_task(ordinary).unionByName(
         slices.applyInArrow(sum_slice, partial).groupBy(*keys).applyInArrow(fit_slices, fitted)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASKET
 from basketry.models.matrix_fit import fit_groups, laplacian, linked_to
 from basketry.operators.quotes import observed_month, observed_year, sales
-from basketry.operators.skew import salted_join
+from basketry.scale.skew import salted_join
 
 
 def _tornqvist_moments(spending: np.ndarray, log_price: np.ndarray) -> list[np.ndarray]:

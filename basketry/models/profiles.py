@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import named
-from basketry.sources.scratch import materialize, materialize_counting
+from basketry.scale.scratch import materialize, materialize_counting
 from basketry.sources.store import run_together
 
 MOST_CATEGORIES = 20_000

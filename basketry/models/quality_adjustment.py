@@ -18,8 +18,8 @@ from basketry.models.regression import fit_hedonic, item_traits
 from basketry.operators.hierarchy import final_successors
 from basketry.operators.relatives import with_prior_values
 from basketry.operators.series import chain_product
-from basketry.operators.skew import cluster_unless_hot, salted_join
-from basketry.sources.scratch import materialize
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import cluster_unless_hot, salted_join
 from basketry.sources.store import run_together
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.years import named
 from basketry.operators.quotes import BASKET_ITEM, observed_year
-from basketry.operators.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_unless_hot, with_group_values
 
 # Edges between bands of the absolute log deviation from the usual price.
 DEVIATION_BANDS = (0.03, 0.06, 0.1, 0.15, 0.2, 0.35, 0.6, 1.2)
@@ -21,11 +21,16 @@ PRIOR_LABELS = 3
 _UNITS = 10**6
 
 
-def _usual_prices(quotes: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Mean log price off promotion without the highest and lowest, where there are three."""
-    trimmed_mean = "(sum(log_price) - min(log_price) - max(log_price)) / (count(*) - 2)"
-    regular = quotes.where("on_promo IS NOT TRUE").groupBy(*keys)
-    return regular.agg(*named(**{name: f"if(count(*) > 2, {trimmed_mean}, NULL)"}))
+def _with_usual_price(quotes: DataFrame, keys: list[str], name: str, raw: DataFrame) -> DataFrame:
+    """Add the group's mean log price off promotion, without its highest and its lowest."""
+    regular = F.expr("if(on_promo, NULL, log_price)")
+    parts = {"n": F.count, "total": F.sum, "lowest": F.min, "highest": F.max}
+    aggregates = {part: aggregate(regular) for part, aggregate in parts.items()}
+    return (
+        with_group_values(quotes, keys, aggregates, sized_by=raw)
+        .withColumn(name, F.expr("if(n > 2, (total - lowest - highest) / (n - 2), NULL)"))
+        .drop(*parts)
+    )
 
 
 def describe_quotes(quotes: DataFrame) -> DataFrame:
@@ -42,12 +47,9 @@ def describe_quotes(quotes: DataFrame) -> DataFrame:
         "is_error",
         *named(log_price=f"bigint(ln(price) * {_UNITS})"),
     )
-    once = cluster_unless_hot(used, BASKET_ITEM).distinct()
-    described = once
+    described = cluster_unless_hot(used, BASKET_ITEM).distinct()
     for name, keys in {"at_outlet": ["year", "outlet_id"], "anywhere": ["year"]}.items():
-        keys = [*BASKET_ITEM, *keys]
-        usual = _usual_prices(once, keys, name)
-        described = salted_join(described, usual, keys, "left", sized_by=used)
+        described = _with_usual_price(described, [*BASKET_ITEM, *keys], name, used)
     size = " + ".join(f"int(abs(deviation) > {edge})" for edge in DEVIATION_BANDS)
     return described.withColumn(
         "deviation", F.expr(f"(log_price - coalesce(at_outlet, anywhere, log_price)) / {_UNITS}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import named
 from basketry.models.profiles import category_profiles, list_categories
-from basketry.sources.scratch import materialize
+from basketry.scale.scratch import materialize
 
 N_PASSES = 20
 

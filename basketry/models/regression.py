@@ -143,7 +143,8 @@ def hedonic_index(
     """
 
     def log_sums(year: int) -> dict[str, str]:
-        return {f"n_{year}": f"count_if(price_{year} > 0)", f"logs_{year}": f"sum(ln(price_{year}))"}
+        price = f"price_{year}"
+        return {f"n_{year}": f"count_if({price} > 0)", f"logs_{year}": f"sum(ln({price}))"}
 
     traits = item_traits(catalog)
     by_year = stack_years(years, lambda year: {"n": f"n_{year}", "logs": f"logs_{year}"})

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, YEARS
-from basketry.functions.years import all_positive, named, per_year, stack_years
+from basketry.functions.years import named, per_year, positive_relative, stack_years
 from basketry.operators.formulas import matched_sums
 from basketry.operators.hierarchy import ancestors
-from basketry.operators.ordered import top_rows
-from basketry.operators.skew import salted_join
 from basketry.operators.wide_index import both_series, summarise_baskets, with_repeat_markers
+from basketry.scale.ordered import top_rows
+from basketry.scale.skew import salted_join
 
 # Contributions that agree to this many decimals tie, and are then ordered by item.
 RANKING_DECIMALS = 12
@@ -161,9 +161,8 @@ def top_items(
     )
 
     def move(year: int) -> dict[str, str]:
-        now, before = f"price_{year}", f"price_{year - 1}"
         return {
-            "price_change": f"if({all_positive(now, before)}, {now} / {before} - 1, NULL)",
+            "price_change": f"{positive_relative(year)} - 1",
             "share": f"try_divide(weight_{year - 1}, total_{year - 1})",
         }
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET, INDEX_LEVELS, YEARS
 from basketry.functions.years import named
 from basketry.operators.formulas import matched_sums
-from basketry.operators.skew import salted_join
+from basketry.scale.skew import salted_join
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14

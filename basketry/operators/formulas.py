@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import all_positive, named, per_year, stack_years
-from basketry.operators.ordered import running_totals
 from basketry.operators.reshape import yearly_relatives
+from basketry.scale.ordered import running_totals
 
 TRIM = 0.08
 # Just under one half, so that a running share of exactly a half is not missed by float error.

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.skew import salted_join
-from basketry.sources.scratch import materialize_counting
+from basketry.scale.scratch import materialize_counting
+from basketry.scale.skew import salted_join
 
 
 def ancestors(tree: DataFrame) -> DataFrame:

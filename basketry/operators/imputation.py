@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
-from basketry.functions.years import all_positive, per_year, stack_years
-from basketry.operators.skew import salted_join
+from basketry.functions.years import per_year, positive_relative, stack_years
+from basketry.scale.skew import salted_join
 
 
 def _movements(wide: DataFrame, years: Sequence[int], by: Sequence[str]) -> DataFrame:
     """Per basket and category: the ``movement_YYYY`` to fill with, and its ``source_YYYY``."""
 
     def log_sums(year: int) -> dict[str, str]:
-        now, before = f"price_{year}", f"price_{year - 1}"
-        change = f"if({all_positive(now, before)}, ln({now} / {before}), NULL)"
+        change = f"ln({positive_relative(year)})"
         return {f"sum_{year}": f"sum({change})", f"n_{year}": f"count({change})"}
 
     def choice(year: int) -> dict[str, str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET, SERIES
 from basketry.functions.years import named
 from basketry.operators.series import rebase, with_growth
-from basketry.operators.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_unless_hot, salted_join
 
 MONTHS_PER_YEAR = 12
 

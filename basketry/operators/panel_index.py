@@ -80,7 +80,9 @@ def fixed_index(panel: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BAS
     return with_growth(fixed_levels(item_years(panel, by), base, by), {"index_fixed": "yoy"}, by)
 
 
-def chained_levels(cells: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BASKET) -> DataFrame:
+def chained_levels(
+    cells: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BASKET
+) -> DataFrame:
     """Screened ``year, link, index_chain, yoy`` of merged cells.
 
     Every basket gets the base year, whatever years it has, and each later year with cells.

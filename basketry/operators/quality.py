@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, TOLERANCE, YEARS
-from basketry.functions.years import named, per_year, stack_years
-from basketry.operators.quantiles import exact_quantiles
+from basketry.functions.years import named, per_year, positive_relative, stack_years
 from basketry.operators.relatives import with_prior_values
 from basketry.operators.reshape import yearly_relatives
-from basketry.operators.skew import cluster_unless_hot, salted_join
 from basketry.operators.weights import with_shares
 from basketry.operators.wide_index import with_repeat_markers
-from basketry.sources.scratch import materialize
+from basketry.scale.quantiles import exact_quantiles
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import cluster_unless_hot, salted_join
 
 POOL = ("category", "year")
 FENCE_WIDTH = 3.0
@@ -74,12 +74,22 @@ def price_outliers(
 
 def relative_quantiles(wide: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Estimated 5th, 50th and 95th percentile of each category's relatives, in one pass."""
-    sketch = f"percentile_approx(relative, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY})"
+
+    def sketches(year: int) -> dict[str, str]:
+        relative = positive_relative(year)
+        points = f"percentile_approx({relative}, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY})"
+        return {f"n_{year}": f"count({relative})", f"points_{year}": points}
+
+    def spread(year: int) -> dict[str, str]:
+        points = {name: f"points_{year}[{at}]" for at, name in enumerate(["p05", "p50", "p95"])}
+        return {"n_relatives": f"n_{year}", **points}
+
     return (
-        yearly_relatives(wide, ["category"], years)
-        .groupBy(*POOL)
-        .agg(*named(n_relatives="count(*)", points=sketch))
-        .selectExpr(*POOL, "n_relatives", "points[0] p05", "points[1] p50", "points[2] p95")
+        wide.where("item IS NOT NULL")
+        .groupBy("category")
+        .agg(*per_year(years[1:], sketches))
+        .select("category", stack_years(years[1:], spread))
+        .where("n_relatives > 0")
     )
 
 

@@ -16,7 +16,7 @@ from basketry.operators.official import (
     yearly_levels,
 )
 from basketry.operators.series import chain_product, rebase
-from basketry.operators.skew import cluster_unless_hot
+from basketry.scale.skew import cluster_unless_hot
 
 IS_USABLE_QUOTE = "item IS NOT NULL AND price > 0 AND quantity > 0"
 BASKET_ITEM = (*BASKET, "item")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import named
 from basketry.operators.screening import first_reason, refusals
-from basketry.operators.skew import cluster_unless_hot, salted_join
 from basketry.operators.weights import with_shares, yearly_totals
+from basketry.scale.skew import cluster_unless_hot, salted_join
 
 
 def _item_history(by: Sequence[str]) -> WindowSpec:

@@ -9,11 +9,11 @@ from basketry.defaults import GROWTH_OF, LEVELS, TOLERANCE
 from basketry.functions.formatting import format_level, format_rate, format_year
 from basketry.functions.years import named, stack
 from basketry.operators.comparison import GAP_OF, latest_summary
-from basketry.operators.ordered import with_previous
 from basketry.operators.series import peak_level
-from basketry.operators.skew import salted_join
+from basketry.scale.ordered import with_previous
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import salted_join
 from basketry.sources.reports import REPORT, highest_editions, read_headers, read_levels
-from basketry.sources.scratch import materialize
 
 
 def format_report(

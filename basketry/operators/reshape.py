@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
-from basketry.functions.years import all_positive, measure_columns, named, per_year, stack_years
+from basketry.functions.years import (
+    measure_columns,
+    named,
+    per_year,
+    positive_relative,
+    stack_years,
+)
 from basketry.operators.screening import first_reason
 
 
@@ -48,11 +54,7 @@ def yearly_relatives(
     """``year, relative, prev_weight`` wherever an item has positive prices two years running."""
 
     def cells(year: int) -> dict[str, str]:
-        now, before = f"price_{year}", f"price_{year - 1}"
-        return {
-            "relative": f"if({all_positive(now, before)}, {now} / {before}, NULL)",
-            "prev_weight": f"weight_{year - 1}",
-        }
+        return {"relative": positive_relative(year), "prev_weight": f"weight_{year - 1}"}
 
     rows = wide.where("item IS NOT NULL").select(*keep, stack_years(years[1:], cells))
     return rows.where("relative IS NOT NULL")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import named, stack
 from basketry.operators.panel_index import fixed_levels
-from basketry.operators.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_unless_hot, salted_join
 
 PANEL_KEY = (*BASKET, "item", "year")
 

@@ -1,25 +1,16 @@
-"""Drawing items by weight, and resampling them to see how far an index can be trusted.
+"""Drawing items by weight.
 
 All randomness is a hash of the data and a seed, so reruns and retried tasks draw the same.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.defaults import BASE_YEAR, BASKET, YEARS
+from basketry.defaults import BASKET, YEARS
 from basketry.functions.numbers import uniform_hash
-from basketry.functions.years import all_positive, named
-from basketry.operators.ordered import running_totals
-from basketry.operators.skew import SLICE, hot_groups, with_slice
-
-# Cumulative probabilities of 0, 1, ... 11 under a Poisson distribution with mean 1.
-_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
-# Identical rows are drawn one by one up to this many, and in as many equal lots beyond it.
-_MOST_LOTS = 64
+from basketry.scale.ordered import running_totals
 
 
 def draw_by_weight(
@@ -53,74 +44,3 @@ def draw_by_weight(
         )
         .where("draws > 0")
     )
-
-
-def _poisson_of(uniform: str) -> Column:
-    steps = " ".join(f"WHEN {uniform} < {p!r}D THEN {k}" for k, p in enumerate(_POISSON_STEPS))
-    return F.expr(f"CASE {steps} ELSE {len(_POISSON_STEPS)} END")
-
-
-def bootstrap_level(
-    wide: DataFrame,
-    n_resamples: int = 200,
-    year: int = YEARS[-1],
-    base: int = BASE_YEAR,
-    seed: int = 0,
-    by: Sequence[str] = BASKET,
-) -> DataFrame:
-    """The matched fixed level of ``year`` with its standard error and a 95% interval.
-
-    This is the Poisson bootstrap: each row is drawn a Poisson(1) number of times, independently
-    of the others. Resamples are therefore sums that combine on the map side, and no basket is
-    ever held in one place. Resample 0 takes every row once and gives the level itself.
-    """
-    weight, now, before = f"weight_{base}", f"price_{year}", f"price_{base}"
-    lots = (
-        wide.where(f"item IS NOT NULL AND {all_positive(weight, now, before)}")
-        .selectExpr(*by, "item", f"{weight} AS weight", f"{now} / {before} AS relative")
-        .transform(lambda rows: _distinct_with_copies(rows, by))
-        .withColumn("lot", F.expr(f"explode(sequence(1, int(least(copies, {_MOST_LOTS}))))"))
-        .selectExpr(
-            *by,
-            "weight",
-            "relative",
-            f"copies / least(copies, {_MOST_LOTS}) AS size",
-            f"xxhash64({seed}, {', '.join(by)}, item, weight, relative, lot) AS lot_id",
-        )
-    )
-    # A lot of several rows is drawn with the mean and the variance that its rows would have.
-    times = "if(resample = 0, size, size + sqrt(size) * (poisson - 1))"
-    resamples = (
-        lots.withColumn("resample", F.expr(f"explode(sequence(0, {n_resamples}))"))
-        .withColumn("uniform", uniform_hash("lot_id", "resample"))
-        .withColumn("poisson", _poisson_of("uniform"))
-        .withColumn("drawn", F.expr(f"weight * {times}"))
-        .groupBy(*by, "resample")
-        .agg(*named(n_items="sum(size)", level="try_divide(sum(drawn * relative), sum(drawn))"))
-    )
-    redrawn = "if(resample > 0, level, NULL)"
-    return (
-        resamples.groupBy(*by)
-        .agg(
-            *named(
-                n_items="bigint(rint(max(n_items)))",
-                index_level="max(if(resample = 0, level, NULL))",
-                std_error=f"stddev_samp({redrawn})",
-                bounds=f"percentile({redrawn}, array(0.025, 0.975))",
-            )
-        )
-        .selectExpr(*by, "n_items", "index_level", "std_error", "bounds[0] low", "bounds[1] high")
-    )
-
-
-def _distinct_with_copies(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count identical rows, and leave each basket, or each slice of a hot one, in one task.
-
-    With a basket's rows together, its resamples shrink to one sum each before they are shuffled.
-    """
-    hot = hot_groups(rows, by)
-    copies = F.count("*").alias("copies")
-    if hot is None:
-        return rows.repartition(*by).groupBy(*rows.columns).agg(copies)
-    counted = rows.groupBy(*rows.columns).agg(copies)
-    return with_slice(counted, hot, by, rows.columns).repartition(*by, SLICE)

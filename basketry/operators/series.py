@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, LEVELS
 from basketry.functions.numbers import growth
-from basketry.operators.ordered import top_rows
+from basketry.scale.ordered import top_rows
 
 
 def with_growth(

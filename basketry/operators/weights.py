@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET
-from basketry.operators.skew import salted_join
+from basketry.scale.skew import salted_join
 
 
 def yearly_totals(

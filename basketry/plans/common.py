@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from basketry.defaults import BASKET
 from basketry.operators.screening import accepted, refusals
-from basketry.sources.scratch import materialize
+from basketry.scale.scratch import materialize
 from basketry.sources.store import TableStore
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.defaults import YEARS
 from basketry.models import (
+    bootstrap,
     categorise,
     forecast,
     multilateral,
@@ -15,7 +16,7 @@ from basketry.models import (
 )
 from basketry.operators import sampling
 from basketry.operators.quotes import with_month_start
-from basketry.sources.scratch import materialize
+from basketry.scale.scratch import materialize
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table, read_tables
 
@@ -77,7 +78,7 @@ def sample_items_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_index_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How uncertain each basket's latest level is, given that its items are only a selection."""
-    return sampling.bootstrap_level(read_table(spark, data_dir, "basket_wide"))
+    return bootstrap.bootstrap_level(read_table(spark, data_dir, "basket_wide"))
 
 
 def cluster_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

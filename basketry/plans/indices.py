@@ -12,8 +12,8 @@ from basketry.operators.wide_index import (
     summarise_baskets,
 )
 from basketry.plans.common import publish_screened
+from basketry.scale.scratch import materialize
 from basketry.sources.csv_files import export_csv, read_export
-from basketry.sources.scratch import materialize
 from basketry.sources.store import TableStore, run_together
 from basketry.sources.tables import read_table
 

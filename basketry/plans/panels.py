@@ -6,11 +6,11 @@ from basketry.defaults import BASKET
 from basketry.operators import panel_index, relatives
 from basketry.operators.reshape import to_long, to_wide
 from basketry.operators.screening import refusals
-from basketry.operators.skew import salted_join
 from basketry.operators.weights import with_shares
 from basketry.plans.common import publish_screened
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import salted_join
 from basketry.sources.csv_files import export_csv
-from basketry.sources.scratch import materialize
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table
 

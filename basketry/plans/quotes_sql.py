@@ -38,7 +38,7 @@ FROM {USED_QUOTES} GROUP BY 1, 2, 3
 
 
 def tornqvist_between(month_pairs: str) -> str:
-    """``n_matched, link`` for each basket's pair of ``earlier`` and ``month_start`` that has any."""
+    """``n_matched, link`` for each pair of ``earlier`` and ``month_start`` with shared items."""
     return f"""(
     WITH cells AS MATERIALIZED ({MONTHLY_UNIT_VALUES}),
     matched AS (

@@ -9,13 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry import files
 from basketry.defaults import BASE_YEAR, DELIVERY, YEARS
 from basketry.functions.years import check_years, named
 from basketry.operators.comparison import compare
 from basketry.operators.delivery_index import summarise_deliveries
 from basketry.operators.screening import accepted, refusals
 from basketry.operators.wide_index import chained_series, fixed_series
-from basketry.sources import deliveries, files
+from basketry.sources import deliveries
 from basketry.sources.csv_files import export_csv, read_export
 from basketry.sources.store import TableStore, namespace_for, run_together
 from basketry.sources.tables import table_path
@@ -146,11 +147,10 @@ class Refresh:
         self.tables.replace("comparison", compare(*series, by=DELIVERY))
 
     def _write_exports(self) -> None:
-        writes = (
-            partial(export_csv, self.tables.read(name), self.exports.path(name), [*DELIVERY, "year"])
-            for name in RESULT_TABLES
-        )
-        run_together(self.spark, *writes)
+        def export(name: str) -> None:
+            export_csv(self.tables.read(name), self.exports.path(name), [*DELIVERY, "year"])
+
+        run_together(self.spark, *(partial(export, name) for name in RESULT_TABLES))
 
 
 def _settings(spark: SparkSession, data_dir: str, output_dir: str | None) -> RefreshSettings:

@@ -14,8 +14,8 @@ from basketry.operators.reshape import to_long
 from basketry.operators.screening import accepted
 from basketry.operators.wide_index import chained_series, fixed_series, summarise_baskets
 from basketry.plans.validation import compared_levels, official_by_basket
+from basketry.scale.scratch import materialize
 from basketry.sources import csv_files, reports
-from basketry.sources.scratch import materialize
 from basketry.sources.store import TableStore, namespace_for
 from basketry.sources.tables import read_table
 

@@ -14,7 +14,7 @@ from basketry.operators.wide_index import (
     fixed_series,
     summarise_baskets,
 )
-from basketry.sources.scratch import materialize
+from basketry.scale.scratch import materialize
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table, read_tables
 
@@ -98,9 +98,10 @@ def dashboard_extract(
     baskets = read_table(spark, data_dir, "baskets")
     levels = both_series(summary)
     facts = comparison.series_facts(comparison.compare(levels, official_by_basket(spark, data_dir)))
+    filters = baskets.select(*BASKET, "cohort", "area")
     listed = summary.select(*BASKET, "n_items", "refusal")
     series, _, _ = TableStore(spark, output_dir).replace_all(
-        dashboard_series=facts.join(baskets.select(*BASKET, "cohort", "area"), list(BASKET), "left"),
+        dashboard_series=facts.join(filters, list(BASKET), "left"),
         dashboard_baskets=listed.join(baskets, list(BASKET), "left"),
         dashboard_groups=household_rollup(levels, baskets),
     )

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.skew import hot_groups, null_safe_join, split_hot
-from basketry.sources.scratch import materialize
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import hot_groups, null_safe_join, split_hot
 
 _PIECE = "_piece"
 

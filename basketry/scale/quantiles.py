@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.years import named
-from basketry.operators.ordered import running_totals
-from basketry.operators.skew import salted_join
-from basketry.sources.scratch import materialize
+from basketry.scale.ordered import running_totals
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import salted_join
 
 # Bins are about 0.1% wide. Even the whole range of doubles needs only 1.5 million of them.
 _BINS_PER_LOG_UNIT = 1024

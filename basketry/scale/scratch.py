@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketry import files
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,20 +29,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location. All of an application's lie under one folder, named after its id."""
-    application = f"basketry-{spark.sparkContext.applicationId}"
-    return f"{shared_dir(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
+    """An unused location in the shared folder, for output that is to be kept."""
+    return f"{shared_dir(spark)}/basketry/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+    """Compute ``rows`` once and cut their lineage, for the life of the application.
 
     A written table is used rather than a checkpoint because its readers get column pruning and
     its true size, which lets Spark broadcast it exactly when it is small enough.
     """
     spark = rows.sparkSession
-    location = new_folder(spark, "scratch")
-    rows.write.parquet(location)
+    location = files.make_temporary_folder(spark, f"{shared_dir(spark)}/basketry")
+    rows.write.parquet(location, mode="append")
     return spark.read.schema(rows.schema).parquet(location)
 
 

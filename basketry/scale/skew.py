@@ -6,10 +6,10 @@ split. Which groups count as hot decides how the work is spread and never what t
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -88,14 +88,16 @@ def split_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[Dat
     return null_safe_join(rows, hot, keys, "anti"), null_safe_join(rows, hot, keys, "semi")
 
 
-def with_slice(
-    rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
-    """Add the salt: 0 in ordinary groups, a hash of ``spread_by`` in hot ones.
+def with_slice(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the salt: 0 in ordinary groups, and in hot ones a hash that spreads their rows.
 
-    A hash, unlike a random number, sends a row to the same place when its task is retried.
+    The hash covers the input partition, so that even identical rows part ways. Unlike a random
+    number it is the same when a task is retried. For that reason it leaves out doubles, as a
+    recomputed sum may differ in its last digit.
     """
-    salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col(_N_SLICES)), F.lit(0)).cast("int")
+    exact = (name for name, kind in rows.dtypes if kind in ("string", "bigint", "int"))
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), F.col(_N_SLICES))
+    salt = F.coalesce(spread, F.lit(0)).cast("int")
     return null_safe_join(rows, hot, keys, "left").withColumn(SLICE, salt).drop(_N_SLICES)
 
 
@@ -122,7 +124,21 @@ def salted_join(
         return join(rows, lookup, list(on), how)
     every_slice = F.expr(f"explode(sequence(0, coalesce({_N_SLICES}, 1) - 1))")
     copies = null_safe_join(lookup, hot, on, "left").withColumn(SLICE, every_slice).drop(_N_SLICES)
-    return join(with_slice(rows, hot, on, rows.columns), copies, [*on, SLICE], how).drop(SLICE)
+    return join(with_slice(rows, hot, on), copies, [*on, SLICE], how).drop(SLICE)
+
+
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add aggregates of each row's group: by a window, or if any group is hot, by a join."""
+    if hot_groups(rows if sized_by is None else sized_by, keys) is None:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    values = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return salted_join(rows, values, keys, null_safe=True, sized_by=sized_by)
 
 
 def group_filter(groups: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

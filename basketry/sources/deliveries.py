@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry import files
 from basketry.defaults import DELIVERY, YEARS
 from basketry.functions.csv_cells import CELL, split_cells, without_carriage_return
 from basketry.functions.numbers import parse_decimal, parse_integer
 from basketry.functions.years import measure_columns, named, stack
-from basketry.operators.skew import salted_join
-from basketry.sources import files
+from basketry.scale.skew import salted_join
 from basketry.sources.csv_files import read_lines
 from basketry.sources.tables import SCHEMAS
 

@@ -12,8 +12,8 @@ from basketry.defaults import LEVELS
 from basketry.functions.numbers import parse_integer
 from basketry.functions.years import named
 from basketry.operators.cleaning import coerce_numeric
-from basketry.operators.ordered import top_rows
-from basketry.operators.skew import salted_join
+from basketry.scale.ordered import top_rows
+from basketry.scale.skew import salted_join
 
 REPORT = ("report_id",)
 REPORT_FILE = ("report_id", "edition")

@@ -11,8 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketry.sources import files
-from basketry.sources.scratch import new_folder
+from basketry import files
+from basketry.scale.scratch import new_folder
 
 Result = TypeVar("Result")
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from basketry.defaults import BASE_YEAR, DELIVERY, LEVELS, YEARS
+from basketry.incremental.change_log import AppendLog, UpsertLog
 from basketry.operators.comparison import compare
 from basketry.operators.delivery_index import summarise_deliveries
 from basketry.operators.screening import first_reason
-from basketry.operators.skew import group_filter
 from basketry.operators.wide_index import both_series
-from basketry.sources.change_log import AppendLog, UpsertLog
+from basketry.scale.scratch import cached
+from basketry.scale.skew import group_filter
 from basketry.sources.deliveries import (
     OFFICIAL_LAYOUT,
     basket_layout,
@@ -19,7 +20,6 @@ from basketry.sources.deliveries import (
     summarise_files,
     typed_rows,
 )
-from basketry.sources.scratch import cached
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS
 from basketry.streaming.job import StreamJob
@@ -37,7 +37,9 @@ class DeliveryRefresh(StreamJob):
         self.years, self.base = years, base
         self.layouts = (basket_layout(years), OFFICIAL_LAYOUT)
         levels = ", ".join(f"{level} double" for level in LEVELS)
-        self.lines = AppendLog(store, "lines", f"{SCHEMAS['delivery_lines']}, reason string")
+        self.lines = AppendLog(
+            store, "lines", f"{SCHEMAS['delivery_lines']}, reason string", sort_by=DELIVERY
+        )
         self.comparison = UpsertLog(
             store,
             "comparison",
@@ -66,7 +68,8 @@ class DeliveryRefresh(StreamJob):
             refused="refusal IS NOT NULL",
             published="true",
         )
-        with cached(summarise_deliveries(files, basket, official, self.years, self.base)) as summary:
+        summary = summarise_deliveries(files, basket, official, self.years, self.base)
+        with cached(summary):
             levels = both_series(summary, self.years, self.base, DELIVERY)
             compared = self.comparison.upsert(
                 batch_id, compare(levels, official, by=DELIVERY), replacing=summary

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import all_positive, named
-from basketry.operators.ordered import with_previous
+from basketry.incremental.change_log import AppendLog, UpsertLog
 from basketry.operators.quotes import BASKET_ITEM, IS_USABLE_QUOTE, observed_month, with_month_start
 from basketry.operators.screening import first_reason
-from basketry.operators.skew import group_filter, salted_join
-from basketry.sources.change_log import AppendLog, UpsertLog
-from basketry.sources.scratch import cached
+from basketry.scale.ordered import with_previous
+from basketry.scale.scratch import cached
+from basketry.scale.skew import group_filter, salted_join
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS
 from basketry.streaming.job import StatefulStreamJob, StreamJob
@@ -107,11 +107,14 @@ class LiveIndex(StreamJob):
             store,
             "base_items",
             "basket_id bigint, item string, n_rows bigint, weight double, quantity double",
+            sort_by=BASKET,
         )
         self.newest_quotes = AppendLog(
             store,
             "newest_quotes",
-            "basket_id bigint, item string, observed_at timestamp_ntz, quote_id bigint, price double",
+            "basket_id bigint, item string, observed_at timestamp_ntz, quote_id bigint, "
+            "price double",
+            sort_by=BASKET,
         )
         self.index = UpsertLog(
             store,
@@ -121,7 +124,9 @@ class LiveIndex(StreamJob):
             key=BASKET,
         )
         weight, price = f"weight_{base}", f"price_{base}"
-        sums = named(n_rows="count(*)", weight=f"sum({weight})", quantity=f"sum({weight} / {price})")
+        sums = named(
+            n_rows="count(*)", weight=f"sum({weight})", quantity=f"sum({weight} / {price})"
+        )
         base_rows = wide.where(f"item IS NOT NULL AND {all_positive(weight, price)}")
         self.base_items.append(0, base_rows.groupBy(*BASKET_ITEM).agg(*sums))
 
@@ -169,7 +174,7 @@ class PriceJumps(StatefulStreamJob):
             "observed_at timestamp_ntz, price double"
         )
         alert = f"{quote}, previous_quote_id bigint, previous_price double"
-        self.history = AppendLog(store, "quote_history", f"{quote}, batch_id bigint")
+        self.history = AppendLog(store, "quote_history", f"{quote}, batch_id bigint", BASKET)
         self.alerts = UpsertLog(store, "alerts", alert, key=["quote_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -182,21 +187,33 @@ class PriceJumps(StatefulStreamJob):
     def last_batch_read(self) -> int:
         return self.history.last_version()
 
+    def _surroundings(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
+        """Of each series with new quotes: all from the first new one on, and the one before."""
+        starts = arrived.groupBy(*self.SERIES).agg(F.min("observed_at").alias("since"))
+        # The earlier quotes of a series form one group, which shrinks to its last on the map side.
+        slot = F.expr("if(observed_at < since, NULL, quote_id)")
+        return (
+            salted_join(history, starts, self.SERIES)
+            .groupBy(*self.SERIES, slot)
+            .agg(*named(quote="max(struct(observed_at, quote_id, price, batch_id))"))
+            .select(*self.SERIES, "quote.*")
+        )
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch_id, batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-        history = self.history.read()
-        touched = salted_join(history, arrived.select(*self.SERIES).distinct(), self.SERIES, "semi")
+        history = group_filter(arrived, "basket_id")(self.history.read())
         neighbours = with_previous(
-            touched,
+            self._surroundings(arrived, history),
             self.SERIES,
-            ["observed_at", "quote_id"],
-            ["quote_id", "price", "batch_id"],
+            order=["observed_at", "quote_id"],
+            columns=["quote_id", "price", "batch_id"],
             sized_by=history,
         )
-        jumps = f"price >= {JUMP_FACTOR} * previous_price OR {JUMP_FACTOR} * price <= previous_price"
+        rises = f"price >= {JUMP_FACTOR} * previous_price"
+        falls = f"{JUMP_FACTOR} * price <= previous_price"
         verdicts = (
             neighbours.where(f"{batch_id} IN (batch_id, previous_batch_id)")
-            .withColumn("jumps", F.expr(jumps))
+            .withColumn("jumps", F.expr(f"{rises} OR {falls}"))
             .where(f"jumps OR batch_id < {batch_id}")
         )
         self.alerts.upsert(batch_id, verdicts, remove_if="NOT jumps")

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.sources.change_log import AppendLog
+from basketry.incremental.change_log import AppendLog
 from basketry.streaming.job import StreamJob
 
 # Order of arrival for feeds that carry the time at which a row was received.
@@ -20,7 +20,7 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, n_batches: int = 3) -
     what is new and stops, just as it does on a schedule. Batches that have landed before are not
     landed again, so a stopped replay can be repeated.
     """
-    inbox = AppendLog(job.store, "inbox", table.schema.toDDL(), snapshot_every=n_batches)
+    inbox = AppendLog(job.store, "inbox", table.schema.toDDL())
     position = F.expr(f"coalesce(double({arrival}), 0)")
     first, last = (bound or 0.0 for bound in table.agg(F.min(position), F.max(position)).first())
     cuts = [first + (last - first) * number / n_batches for number in range(1, n_batches)]

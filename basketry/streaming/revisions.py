@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from basketry.defaults import BASE_YEAR, BASKET
+from basketry.incremental.change_log import UpsertLog
+from basketry.incremental.revised_panel import RevisedPanel
 from basketry.operators.panel_index import fixed_levels
 from basketry.operators.screening import accepted
-from basketry.sources.change_log import UpsertLog
-from basketry.sources.revised_panel import RevisedPanel
 from basketry.sources.store import TableStore
 from basketry.streaming.job import StreamJob
 

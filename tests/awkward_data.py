@@ -19,7 +19,8 @@ BAD_WEIGHTS = [None, 0.0, -1.0, -2.0]
 ODD_ITEMS = [None, None, "", " item 0", "ITEM 0", 'größe 15", 特価', "\U0001f600", "～", "x" * 3000]
 ODD_PRICE_CELLS = [
     *(" 1.5 ", '"+2."', ".5E+1", '""', " ", "$10", '"$1,200.50"', "-€3", "n/a", "NaN", "1e999"),
-    *("9" * 400, "1d", "0x1p3", "１", "1\t", "12%", '"1', '"1"x', '1"', "1,2", "1\r", "1\N{LINE SEPARATOR}"),
+    *("9" * 400, "1d", "0x1p3", "１", "1\t", "12%", '"1', '"1"x', '1"', "1,2"),
+    *("1\r", "1\N{LINE SEPARATOR}"),
 ]
 ODD_OFFICIAL_LINES = [
     *('" +2027 ",1,', ",1,", "2020,1,", "2027.0,1,", "9" * 20 + ",1,", "2027,1", " ", "2027;1;0"),
@@ -76,7 +77,8 @@ def _panel(rng):
                 for at, year in enumerate(YEARS)
                 if year + shift != skipped and rng.random() < 0.9
             ]
-    return rows + [(2, "item 0", "rent", 2020, 2.0, 1.0)] * 700 + [(1, None, None, 2021, 1.0, 0.25)] * 700
+    copies = [(2, "item 0", "rent", 2020, 2.0, 1.0), (1, None, None, 2021, 1.0, 0.25)]
+    return rows + copies * 700
 
 
 def _revisions(rng):
@@ -109,7 +111,8 @@ def _csv_cell(value):
 
 
 def _delivery_lines(rng):
-    official = ["year,level,growth", *(f"{y},{1 + (y - 2020) / 32},0.03" for y in range(2019, 2027))]
+    official = ["year,level,growth"]
+    official += [f"{year},{1 + (year - 2020) / 32},0.03" for year in range(2019, 2027)]
     sound = [HEADER, "a,b" + ",1" * 12]
     deliveries = [
         {"basket": [HEADER, *(",".join(map(_csv_cell, row)) for row in rows)], "official": official}
@@ -234,10 +237,9 @@ def _orders_and_lines(rng):
     def day(*years):
         return rng.choice([None, *(datetime.datetime(year, 6, 1) for year in years)])
 
-    lines = [
-        (rng.choice([1] * 4 + [2, 3, 4, 5, 9, None]), amount(), amount(), day(1994, 1995, 1996, 1998))
-        for _ in range(200)
-    ]
+    parts = [1, 1, 1, 1, 2, 3, 4, 5, 9, None]
+    years = (1994, 1995, 1996, 1998)
+    lines = [(rng.choice(parts), amount(), amount(), day(*years)) for _ in range(200)]
     return lines, [(amount(), day(1993, 1995, 1997, 1998)) for _ in range(40)]
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from basketry.operators.skew import HOT_ROWS_SETTING
+from basketry.scale.skew import HOT_ROWS_SETTING
 from basketry.sources.tables import SCHEMAS
 
 # Nothing is small enough to broadcast, and a few rows make a group hot.

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from basketry.models.bootstrap import bootstrap_level
 from basketry.operators import sampling
 from basketry.plans import estimates, quality, quotes
 from basketry.plans.quality_sql import YEARLY_RELATIVES
@@ -41,7 +42,8 @@ def test_coverage_estimates_are_within_five_percent(spark, data_dir):
         WHERE item IS NOT NULL AND price > 0 GROUP BY CUBE (cohort, year)""",
     )
     counts = {tuple(row.values())[:3]: tuple(row.values())[3:] for row in exact.to_pylist()}
-    estimated = {row[:3]: row[3:] for row in quotes.approx_quote_coverage(spark, data_dir).collect()}
+    coverage = quotes.approx_quote_coverage(spark, data_dir).collect()
+    estimated = {row[:3]: row[3:] for row in coverage}
     assert estimated == {group: pytest.approx(true, rel=0.05) for group, true in counts.items()}
 
 
@@ -95,12 +97,12 @@ def test_identical_rows_are_resampled_separately(spark, copies):
         {"basket_id": 1, "item": "same", "weight_2020": 1.0, "price_2020": 1.0, "price_2025": price}
         for price in [1.0, 2.0] * copies
     ]
-    result = sampling.bootstrap_level(frame(spark, "basket_wide", rows)).first()
+    result = bootstrap_level(frame(spark, "basket_wide", rows)).first()
     assert result.n_items == 2 * copies
     assert result.std_error == pytest.approx(0.5 / np.sqrt(2 * copies), rel=0.2)
 
 
-@pytest.mark.parametrize("draw", [sampling.draw_by_weight, sampling.bootstrap_level])
+@pytest.mark.parametrize("draw", [sampling.draw_by_weight, bootstrap_level])
 def test_random_results_do_not_depend_on_row_order(spark, splitting_spark, awkward_dir, draw):
     stored = read_table(spark, awkward_dir, "basket_wide")
     reordered = read_table(splitting_spark, awkward_dir, "basket_wide").repartition(5, "price_2021")

@@ -55,7 +55,8 @@ def test_years_linked_only_through_others_have_a_level(spark, tmp_path):
 def test_hedonic_index(any_spark, request, data):
     data_dir = request.getfixturevalue(data)
     catalog = load(data_dir, "item_catalog").query("grade.notna() and pack_size > 0")
-    prices = load(data_dir, "basket_wide").filter(regex="item|price").melt("item").query("value > 0")
+    wide = load(data_dir, "basket_wide")
+    prices = wide.filter(regex="item|price").melt("item").query("value > 0")
     observations = prices.assign(year=prices.variable.str[-4:].astype(int)).merge(catalog)
     expected = []
     for category, rows in observations.groupby("category"):
@@ -87,7 +88,8 @@ def assert_geary_khamis(parities, data_dir):
         items = rows.groupby("item")
         common_price = items.real.transform("sum") / items.quantity.transform("sum")
         areas = rows.assign(cost=rows.quantity * common_price).groupby("area")
-        np.testing.assert_allclose(areas.parity.first(), areas.spending.sum() / areas.cost.sum(), 1e-9)
+        implied = areas.spending.sum() / areas.cost.sum()
+        np.testing.assert_allclose(areas.parity.first(), implied, rtol=1e-9)
         assert (areas.n_items.first() == areas.item.nunique()).all()
         for area in rows.area.unique():
             linked = rows.area == area

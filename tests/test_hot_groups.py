@@ -1,13 +1,15 @@
 """Splitting a hot group must spread its rows and change no result."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import skew
-from basketry.operators.ordered import running_totals, with_previous
-from basketry.operators.quantiles import exact_quantiles
+from basketry.scale import skew
+from basketry.scale.ordered import running_totals, with_previous
+from basketry.scale.quantiles import exact_quantiles
 from tests.support import AS_IF_HUGE, assert_rows, frame, session_with, to_pandas
 
 N_ROWS = 3000
@@ -15,7 +17,7 @@ N_ROWS = 3000
 
 def skewed(spark):
     """A third of the rows have key 0, a third have no key, and the rest are spread thin."""
-    return spark.range(N_ROWS).selectExpr(
+    return spark.range(N_ROWS, numPartitions=24).selectExpr(
         "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 1 + id % 200 END AS key",
         "id",
         "1 + pmod(hash(id), 400) / 1e5 AS value",
@@ -37,20 +39,30 @@ def test_a_thin_probe_finds_a_hot_group_at_the_default_size(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(splitting_spark, how, null_safe):
     rows = skewed(splitting_spark)
-    lookup = frame(splitting_spark, "key bigint, tag string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
-    plain = skew.null_safe_join(rows, lookup, ["key"], how) if null_safe else rows.join(lookup, "key", how)
+    tags = [(0, "a"), (0, "b"), (5, "c"), (None, "d")]
+    lookup = frame(splitting_spark, "key bigint, tag string", tags)
+    plain_join = partial(skew.null_safe_join, rows) if null_safe else rows.join
+    plain = plain_join(lookup, ["key"], how)
     salted = skew.salted_join(rows, lookup, ["key"], how, null_safe)
     assert salted.columns == plain.columns
     assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
-def test_a_salted_join_spreads_the_hot_key(spark):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
+def test_a_salted_join_spreads_the_hot_key(spark, columns):
     session = session_with(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"})
-    joined = skew.salted_join(skewed(session), session.range(201).toDF("key"), ["key"])
+    rows = skewed(session).select(*columns)
+    joined = skew.salted_join(rows, session.range(201).toDF("key"), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in per_task) < N_ROWS / 6
 
 
+def test_group_values(any_spark):
+    rows = to_pandas(skew.with_group_values(skewed(any_spark), ["key"], {"total": F.sum("id")}))
+    assert len(rows) == N_ROWS
+    assert (rows["total"] == rows.groupby("key", dropna=False)["id"].transform("sum")).all()
+
+
 @pytest.mark.parametrize("n_ids", [0, 10, 6000])
 def test_group_filter_with_few_and_with_many_ids(spark, n_ids):
     keep = skew.group_filter(spark.range(n_ids).union(spark.range(n_ids)), "id")

@@ -49,7 +49,8 @@ def test_both_start_at_one_and_agree_a_year_later(original):
 
 def test_units_of_weights_and_prices_do_not_matter(spark, original):
     per_item, per_year = PRICES[:, :, :1] * 100, WEIGHTS[:, :1, :] * 1e-12
-    np.testing.assert_allclose(levels(baskets(spark, PRICES * per_item, WEIGHTS * per_year)), original)
+    rescaled = baskets(spark, PRICES * per_item, WEIGHTS * per_year)
+    np.testing.assert_allclose(levels(rescaled), original)
 
 
 def test_the_last_weights_do_not_matter(spark, original):

@@ -29,7 +29,11 @@ def changed(which=None, **cells):
 # Each variant's rows, and its fixed and chained levels or the reason for refusing it.
 VARIANTS = {
     "complete": (changed(), [1, 1.09, 1.235], [1, 1.09, 1.2426]),
-    "a later price missing": (changed("lunch", price_2021=None), [1, 0.73, 1.235], [1, 0.73, 0.4672]),
+    "a later price missing": (
+        changed("lunch", price_2021=None),
+        [1, 0.73, 1.235],
+        [1, 0.73, 0.4672],
+    ),
     "a base price missing": (
         changed("lunch", price_2020=None),
         [0.7, 0.73, 0.785],
@@ -81,7 +85,8 @@ def outcomes(request, wide):
 
 @pytest.mark.parametrize("variant", VARIANTS)
 def test_levels_and_refusals(outcomes, variant):
-    for rows, level, expected in zip(outcomes, ["index_fixed", "index_chain"], VARIANTS[variant][1:]):
+    _, *expectations = VARIANTS[variant]
+    for rows, level, expected in zip(outcomes, ["index_fixed", "index_chain"], expectations):
         own = [row for row in rows if row.basket_id == variant]
         if isinstance(expected, str):
             assert {row.refusal for row in own} == {expected}

@@ -39,7 +39,8 @@ def runs(request, spark, cases):
         data_dir, settings = cases[case]
         return JOBS[name](session_with(spark, settings), data_dir).toArrow()
 
-    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    tests = (item for item in request.session.items if item.parent is request.node)
+    selected = (test.callspec.params for test in tests)
     pool = ThreadPoolExecutor(6)
     yield {(p["name"], p["case"]): pool.submit(run, p["name"], p["case"]) for p in selected}
     pool.shutdown(cancel_futures=True)

@@ -78,14 +78,12 @@ def test_predicted_prices_beat_carrying_forward(spark, sample_dir, tmp_path):
 def test_a_rows_own_price_does_not_touch_its_prediction(spark, awkward_dir):
     wide = read_table(spark, awkward_dir, "basket_wide")
     own = "basket_id = 1 AND item = 'item 1'"
-    predictions = {
-        forecast.predict_prices(wide.withColumn("price_2025", F.expr(f"if({own}, {p}, price_2025)")))
-        .where(own)
-        .first()
-        .predicted_price
-        for p in ("price_2024 * 1.01", "1e9", "NULL")
-    }
-    assert len(predictions) == 1
+
+    def predicted_when(price):
+        changed = wide.withColumn("price_2025", F.expr(f"if({own}, {price}, price_2025)"))
+        return forecast.predict_prices(changed).where(own).first().predicted_price
+
+    assert predicted_when("price_2024 * 1.01") == predicted_when("1e9") == predicted_when("NULL")
 
 
 def test_with_nothing_to_learn_from_the_price_is_carried(spark):
@@ -118,7 +116,8 @@ def test_error_scores_rank_errors_first(spark, data_root):
     recent = quotes.query("item.notna() and price > 0 and observed_at >= '2025-01-01'")
     assert sorted(rows.quote_id) == sorted(recent.quote_id.unique())
     assert rows.error_score.between(0, 1).all()
-    errors, sound = (rows.error_score[rows.is_error.eq(label)].to_numpy() for label in (True, False))
+    scores = rows.error_score.to_numpy()
+    errors, sound = scores[rows.is_error.eq(True)], scores[rows.is_error.eq(False)]
     assert min(len(errors), len(sound)) >= 50
     assert (np.sign(errors[:, None] - sound).mean() + 1) / 2 >= 0.85
 
@@ -147,14 +146,16 @@ def test_clusters_are_tight_and_their_profiles_are_stored(spark, data_root, tmp_
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (members.n_categories == (profiles > 0).sum(axis=1)).all()
-    np.testing.assert_allclose(members.distance, members.cluster_no.to_numpy().choose(distances.T), atol=1e-12)
+    own_distances = members.cluster_no.to_numpy().choose(distances.T)
+    np.testing.assert_allclose(members.distance, own_distances, atol=1e-12)
     assert (distances.argmin(axis=1) == members.cluster_no).mean() >= 0.95
     assert (members.distance**2).sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
     stored = to_pandas(spark.read.parquet(f"{tmp_path}/cluster_profiles"))
     stored_means = stored.pivot_table("mean_share", "cluster_no", "category", fill_value=0)
     np.testing.assert_allclose(stored_means[means.columns], means, atol=1e-12)
-    assert dict(stored.groupby("cluster_no").n_baskets.max()) == dict(members.cluster_no.value_counts())
+    sizes = stored.groupby("cluster_no").n_baskets.max()
+    assert dict(sizes) == dict(members.cluster_no.value_counts())
 
 
 @pytest.mark.parametrize("n_baskets", [1, 3])

@@ -7,15 +7,16 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from basketry.incremental.chained import StoredChainedIndex, add_year
+from basketry.incremental.change_log import AppendLog, UpsertLog
+from basketry.incremental.revised_panel import RevisedPanel
 from basketry.plans import updates
 from basketry.plans.updates_sql import (
     APPEND_NEW_YEAR,
     INCREMENTAL_INDEX_UPDATE,
     MERGE_PANEL_REVISIONS,
 )
-from basketry.sources.change_log import AppendLog, UpsertLog
-from basketry.sources.revised_panel import RevisedPanel
-from basketry.sources.scratch import SHARED_DIR_SETTING, materialize
+from basketry.scale.scratch import SHARED_DIR_SETTING, materialize
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table, read_tables
 from tests.support import assert_rows, assert_same_table, frame, run_sql
@@ -46,19 +47,21 @@ def test_a_version_is_stored_once_and_only_when_complete(spark, store, tmp_path)
     assert_rows(log.read(), [(1, "a"), (2, "b")])
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_upserts_replace_remove_and_restore(spark, store, tmp_path, snapshot_every):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_upserts_replace_remove_and_restore(spark, store, compacted):
     def rows(*values):
         return frame(spark, SCHEMA, values)
 
-    log = UpsertLog(store, "log", SCHEMA, ["key"], snapshot_every)
+    log = UpsertLog(store, "log", SCHEMA, ["key"])
     log.upsert(0, rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
     log.upsert(1, rows((1, "e")), replacing=rows((1, None), (2, None)))
-    log.upsert(2, rows((3, "gone"), (4, "f")), remove_if="value = 'gone'")
+    log.upsert(2, rows((3, "gone"), (4, None)), remove_if="value = 'gone'")
+    if compacted:
+        log.compact()
     log.upsert(3, rows((2, "g")))
-    assert_rows(log.read(), [(1, "e"), (2, "g"), (4, "f")])
+    assert_rows(log.read(), [(1, "e"), (2, "g"), (4, None)])
     assert_rows(log.read(as_of=1), [(1, "e"), (3, "d")])
-    assert (tmp_path / "log/snapshot-2").exists() == (snapshot_every == 2)
+    assert any("version-0" in path for path in log.read().inputFiles()) != compacted
 
 
 def test_merging_in_pieces_in_any_order_and_again_gives_one_table(spark, store, awkward_dir):
@@ -78,7 +81,7 @@ def test_merging_in_pieces_in_any_order_and_again_gives_one_table(spark, store,
 
 def test_an_update_writes_only_revised_baskets_and_can_be_repeated(spark, store, awkward_dir):
     original, feed = read_tables(spark, awkward_dir, "basket_panel", "panel_revisions")
-    stored = updates.StoredChainedIndex(store, original)
+    stored = StoredChainedIndex(store, original)
     stored.update(feed.where("basket_id = 2"))
     written = spark.read.parquet(f"{stored.index.location}/version-1")
     assert_rows(written.select("basket_id").distinct(), [(2,)])
@@ -100,7 +103,7 @@ def test_adding_a_year_again_touches_no_published_year(spark, store, awkward_dir
     before = published_files()
     needed = ["basket_id", "item", "price_2024", "price_2025", "weight_2024"]
     wide = read_table(spark, awkward_dir, "basket_wide").select(*needed)
-    updates.add_year(store, "chained_by_year", wide, 2025)
+    add_year(store, "chained_by_year", wide, 2025)
 
     assert before and published_files() == before
     assert store.read("chained_by_year").count() == run_sql(awkward_dir, APPEND_NEW_YEAR).num_rows

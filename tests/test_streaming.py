@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketry.incremental.change_log import AppendLog
 from basketry.plans import streams_sql
 from basketry.plans.refresh_sql import FULL_REFRESH
-from basketry.sources.change_log import AppendLog
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS, read_table
 from basketry.streaming.deliveries import DeliveryRefresh
