@@ -43,6 +43,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
         years=arguments.years,
         base_year=arguments.base_year,
         input_format=arguments.input_format,
+        clean_prices=arguments.clean_prices,
         overwrite=arguments.overwrite,
     )
     refresh = Refresh(build_session(arguments.master), settings)
@@ -79,6 +80,9 @@ def _parser() -> argparse.ArgumentParser:
         default="files",
         help="'lines' reads a Parquet table with one row per CSV line",
     )
+    refresh.add_argument(
+        "--clean-prices", action="store_true", help="strip currency symbols before loading"
+    )
     refresh.set_defaults(command=_refresh)
     return parser
 

@@ -1,4 +1,4 @@
-"""Turning text cells into numbers."""
+"""Repairing delivered prices that are written for people rather than for a typed load."""
 
 from collections.abc import Sequence
 
@@ -13,11 +13,6 @@ from basketry.sources.deliveries import basket_layout, data_lines, typed_rows
 _TEXT_CELLS = 2
 
 
-def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Type text columns as doubles. Empty, unreadable and non-finite cells are null, not zero."""
-    return rows.withColumns({column: parse_decimal(F.col(column)) for column in columns})
-
-
 def _plain_price(cell: Column) -> Column:
     stripped = strip_price(cell)
     return F.when(parse_decimal(stripped).isNotNull(), stripped)
@@ -52,3 +47,10 @@ def clean_price_lines(
     typed = typed_rows(cleaned, layout, keep=[*lines.columns, "n_unreadable"])
     columns = [*lines.columns, "item", *(f"price_{year}" for year in years), "n_unreadable"]
     return typed.select(*columns), candidates.where(~well_shaped)
+
+
+def with_clean_prices(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """All delivered lines, with the prices cleaned wherever a basket line has the right shape."""
+    cleaned, set_aside = clean_price_lines(lines, years)
+    others = lines.where(~basket_layout(years).is_data_line())
+    return cleaned.select(*lines.columns).unionByName(set_aside).unionByName(others)

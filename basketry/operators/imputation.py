@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import per_year, positive_relative, stack_years
+from basketry.operators.wide_index import both_series, summarise_baskets
+from basketry.scale.scratch import materialize
 from basketry.scale.skew import salted_join
 
 
@@ -77,3 +79,23 @@ def imputed_cells(
         }
 
     return completed.select(*by, "item", stack_years(years[1:], cell)).where("basis IS NOT NULL")
+
+
+def imputation_effect(wide: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """Both indices after filling the gaps, and in ``drag_*`` the fraction the gaps moved them by.
+
+    The drag is null for a basket that was refused, for a zero price, until its gaps were filled.
+    """
+    as_collected, filled = (
+        both_series(summarise_baskets(rows, years, years[0]), years, years[0])
+        for rows in (wide, materialize(complete_prices(wide, years)))
+    )
+    keys = [*BASKET, "year"]
+    before = as_collected.selectExpr(*keys, "index_fixed AS raw_fixed", "index_chain AS raw_chain")
+    return filled.join(before, keys, "left").selectExpr(
+        *keys,
+        "index_fixed",
+        "index_chain",
+        "try_divide(raw_fixed, index_fixed) - 1 AS drag_fixed",
+        "try_divide(raw_chain, index_chain) - 1 AS drag_chain",
+    )

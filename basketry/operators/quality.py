@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.defaults import BASKET, TOLERANCE, YEARS
-from basketry.functions.years import named, per_year, positive_relative, stack_years
+from basketry.defaults import BASE_YEAR, BASKET, TOLERANCE, YEARS
+from basketry.functions.years import named, per_year, positive_relative, stack, stack_years
 from basketry.operators.relatives import with_prior_values
 from basketry.operators.reshape import yearly_relatives
 from basketry.operators.weights import with_shares
@@ -58,6 +58,36 @@ def audit(wide: DataFrame, years: Sequence[int] = YEARS, by: Sequence[str] = BAS
     return totals.select(*by, stack_years(years, findings))
 
 
+def refusal_causes(
+    wide: DataFrame,
+    years: Sequence[int] = YEARS,
+    base: int = BASE_YEAR,
+    by: Sequence[str] = BASKET,
+) -> DataFrame:
+    """``item, reason, year, n_rows`` for every item that makes an index refuse its basket.
+
+    ``year`` is that of a zero price, null for a repeated item. ``n_rows`` have the fault.
+    """
+    faults = {
+        ("repeated_item", "NULL"): "if(count(*) > 1, count(*), 0)",
+        ("zero_base_price", base): f"count_if(price_{base} = 0)",
+    }
+    for year in range(base, years[-1]):
+        rises_from_zero = f"price_{year} = 0 AND price_{year + 1} IS NOT NULL"
+        faults["zero_prior_price", year] = f"count_if({rises_from_zero})"
+    causes = stack(
+        {"reason": f"'{reason}'", "year": f"bigint({year})", "n_rows": f"{reason}_{year}"}
+        for reason, year in faults
+    )
+    return (
+        wide.where("item IS NOT NULL")
+        .groupBy(*by, "item")
+        .agg(*named(**{f"{reason}_{year}": sql for (reason, year), sql in faults.items()}))
+        .select(*by, "item", causes)
+        .where("n_rows > 0")
+    )
+
+
 def price_outliers(
     wide: DataFrame, years: Sequence[int] = YEARS, fence_width: float = FENCE_WIDTH
 ) -> DataFrame:

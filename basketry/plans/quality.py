@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import quality
 from basketry.operators.hierarchy import final_successors
-from basketry.operators.imputation import complete_prices, imputed_cells
+from basketry.operators.imputation import complete_prices, imputation_effect, imputed_cells
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table
 
 __all__ = [
     "audit_basket",
+    "refusal_causes",
     "price_outliers",
     "approx_relative_quantiles",
     "impute_missing_prices",
+    "imputed_index",
     "basket_turnover",
     "replacement_chains",
 ]
@@ -23,6 +25,11 @@ def audit_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit(read_table(spark, data_dir, "basket_wide"))
 
 
+def refusal_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items for which an index refuses a basket, so that its owner knows what to correct."""
+    return quality.refusal_causes(read_table(spark, data_dir, "basket_wide"))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly price changes far outside those of their category, to check before publishing."""
     return quality.price_outliers(read_table(spark, data_dir, "basket_wide"))
@@ -45,6 +52,11 @@ def impute_missing_prices(
     return imputed_cells(TableStore(spark, output_dir).replace("completed_baskets", completed))
 
 
+def imputed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both indices with price gaps filled, and how far the gaps had dragged each level."""
+    return imputation_effect(read_table(spark, data_dir, "basket_wide"))
+
+
 def basket_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items entering and leaving each basket from year to year, and how far its weights move."""
     return quality.turnover(read_table(spark, data_dir, "basket_panel"))

@@ -1,6 +1,6 @@
 """The results of :mod:`basketry.plans.quality`, stated in DuckDB SQL."""
 
-from basketry.plans.common_sql import LONG_BASKETS, shares
+from basketry.plans.common_sql import LONG_BASKETS, chained, fixed, shares
 
 AUDIT_BASKET = f"""
 SELECT basket_id, year, count(*) AS n_rows,
@@ -14,6 +14,18 @@ SELECT basket_id, year, count(*) AS n_rows,
 FROM {shares(LONG_BASKETS)} GROUP BY ALL
 """
 
+REFUSAL_CAUSES = f"""
+WITH cells AS (FROM {LONG_BASKETS} WHERE item IS NOT NULL)
+SELECT basket_id, item, 'repeated_item' AS reason, NULL::BIGINT AS year, count(*) AS n_rows
+FROM basket_wide WHERE item IS NOT NULL GROUP BY basket_id, item HAVING count(*) > 1
+UNION ALL
+SELECT basket_id, item, 'zero_base_price', year, count(*)
+FROM cells WHERE year = 2020 AND price = 0 GROUP BY ALL
+UNION ALL
+SELECT basket_id, item, 'zero_prior_price', year - 1, count(*)
+FROM cells WHERE prev_price = 0 AND price IS NOT NULL GROUP BY ALL
+"""
+
 YEARLY_RELATIVES = f"""(
     SELECT basket_id, item, category, year, price / prev_price AS relative
     FROM {LONG_BASKETS} WHERE item IS NOT NULL AND price > 0 AND prev_price > 0)"""
@@ -25,7 +37,7 @@ FROM {YEARLY_RELATIVES} WINDOW pool AS (PARTITION BY category, year)
 QUALIFY q1 - relative > 3 * (q3 - q1) + 1e-9 OR relative - q3 > 3 * (q3 - q1) + 1e-9
 """
 
-IMPUTE_MISSING_PRICES = f"""
+_ESTIMATED = f"""(
 WITH changes AS (
     SELECT *, if(price > 0 AND prev_price > 0, ln(price / prev_price), NULL) AS change
     FROM {LONG_BASKETS} WHERE item IS NOT NULL),
@@ -35,13 +47,31 @@ moved AS (
         exp(avg(change) OVER (PARTITION BY basket_id, year)) AS by_basket,
         max(year) FILTER (price > 0) OVER (PARTITION BY row_id ORDER BY year) AS last_seen
     FROM changes)
-SELECT basket_id, item, year,
+SELECT *,
     product(if(year = last_seen, price, coalesce(by_category, by_basket, 1)))
         OVER (PARTITION BY row_id, last_seen ORDER BY year) AS imputed_price,
     CASE WHEN by_category IS NOT NULL THEN 'category' WHEN by_basket IS NOT NULL THEN 'basket'
          ELSE 'carried' END AS basis,
     year - last_seen AS years_missing
-FROM moved QUALIFY year > last_seen
+FROM moved)"""
+
+IMPUTE_MISSING_PRICES = f"""
+SELECT basket_id, item, year, imputed_price, basis, years_missing
+FROM {_ESTIMATED} WHERE year > last_seen
+"""
+
+IMPUTED_INDEX = f"""
+WITH completed AS MATERIALIZED (
+    SELECT basket_id, item, year, weight, if(year > last_seen, imputed_price, price) AS price
+    FROM {_ESTIMATED}
+    UNION ALL BY NAME FROM {LONG_BASKETS} WHERE item IS NULL),
+filled AS (FROM {fixed("completed")} JOIN {chained("completed")} USING (basket_id, year)),
+raw AS (FROM {fixed(LONG_BASKETS)} JOIN {chained(LONG_BASKETS)} USING (basket_id, year))
+SELECT basket_id, year, filled.index_fixed, filled.index_chain,
+    raw.index_fixed / nullif(filled.index_fixed, 0) - 1 AS drag_fixed,
+    raw.index_chain / filled.index_chain - 1 AS drag_chain
+FROM filled LEFT JOIN raw USING (basket_id, year)
+WHERE year = 2020 OR basket_id IN (SELECT basket_id FROM basket_wide WHERE item IS NOT NULL)
 """
 
 BASKET_TURNOVER = f"""

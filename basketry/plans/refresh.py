@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketry import files
 from basketry.defaults import BASE_YEAR, DELIVERY, YEARS
 from basketry.functions.years import check_years, named
+from basketry.operators.cleaning import with_clean_prices
 from basketry.operators.comparison import compare
 from basketry.operators.delivery_index import summarise_deliveries
 from basketry.operators.screening import accepted, refusals
@@ -21,7 +22,7 @@ from basketry.sources.csv_files import export_csv, read_export
 from basketry.sources.store import TableStore, namespace_for, run_together
 from basketry.sources.tables import table_path
 
-__all__ = ["full_refresh", "refresh_restart"]
+__all__ = ["full_refresh", "cleaned_refresh", "refresh_restart"]
 
 STEPS = ("inputs", "screening", "fixed", "chained", "comparison", "exports")
 RESULT_TABLES = ("fixed", "chained", "comparison")
@@ -34,7 +35,11 @@ class RefreshStopped(RuntimeError):
 
 @dataclass(frozen=True)
 class RefreshSettings:
-    """What to load and where to put it. For ``input_format`` see ``read_deliveries``."""
+    """What to load and where to put it.
+
+    For ``input_format`` see ``read_deliveries``. With ``clean_prices``, currency symbols and
+    thousands separators are stripped first, and a price that stays unreadable counts as missing.
+    """
 
     input_location: str
     namespace: str
@@ -42,6 +47,7 @@ class RefreshSettings:
     years: Sequence[int] = YEARS
     base_year: int = BASE_YEAR
     input_format: str = "lines"
+    clean_prices: bool = False
     overwrite: bool = False
 
 
@@ -62,6 +68,8 @@ class Refresh:
         self.lines = deliveries.read_deliveries(
             spark, settings.input_location, settings.input_format
         )
+        if settings.clean_prices:
+            self.lines = with_clean_prices(self.lines, settings.years)
         self.tables = TableStore(spark, f"{settings.output_dir}/tables", settings.namespace)
         self.exports = TableStore(spark, f"{settings.output_dir}/exports")
         self._work = TableStore(spark, f"{settings.output_dir}/work")
@@ -167,6 +175,13 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return refresh.exported("comparison")
 
 
+def cleaned_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh after cleaning the prices, so that a currency symbol no longer refuses a delivery."""
+    refresh = Refresh(spark, replace(_settings(spark, data_dir, output_dir), clean_prices=True))
+    refresh.run()
+    return refresh.exported("comparison")
+
+
 def stored_totals(tables: TableStore, year: int) -> DataFrame:
     """Per published delivery: its rows in each of the five tables, and its figures for ``year``."""
 

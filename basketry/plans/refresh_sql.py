@@ -1,7 +1,14 @@
 """The results of :mod:`basketry.plans.refresh`, stated in DuckDB SQL."""
 
+from basketry.defaults import YEARS
 from basketry.plans.common_sql import chained, fixed, fixed_refused, long_form
-from basketry.plans.loading_sql import DELIVERY_REJECTS, LOAD_BASKET_CSV, LOAD_OFFICIAL_CSV
+from basketry.plans.loading_sql import (
+    CHECKED_LINES,
+    CLEAN_PRICES,
+    DELIVERY_REJECTS,
+    LOAD_BASKET_CSV,
+    LOAD_OFFICIAL_CSV,
+)
 from basketry.plans.validation_sql import GAPS
 
 _TABLES = f"""
@@ -27,6 +34,19 @@ comparison AS (
 
 FULL_REFRESH = f"{_TABLES} FROM comparison"
 
+CLEANED_REFRESH = f"""
+WITH rewritten AS MATERIALIZED (
+    SELECT delivery_id, file_kind, line_no,
+        cells[1:2] || [{", ".join(f"price_{year}::VARCHAR" for year in YEARS)}] || cells[9:] AS new,
+        array_to_string([concat('"', replace(c, '"', '""'), '"') FOR c IN new], ',') AS new_text
+    FROM {CHECKED_LINES} JOIN ({CLEAN_PRICES}) USING (delivery_id, line_no)
+    WHERE file_kind = 'basket'),
+repaired AS MATERIALIZED (
+    SELECT delivery_id, file_kind, line_no, coalesce(new_text, line_text) AS line_text
+    FROM delivery_lines LEFT JOIN rewritten USING (delivery_id, file_kind, line_no))
+FROM (WITH delivery_lines AS (FROM repaired) FROM ({FULL_REFRESH}))
+"""
+
 REFRESH_RESTART = f"""{_TABLES}
 SELECT p.delivery_id,
     (SELECT count(*) FROM basket WHERE delivery_id = p.delivery_id) AS basket_rows,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, GROWTH_OF, LEVELS
-from basketry.operators import cleaning, comparison, relatives, report_views, series, weights
+from basketry.operators import comparison, relatives, report_views, series, weights
 from basketry.operators.reshape import to_long
 from basketry.operators.screening import accepted
 from basketry.operators.wide_index import chained_series, fixed_series, summarise_baskets
@@ -150,7 +150,7 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = reports.read_cells(lines, reports.read_headers(lines)).unpivot(
         [*reports.REPORT_FILE, "line_no"], list(LEVELS), "series", "cell"
     )
-    return cleaning.coerce_numeric(cells.withColumn("index_level", F.col("cell")), ["index_level"])
+    return reports.coerce_numeric(cells.withColumn("index_level", F.col("cell")), ["index_level"])
 
 
 def publish_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ A delivery is one basket file and one official file. Files are handled as *lines
 millions of small ones by one scan. Cells bind by position, and one bad line refuses its file.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,9 +21,6 @@ from basketry.scale.skew import salted_join
 from basketry.sources.csv_files import read_lines
 from basketry.sources.tables import SCHEMAS
 
-# Line 1 is a header whatever it says, and empty lines carry nothing.
-_IS_DATA_LINE = r"line_no <> 1 AND line_text NOT IN ('', '\r')"
-
 _PARSERS = {"double": parse_decimal, "bigint": parse_integer}
 # Cells that are readable on sight: numbers without decoration and too short to overflow.
 _PLAIN_CELLS = {
@@ -39,6 +37,11 @@ class Layout:
     kind: str
     columns: tuple[tuple[str, str], ...]
 
+    def is_data_line(self) -> Column:
+        """True on this kind's lines, except on empty ones and on line 1, which is the header."""
+        has_data = r"line_no <> 1 AND line_text NOT IN ('', '\r')"
+        return F.expr(f"file_kind = '{self.kind}' AND {has_data}")
+
     def plain_line_pattern(self) -> str:
         """Matches most sound lines and no bad one, at far less cost than reading the cells."""
         cells = ",".join(_PLAIN_CELLS[data_type] for _, data_type in self.columns)
@@ -78,7 +81,8 @@ def read_deliveries(spark: SparkSession, location: str, input_format: str = "lin
     """The lines of all deliveries at a location.
 
     ``lines`` is a Parquet table of lines. ``files`` is a folder that holds ``ID/basket.csv`` and
-    ``ID/official.csv`` for each numeric delivery id; files outside such a folder are delivery 0.
+    ``ID/official.csv`` for each numeric delivery id. Files directly in it are delivery 0, and
+    such files anywhere else are an error, as they would be mixed into another delivery.
     """
     if not files.exists(spark, location):
         raise FileNotFoundError(f"input location {location} does not exist")
@@ -86,9 +90,15 @@ def read_deliveries(spark: SparkSession, location: str, input_format: str = "lin
         return spark.read.schema(SCHEMAS["delivery_lines"]).parquet(location)
     if input_format != "files":
         raise ValueError(f"unknown input format {input_format!r}")
-    folder = F.regexp_extract("file_path", r"/([0-9]+)/[^/]+$", 1)
+    top = len(re.split("/+", files.qualified(spark, location)))
+    depth = F.size(F.split("file_path", "/+")) - top
+    folder = F.regexp_extract("file_path", r"/([0-9]+)/[^/]+$", 1).try_cast("bigint")
+    delivery = F.coalesce(
+        F.when(depth == 1, 0).when(depth == 2, folder),
+        F.raise_error(F.concat("file_path", F.lit(" is not in a numbered delivery folder"))),
+    )
     return read_lines(spark, location, "{basket,official}.csv").select(
-        F.coalesce(folder.try_cast("bigint"), F.lit(0)).alias("delivery_id"),
+        delivery.alias("delivery_id"),
         F.regexp_extract("file_path", r"([^/]+)\.csv$", 1).alias("file_kind"),
         "line_no",
         "line_text",
@@ -105,15 +115,13 @@ def check_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
     ``reason`` is ``bad_shape`` for broken quoting or a wrong number of cells, and
     ``not_a_number`` if cell ``cell_no`` cannot be read.
     """
-    position = F.when(~F.expr(_IS_DATA_LINE), 0)
+    position = F.lit(0)
     for layout in layouts:
-        suspect = ~F.col("line_text").rlike(layout.plain_line_pattern())
-        position = position.when(
-            (F.col("file_kind") == layout.kind) & suspect, layout.first_unreadable(_cells())
-        )
+        suspect = layout.is_data_line() & ~F.col("line_text").rlike(layout.plain_line_pattern())
+        position = F.when(suspect, layout.first_unreadable(_cells())).otherwise(position)
     # Passing the position through a generator makes Spark work it out once per line. As a plain
     # column it would be copied into every filter and expression that depends on it.
-    return lines.select("*", F.explode(F.array(position.otherwise(0))).alias("at")).selectExpr(
+    return lines.select("*", F.explode(F.array(position)).alias("at")).selectExpr(
         *lines.columns,
         "CASE WHEN at IS NULL THEN 'bad_shape' WHEN at > 0 THEN 'not_a_number' END AS reason",
         "nullif(at, 0) AS cell_no",
@@ -148,7 +156,7 @@ def refused_files(checked: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame
 
 def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines of one kind of file, without headers and empty lines."""
-    return lines.where(f"file_kind = '{layout.kind}' AND {_IS_DATA_LINE}")
+    return lines.where(layout.is_data_line())
 
 
 def typed_rows(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from basketry.cli import main
 from basketry.plans.refresh import STEPS, TABLES, Refresh, RefreshSettings, RefreshStopped
@@ -117,6 +118,12 @@ def test_missing_input_stops_the_refresh_before_anything_is_written(spark, setti
     assert not Path(settings.output_dir).exists()
 
 
+def test_a_file_that_belongs_to_no_delivery_stops_the_refresh(spark, settings):
+    deliver(settings, "backup/7", basket=BASKET)
+    with pytest.raises(SparkRuntimeException, match="numbered delivery folder"):
+        Refresh(spark, settings).run()
+
+
 def test_a_namespace_must_be_a_plain_name(spark, settings):
     with pytest.raises(ValueError):
         Refresh(spark, replace(settings, namespace="two words"))
