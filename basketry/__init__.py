@@ -1,8 +1,9 @@
 """Price indices for many baskets at once, built on Apache Spark.
 
-``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into
-DataFrames, ``sources`` reads and writes, ``streaming`` keeps results current, and ``plans``
-puts these together into jobs that run on a folder of tables.
+``plans`` holds the jobs, each of which runs on a folder of tables. They are put together from
+``sources`` that read and write, ``operators`` and ``models`` that turn DataFrames into DataFrames,
+and the ``incremental`` and ``streaming`` tables that take changes. ``functions`` has the column
+expressions underneath, and ``scale`` the joins and windows that withstand skew.
 """
 
 __version__ = "0.1.0"

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Data files, markers and partition folders.
+_SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -28,6 +31,20 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [mark.getPath().getParent().getName() for mark in file_system.globStatus(path) or []]
 
 
+def check_replaceable(spark: SparkSession, location: str) -> None:
+    """Raise if a location holds anything but Spark output, as overwriting would destroy it."""
+
+    def count(pattern: str) -> int:
+        file_system, path = _resolve(spark, f"{location}/{pattern}")
+        return len(file_system.globStatus(path) or [])
+
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return
+    if file_system.getFileStatus(path).isFile() or count("*") > count(_SPARK_OUTPUT):
+        raise FileExistsError(f"{location} holds files that are not an earlier result")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder, which alone is removed when the application ends."""
     file_system, path = _resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, YEARS
 from basketry.functions.years import all_positive
+from basketry.models.grouped import map_groups
 from basketry.scale.skew import SLICE, hot_groups, with_slice
 
 INTERVAL_PERCENTILES = (2.5, 97.5)
@@ -52,9 +53,7 @@ def _resample(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(columns, names=["basket_id", "n_rows", "sums"])
 
 
-def _summarise(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     n_rows, sums = 0.0, 0.0
     for batch in batches:
         n_rows += np.asarray(batch["n_rows"]).sum()
@@ -62,10 +61,8 @@ def _summarise(
     value, weight = sums
     # A resample of a tiny basket may be empty, and then has no level.
     levels = value[weight > 0] / weight[weight > 0]
-    low, high = np.percentile(levels[1:], INTERVAL_PERCENTILES)
-    figures = {"index_level": levels[0], "std_error": levels[1:].std(ddof=1)}
-    row = {"basket_id": key[0].as_py(), "n_items": round(n_rows), **figures}
-    yield pa.RecordBatch.from_pylist([{**row, "low": low, "high": high}])
+    level, redrawn = levels[0], levels[1:]
+    yield round(n_rows), level, redrawn.std(ddof=1), *np.percentile(redrawn, INTERVAL_PERCENTILES)
 
 
 def _distinct_with_copies(rows: DataFrame) -> DataFrame:
@@ -104,8 +101,5 @@ def bootstrap_level(
     partial_sums = lots.sortWithinPartitions(*BASKET).mapInArrow(
         partial(_resample, n_resamples), "basket_id bigint, n_rows double, sums array<double>"
     )
-    return partial_sums.groupBy(*BASKET).applyInArrow(
-        _summarise,
-        "basket_id bigint, n_items bigint, index_level double, std_error double, "
-        "low double, high double",
-    )
+    figures = "n_items bigint, index_level double, std_error double, low double, high double"
+    return map_groups(partial_sums, BASKET, _summarise, figures)

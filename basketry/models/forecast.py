@@ -39,6 +39,7 @@ def predict_prices(wide: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
         .agg(
             *named(
                 n_rows="count(*)",
+                # As a hash, a null category joins like any other.
                 category="max(xxhash64(category))",
                 last_price=f"max(price_{last})",
                 observed_price=f"max(if(price_{year} > 0, price_{year}, NULL))",

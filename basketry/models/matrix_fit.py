@@ -6,6 +6,7 @@ taken batch by batch with matrix products, so rows are never paired up and a tas
 on the number of labels only. Hot groups are summed in slices, whose matrices are then added.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.years import named
+from basketry.models.grouped import map_groups
 from basketry.scale.skew import SLICE, hot_groups, split_hot, with_slice
 
 # Sorted labels, and a stack of label-by-label matrices.
 Moments = tuple[np.ndarray, np.ndarray]
-Key = tuple[pa.Scalar, ...]
 
 
 def linked_to(start: int, ties: np.ndarray) -> np.ndarray:
@@ -48,10 +49,15 @@ def _add_up(parts: Iterable[Moments]) -> Moments:
     return labels, total
 
 
-def _to_batch(keys: Sequence[str], key: Key, columns: Mapping[str, pa.Array]) -> pa.RecordBatch:
-    length = len(next(iter(columns.values())))
-    repeated = {name: pa.repeat(value, length) for name, value in zip(keys, key)}
-    return pa.RecordBatch.from_pydict({**repeated, **columns})
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Moments]:
+    for batch in batches:
+        for labels, flat in zip(batch["labels"], batch["moments"]):
+            size = len(labels)
+            yield np.asarray(labels.values), np.asarray(flat.values).reshape(-1, size, size)
+
+
+def _with_nulls(vector: np.ndarray) -> list[float | None]:
+    return [None if math.isnan(value) else value for value in vector.tolist()]
 
 
 def fit_groups(
@@ -72,60 +78,47 @@ def fit_groups(
     that add up over units. ``solve`` gets the sorted labels and the summed matrices, and returns
     one vector per result, with NaN for null.
     """
-    names = list(sums)
 
-    def from_units(batch: pa.RecordBatch) -> Moments:
-        unit_of_cell = batch["cells"].value_parent_indices().to_numpy()
+    def units(part: DataFrame) -> DataFrame:
+        """One row per group and unit, listing at most one cell per label."""
+        cells = part.groupBy(*keys, unit, label).agg(
+            *named(**{name: f"double(sum({sql}))" for name, sql in sums.items()})
+        )
+        listed = F.collect_list(F.struct(label, *sums)).alias("cells")
+        return cells.groupBy(*keys, unit).agg(listed)
+
+    def batch_moments(batch: pa.RecordBatch) -> Moments:
         cells = batch["cells"].flatten()
+        unit_of_cell = np.repeat(np.arange(len(batch)), np.diff(batch["cells"].offsets))
         labels, label_of_cell = np.unique(np.asarray(cells.field(label)), return_inverse=True)
-        grids = {name: np.zeros((len(batch), len(labels))) for name in names}
+        grids = {name: np.zeros((len(batch), len(labels))) for name in sums}
         for name, grid in grids.items():
             grid[unit_of_cell, label_of_cell] = cells.field(name)
         return labels, np.stack(moments(**grids))
 
-    def from_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Moments]:
-        for batch in batches:
-            for labels, flat in zip(batch["labels"], batch["moments"]):
-                size = len(labels)
-                yield np.asarray(labels.values), np.asarray(flat.values).reshape(-1, size, size)
-
-    def solved(key: Key, parts: Iterable[Moments]) -> pa.RecordBatch:
+    def solved(parts: Iterable[Moments]) -> Iterator[tuple]:
         labels, total = _add_up(parts)
-        vectors = (pa.array(vector, from_pandas=True) for vector in solve(labels, *total))
-        return _to_batch(keys, key, {label: pa.array(labels), **dict(zip(results, vectors))})
+        return zip(labels, *(_with_nulls(vector) for vector in solve(labels, *total)))
 
-    def fit_whole(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield solved(key, map(from_units, batches))
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        labels, total = _add_up(map(batch_moments, batches))
+        yield labels, total.ravel()
 
-    def sum_slice(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, total = _add_up(map(from_units, batches))
-        packed = {"labels": pa.array([labels]), "moments": pa.array([total.ravel()])}
-        yield _to_batch(keys, key, packed)
-
-    def fit_slices(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield solved(key, from_slices(batches))
-
-    def units(part: DataFrame) -> DataFrame:
-        cells = part.groupBy(*keys, unit, label).agg(
-            *named(**{name: f"double(sum({sql}))" for name, sql in sums.items()})
-        )
-        cell = F.struct(label, *names)
-        return cells.groupBy(*keys, unit).agg(F.collect_list(cell).alias("cells"))
-
-    types = dict(rows.dtypes)
-    key_fields = [f"{key} {types[key]}" for key in keys]
-    fitted = ", ".join([*key_fields, f"{label} {types[label]}", *(f"{r} double" for r in results)])
-    partial = ", ".join([*key_fields, f"labels array<{types[label]}>", "moments array<double>"])
+    label_type = rows.schema[label].dataType.simpleString()
+    fitted = ", ".join([f"{label} {label_type}", *(f"{name} double" for name in results)])
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        grouped = units(part.repartition(*keys)).drop(unit).groupBy(*keys)
-        return grouped.applyInArrow(fit_whole, fitted)
+        whole = units(part.repartition(*keys)).drop(unit)
+        return map_groups(whole, keys, lambda batches: solved(map(batch_moments, batches)), fitted)
 
     hot = hot_groups(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return in_one_task(rows)
     ordinary, large = split_hot(rows, hot, keys)
-    slices = with_slice(units(large), hot, keys).drop(unit).groupBy(*keys, SLICE)
+    slices = with_slice(units(large), hot, keys).drop(unit)
+    slice_sums = map_groups(
+        slices, [*keys, SLICE], packed, f"labels array<{label_type}>, moments array<double>"
+    )
     return in_one_task(ordinary).unionByName(
-        slices.applyInArrow(sum_slice, partial).groupBy(*keys).applyInArrow(fit_slices, fitted)
+        map_groups(slice_sums, keys, lambda batches: solved(_unpacked(batches)), fitted)
     )

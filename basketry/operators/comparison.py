@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, GROWTH_OF, INDEX_LEVELS, LEVELS, TOLERANCE
 from basketry.functions.years import named, stack
-from basketry.operators.series import align_series, latest_period, with_growth
+from basketry.operators.series import align_series, latest_period, union_series, with_growth
 
 GAP_OF = {"index_fixed": "diff_fixed", "index_chain": "diff_chain"}
 
@@ -23,11 +23,13 @@ def compare(*series: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
     """Align index and official series, and add the gaps. Nothing is rescaled.
 
     Every accepted basket has a chained level in its base year, so a group without one, such as
-    the official series of a refused basket, is left out.
+    the official series of a refused basket, is left out. The result is partitioned by basket, so
+    the summaries below need no further shuffle.
     """
+    rows = union_series(*series)
+    aligned = align_series(rows.repartition(*by) if by else rows, by=by)
     has_index = F.count("index_chain").over(Window.partitionBy(*by)) > 0
-    aligned = align_series(*series, by=by).withColumn("has_index", has_index)
-    return level_gaps(aligned.where("has_index").drop("has_index"))
+    return level_gaps(aligned.withColumn("kept", has_index).where("kept").drop("kept"))
 
 
 def latest_summary(

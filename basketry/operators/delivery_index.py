@@ -1,4 +1,4 @@
-"""Deciding which loaded deliveries can be published."""
+"""Deciding which loaded deliveries can be published, and comparing those that can."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import DELIVERY
+from basketry.operators.comparison import level_gaps
 from basketry.operators.screening import first_reason, refusals
+from basketry.operators.series import align_series
 from basketry.operators.wide_index import summarise_baskets
+from basketry.scale.skew import salted_join
 
 
 def summarise_deliveries(
@@ -29,3 +32,10 @@ def summarise_deliveries(
         .withColumns({column: reason for column in ("refusal", "fixed_refusal", "chain_refusal")})
         .drop("reason")
     )
+
+
+def compare_deliveries(summary: DataFrame, official: DataFrame, *indices: DataFrame) -> DataFrame:
+    """The accepted deliveries' ``indices`` beside their own official series, with the gaps."""
+    refused = summary.where("refusal IS NOT NULL").select(*DELIVERY)
+    sound_official = salted_join(official, refused, DELIVERY, "anti")
+    return level_gaps(align_series(*indices, sound_official, by=DELIVERY))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import GROWTH_OF, LEVELS, TOLERANCE
@@ -58,16 +58,23 @@ def chart_series(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_adjacent_editions(headers: DataFrame) -> DataFrame:
+    """Add the report's next ``lower`` and next ``higher`` edition to each file."""
+    # The bitwise complement reverses the order of all 64-bit integers without overflowing.
+    linked = headers.withColumn("descending", F.bitwise_not("edition"))
+    for name, order in {"lower": "edition", "higher": "descending"}.items():
+        linked = with_previous(linked, REPORT, [order], ["edition"], sized_by=headers)
+        linked = linked.withColumnRenamed("previous_edition", name)
+    return linked.drop("descending")
+
+
 def edition_changes(lines: DataFrame) -> DataFrame:
     """Every level that an edition added, removed or changed against the next lower one.
 
     Each line enters two comparisons, as the new side of its own edition and as the old side of
     the next. One aggregation then picks each year's last line and pairs the sides.
     """
-    editions = Window.partitionBy(*REPORT).orderBy("edition")
-    headers = read_headers(lines).withColumns(
-        {"lower": F.lag("edition").over(editions), "higher": F.lead("edition").over(editions)}
-    )
+    headers = _with_adjacent_editions(materialize(read_headers(lines)))
     sides = stack(
         [
             {"newer": "edition", "older": "lower", "side": "'new'"},

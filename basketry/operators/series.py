@@ -53,15 +53,19 @@ def chain_product(
     return links.withColumn(name, F.coalesce(F.product("link").over(so_far), F.lit(1.0)))
 
 
+def union_series(*series: DataFrame) -> DataFrame:
+    """The rows of all inputs, each null in the columns that only the others have."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), series)
+
+
 def align_series(*series: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
     """Put level columns side by side, with a row for each year that any of the series has.
 
-    This is a full outer join of all inputs, done in one shuffle. The result stays partitioned by
-    group, so windows that follow need no further shuffle.
+    This is a full outer join of all inputs, done in one shuffle.
     """
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), series)
-    levels = [F.max(level).alias(level) for level in LEVELS if level in stacked.columns]
-    return (stacked.repartition(*by) if by else stacked).groupBy(*by, "year").agg(*levels)
+    rows = union_series(*series)
+    levels = (F.max(level).alias(level) for level in LEVELS if level in rows.columns)
+    return rows.groupBy(*by, "year").agg(*levels)
 
 
 def stack_series(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:

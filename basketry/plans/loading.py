@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.cleaning import clean_price_lines
 from basketry.sources import deliveries
+from basketry.sources.csv_files import export_csv
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table
 
@@ -48,10 +49,14 @@ def delivery_rejects(
 def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Strip currency symbols and thousands separators from delivered prices.
 
-    ``cleaned_lines`` holds the rewritten CSV lines in the form that the loaders read, and
-    ``set_aside_lines`` those of the wrong shape. Returns the cleaned prices as numbers.
+    ``cleaned_lines`` holds the rewritten lines in the form that the loaders read, and the export
+    ``cleaned`` holds them as CSV: delivery and line number, then the cells of the basket layout.
+    Lines of the wrong shape go to ``set_aside_lines``. Returns the cleaned prices as numbers.
     """
     cleaned, set_aside = clean_price_lines(read_table(spark, data_dir, "delivery_lines"))
     store = TableStore(spark, output_dir)
     stored, _ = store.replace_all(cleaned_lines=cleaned, set_aside_lines=set_aside)
+    layout = deliveries.basket_layout().as_text()
+    cells = deliveries.typed_rows(stored, layout, keep=["delivery_id", "line_no"])
+    export_csv(cells, store.path("exports/cleaned"))
     return stored.drop("file_kind", "line_text")

@@ -13,8 +13,7 @@ from basketry import files
 from basketry.defaults import BASE_YEAR, DELIVERY, YEARS
 from basketry.functions.years import check_years, named
 from basketry.operators.cleaning import with_clean_prices
-from basketry.operators.comparison import compare
-from basketry.operators.delivery_index import summarise_deliveries
+from basketry.operators.delivery_index import compare_deliveries, summarise_deliveries
 from basketry.operators.screening import accepted, refusals
 from basketry.operators.wide_index import chained_series, fixed_series
 from basketry.sources import deliveries
@@ -151,8 +150,8 @@ class Refresh:
         self.tables.replace("chained", accepted(levels).drop("link"))
 
     def _write_comparison(self) -> None:
-        series = (self.tables.read(name) for name in ("fixed", "chained", "official"))
-        self.tables.replace("comparison", compare(*series, by=DELIVERY))
+        series = (self.tables.read(name) for name in ("official", "fixed", "chained"))
+        self.tables.replace("comparison", compare_deliveries(self._work.read("summary"), *series))
 
     def _write_exports(self) -> None:
         def export(name: str) -> None:

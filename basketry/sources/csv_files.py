@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketry import files
+
 # Standard CSV: a header, doubled quotes, and white space kept as it is.
 CSV_OPTIONS = {
     "header": True,
@@ -21,6 +23,7 @@ def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) ->
     With ``order_by``, rows ascend over the files in name order. The sort is a range shuffle, so
     a large export is written by many tasks; it reads ``rows`` twice, so pass a stored table.
     """
+    files.check_replaceable(rows.sparkSession, location)
     ordered = rows.orderBy(*order_by) if order_by else rows
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(location)
 

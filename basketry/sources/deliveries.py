@@ -37,6 +37,10 @@ class Layout:
     kind: str
     columns: tuple[tuple[str, str], ...]
 
+    def as_text(self) -> "Layout":
+        """The same cells, all taken as text."""
+        return Layout(self.kind, tuple((name, "string") for name, _ in self.columns))
+
     def is_data_line(self) -> Column:
         """True on this kind's lines, except on empty ones and on line 1, which is the header."""
         has_data = r"line_no <> 1 AND line_text NOT IN ('', '\r')"

@@ -73,6 +73,7 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the whole table and return it as read back."""
+        files.check_replaceable(self.spark, self.path(name))
         writer = rows.write.format("parquet").mode("overwrite").option("path", self.path(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from basketry.defaults import BASE_YEAR, DELIVERY, LEVELS, YEARS
 from basketry.incremental.change_log import AppendLog, UpsertLog
-from basketry.operators.comparison import compare
-from basketry.operators.delivery_index import summarise_deliveries
+from basketry.operators.delivery_index import compare_deliveries, summarise_deliveries
 from basketry.operators.screening import first_reason
 from basketry.operators.wide_index import both_series
 from basketry.scale.scratch import cached
@@ -72,7 +71,7 @@ class DeliveryRefresh(StreamJob):
         with cached(summary):
             levels = both_series(summary, self.years, self.base, DELIVERY)
             compared = self.comparison.upsert(
-                batch_id, compare(levels, official, by=DELIVERY), replacing=summary
+                batch_id, compare_deliveries(summary, official, levels), replacing=summary
             )
             latest = compared.where(f"year = {self.years[-1]}")
             self.status.upsert(

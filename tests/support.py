@@ -13,8 +13,12 @@ import pytest
 from basketry.scale.skew import HOT_ROWS_SETTING
 from basketry.sources.tables import SCHEMAS
 
-# Nothing is small enough to broadcast, and a few rows make a group hot.
-AS_IF_HUGE = {HOT_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A few rows make a group hot, nothing is small enough to broadcast, and groups span Arrow batches.
+AS_IF_HUGE = {
+    HOT_ROWS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -40,8 +40,16 @@ def test_a_new_export_leaves_no_stale_file(spark, tmp_path):
     assert exported_files(tmp_path) == [[["year", "a", "b"], ["2020", "1.0", ""]]]
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            export_csv(spark.range(1), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_exported_text_survives_and_columns_bind_by_name(spark, tmp_path):
-    texts = [' padded ', 'a "15", b', "back\\slash", "#first", "größe 特価", None]
+    texts = [" padded ", 'a "15", b', "back\\slash", "#first", "größe 特価", None]
     rows = frame(spark, "text string, number bigint", [(t, n) for n, t in enumerate(texts)])
     export_csv(rows, str(tmp_path))
     assert_rows(read_export(spark, str(tmp_path), rows["number", "text"].schema), enumerate(texts))
