@@ -1,12 +1,15 @@
-"""The Spark session and the data folders that all tests share."""
+"""The Spark session, the data folders and the job runs that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from basketry.plans import all_jobs
 from basketry.session import build_session
+from basketry.sources.tables import SCHEMAS
 from tests.awkward_data import write_awkward_tables
-from tests.support import AS_IF_HUGE, session_with
+from tests.support import AS_IF_HUGE, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Thousands of tiny queries gain more from quick compilation than from the best code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Lets the many sessions of the tests share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
@@ -59,3 +61,43 @@ def splitting_spark(spark):
 def any_spark(request, spark, splitting_spark):
     """Runs a test once on the plans for ordinary groups and once on those for hot ones."""
     return spark if request.param == "whole groups" else splitting_spark
+
+
+@pytest.fixture(scope="session")
+def cases(data_root, awkward_dir, tmp_path_factory):
+    """The data folder and the session settings of each kind of job run."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+    return {
+        "sample": (f"{data_root}/sf0.001", {}),
+        "awkward": (awkward_dir, {}),
+        "split": (awkward_dir, AS_IF_HUGE),
+        "empty": (empty_dir, {}),
+    }
+
+
+def _job_and_case(test):
+    return test.callspec.params["name"], test.callspec.params["case"]
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request, spark, cases):
+    """Start the runs behind ``job_result`` in the background, as small jobs leave cores idle."""
+
+    def run(name, case):
+        data_dir, settings = cases[case]
+        return all_jobs()[name](session_with(spark, settings), data_dir).toArrow()
+
+    tests = (test for test in request.session.items if "job_result" in test.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {wanted: pool.submit(run, *wanted) for wanted in map(_job_and_case, tests)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_result(request, job_runs):
+    """The result of the job ``name`` in the ``case`` that the test is parametrized with."""
+    return job_runs[_job_and_case(request.node)].result()
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: "job_result" in test.fixturenames)

@@ -1,60 +1,23 @@
 """Every job whose result SQL can state must return exactly that result."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from basketry.plans import all_jobs
-from basketry.sources.tables import SCHEMAS
-from tests.support import (
-    AS_IF_HUGE,
-    assert_same_table,
-    run_sql,
-    session_with,
-    stated_sql,
-    write_tables,
-)
+from tests.support import assert_same_table, run_sql, stated_sql
 
 JOBS = all_jobs()
-STATED = [name for name, job in JOBS.items() if stated_sql(job)]
-
-
-@pytest.fixture(scope="module")
-def cases(data_root, awkward_dir, tmp_path_factory):
-    """The data folder and session settings of each kind of run."""
-    empty = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
-    return {
-        "sample": (f"{data_root}/sf0.001", {}),
-        "awkward": (awkward_dir, {}),
-        "split": (awkward_dir, AS_IF_HUGE),
-        "empty": (empty, {}),
-    }
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark, cases):
-    """Results of the selected tests, computed a few at a time, as small jobs leave cores idle."""
-
-    def run(name, case):
-        data_dir, settings = cases[case]
-        return JOBS[name](session_with(spark, settings), data_dir).toArrow()
-
-    tests = (item for item in request.session.items if item.parent is request.node)
-    selected = (test.callspec.params for test in tests)
-    pool = ThreadPoolExecutor(6)
-    yield {(p["name"], p["case"]): pool.submit(run, p["name"], p["case"]) for p in selected}
-    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", ["sample", "awkward", "split"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(runs, cases, name, case):
-    expected = run_sql(cases[case][0], stated_sql(JOBS[name]))
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if stated_sql(job)])
+def test_job_matches_its_sql(job_result, cases, name, case):
+    data_dir, _ = cases[case]
+    expected = run_sql(data_dir, stated_sql(JOBS[name]))
     assert expected.num_rows > 0
-    assert_same_table(runs[name, case].result(), expected)
+    assert_same_table(job_result, expected)
 
 
 @pytest.mark.parametrize("case", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(runs, name, case):
-    assert runs[name, case].result().num_rows == 0
+def test_empty_tables_give_an_empty_result(job_result, name, case):
+    assert job_result.num_rows == 0

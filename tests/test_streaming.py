@@ -3,6 +3,7 @@
 import datetime
 import random
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from basketry.incremental.change_log import AppendLog
+from basketry.incremental.revised_panel import RevisedPanel
 from basketry.plans import streams_sql
 from basketry.plans.refresh_sql import FULL_REFRESH
 from basketry.sources.store import TableStore
@@ -62,28 +64,36 @@ def feed(job, folder, table, rows):
     job.start(stream).awaitTermination()
 
 
+def logs_of(owner):
+    """All tables that a job writes."""
+    for part in vars(owner).values():
+        if isinstance(part, AppendLog):
+            yield part
+        elif isinstance(part, RevisedPanel):
+            yield from logs_of(part)
+
+
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_a_crash_in_mid_batch_loses_and_doubles_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, kind
-):
+def test_a_crash_in_mid_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, kind):
     table, starts_from, results = JOBS[kind]
 
     def restarted():
         tables = (read_table(spark, awkward_dir, name) for name in starts_from)
         return kind(TableStore(spark, f"{tmp_path}/store"), *tables)
 
-    def append_then_crash(log, version, rows, append=AppendLog.append):
-        append(log, version, rows)
+    def append_then_crash(log, version, rows):
+        AppendLog.append(log, version, rows)
         raise OSError("crashed after the first write")
 
     # In random order, copies of a row fall into different batches and old rows follow new ones.
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
     random.Random(5).shuffle(rows)
     feed(restarted(), tmp_path, table, rows[0::3])
-    job = restarted()
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(AppendLog, "append", append_then_crash)
-        feed(job, tmp_path, table, rows[1::3])
+    doomed = restarted()
+    for log in logs_of(doomed):
+        log.append = partial(append_then_crash, log)
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        feed(doomed, tmp_path, table, rows[1::3])
     feed(restarted(), tmp_path, table, rows[2::3])
 
     for sql, result in results(restarted()).items():
@@ -100,6 +110,7 @@ def test_a_late_quote_withdraws_and_changes_alerts(spark, tmp_path):
     assert_rows(job.alerts.read().select("quote_id", "previous_quote_id"), [(2, 1), (3, 2)])
     feed(job, tmp_path, "price_quotes", [quote(4, 2, 1.5), quote(5, 4, 1.9), quote(2, 3, 2.0)])
     assert_rows(job.alerts.read().select("quote_id", "previous_quote_id"), [(3, 5)])
+    assert any((tmp_path / "store/checkpoint/state").rglob("*.changelog")), "state is in RocksDB"
 
 
 def test_a_delivery_waits_is_published_and_is_withdrawn(spark, tmp_path):
