@@ -36,7 +36,8 @@ class AppendLog:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls)
         paths = (f"{self.location}/{folder}" for folder in folders)
         return self.spark.read.schema(self.schema).parquet(*paths)
 

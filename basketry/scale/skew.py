@@ -18,8 +18,11 @@ DEFAULT_HOT_ROWS = 100_000
 
 SLICE = "_slice"
 _N_SLICES = "_n_slices"
+# Input below this many bytes per row of a hot group, 10 MB by default, fits one task whole.
 _BYTES_PER_ROW = 100
+# The probe sees this many rows of the smallest hot group, which gives its size to about 10%.
 _PROBES_PER_HOT_GROUP = 100
+# Slices are well under a partition, so that several landing in the same one do no harm.
 _SLICES_PER_HOT_SIZE = 8
 _MOST_LISTED_IDS = 5_000
 

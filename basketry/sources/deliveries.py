@@ -132,22 +132,22 @@ def check_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
     )
 
 
-def summarise_files(checked: DataFrame, kinds: Sequence[str] = FILE_KINDS) -> DataFrame:
+def summarise_files(checked: DataFrame) -> DataFrame:
     """One row per delivery: ``n_lines``, and in ``KIND_fault`` why a file cannot be loaded."""
     faults = {
         f"{kind}_fault": f"""CASE
             WHEN NOT bool_or(file_kind = '{kind}') THEN 'missing_{kind}_file'
             WHEN bool_or(file_kind = '{kind}' AND reason IS NOT NULL) THEN 'bad_{kind}_line' END"""
-        for kind in kinds
+        for kind in FILE_KINDS
     }
     return checked.groupBy(*DELIVERY).agg(*named(n_lines="count(*)", **faults))
 
 
-def refused_files(checked: DataFrame, by: Sequence[str] = DELIVERY) -> DataFrame:
+def refused_files(checked: DataFrame) -> DataFrame:
     """One row per file with bad lines: how many, which is the first, and what is wrong with it."""
     return (
         checked.where("reason IS NOT NULL")
-        .groupBy(*by, "file_kind")
+        .groupBy(*DELIVERY, "file_kind")
         .agg(
             *named(
                 n_bad_lines="count(*)",
@@ -164,7 +164,7 @@ def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def typed_rows(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
-    """The declared columns of :func:`data_lines`. Empty cells are null.
+    """The declared columns of each data line, null for empty cells and on all other lines.
 
     Cells are cast without being checked, so the rows of files with bad lines must not be used.
     """
@@ -174,7 +174,8 @@ def typed_rows(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> Da
         return f"if({cell} = '', NULL, try_cast({cell} AS {data_type}))"
 
     values = (f"{value(at, kind)} AS {name}" for at, (name, kind) in enumerate(layout.columns))
-    return lines.withColumn("cells", _cells()).selectExpr(*keep, *values)
+    cells = F.when(layout.is_data_line(), _cells())
+    return lines.withColumn("cells", cells).selectExpr(*keep, *values)
 
 
 def load_accepted(lines: DataFrame, layout: Layout, refused: DataFrame) -> DataFrame:

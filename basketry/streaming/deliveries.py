@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, DELIVERY, LEVELS, YEARS
 from basketry.incremental.change_log import AppendLog, UpsertLog
@@ -15,7 +16,6 @@ from basketry.sources.deliveries import (
     OFFICIAL_LAYOUT,
     basket_layout,
     check_lines,
-    data_lines,
     summarise_files,
     typed_rows,
 )
@@ -27,7 +27,7 @@ from basketry.streaming.job import StreamJob
 class DeliveryRefresh(StreamJob):
     """Keeps ``status`` and ``comparison`` current, redoing only deliveries that got new lines.
 
-    Each line is checked once, when it arrives. A delivery is ``waiting`` until both its
+    Each line is checked and typed once, when it arrives. A delivery is ``waiting`` until both its
     files have a line, and then ``published`` or ``refused``; a later line can change either.
     """
 
@@ -36,8 +36,12 @@ class DeliveryRefresh(StreamJob):
         self.years, self.base = years, base
         self.layouts = (basket_layout(years), OFFICIAL_LAYOUT)
         levels = ", ".join(f"{level} double" for level in LEVELS)
+        cells = ", ".join(" ".join(column) for layout in self.layouts for column in layout.columns)
         self.lines = AppendLog(
-            store, "lines", f"{SCHEMAS['delivery_lines']}, reason string", sort_by=DELIVERY
+            store,
+            "lines",
+            f"{SCHEMAS['delivery_lines']}, reason string, data_of string, {cells}",
+            sort_by=DELIVERY,
         )
         self.comparison = UpsertLog(
             store,
@@ -53,13 +57,18 @@ class DeliveryRefresh(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_lines(stream, *self.layouts)
+        data_of = F.coalesce(*(F.when(file.is_data_line(), file.kind) for file in self.layouts))
+        lines = check_lines(stream, *self.layouts).withColumn("data_of", data_of)
+        for layout in self.layouts:
+            lines = typed_rows(lines, layout, keep=lines.columns)
+        return lines
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         touched = group_filter(self.lines.append(batch_id, batch), "delivery_id")
         lines = touched(self.lines.read())
         basket, official = (
-            typed_rows(data_lines(lines, layout), layout, DELIVERY) for layout in self.layouts
+            lines.where(F.col("data_of") == layout.kind).select(*DELIVERY, *dict(layout.columns))
+            for layout in self.layouts
         )
         files = summarise_files(lines)
         status = first_reason(
