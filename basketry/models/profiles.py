@@ -6,46 +6,53 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import named
 from basketry.scale.scratch import materialize, materialize_counting
+from basketry.scale.skew import salted_join
 from basketry.sources.store import run_together
 
 MOST_CATEGORIES = 20_000
 _BASKETS_PER_TASK = 100_000
 
 
-def list_categories(tree: DataFrame) -> list[Row]:
-    """The rows of a classification in name order; they are the dimensions of a profile.
+def list_categories(tree: DataFrame, most: int = MOST_CATEGORIES) -> list[Row] | None:
+    """The rows of a classification in name order, or None if there are more than ``most``."""
+    categories = tree.orderBy("category").take(most + 1)
+    return categories if len(categories) <= most else None
 
-    A classification does not grow with the data. Its size is checked all the same.
-    """
-    categories = tree.orderBy("category").take(MOST_CATEGORIES + 1)
-    if len(categories) > MOST_CATEGORIES:
-        raise ValueError(f"a classification may have at most {MOST_CATEGORIES} categories")
-    return categories
+
+def _name_array(names: Sequence[str]) -> Column:
+    return F.lit(list(names)).cast("array<string>")
+
+
+def category_at(position: str, names: Sequence[str]) -> Column:
+    """The ``category`` that a position in ``names`` stands for."""
+    return F.get(_name_array(names), F.col(position)).alias("category")
 
 
-def category_profiles(wide: DataFrame, categories: Sequence[str], year: int) -> DataFrame:
-    """One row per basket with weight in ``categories``: ``cells`` of ``position`` and ``share``."""
-    position = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col("category"))
+def category_shares(wide: DataFrame, categories: DataFrame, year: int) -> DataFrame:
+    """Each basket's ``share`` of weight in each of the ``categories``, with their columns."""
     weights = (
         wide.where(F.col(f"weight_{year}") > 0)
-        .groupBy(*BASKET, (position - 1).cast("int").alias("position"))
+        .groupBy(*BASKET, "category")
         .agg(F.sum(f"weight_{year}").alias("weight"))
-        .where("position >= 0")
-    )
-    return (
-        weights.groupBy(*BASKET)
-        .agg(*named(total="sum(weight)", own="sort_array(collect_list(struct(position, weight)))"))
-        .selectExpr(
-            *BASKET,
-            "transform(own, c -> struct(c.position AS position, c.weight / total AS share)) cells",
-        )
     )
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*BASKET))
+    listed = salted_join(weights, categories, ["category"], sized_by=wide)
+    return listed.withColumn("share", share).drop("weight")
+
+
+def one_row_per_basket(
+    shares: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Pack category shares into ``cells``, each a ``position`` in ``names`` and its ``share``."""
+    position = F.array_position(_name_array(names), F.col("category")) - 1
+    cell = F.struct(position.cast("int").alias("position"), "share")
+    return shares.groupBy(*BASKET, *keep).agg(F.collect_list(cell).alias("cells"))
 
 
 def _assign_clusters(
@@ -78,10 +85,13 @@ def cluster_profiles(
     Returns each basket's ``n_categories, cluster_no`` and ``distance`` to its group's mean, and
     each group's ``n_baskets`` and ``mean_share`` per category.
     """
-    names = [category.category for category in list_categories(tree)]
+    categories = list_categories(tree)
+    if categories is None:
+        raise ValueError(f"a profile can have at most {MOST_CATEGORIES} categories")
+    names = [category.category for category in categories]
     dense = f"transform(array_repeat(0D, {len(names)}), (zero, at) -> coalesce(shares[at], zero))"
     profiles, n_baskets = materialize_counting(
-        category_profiles(wide, names, year)
+        one_row_per_basket(category_shares(wide, tree.select("category"), year), names)
         .selectExpr(*BASKET, "map_from_entries(cells) AS shares")
         .selectExpr(*BASKET, "bigint(size(shares)) AS n_categories", f"{dense} AS profile"),
         F.lit(True),
@@ -104,5 +114,5 @@ def cluster_profiles(
         "cluster_no",
         f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
     )
-    category = F.get(F.lit(names).cast("array<string>"), F.col("pos")).alias("category")
+    category = category_at("pos", names)
     return distances, means.select("cluster_no", "n_baskets", category, "mean_share")

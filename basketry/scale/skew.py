@@ -3,6 +3,9 @@
 Most baskets have a few dozen rows while one may hold a third of a table. Salting every group
 would multiply the small side of each join, so hot groups are found first and only they are
 split. Which groups count as hot decides how the work is spread and never what the result is.
+
+Looking for hot groups runs a small job when a function is called. Where the rows are costly to
+compute, ``sized_by`` names a cheaper frame with the same hot keys to look at instead.
 """
 
 import math
@@ -116,8 +119,7 @@ def salted_join(
 
     ``how`` is inner, left, semi or anti. A lookup within Spark's broadcast threshold is
     broadcast, and skew is then harmless. A larger one is shuffled, with the rows of hot keys
-    salted and their lookup rows copied to every slice. If ``rows`` are costly to compute,
-    ``sized_by`` names a cheaper frame with the same hot keys.
+    salted and their lookup rows copied to every slice.
     """
     join = null_safe_join if null_safe else DataFrame.join
     if _fits_broadcast(lookup):

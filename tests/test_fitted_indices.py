@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 from basketry.models.quality_adjustment import quality_adjusted_index
+from basketry.models.raking import rake
 from basketry.plans import estimates
-from tests.support import assert_rows, frame, load, to_pandas, write_tables
+from basketry.sources.tables import read_tables
+from tests.support import assert_rows, assert_same_table, frame, load, to_pandas, write_tables
 
 
 def assert_fits(result, expected):
@@ -104,6 +106,12 @@ def test_area_parities(any_spark, awkward_dir):
     assert set(parities.parity[parities.area == "island"]) == {1.0}
 
 
+def test_raking_gives_the_same_shares_when_the_categories_are_too_many_to_list(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, "basket_wide", "baskets", "category_tree")
+    by_joins = rake(*tables, n_passes=4, most_listed=1)
+    assert_same_table(by_joins.toArrow(), rake(*tables, n_passes=4).toArrow())
+
+
 def test_quality_adjustment_separates_a_bigger_pack_from_inflation(spark):
     def listed(item, pack_size, successor=None, category="dairy"):
         return (item, None, "North", pack_size, 1, datetime.date(2020, 1, 1), successor, category)
