@@ -10,7 +10,6 @@ from basketry.incremental.change_log import AppendLog, UpsertLog
 from basketry.operators.delivery_index import compare_deliveries, summarise_deliveries
 from basketry.operators.screening import first_reason
 from basketry.operators.wide_index import both_series
-from basketry.scale.scratch import cached
 from basketry.scale.skew import group_filter
 from basketry.sources.deliveries import (
     OFFICIAL_LAYOUT,
@@ -70,19 +69,20 @@ class DeliveryRefresh(StreamJob):
             lines.where(F.col("data_of") == layout.kind).select(*DELIVERY, *dict(layout.columns))
             for layout in self.layouts
         )
-        files = summarise_files(lines)
+        summary = self.store.replace(
+            "batch_summary",
+            summarise_deliveries(summarise_files(lines), basket, official, self.years, self.base),
+        )
+        levels = both_series(summary, self.years, self.base, DELIVERY)
+        compared = self.comparison.upsert(
+            batch_id, compare_deliveries(summary, official, levels), replacing=summary
+        )
         status = first_reason(
             waiting="basket_fault LIKE 'missing%' OR official_fault LIKE 'missing%'",
             refused="refusal IS NOT NULL",
             published="true",
         )
-        summary = summarise_deliveries(files, basket, official, self.years, self.base)
-        with cached(summary):
-            levels = both_series(summary, self.years, self.base, DELIVERY)
-            compared = self.comparison.upsert(
-                batch_id, compare_deliveries(summary, official, levels), replacing=summary
-            )
-            latest = compared.where(f"year = {self.years[-1]}")
-            self.status.upsert(
-                batch_id, summary.withColumn("status", status).join(latest, list(DELIVERY), "left")
-            )
+        latest = compared.where(f"year = {self.years[-1]}")
+        self.status.upsert(
+            batch_id, summary.withColumn("status", status).join(latest, list(DELIVERY), "left")
+        )

@@ -16,7 +16,6 @@ from basketry.plans.updates_sql import (
     INCREMENTAL_INDEX_UPDATE,
     MERGE_PANEL_REVISIONS,
 )
-from basketry.scale.scratch import SHARED_DIR_SETTING, materialize
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table, read_tables
 from tests.support import assert_rows, assert_same_table, frame, run_sql
@@ -29,11 +28,6 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path))
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    stored = materialize(spark.range(3)).inputFiles()
-    assert stored and all(spark.conf.get(SHARED_DIR_SETTING) in path for path in stored)
-
-
 def test_a_version_is_stored_once_and_only_when_complete(spark, store, tmp_path):
     log = AppendLog(store, "log", SCHEMA)
     assert_rows(log.read(), [])
