@@ -20,13 +20,16 @@ from basketry.scale.skew import SLICE, hot_groups, split_hot, with_slice
 
 # Sorted labels, and a stack of label-by-label matrices.
 Moments = tuple[np.ndarray, np.ndarray]
+# One matrix over this many labels takes 200 MB.
+MOST_LABELS = 5_000
 
 
 def linked_to(start: int, ties: np.ndarray) -> np.ndarray:
     """Mask of the labels that positive ``ties`` connect to ``start``, directly or not."""
-    linked = np.arange(len(ties)) == start
-    while ((reached := linked | (ties[linked] > 0).any(axis=0)) != linked).any():
-        linked = reached
+    linked = newly = np.arange(len(ties)) == start
+    while newly.any():
+        newly = (ties[newly] > 0).any(axis=0) & ~linked
+        linked = linked | newly
     return linked
 
 
@@ -36,11 +39,17 @@ def laplacian(ties: np.ndarray) -> np.ndarray:
     return np.diag(between.sum(axis=0)) - between
 
 
+def _checked(labels: np.ndarray) -> np.ndarray:
+    if len(labels) > MOST_LABELS:
+        raise ValueError(f"cannot compare more than {MOST_LABELS} periods or areas at once")
+    return labels
+
+
 def _add_up(parts: Iterable[Moments]) -> Moments:
     parts = iter(parts)
     labels, total = next(parts)
     for more_labels, more in parts:
-        union = np.union1d(labels, more_labels)
+        union = _checked(np.union1d(labels, more_labels))
         merged = np.zeros((len(total), len(union), len(union)))
         for own_labels, matrices in ((labels, total), (more_labels, more)):
             at = np.searchsorted(union, own_labels)
@@ -91,7 +100,7 @@ def fit_groups(
         cells = batch["cells"].flatten()
         unit_of_cell = np.repeat(np.arange(len(batch)), np.diff(batch["cells"].offsets))
         labels, label_of_cell = np.unique(np.asarray(cells.field(label)), return_inverse=True)
-        grids = {name: np.zeros((len(batch), len(labels))) for name in sums}
+        grids = {name: np.zeros((len(batch), len(_checked(labels)))) for name in sums}
         for name, grid in grids.items():
             grid[unit_of_cell, label_of_cell] = cells.field(name)
         return labels, np.stack(moments(**grids))

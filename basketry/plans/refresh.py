@@ -88,13 +88,24 @@ class Refresh:
             self._check_overwrite()
             done = []
             files.write_note(self.spark, note, fingerprint)
+        actions = {
+            "inputs": self._write_inputs,
+            "screening": self._write_screening,
+            "fixed": self._write_fixed,
+            "chained": self._write_chained,
+            "comparison": self._write_comparison,
+            "exports": self._write_exports,
+        }
         open_steps = list(STEPS[len(done) :])
         for step in open_steps:
-            getattr(self, f"_write_{step}")()
+            actions[step]()
             done.append(step)
             files.write_note(self.spark, note, "\n".join([fingerprint, *done]))
             if step == stop_after:
                 raise RefreshStopped(f"refresh stopped after step {step!r}")
+        # A catalog that is kept in memory has forgotten the tables of a run that died.
+        for name in TABLES:
+            self.tables.register(name)
         return open_steps
 
     def exported(self, name: str) -> DataFrame:

@@ -64,6 +64,12 @@ class TableStore:
             return True
         return files.exists(self.spark, self.path(name))
 
+    def register(self, name: str) -> None:
+        """Enter a stored table into the namespace, unless it is there already."""
+        table = f"{self.namespace}.{name}"
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, self.path(name), "parquet")
+
     def read(self, name: str) -> DataFrame:
         """Scan a stored table."""
         reader = self.spark.read

@@ -106,6 +106,22 @@ def test_area_parities(any_spark, awkward_dir):
     assert set(parities.parity[parities.area == "island"]) == {1.0}
 
 
+def test_parities_along_a_long_chain_of_areas(spark, tmp_path):
+    # Neighbouring areas share one item, and each area is 1% dearer than the one before.
+    day, areas = datetime.datetime(2024, 1, 1), range(300)
+    sold = [(area, item) for area in areas for item in (area, area + 1)]
+    data_dir = write_tables(
+        tmp_path,
+        baskets=[{"basket_id": area, "area": f"{area:03}"} for area in areas],
+        price_quotes=[
+            (number, area, str(item), 1, day, day, (1 + item % 7) * 1.01**area, 1.0 + number % 5)
+            for number, (area, item) in enumerate(sold)
+        ],
+    )
+    parities = to_pandas(estimates.area_price_parities(spark, data_dir)).sort_values("area")
+    np.testing.assert_allclose(parities.parity / parities.parity.iloc[0], 1.01 ** np.array(areas))
+
+
 def test_raking_gives_the_same_shares_when_the_categories_are_too_many_to_list(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, "basket_wide", "baskets", "category_tree")
     by_joins = rake(*tables, n_passes=4, most_listed=1)

@@ -96,9 +96,13 @@ def test_a_stopped_run_resumes_without_cleaning_up(spark, settings):
     # Made-up debris, as a write that was killed half way would leave it.
     Path(settings.output_dir, "tables/chained").mkdir()
     Path(settings.output_dir, "tables/chained/part-0.parquet").write_text("torn")
+    # A new application starts with an empty catalog.
+    for name in ("basket", "official", "fixed", "refused"):
+        spark.sql(f"DROP TABLE {settings.namespace}.{name}")
 
     restarted = Refresh(spark, settings)
     assert restarted.run() == ["chained", "comparison", "exports"]
+    assert {table.name for table in spark.catalog.listTables(settings.namespace)} == set(TABLES)
     assert_rows(restarted.exported("comparison"), COMPARISON)
 
 
