@@ -19,7 +19,7 @@ from basketry.operators.hierarchy import final_successors
 from basketry.operators.relatives import with_prior_values
 from basketry.operators.series import chain_product
 from basketry.scale.scratch import materialize
-from basketry.scale.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_groups, salted_join
 from basketry.sources.store import run_together
 
 
@@ -27,7 +27,7 @@ def _price_histories(panel: DataFrame, base: int) -> DataFrame:
     """One row per basket, item and priced year. Repeated rows merge into their unit value."""
     used = panel.where(f"item IS NOT NULL AND price > 0 AND weight > 0 AND year >= {base}")
     cells = (
-        cluster_unless_hot(used, [*BASKET, "item"])
+        cluster_groups(used, [*BASKET, "item"])
         .groupBy(*BASKET, "item", "year")
         .agg(*named(price="sum(weight) / sum(weight / price)", weight="sum(weight)"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.years import named
 from basketry.operators.quotes import BASKET_ITEM, observed_year
-from basketry.scale.skew import cluster_unless_hot, with_group_values
+from basketry.scale.skew import cluster_groups, with_group_values
 
 # Edges between bands of the absolute log deviation from the usual price.
 DEVIATION_BANDS = (0.03, 0.06, 0.1, 0.15, 0.2, 0.35, 0.6, 1.2)
@@ -47,7 +47,7 @@ def describe_quotes(quotes: DataFrame) -> DataFrame:
         "is_error",
         *named(log_price=f"bigint(ln(price) * {_UNITS})"),
     )
-    described = cluster_unless_hot(used, BASKET_ITEM).distinct()
+    described = cluster_groups(used, BASKET_ITEM).distinct()
     for name, keys in {"at_outlet": ["year", "outlet_id"], "anywhere": ["year"]}.items():
         described = _with_usual_price(described, [*BASKET_ITEM, *keys], name, used)
     size = " + ".join(f"int(abs(deviation) > {edge})" for edge in DEVIATION_BANDS)

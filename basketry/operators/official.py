@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET, SERIES
 from basketry.functions.years import named
 from basketry.operators.series import rebase, with_growth
-from basketry.scale.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_groups, salted_join
 
 MONTHS_PER_YEAR = 12
 
 
 def _once(official: DataFrame, *columns: str) -> DataFrame:
-    return cluster_unless_hot(official.select(*SERIES, *columns), SERIES).distinct()
+    return cluster_groups(official.select(*SERIES, *columns), SERIES).distinct()
 
 
 def yearly_levels(official: DataFrame) -> DataFrame:

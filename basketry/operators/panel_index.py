@@ -1,9 +1,9 @@
 """Fixed-base and chained Laspeyres indices of long panels, in which items come and go.
 
 The rules are those of :mod:`basketry.operators.wide_index`, and an absent row acts like one
-without price and weight. Rows are shuffled by basket and item to meet their base and prior
-prices. From there on only sums per basket and year move, and weights become shares by one
-division after summing, so no total is ever joined back to the items.
+without price and weight. Rows are shuffled once, by basket, to meet their base and prior prices,
+and a hot basket is sliced by item. From there on only sums per basket and year move. Weights become
+shares by one division after summing, so no total is ever joined back to the items.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from basketry.functions.years import named, stack
 from basketry.operators.relatives import item_years, with_base_values, with_prior_values
 from basketry.operators.screening import first_reason
 from basketry.operators.series import chain_product, with_growth
+from basketry.scale.skew import cluster_groups
 
 
 def yearly_levels(
@@ -124,7 +125,8 @@ def unit_value_indices(
     Such a panel has one positive price per item and year, so there is nothing to refuse. The
     chained level is null before the base year.
     """
-    levels = chain_product(yearly_levels(panel.withColumn("n_rows", F.lit(1)), base, by), by)
+    cells = cluster_groups(panel, by, member="item").withColumn("n_rows", F.lit(1))
+    levels = chain_product(yearly_levels(cells, base, by), by)
     return levels.selectExpr(
         *by,
         "year",

@@ -13,7 +13,7 @@ from basketry.operators.weights import with_shares
 from basketry.operators.wide_index import with_repeat_markers
 from basketry.scale.quantiles import exact_quantiles
 from basketry.scale.scratch import materialize
-from basketry.scale.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_groups, clustered_keys, salted_join
 
 POOL = ("category", "year")
 FENCE_WIDTH = 3.0
@@ -130,13 +130,10 @@ def turnover(panel: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
     that left therefore need no rows of their own.
     """
     used = panel.where("item IS NOT NULL AND weight > 0").select(*by, "item", "year", "weight")
-    shares = (
-        cluster_unless_hot(with_shares(used, by=by), [*by, "item"], sized_by=used)
-        .groupBy(*by, "item", "year")
-        .agg(F.sum("share").alias("share"))
-    )
+    rows = cluster_groups(with_shares(used, by=by), by, member="item", sized_by=used)
+    cells = rows.groupBy(*clustered_keys(rows, *by, "item", "year")).agg(*named(share="sum(share)"))
     years = (
-        with_prior_values(shares, ["share"], by)
+        with_prior_values(cells, ["share"], by)
         .groupBy(*by, "year")
         .agg(
             *named(

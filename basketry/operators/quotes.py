@@ -16,7 +16,7 @@ from basketry.operators.official import (
     yearly_levels,
 )
 from basketry.operators.series import chain_product, rebase
-from basketry.scale.skew import cluster_unless_hot
+from basketry.scale.skew import cluster_groups, clustered_keys
 
 IS_USABLE_QUOTE = "item IS NOT NULL AND price > 0 AND quantity > 0"
 BASKET_ITEM = (*BASKET, "item")
@@ -37,17 +37,17 @@ def with_month_start(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_start("month")).withColumnRenamed("month", "month_start")
 
 
-def sales(quotes: DataFrame, period: Column, keys: Sequence[str] = BASKET_ITEM) -> DataFrame:
-    """``spending, quantity, unit_price`` per key and period, from each usable quote once.
+def sales(quotes: DataFrame, period: Column) -> DataFrame:
+    """``spending, quantity, unit_price`` per basket, item and period, from each usable quote once.
 
-    Copies of a quote agree in every column, so unless an item is hot a single shuffle by basket
-    and item serves to remove them, to add them up and to follow the item through time.
+    Copies of a quote agree in every column, so unless an item is hot a single shuffle serves to
+    remove them, to add them up and to follow the item through time.
     """
-    used = quotes.where(IS_USABLE_QUOTE).select(*keys, period, "quote_id", "price", "quantity")
+    per_quote = ["quote_id", "price", "quantity"]
+    used = quotes.where(IS_USABLE_QUOTE).select(*BASKET_ITEM, period, *per_quote)
+    once = cluster_groups(used, BASKET, member="item").distinct()
     return (
-        cluster_unless_hot(used, keys)
-        .distinct()
-        .groupBy(*used.columns[: len(keys) + 1])
+        once.groupBy(*once.drop(*per_quote).columns)
         .agg(*named(spending="sum(price * quantity)", quantity="sum(quantity)"))
         .withColumn("unit_price", F.expr("spending / quantity"))
     )
@@ -66,13 +66,13 @@ def monthly_tornqvist(quotes: DataFrame) -> DataFrame:
     An item is matched if its own previous month is the basket's previous month. Terms are summed
     by that previous month before the basket's calendar is known, so nothing is joined back.
     """
-    history = Window.partitionBy(*BASKET_ITEM).orderBy("month")
+    cells = sales(quotes, observed_month())
+    history = Window.partitionBy(*clustered_keys(cells, *BASKET_ITEM)).orderBy("month")
     previous = {f"prev_{c}": F.lag(c).over(history) for c in ("month", "spending", "unit_price")}
     change = "ln(unit_price / prev_unit_price)"
     log_link = " + ".join(f"sum({w} * {change}) / sum({w})" for w in ("prev_spending", "spending"))
     candidates = (
-        sales(quotes, observed_month())
-        .withColumns(previous)
+        cells.withColumns(previous)
         .groupBy(*BASKET, "month", "prev_month")
         .agg(*named(n_items="count(*)", link=f"exp(({log_link}) / 2)"))
     )
@@ -126,7 +126,9 @@ def real_spending(
     deflators = rebase(positive_levels, "official_index", base, SERIES)
     keys = [*BASKET, "year"]
     return (
-        sales(quotes, observed_year(), BASKET)
+        sales(quotes, observed_year())
+        .groupBy(*keys)
+        .agg(F.sum("spending").alias("spending"))
         .join(chained.select(*keys, "index_chain"), keys, "left")
         .join(for_each_basket(deflators, baskets), keys, "left")
         .selectExpr(

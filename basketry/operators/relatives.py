@@ -13,11 +13,11 @@ from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import named
 from basketry.operators.screening import first_reason, refusals
 from basketry.operators.weights import with_shares, yearly_totals
-from basketry.scale.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_groups, clustered_keys, salted_join
 
 
-def _item_history(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by, "item").orderBy("year")
+def _item_history(cells: DataFrame, by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*clustered_keys(cells, *by, "item")).orderBy("year")
 
 
 def item_years(panel: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
@@ -26,10 +26,9 @@ def item_years(panel: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
     Weights add up, so totals still include rows without an item. The price of a cell with
     several rows is never used, because a repeated item refuses its basket.
     """
-    return (
-        cluster_unless_hot(panel, [*by, "item"])
-        .groupBy(*by, "item", "year")
-        .agg(*named(n_rows="count(*)", price="max(price)", weight="sum(weight)"))
+    rows = cluster_groups(panel, by, member="item")
+    return rows.groupBy(*clustered_keys(rows, *by, "item", "year")).agg(
+        *named(n_rows="count(*)", price="max(price)", weight="sum(weight)")
     )
 
 
@@ -42,7 +41,9 @@ def with_base_values(
     cells: DataFrame, columns: Sequence[str], base: int = BASE_YEAR, by: Sequence[str] = BASKET
 ) -> DataFrame:
     """Add ``base_COLUMN``: the item's value in the base year."""
-    history = _item_history(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = _item_history(cells, by).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     return cells.withColumns(
         {
             f"base_{column}": F.expr(f"max(if(year = {base}, {column}, NULL))").over(history)
@@ -55,7 +56,7 @@ def with_prior_values(
     cells: DataFrame, columns: Sequence[str], by: Sequence[str] = BASKET
 ) -> DataFrame:
     """Add ``prev_COLUMN``: the item's value in exactly the year before, never an older one."""
-    history = _item_history(by)
+    history = _item_history(cells, by)
     adjacent = F.lag("year").over(history) == F.col("year") - 1
     return cells.withColumns(
         {f"prev_{column}": F.when(adjacent, F.lag(column).over(history)) for column in columns}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import named, stack
 from basketry.operators.panel_index import fixed_levels
-from basketry.scale.skew import cluster_unless_hot, salted_join
+from basketry.scale.skew import cluster_groups, clustered_keys, salted_join
 
 PANEL_KEY = (*BASKET, "item", "year")
 
@@ -33,6 +33,10 @@ def apply_revisions(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     return untouched.unionByName(replaced, allowMissingColumns=True)
 
 
+def _cell_keys(rows: DataFrame) -> list[str]:
+    return [*clustered_keys(rows, *BASKET, "item"), "year"]
+
+
 def _with_winners(panel: DataFrame, revisions: DataFrame, **known: str) -> DataFrame:
     """One row per key: its panel cell, and the winner among the revisions of each condition.
 
@@ -40,17 +44,14 @@ def _with_winners(panel: DataFrame, revisions: DataFrame, **known: str) -> DataF
     """
     winner = "max(struct(revised_at, revision_id, is_delete, price, weight))"
     unrevised = "FILTER (WHERE revision_id IS NULL)"
-    rows = panel.unionByName(revisions, allowMissingColumns=True)
-    return (
-        cluster_unless_hot(rows, [*BASKET, "item"])
-        .groupBy(*PANEL_KEY)
-        .agg(
-            *named(
-                n_rows=f"count(*) {unrevised}",
-                price=f"max(price) {unrevised}",
-                weight=f"sum(weight) {unrevised}",
-                **{name: f"{winner} FILTER (WHERE {sql})" for name, sql in known.items()},
-            )
+    both = panel.unionByName(revisions, allowMissingColumns=True)
+    rows = cluster_groups(both, BASKET, member="item")
+    return rows.groupBy(*_cell_keys(rows)).agg(
+        *named(
+            n_rows=f"count(*) {unrevised}",
+            price=f"max(price) {unrevised}",
+            weight=f"sum(weight) {unrevised}",
+            **{name: f"{winner} FILTER (WHERE {sql})" for name, sql in known.items()},
         )
     )
 
@@ -67,7 +68,7 @@ def _cell_under(winner: str) -> dict[str, str]:
 def revised_cells(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     """The cells of the revised panel, as the index operators take them, with ``n_revised``."""
     keys = _with_winners(panel, revisions, winner="revision_id IS NOT NULL")
-    return keys.select(*PANEL_KEY, *named(**_cell_under("winner"))).where("n_rows > 0")
+    return keys.select(*_cell_keys(keys), *named(**_cell_under("winner"))).where("n_rows > 0")
 
 
 def fixed_index_vintages(
@@ -83,7 +84,8 @@ def fixed_index_vintages(
         {"vintage": str(n), "as_of": f"DATE '{date}'", **_cell_under(f"known_{n}")}
         for n, date in enumerate(dates)
     )
-    cells = _with_winners(panel, revisions, **known).select(*PANEL_KEY, states).where("n_rows > 0")
+    keys = _with_winners(panel, revisions, **known)
+    cells = keys.select(*_cell_keys(keys), states).where("n_rows > 0")
     levels = fixed_levels(cells, base, [*BASKET, "vintage", "as_of"]).where("refusal IS NULL")
     date_before = Window.partitionBy(*BASKET, "year").orderBy("vintage").rangeBetween(-1, -1)
     change = F.col("index_fixed") - F.max("index_fixed").over(date_before)

@@ -94,6 +94,11 @@ def split_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[Dat
     return null_safe_join(rows, hot, keys, "anti"), null_safe_join(rows, hot, keys, "semi")
 
 
+def _sliced(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+    salt = F.coalesce(F.pmod(spread, F.col(_N_SLICES)), F.lit(0)).cast("int")
+    return null_safe_join(rows, hot, keys, "left").withColumn(SLICE, salt).drop(_N_SLICES)
+
+
 def with_slice(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the salt: 0 in ordinary groups, and in hot ones a hash that spreads their rows.
 
@@ -102,9 +107,7 @@ def with_slice(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
     recomputed sum may differ in its last digit.
     """
     exact = (name for name, kind in rows.dtypes if kind in ("string", "bigint", "int"))
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), F.col(_N_SLICES))
-    salt = F.coalesce(spread, F.lit(0)).cast("int")
-    return null_safe_join(rows, hot, keys, "left").withColumn(SLICE, salt).drop(_N_SLICES)
+    return _sliced(rows, hot, keys, F.xxhash64(F.spark_partition_id(), *exact))
 
 
 def salted_join(
@@ -159,13 +162,34 @@ def group_filter(groups: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
     return lambda rows: rows.where(predicate)
 
 
-def cluster_unless_hot(
-    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+def cluster_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle once on ``keys``, so that later steps on these or finer keys need no shuffle.
+    """Shuffle once, so that later steps within a group, or a ``member`` of it, need no shuffle.
+
+    Ordinary groups stay whole, so sums over them are complete before they move again. Hot ones
+    are sliced by member, and later steps must then group by :func:`clustered_keys`. If a single
+    member is hot too, the rows stay where they are, and each later aggregation shrinks them on
+    the map side before it shuffles on its own, finer keys.
+    """
+    if not keys:
+        return rows
+    probed = rows if sized_by is None else sized_by
+    hot = hot_groups(probed, keys)
+    if hot is None:
+        return rows.repartition(*keys)
+    if member is None or hot_groups(probed, [*keys, member]) is not None:
+        return rows
+    return _sliced(rows, hot, keys, F.xxhash64(member)).repartition(*keys, SLICE)
+
+
+def clustered_keys(rows: DataFrame, *keys: str) -> list[str]:
+    """``keys``, which include the member, and the slice if :func:`cluster_groups` added one.
 
-    If any group is hot the rows stay where they are, and each later aggregation shrinks them
-    on the map side before it shuffles on its own, finer keys.
+    The slice follows from the member and changes no group. It shows Spark that the rows of a
+    member are together already.
     """
-    hot = hot_groups(rows if sized_by is None else sized_by, keys)
-    return rows.repartition(*keys) if hot is None else rows
+    return [*keys, SLICE] if SLICE in rows.columns else list(keys)

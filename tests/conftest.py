@@ -71,6 +71,7 @@ def cases(data_root, awkward_dir, tmp_path_factory):
         "sample": (f"{data_root}/sf0.001", {}),
         "awkward": (awkward_dir, {}),
         "split": (awkward_dir, AS_IF_HUGE),
+        "sliced": (f"{data_root}/sf0.01", AS_IF_HUGE),
         "empty": (empty_dir, {}),
     }
 

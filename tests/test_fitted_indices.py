@@ -106,6 +106,11 @@ def test_area_parities(any_spark, awkward_dir):
     assert set(parities.parity[parities.area == "island"]) == {1.0}
 
 
+def test_area_parities_of_the_sample_with_sliced_baskets(splitting_spark, sample_dir):
+    parities = to_pandas(estimates.area_price_parities(splitting_spark, sample_dir))
+    assert_geary_khamis(parities, sample_dir)
+
+
 def test_parities_along_a_long_chain_of_areas(spark, tmp_path):
     # Neighbouring areas share one item, and each area is 1% dearer than the one before.
     day, areas = datetime.datetime(2024, 1, 1), range(300)

@@ -6,6 +6,19 @@ from basketry.plans import all_jobs
 from tests.support import assert_same_table, run_sql, stated_sql
 
 JOBS = all_jobs()
+SLICING_BY_ITEM = [
+    "panel_fixed_index",
+    "panel_chained_index",
+    "base_relatives",
+    "period_relatives",
+    "basket_turnover",
+    "incremental_index_update",
+    "index_vintages",
+    "index_from_quotes",
+    "monthly_tornqvist",
+    "real_spending",
+    "chain_drift_geks",
+]
 
 
 @pytest.mark.parametrize("case", ["sample", "awkward", "split"])
@@ -17,6 +30,13 @@ def test_job_matches_its_sql(job_result, cases, name, case):
     assert_same_table(job_result, expected)
 
 
+@pytest.mark.parametrize("case", ["sliced"])
+@pytest.mark.parametrize("name", SLICING_BY_ITEM)
+def test_job_matches_its_sql_when_a_basket_is_hot_but_no_item_is(job_result, cases, name, case):
+    data_dir, _ = cases[case]
+    assert_same_table(job_result, run_sql(data_dir, stated_sql(JOBS[name])))
+
+
 @pytest.mark.parametrize("case", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result(job_result, name, case):

@@ -14,6 +14,7 @@ from basketry.sources.tables import read_table, read_tables
 
 # These do their heavy passes while they are being built, so their final plan says little.
 ITERATIVE = {"cluster_baskets", "rake_weights", "quality_adjusted_index", "replacement_chains"}
+ITEM_TABLES = ("basket_panel", "panel_revisions", "price_quotes")
 SINGLE_PLAN_JOBS = {
     name: job for name, job in all_jobs().items() if not (stores_output(job) or name in ITERATIVE)
 }
@@ -48,20 +49,29 @@ def test_the_wide_fixed_index_needs_no_join_sort_or_later_weights(spark, awkward
     assert shuffle_keys(levels) == ["basket_id", "basket_id, item"]
 
 
-def test_panel_rows_are_shuffled_once_even_with_revisions(spark, awkward_dir):
-    panel, revisions = read_tables(spark, awkward_dir, "basket_panel", "panel_revisions")
-    expected = ["basket_id", "basket_id, year", "basket_id, item"]
-    assert shuffle_keys(panel_index.fixed_index(panel)) == expected
-    assert shuffle_keys(panel_index.chained_levels(revised_cells(panel, revisions))) == expected
+def test_panels_and_quotes_are_shuffled_once(spark, awkward_dir):
+    panel, revisions, sold = read_tables(spark, awkward_dir, *ITEM_TABLES)
+    assert shuffle_keys(panel_index.fixed_index(panel)) == ["basket_id"]
+    revised = revised_cells(panel, revisions)
+    assert shuffle_keys(panel_index.chained_levels(revised)) == ["basket_id"]
+    assert shuffle_keys(quotes.monthly_tornqvist(sold)) == ["basket_id"]
 
 
-def test_quotes_are_shuffled_once_unless_an_item_is_hot(spark, splitting_spark, awkward_dir):
-    ordinary, hot = (
-        shuffle_keys(quotes.monthly_tornqvist(read_table(session, awkward_dir, "price_quotes")))
-        for session in (spark, splitting_spark)
-    )
-    assert ordinary == ["basket_id", "basket_id, month, prev_month", "basket_id, item"]
-    assert "quote_id" in hot[-1]
+def test_hot_baskets_are_sliced_by_item_and_then_only_sums_move(splitting_spark, sample_dir):
+    panel, revisions, sold = read_tables(splitting_spark, sample_dir, *ITEM_TABLES)
+    for result in (
+        panel_index.fixed_index(panel),
+        panel_index.chained_levels(revised_cells(panel, revisions)),
+        quotes.monthly_tornqvist(sold),
+    ):
+        *later, first = shuffle_keys(result)
+        assert first == "basket_id, _slice" and not any("item" in keys for keys in later)
+
+
+def test_a_hot_item_is_reduced_before_its_rows_meet(splitting_spark, awkward_dir):
+    panel, _, sold = read_tables(splitting_spark, awkward_dir, *ITEM_TABLES)
+    assert shuffle_keys(panel_index.fixed_index(panel))[-1] == "basket_id, item, year"
+    assert "quote_id" in shuffle_keys(quotes.monthly_tornqvist(sold))[-1]
 
 
 def test_the_base_year_filter_reaches_the_scan(spark, awkward_dir):
