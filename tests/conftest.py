@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Lets the many sessions of the tests share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
