@@ -1,7 +1,8 @@
 """Jobs: functions of ``(spark, data_dir)`` that read the input tables and return a result.
 
 A job that stores tables or exports also takes ``output_dir``, and replaces its own outputs there.
-Without it, the job writes to a new folder under ``spark.checkpoint.dir``.
+Without it, the job writes to a new folder under ``spark.checkpoint.dir``. Stream backfills and the
+two jobs that merge revisions do not replace what they find, but carry on from it.
 
 Beside each module of jobs, a ``*_sql`` module states the same results in plain DuckDB SQL, written
 independently of the Spark plans. The tests hold the two against each other.

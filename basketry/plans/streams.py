@@ -1,7 +1,8 @@
 """Backfills: each runs a streaming job over a stored feed and returns the table it keeps.
 
-The feed arrives in several batches, and the job stops and resumes between them. To follow a live
-source instead, pass any streaming DataFrame to the job's ``start``.
+The feed arrives in several batches, and the job stops and resumes between them. An ``output_dir``
+takes one backfill: running it there again finishes a stopped one and otherwise changes nothing.
+To follow a live source instead, pass any streaming DataFrame to the job's ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
