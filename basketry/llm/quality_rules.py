@@ -1,7 +1,8 @@
 """Rejecting documents by simple counts, and by a perplexity unlike that of their language.
 
-Gibberish and misfiled text are too surprising for the language's model. Templates, lists and
-padded or repeated text are too predictable. Hence each language has an upper and a lower limit.
+Perplexity is taken per word with a letter or digit, so that decoration adds to the cost of a text
+and not to its length. Gibberish, keyword lists and misfiled text then surprise the language's model
+too much, and templates and filler too little. Each language has an upper and a lower limit.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,8 +39,8 @@ class QualityRules:
     """The limits that a document must keep.
 
     The band of a language lies around the median log perplexity of its documents that pass the
-    counts. It reaches ``spreads_below`` and ``spreads_above`` robust standard deviations, each at
-    least ``least_spread``, so that a small or uniform language rejects only what is far out.
+    counts. It reaches ``spreads_below`` and ``spreads_above`` robust standard deviations. They are
+    relative and at least ``least_spread``, so a small or uniform language rejects only outliers.
     ``broadcast_grams`` bounds the part of the model that tasks hold in memory. Rarer n-grams are
     looked up by a join, so it changes the plan and not the result.
     """
@@ -47,9 +48,9 @@ class QualityRules:
     least_words: int = 50
     most_repeat_percent: int = 50
     order: int = 5
-    spreads_below: float = 4.0
-    spreads_above: float = 12.0
-    least_spread: float = 0.04
+    spreads_below: float = 8.0
+    spreads_above: float = 5.0
+    least_spread: float = 0.05
     broadcast_grams: int = 2_000_000
 
 
@@ -94,27 +95,35 @@ def _counts(words: Words) -> dict[str, np.ndarray]:
     }
 
 
+def _real_words(words: Words) -> np.ndarray:
+    """How many words of each text hold a letter or a digit. All that is not ASCII counts as one."""
+    is_alphanumeric = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+    is_real = np.logical_or.reduceat(is_alphanumeric[words.data], words.starts)
+    return count_between(is_real, words.first_word_of_text)
+
+
 def _row_key() -> Column:
     """Equal for rows that must get the same verdict, whether or not ids are unique."""
     return F.struct(doc_id(), F.xxhash64("lang", "text").alias("content")).alias("row_key")
 
 
 def _measured(docs: DataFrame, model: KneserNey, broadcast_grams: int) -> DataFrame:
-    """The counts and the ``log_perplexity`` per byte of every row, stored."""
+    """The counts and the ``log_perplexity`` of every row, stored."""
     frequent = model.most_frequent(broadcast_grams)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, 1 << 20):
             known, rare = frequent.score(batch["text"], batch["language"].to_numpy())
-            passed_on = {name: batch[name] for name in ("row_key", "language", "n_bytes")}
-            counts = _counts(Words(batch["text"]))
+            words = Words(batch["text"])
+            passed_on = {name: batch[name] for name in ("row_key", "language")}
+            counts = {"n_real_words": _real_words(words), **_counts(words)}
             yield pa.record_batch({**passed_on, "known": known, "grams": rare, **counts})
 
     schema = (
-        "row_key struct<doc_id: bigint, content: bigint>, language bigint, n_bytes int, "
-        "known double, grams array<bigint>, " + ", ".join(f"{name} bigint" for name in COUNTS)
+        "row_key struct<doc_id: bigint, content: bigint>, language bigint, known double, "
+        "grams array<bigint>, n_real_words bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
     )
-    texts = docs.select(_row_key(), language_key(), F.octet_length("text").alias("n_bytes"), "text")
+    texts = docs.select(_row_key(), language_key(), "text")
     has_rare = F.size("grams") > 0
     measured, n_with_rare = materialize_counting(texts.mapInArrow(measure, schema), has_rare)
     if n_with_rare:
@@ -122,12 +131,12 @@ def _measured(docs: DataFrame, model: KneserNey, broadcast_grams: int) -> DataFr
         joined = measured.join(model.summed_log_probabilities(lists, "row_key"), "row_key", "left")
         complete = joined.withColumn("known", F.expr("known + coalesce(log_probability, 0)"))
         measured = materialize(complete.drop("grams"))
-    return measured.withColumn("log_perplexity", F.try_divide(-F.col("known"), "n_bytes"))
+    return measured.withColumn("log_perplexity", F.try_divide(-F.col("known"), "n_real_words"))
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``lowest`` and ``highest`` log perplexity of each language, from a full histogram."""
-    level = F.round(F.col("log_perplexity") * _BINS_PER_LOG_UNIT) / _BINS_PER_LOG_UNIT
+    level = F.round(F.log("log_perplexity") * _BINS_PER_LOG_UNIT) / _BINS_PER_LOG_UNIT
     language = Window.partitionBy("language")
     reached = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
     low, median, high = (
@@ -135,14 +144,14 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
     spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(rules.least_spread))
     return (
-        measured.where("log_perplexity IS NOT NULL")
+        measured.where("log_perplexity > 0")
         .groupBy("language", level.alias("level"))
         .count()
         .withColumn("reached", reached)
         .groupBy("language")
         .agg(
-            (median - rules.spreads_below * spread).alias("lowest"),
-            (median + rules.spreads_above * spread).alias("highest"),
+            F.exp(median - rules.spreads_below * spread).alias("lowest"),
+            F.exp(median + rules.spreads_above * spread).alias("highest"),
         )
     )
 
@@ -166,7 +175,7 @@ def judge_quality(
     ``word_chars`` counts code points in words, ``n_dup_lines`` lines with a word that equal an
     earlier line, and ``n_repeat_words`` words in three-word windows that occur twice or more.
     ``base_failed`` is set for too few or too many repeated words. A document is ``kept`` if it
-    passes that and its ``perplexity`` per byte lies in the band of its language. The model is
+    passes that and its ``perplexity`` per word lies in the band of its language. The model is
     counted from all of ``docs`` unless one is given.
 
     Every row gives a row, and repeated rows count again in the model. A null or empty text has

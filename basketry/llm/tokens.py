@@ -26,7 +26,11 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 _BYTES_PER_ID = 4
 _BATCH_BYTES = 1 << 22
 _MOST_REMEMBERED_BYTES = 1 << 25
-_WORDS_PER_CALL = 2048
+# A word of the older alphabets, which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
+# Byte-level vocabularies write the bytes that Latin-1 cannot show as characters from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def default_tokenizer_file() -> str:
@@ -49,6 +53,19 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
+def _word_boundaries(data: np.ndarray) -> np.ndarray:
+    """For each byte but the first, whether it is certain that no byte-level token runs into it.
+
+    That holds for a space after visible ASCII, and for any other ASCII after an ASCII letter.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    before, here = data[:-1], data[1:]
+    leading_space = (here == SPACE) & (before > SPACE) & (before < 0x7F)
+    # Letters with accents end many words. No white space has 0xC3 as its last byte but one.
+    leading_space[1:] |= (here[1:] == SPACE) & (data[:-2] == 0xC3)
+    return leading_space | (is_letter[:-1] & ~is_letter[1:] & (here < 0x80))
+
+
 class _Encoder:
     """Asks the tokenizer once per distinct word, and assembles texts from the answers.
 
@@ -66,13 +83,15 @@ class _Encoder:
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(
-            words.cast(pa.large_string()).to_pylist(),
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        model, answers = self._tokenizer.model, []
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_pylist()
+        for word, plain in zip(words.to_pylist(), is_plain):
+            if plain and self._by_word:
+                spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+                answers.append([token.id for token in model.tokenize(spelled)])
+            else:
+                answers.append(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        return pa.array(answers, self._ids.type)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
@@ -80,10 +99,8 @@ class _Encoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        answers = [self._ask(new.slice(first, _WORDS_PER_CALL)) for first in calls]
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *answers])
+        self._ids = pa.concat_arrays([self._ids, self._ask(new.cast(pa.large_string()))])
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +108,7 @@ class _Encoder:
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            visible = (data > SPACE) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == SPACE) & (visible[:-2] | visible[2:])
+            is_cut[1:-1] = _word_boundaries(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         numbers, words = numbered(binary_array(data, cuts))
