@@ -47,23 +47,25 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            " " in token["content"] or token["content"].isalpha() or token["lstrip"] or token["rstrip"]
             for token in definition["added_tokens"]
         )
     )
 
 
-def _word_boundaries(data: np.ndarray) -> np.ndarray:
+def _word_boundaries(data: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether it is certain that no byte-level token runs into it.
 
-    That holds for a space after visible ASCII, and for any other ASCII after an ASCII letter.
+    That holds for a space after visible ASCII, and after an ASCII letter for the bytes of ``ends_word``.
     """
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     before, here = data[:-1], data[1:]
-    leading_space = (here == SPACE) & (before > SPACE) & (before < 0x7F)
+    is_boundary = (here == SPACE) & (before > SPACE) & (before < 0x7F)
     # Letters with accents end many words. No white space has 0xC3 as its last byte but one.
-    leading_space[1:] |= (here[1:] == SPACE) & (data[:-2] == 0xC3)
-    return leading_space | (is_letter[:-1] & ~is_letter[1:] & (here < 0x80))
+    is_boundary[1:] |= (here[1:] == SPACE) & (data[:-2] == 0xC3)
+    after_word = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_boundary)
+    is_boundary[after_word] = ends_word[here[after_word]]
+    return is_boundary
 
 
 class _Encoder:
@@ -76,6 +78,8 @@ class _Encoder:
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._ends_word = np.array([byte < 0x80 and chr(byte) not in added for byte in range(256)])
         self._forget()
 
     def _forget(self) -> None:
@@ -108,7 +112,7 @@ class _Encoder:
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_cut[1:-1] = _word_boundaries(data)
+            is_cut[1:-1] = _word_boundaries(data, self._ends_word)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         numbers, words = numbered(binary_array(data, cuts))
