@@ -104,27 +104,33 @@ def _context() -> Column:
 
 
 def _terms(adjusted: DataFrame) -> DataFrame:
-    """The model as ``(language, n, key, value)``.
+    """The model as ``(language, n, key, value, left_out)``.
 
     Under a gram stands its discounted share of its context. Under the complement of a context
-    stands the share that the discounts freed for the next shorter grams.
+    stands the share that the discounts freed for the next shorter grams. ``left_out`` has both as
+    they would be had the gram been counted once less, and whether it would then be ``unseen``.
     """
-    discounted = salted_join(adjusted, materialize(_discounts(adjusted)), ["language", "n"])
-    discounted = discounted.withColumns(
-        {"cut": F.expr("cuts[int(least(count, 3)) - 1]"), "context": _context()}
-    )
+
+    def cut(count: Column) -> Column:
+        return F.coalesce(F.get("cuts", F.least(count, F.lit(3)).cast("int") - 1), F.lit(0))
+
     # A context is followed by at most 256 different bytes.
-    context = Window.partitionBy("language", "n", "context")
-    total = F.sum("count").over(context)
-    shares = discounted.withColumns(
+    context, count = Window.partitionBy("language", "n", _context()), F.col("count")
+    total, freed = F.sum(count).over(context), F.sum(cut(count)).over(context)
+    left_out = F.struct(
+        F.coalesce(F.try_divide(count - 1 - cut(count - 1), total - 1), F.lit(0)).alias("own"),
+        F.coalesce(F.try_divide(freed - cut(count) + cut(count - 1), total - 1), F.lit(1)).alias("freed"),
+        (count == 1).alias("unseen"),
+    )
+    shares = salted_join(adjusted, materialize(_discounts(adjusted)), ["language", "n"]).withColumns(
         {
-            "own": (F.col("count") - F.col("cut")) / total,
-            "freed": F.when(
-                F.col("gram") == F.min("gram").over(context), F.sum("cut").over(context) / total
-            ),
+            "own": (count - cut(count)) / total,
+            "freed": F.when(F.col("gram") == F.min("gram").over(context), freed / total),
+            "left_out": left_out,
+            "context": _context(),
         }
     )
-    entries = "stack(2, gram, own, ~context, freed) AS (key, value)"
+    entries = "stack(2, gram, own, left_out, ~context, freed, NULL) AS (key, value, left_out)"
     return shares.selectExpr("language", "n", entries).where("value IS NOT NULL")
 
 
@@ -160,20 +166,25 @@ class HashedGrams:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The model of a whole corpus, as stored tables. Nothing is pruned."""
+    """The model of a whole corpus, as stored tables. Nothing is pruned.
+
+    To score that same corpus, set ``leave_one_out``. Each occurrence of an n-gram is then scored as
+    if it had not been counted, or else unique gibberish would look familiar from having been seen.
+    """
 
     order: int
     counts: DataFrame
     terms: DataFrame
+    leave_one_out: bool = False
 
     @classmethod
-    def count(cls, docs: DataFrame, order: int = 5) -> "KneserNey":
+    def count(cls, docs: DataFrame, order: int = 5, leave_one_out: bool = False) -> "KneserNey":
         """Estimate one model per ``lang`` from every byte of every ``text``."""
         if not 2 <= order <= 7:
             raise ValueError("an n-gram has 2 to 7 bytes")
         adjusted = materialize(_adjusted_counts(materialize(_count_grams(docs, order)), order))
         counts = adjusted.where(F.col("n") == order).drop("n")
-        return cls(order, counts, materialize(_terms(adjusted)))
+        return cls(order, counts, materialize(_terms(adjusted)), leave_one_out)
 
     def log_probabilities(self, grams: DataFrame) -> DataFrame:
         """Add the ``log_probability`` of each distinct ``(language, gram)``, seen or not."""
@@ -184,12 +195,24 @@ class KneserNey:
         )
         found = salted_join(lookups.drop("gram"), self.terms, ["language", "n", "key"], "left")
 
-        def term(condition: str, absent: float) -> Column:
-            return F.coalesce(F.max(F.when(F.expr(condition), F.col("value"))), F.lit(absent))
+        def term(n: int, of: str, column: str) -> Column:
+            is_wanted = f"n = {n} AND key {'>=' if of == 'gram' else '<'} 0"
+            return F.expr(f"max(if({is_wanted}, {column}, NULL))")
 
         probability = F.lit(1 / _N_BYTES)
         for n in range(1, self.order + 1):
-            own, freed = term(f"n = {n} AND key >= 0", 0), term(f"n = {n} AND key < 0", 1)
+            # A shorter gram loses a count only if all the longer ones vanish.
+            loses_count = F.lit(self.leave_one_out)
+            for longer in range(n + 1, self.order + 1):
+                loses_count &= term(longer, "gram", "left_out.unseen")
+            own, freed = (
+                F.coalesce(
+                    F.when(loses_count, term(n, "gram", f"left_out.{name}")),
+                    term(n, of, "value"),
+                    F.lit(absent),
+                )
+                for name, of, absent in (("own", "gram", 0), ("freed", "context", 1))
+            )
             probability = own + freed * probability
         return found.groupBy("language", F.col("whole").alias("gram")).agg(
             F.log(probability).alias("log_probability")

@@ -159,7 +159,8 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def _verdicts(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
     too_short = F.col("n_words") < rules.least_words
     repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
-    measured = _measured(docs, model or KneserNey.count(docs, rules.order), rules.broadcast_grams)
+    model = model or KneserNey.count(docs, rules.order, leave_one_out=True)
+    measured = _measured(docs, model, rules.broadcast_grams)
     measured = measured.withColumn("base_failed", too_short | repetitive)
     bands = materialize(_bands(measured.where("NOT base_failed"), rules))
     in_band = F.coalesce(F.expr("log_perplexity BETWEEN lowest AND highest"), F.lit(False))
