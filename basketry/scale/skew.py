@@ -10,9 +10,10 @@ compute, ``sized_by`` names a cheaper frame with the same hot keys to look at in
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,9 +29,12 @@ _PROBES_PER_HOT_GROUP = 100
 # Slices are well under a partition, so that several landing in the same one do no harm.
 _SLICES_PER_HOT_SIZE = 8
 _MOST_LISTED_IDS = 5_000
+_MOST_REMEMBERED_PROBES = 256
 
+_probed: WeakKeyDictionary[SparkSession, dict[tuple, list[dict]]] = WeakKeyDictionary()
 
-def _input_bytes(rows: DataFrame) -> int:
+
+def input_bytes(rows: DataFrame) -> int:
     """Size of the tables that ``rows`` are read from, as far as Spark knows it."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
@@ -42,21 +46,43 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups too large for one task, ready to broadcast, or None if there are none.
 
     A group is hot if it would fill half a shuffle partition by itself and has at least
     ``spark.basketry.hotGroupRows`` rows. There can be at most two such groups per partition,
     which bounds the list whatever the size of the data. Sizes are estimated from a thin probe
-    of the key columns; input that fits one task as a whole is not probed at all.
+    of the key columns; input that fits one task as a whole is not probed at all. A session
+    remembers its recent answers, so the same keys of the same input are probed once.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if _input_bytes(rows) < least_rows * _BYTES_PER_ROW:
+    n_bytes = input_bytes(rows)
+    if n_bytes < least_rows * _BYTES_PER_ROW:
+        return None
+    key_rows, most_groups = rows.select(*keys), 2 * shuffle_partitions(spark)
+    question = (key_rows.semanticHash(), key_rows.schema.json(), n_bytes, least_rows, most_groups)
+    answers = _probed.setdefault(spark, {})
+    hot = answers.get(question)
+    if hot is None:
+        if len(answers) >= _MOST_REMEMBERED_PROBES:
+            answers.clear()
+        hot = answers[question] = _probe(key_rows, least_rows, most_groups)
+    if not hot:
         return None
-    most_groups = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = to_arrow_schema(key_rows.schema).append(pa.field(_N_SLICES, pa.int32()))
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(hot, schema)))
+
+
+def _probe(key_rows: DataFrame, least_rows: int, most_groups: int) -> list[dict]:
+    """The keys of the hot groups, each with its number of slices."""
     fraction = min(1.0, _PROBES_PER_HOT_GROUP / least_rows)
-    key_rows = rows.select(*keys)
+    keys = key_rows.columns
     sizes = (
         key_rows.sample(fraction, seed=0)
         .groupingSets([keys, []], *keys)
@@ -66,18 +92,14 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .take(1 + most_groups)
     )
     if not sizes:
-        return None
+        return []
     total, *groups = sizes
     hot_rows = max(least_rows, total.n_rows / most_groups)
-    hot = [
+    return [
         {**group.asDict(), _N_SLICES: math.ceil(_SLICES_PER_HOT_SIZE * group.n_rows / hot_rows)}
         for group in groups
         if group.n_rows >= hot_rows
     ]
-    if not hot:
-        return None
-    schema = to_arrow_schema(key_rows.schema).append(pa.field(_N_SLICES, pa.int32()))
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(hot, schema)))
 
 
 def null_safe_join(

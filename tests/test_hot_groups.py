@@ -35,6 +35,18 @@ def test_a_thin_probe_finds_a_hot_group_at_the_default_size(spark):
     assert_rows(skew.hot_groups(rows, ["key"]).select("key"), [(-1,)])
 
 
+def test_the_same_keys_of_the_same_input_are_probed_once(spark):
+    session, context = session_with(spark, AS_IF_HUGE), spark.sparkContext
+
+    def jobs_to_probe(attempt):
+        context.setLocalProperty("spark.jobGroup.id", attempt)
+        skew.hot_groups(skewed(session), ["key"])
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return context.statusTracker().getJobIdsForGroup(attempt)
+
+    assert jobs_to_probe("first probe") and not jobs_to_probe("second probe")
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(splitting_spark, how, null_safe):
