@@ -1,8 +1,9 @@
 """The uncertainty of an index level, by resampling a basket's items.
 
 This is the Poisson bootstrap: each row is drawn a Poisson(1) number of times, independently of
-the others. A resample is therefore two sums that add up over any split of the rows, and no basket
-is ever held in one place. Draws are a hash of the row, so reruns and retried tasks agree.
+the others, so n identical rows are drawn Poisson(n) times between them. A resample is two sums that
+add up over any split of the rows, and no basket is ever held in one place. Spare resamples replace
+those that come out empty. Draws are a hash of the row, so reruns and retried tasks agree.
 """
 
 import math
@@ -20,49 +21,57 @@ from basketry.models.grouped import map_groups
 from basketry.scale.skew import SLICE, hot_groups, with_slice
 
 INTERVAL_PERCENTILES = (2.5, 97.5)
-# Identical rows are drawn one by one up to this many, and in as many equal lots beyond it.
-_MOST_LOTS = 64
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-# The Poisson(1) count that each 16-bit random number stands for.
-_POISSON_OF = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]),
-    (np.arange(2**16) + 0.5) / 2**16,
-).astype(np.int8)
 
 
-def _poisson_draws(seeds: np.ndarray, n: int) -> np.ndarray:
-    """``n`` independent Poisson(1) counts for each 64-bit seed."""
+def _random_numbers(seeds: np.ndarray, n: int) -> np.ndarray:
+    """``n`` independent 16-bit numbers for each 64-bit seed."""
     step, first, second = map(np.uint64, _SPLITMIX)
     bits = seeds.view(np.uint64)[:, None] + step * np.arange(math.ceil(n / 4), dtype=np.uint64)
     bits = (bits ^ (bits >> 30)) * first
     bits = (bits ^ (bits >> 27)) * second
-    return _POISSON_OF[(bits ^ (bits >> 31)).view(np.uint16)[:, :n]]
+    return (bits ^ (bits >> 31)).view(np.uint16)[:, :n]
 
 
-def _resample(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each run of a basket's lots: first as they are, then under every resample."""
+def poisson_quantiles(mean: int) -> np.ndarray:
+    """The Poisson count that each 16-bit random number stands for."""
+    reach = 10 + 8 * math.isqrt(mean)
+    counts = np.arange(max(mean - reach, 0), mean + reach)
+    log_odds = np.concatenate([[0], np.cumsum(np.log(mean / counts[1:]))])
+    cumulative = np.cumsum(np.exp(log_odds - log_odds.max()))
+    return counts.repeat(np.diff(np.rint(cumulative / cumulative[-1] * 2**16).astype(int), prepend=0))
+
+
+def _resample(n_draws: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each run of a basket's rows: first as they are, then under every resample."""
     for batch in batches:
-        basket, weight, relative, size, seed = map(np.asarray, batch.columns)
-        starts = np.flatnonzero(np.r_[True, basket[1:] != basket[:-1]])
-        # A lot of several rows is drawn with the mean and the variance that its rows would have.
-        surplus = np.pad(_poisson_draws(seed, n_resamples) - 1, [(0, 0), (1, 0)])
-        drawn = (weight * size)[:, None] + (weight * np.sqrt(size))[:, None] * surplus
+        basket, weight, relative, copies, seed = map(np.asarray, batch.columns)
+        numbers, counts = _random_numbers(seed, n_draws), np.empty((len(batch), 1 + n_draws))
+        counts[:, 0] = copies
+        for mean in np.unique(copies).tolist():
+            counts[copies == mean, 1:] = poisson_quantiles(mean)[numbers[copies == mean]]
+        drawn, starts = counts * weight[:, None], np.flatnonzero(np.r_[True, basket[1:] != basket[:-1]])
         sums = [np.add.reduceat(part, starts) for part in (drawn * relative[:, None], drawn)]
-        columns = [basket[starts], np.add.reduceat(size, starts), list(np.hstack(sums))]
+        columns = [basket[starts], np.add.reduceat(copies, starts), list(np.hstack(sums))]
         yield pa.record_batch(columns, names=["basket_id", "n_rows", "sums"])
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    n_rows, sums = 0.0, 0.0
+def resampled_levels(value: np.ndarray, weight: np.ndarray, n_resamples: int) -> np.ndarray:
+    """The levels of the first ``n_resamples`` draws that are not empty.
+
+    Only a basket of one row can run out of spare draws, and all its levels are the same.
+    """
+    return np.resize(value[weight > 0] / weight[weight > 0], n_resamples)
+
+
+def _summarise(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    n_rows, sums = 0, 0.0
     for batch in batches:
         n_rows += np.asarray(batch["n_rows"]).sum()
         sums = sums + np.asarray(batch["sums"].flatten()).reshape(len(batch), 2, -1).sum(axis=0)
-    value, weight = sums
-    # A resample of a tiny basket may be empty, and then has no level.
-    levels = value[weight > 0] / weight[weight > 0]
-    level, redrawn = levels[0], levels[1:]
-    yield round(n_rows), level, redrawn.std(ddof=1), *np.percentile(redrawn, INTERVAL_PERCENTILES)
+    level, redrawn = sums[0, 0] / sums[1, 0], resampled_levels(*sums[:, 1:], n_resamples)
+    yield n_rows, level, redrawn.std(ddof=1), *np.percentile(redrawn, INTERVAL_PERCENTILES)
 
 
 def _distinct_with_copies(rows: DataFrame) -> DataFrame:
@@ -87,19 +96,16 @@ def bootstrap_level(
     rows = wide.where(f"item IS NOT NULL AND {all_positive(weight, now, before)}").selectExpr(
         *BASKET, "item", f"{weight} AS weight", f"{now} / {before} AS relative"
     )
-    lots = (
-        _distinct_with_copies(rows)
-        .withColumn("lot", F.expr(f"explode(sequence(1, int(least(copies, {_MOST_LOTS}))))"))
-        .selectExpr(
-            *BASKET,
-            "weight",
-            "relative",
-            f"copies / least(copies, {_MOST_LOTS}) AS size",
-            f"xxhash64({seed}, basket_id, item, weight, relative, lot) AS seed",
-        )
+    seeded = _distinct_with_copies(rows).selectExpr(
+        *BASKET,
+        "weight",
+        "relative",
+        "copies",
+        f"xxhash64({seed}, basket_id, item, weight, relative) AS seed",
     )
-    partial_sums = lots.sortWithinPartitions(*BASKET).mapInArrow(
-        partial(_resample, n_resamples), "basket_id bigint, n_rows double, sums array<double>"
+    n_draws = n_resamples * 3 // 2 + 20
+    partial_sums = seeded.sortWithinPartitions(*BASKET).mapInArrow(
+        partial(_resample, n_draws), "basket_id bigint, n_rows bigint, sums array<double>"
     )
     figures = "n_items bigint, index_level double, std_error double, low double, high double"
-    return map_groups(partial_sums, BASKET, _summarise, figures)
+    return map_groups(partial_sums, BASKET, partial(_summarise, n_resamples), figures)

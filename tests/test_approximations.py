@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketry.models.bootstrap import bootstrap_level
+from basketry.models.bootstrap import bootstrap_level, poisson_quantiles, resampled_levels
 from basketry.operators import sampling
 from basketry.plans import estimates, quality, quotes
 from basketry.plans.quality_sql import YEARLY_RELATIVES
@@ -102,6 +102,18 @@ def test_identical_rows_are_resampled_separately(spark, copies):
     assert result.std_error == pytest.approx(0.5 / np.sqrt(2 * copies), rel=0.2)
 
 
+@pytest.mark.parametrize("copies", [1, 65, 10**9])
+def test_copies_are_drawn_a_poisson_number_of_times(copies):
+    surplus = (poisson_quantiles(copies) - copies) / np.sqrt(copies)
+    moments = [np.mean(surplus**power) for power in (1, 2, 3)]
+    assert moments == pytest.approx([0, 1, 1 / np.sqrt(copies)], abs=0.005)
+
+
+def test_spare_draws_replace_the_empty_resamples():
+    weight = np.array([1.0, 0, 2, 0, 1, 1])
+    assert resampled_levels(weight * np.arange(6), weight, 3).tolist() == [0, 2, 4]
+
+
 @pytest.mark.parametrize("draw", [sampling.draw_by_weight, bootstrap_level])
 def test_random_results_do_not_depend_on_row_order(spark, splitting_spark, awkward_dir, draw):
     stored = read_table(spark, awkward_dir, "basket_wide")
