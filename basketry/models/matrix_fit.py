@@ -1,13 +1,11 @@
-"""Fitting one small linear system per group, from any number of rows.
+"""Fitting one linear system per group, from any number of rows.
 
-Multilateral indices compare a few *labels* (months, years or areas) through very many *units*
-(items or brands). All they need of the units are sums of label-by-label matrices. Those sums are
-taken batch by batch with matrix products, so rows are never paired up and a task's memory depends
-on the number of labels only. Hot groups are summed in slices, whose matrices are then added.
+Rows are summed to cells, and cells to the :mod:`basketry.models.moments` of their group, so rows
+are never paired up. Hot groups are summed in slices, whose moments are then added.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,53 +14,26 @@ from pyspark.sql import functions as F
 
 from basketry.functions.years import named
 from basketry.models.grouped import map_groups
-from basketry.scale.skew import SLICE, hot_groups, split_hot, with_slice
+from basketry.models.moments import Design, Moments
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import SLICE, hot_groups, shuffle_partitions, split_hot, with_slice
 
-# Sorted labels, and a stack of label-by-label matrices.
-Moments = tuple[np.ndarray, np.ndarray]
-# One matrix over this many labels takes 200 MB.
-MOST_LABELS = 5_000
 
-
-def linked_to(start: int, ties: np.ndarray) -> np.ndarray:
-    """Mask of the labels that positive ``ties`` connect to ``start``, directly or not."""
-    linked = newly = np.arange(len(ties)) == start
-    while newly.any():
-        newly = (ties[newly] > 0).any(axis=0) & ~linked
-        linked = linked | newly
-    return linked
-
-
-def laplacian(ties: np.ndarray) -> np.ndarray:
-    """Each label's ties to the others on the diagonal, minus those ties elsewhere."""
-    between = ties - np.diag(np.diag(ties))
-    return np.diag(between.sum(axis=0)) - between
-
-
-def _checked(labels: np.ndarray) -> np.ndarray:
-    if len(labels) > MOST_LABELS:
-        raise ValueError(f"cannot compare more than {MOST_LABELS} periods or areas at once")
-    return labels
-
-
-def _add_up(parts: Iterable[Moments]) -> Moments:
-    parts = iter(parts)
-    labels, total = next(parts)
-    for more_labels, more in parts:
-        union = _checked(np.union1d(labels, more_labels))
-        merged = np.zeros((len(total), len(union), len(union)))
-        for own_labels, matrices in ((labels, total), (more_labels, more)):
-            at = np.searchsorted(union, own_labels)
-            merged[:, at[:, None], at] += matrices
-        labels, total = union, merged
-    return labels, total
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Moments]:
+def _gathered(design: Design, batches: Iterator[pa.RecordBatch]) -> Moments:
+    """The moments of rows that each hold the ``cells`` of a unit, or a slice's folded units."""
+    moments = Moments(design)
     for batch in batches:
-        for labels, flat in zip(batch["labels"], batch["moments"]):
-            size = len(labels)
-            yield np.asarray(labels.values), np.asarray(flat.values).reshape(-1, size, size)
+        units = batch["cells"]
+        if units.null_count:
+            folded = batch.filter(units.is_null())
+            for labels, totals, matrices in zip(*folded.select(["labels", "totals", "matrices"])):
+                moments.add_folded(
+                    np.asarray(labels.values), dict(totals.as_py()), np.asarray(matrices.values)
+                )
+            units = units.drop_null()
+        if len(units):
+            moments.add_units(units)
+    return moments
 
 
 def _with_nulls(vector: np.ndarray) -> list[float | None]:
@@ -75,17 +46,17 @@ def fit_groups(
     unit: str,
     label: str,
     sums: Mapping[str, str],
-    moments: Callable[..., Sequence[np.ndarray]],
-    solve: Callable[..., Sequence[np.ndarray]],
+    design: Design,
+    solve: Callable[[Moments], Sequence[np.ndarray]],
     results: Sequence[str],
     sized_by: DataFrame | None = None,
+    all_hot: bool = False,
 ) -> DataFrame:
     """One row per group and label with the named ``results``, all doubles.
 
-    ``sums`` are SQL expressions added up per group, unit and label. ``moments`` gets each of them
-    by name, as a unit-by-label array that is zero where there are no rows, and returns matrices
-    that add up over units. ``solve`` gets the sorted labels and the summed matrices, and returns
-    one vector per result, with NaN for null.
+    ``sums`` are SQL expressions added up per group, unit and label; they are the values of a cell.
+    ``solve`` returns one vector per result over the sorted labels, with NaN for null. ``all_hot``
+    says that the groups are few, so that each is sliced without looking at its size.
     """
 
     def units(part: DataFrame) -> DataFrame:
@@ -96,38 +67,35 @@ def fit_groups(
         listed = F.collect_list(F.struct(label, *sums)).alias("cells")
         return cells.groupBy(*keys, unit).agg(listed)
 
-    def batch_moments(batch: pa.RecordBatch) -> Moments:
-        cells = batch["cells"].flatten()
-        unit_of_cell = np.repeat(np.arange(len(batch)), np.diff(batch["cells"].offsets))
-        labels, label_of_cell = np.unique(np.asarray(cells.field(label)), return_inverse=True)
-        grids = {name: np.zeros((len(batch), len(_checked(labels)))) for name in sums}
-        for name, grid in grids.items():
-            grid[unit_of_cell, label_of_cell] = cells.field(name)
-        return labels, np.stack(moments(**grids))
-
-    def solved(parts: Iterable[Moments]) -> Iterator[tuple]:
-        labels, total = _add_up(parts)
-        return zip(labels, *(_with_nulls(vector) for vector in solve(labels, *total)))
+    def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        moments = _gathered(design, batches)
+        return zip(moments.labels, *map(_with_nulls, solve(moments)))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        labels, total = _add_up(map(batch_moments, batches))
-        yield labels, total.ravel()
+        moments = _gathered(design, batches)
+        if moments.folded_labels is not None:
+            yield None, *moments.folded()
+        for loose in moments.loose:
+            yield from ((cells, None, None, None) for cells in loose.to_pylist())
 
     label_type = rows.schema[label].dataType.simpleString()
     fitted = ", ".join([f"{label} {label_type}", *(f"{name} double" for name in results)])
+    cell = ", ".join([f"{label}: {label_type}", *(f"{name}: double" for name in sums)])
+    slice_sums = (
+        f"cells array<struct<{cell}>>, labels array<{label_type}>, "
+        "totals map<string, array<double>>, matrices array<double>"
+    )
 
-    def in_one_task(part: DataFrame) -> DataFrame:
-        whole = units(part.repartition(*keys)).drop(unit)
-        return map_groups(whole, keys, lambda batches: solved(map(batch_moments, batches)), fitted)
+    def by_slices(sliced: DataFrame) -> DataFrame:
+        summed = map_groups(sliced.drop(unit), [*keys, SLICE], packed, slice_sums)
+        return map_groups(summed, keys, solved, fitted)
 
+    if all_hot:
+        n_slices = F.lit(shuffle_partitions(rows.sparkSession))
+        return by_slices(units(rows).withColumn(SLICE, F.pmod(F.xxhash64(unit), n_slices)))
     hot = hot_groups(rows if sized_by is None else sized_by, keys)
     if hot is None:
-        return in_one_task(rows)
-    ordinary, large = split_hot(rows, hot, keys)
-    slices = with_slice(units(large), hot, keys).drop(unit)
-    slice_sums = map_groups(
-        slices, [*keys, SLICE], packed, f"labels array<{label_type}>, moments array<double>"
-    )
-    return in_one_task(ordinary).unionByName(
-        map_groups(slice_sums, keys, lambda batches: solved(_unpacked(batches)), fitted)
-    )
+        return map_groups(units(rows.repartition(*keys)).drop(unit), keys, solved, fitted)
+    ordinary, large = split_hot(materialize(units(rows)), hot, keys)
+    in_one_task = map_groups(ordinary.drop(unit), keys, solved, fitted)
+    return in_one_task.unionByName(by_slices(with_slice(large, hot, keys)))

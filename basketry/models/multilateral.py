@@ -5,26 +5,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET
-from basketry.models.matrix_fit import fit_groups, laplacian, linked_to
+from basketry.models.matrix_fit import fit_groups
+from basketry.models.moments import FEW_LABELS, Design, Moments, label_effects, solve_balance
 from basketry.operators.quotes import observed_month, observed_year, sales
 from basketry.scale.skew import salted_join
 
 
-def _tornqvist_moments(spending: np.ndarray, log_price: np.ndarray) -> list[np.ndarray]:
-    """At [a, b], over items in both months: spending in a, and that times the log price change."""
-    present = (spending > 0).astype(float)
-    return [spending.T @ present, spending.T @ log_price - (spending * log_price).T @ present]
+def _tornqvist_terms(unit_total, spending: np.ndarray, log_price: np.ndarray) -> dict:
+    sold = (spending > 0).astype(float)
+    return {"spending": spending, "sold": sold, "log": log_price, "weighted": spending * log_price}
 
 
-def _geks(months: np.ndarray, matched: np.ndarray, change: np.ndarray) -> list[np.ndarray]:
-    defined = matched > 0
-    one_sided = np.divide(change, matched, out=np.zeros_like(change), where=defined)
-    log_tornqvist = (one_sided - one_sided.T) / 2
-    bridges = defined[0][:, None] & defined
-    via_bridges = np.where(bridges, log_tornqvist[0][:, None] + log_tornqvist, 0).sum(axis=0)
-    log_geks = via_bridges / np.where(bridges.any(axis=0), bridges.sum(axis=0), np.nan)
-    log_chain = np.concatenate([[0.0], np.cumsum(np.diagonal(log_tornqvist, 1))])
-    return [np.exp(log_geks), np.exp(log_chain)]
+_TORNQVIST = Design(
+    _tornqvist_terms, [("spending", "sold"), ("spending", "log"), ("weighted", "sold")]
+)
+
+
+def _log_tornqvist(moments: Moments, months: np.ndarray) -> np.ndarray:
+    """From every month (rows) to each of ``months`` (columns); NaN where they share no item."""
+    chosen = np.equal.outer(np.arange(len(moments.labels)), months).astype(float)
+
+    def summed(earlier: str, later: str) -> np.ndarray:
+        return moments.between(earlier, later, chosen)
+
+    with np.errstate(invalid="ignore"):
+        by_earlier = (summed("spending", "log") - summed("weighted", "sold")) / summed("spending", "sold")
+        by_later = (summed("sold", "weighted") - summed("log", "spending")) / summed("sold", "spending")
+    return np.where(chosen, 0, (by_earlier + by_later) / 2)
+
+
+def _geks(moments: Moments) -> list[np.ndarray]:
+    """Both levels, from the comparisons of a block of months at a time."""
+    every_month = np.arange(len(moments.labels))
+    from_first = -_log_tornqvist(moments, every_month[:1])
+    log_geks, log_links = [], []
+    for months in np.split(every_month, every_month[FEW_LABELS::FEW_LABELS]):
+        onward = _log_tornqvist(moments, months)
+        bridged = np.ma.masked_invalid(from_first + onward)
+        log_geks.append(bridged.mean(axis=0).filled(np.nan))
+        log_links.append(onward[np.maximum(months - 1, 0), months - months[0]])
+    return [np.exp(np.concatenate(log_geks)), np.exp(np.nancumsum(np.concatenate(log_links)))]
 
 
 def geks_drift(quotes: DataFrame) -> DataFrame:
@@ -39,7 +59,7 @@ def geks_drift(quotes: DataFrame) -> DataFrame:
         unit="item",
         label="month",
         sums={"spending": "spending", "log_price": "ln(unit_price)"},
-        moments=_tornqvist_moments,
+        design=_TORNQVIST,
         solve=_geks,
         results=["index_geks", "index_chain"],
         sized_by=quotes,
@@ -47,30 +67,36 @@ def geks_drift(quotes: DataFrame) -> DataFrame:
     return levels.withColumn("drift", F.expr("index_chain / index_geks - 1"))
 
 
-def _trade_moments(spending: np.ndarray, quantity: np.ndarray) -> list[np.ndarray]:
-    """At [a, b]: b's spending on each item times a's share of its quantity. And item counts."""
-    quantity_share = quantity / quantity.sum(axis=1, keepdims=True)
-    return [quantity_share.T @ spending, np.diag((quantity > 0).sum(axis=0))]
+def _trade_terms(unit_total, spending: np.ndarray, quantity: np.ndarray) -> dict:
+    share = quantity / unit_total(quantity)
+    logs = share * np.log(spending / quantity)
+    return {"n": np.ones(len(share)), "spending": spending, "share": share, "within": share, "logs": logs}
+
 
+_TRADE = Design(_trade_terms, [("share", "within"), ("logs", "within"), ("share", "spending")])
 
-def _geary_khamis(areas: np.ndarray, ties: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    spending = ties.sum(axis=0)
-    parity = np.zeros(len(areas))
-    for first in range(len(areas)):
-        if parity[first] == 0:
-            linked = linked_to(first, ties)
-            system = laplacian(ties[np.ix_(linked, linked)])
-            inverse = np.concatenate([[1.0], np.linalg.solve(system[1:, 1:], -system[1:, 0])])
-            parity[linked] = (spending[linked] @ inverse) / spending[linked].sum() / inverse
-    return [np.diag(counts), parity]
+
+def _geary_khamis(moments: Moments) -> list[np.ndarray]:
+    """Correct a regression's estimate, which keeps the system well scaled for any price levels."""
+    linked = moments.linked_sets()
+    free = linked != np.arange(len(linked))
+    estimate = np.exp(-label_effects(moments, free))
+    spent_elsewhere = moments.between("spending", "share")
+    excess = moments.between("share", "spending", estimate[:, None])[:, 0] - spent_elsewhere * estimate
+    inverse = estimate + solve_balance(
+        moments, ("share", "spending"), spent_elsewhere, excess, free, scale=estimate
+    )
+    spending = moments.total("spending")
+    real, nominal = (np.bincount(linked, sums)[linked] for sums in (spending * inverse, spending))
+    return [moments.total("n"), real / nominal / inverse]
 
 
 def area_parities(quotes: DataFrame, baskets: DataFrame) -> DataFrame:
     """``year, area, n_items, parity``: Geary-Khamis purchasing power parities.
 
     Common prices are substituted out, which leaves one linear equation per area in the inverse
-    parities. It is solved directly, and scaled so that real spending equals spending within each
-    set of areas that shared items link.
+    parities. The solution is scaled so that real spending equals spending within each set of areas
+    that shared items link. There may be any number of areas.
     """
     areas = baskets.where("area IS NOT NULL").select(*BASKET, "area")
     parities = fit_groups(
@@ -79,9 +105,9 @@ def area_parities(quotes: DataFrame, baskets: DataFrame) -> DataFrame:
         unit="item",
         label="area",
         sums={"spending": "spending", "quantity": "quantity"},
-        moments=_trade_moments,
+        design=_TRADE,
         solve=_geary_khamis,
         results=["n_items", "parity"],
-        sized_by=quotes.select(observed_year()),
+        all_hot=True,
     )
     return parities.withColumn("n_items", F.col("n_items").cast("bigint"))

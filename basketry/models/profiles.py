@@ -1,37 +1,16 @@
 """Spending profiles, a basket's weight shares by category, and clusters of them."""
 
-import math
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import named
-from basketry.scale.scratch import materialize, materialize_counting
-from basketry.scale.skew import salted_join
-from basketry.sources.store import run_together
-
-MOST_CATEGORIES = 20_000
-_BASKETS_PER_TASK = 100_000
-
-
-def list_categories(tree: DataFrame, most: int = MOST_CATEGORIES) -> list[Row] | None:
-    """The rows of a classification in name order, or None if there are more than ``most``."""
-    categories = tree.orderBy("category").take(most + 1)
-    return categories if len(categories) <= most else None
-
-
-def _name_array(names: Sequence[str]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
-
+from basketry.models.kmeans import assign_clusters
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import salted_join, with_group_values
 
-def category_at(position: str, names: Sequence[str]) -> Column:
-    """The ``category`` that a position in ``names`` stands for."""
-    return F.get(_name_array(names), F.col(position)).alias("category")
+# While clusters are sought, categories are hashed to this many positions, which bounds the centres.
+N_POSITIONS = 1 << 20
 
 
 def category_shares(wide: DataFrame, categories: DataFrame, year: int) -> DataFrame:
@@ -41,78 +20,52 @@ def category_shares(wide: DataFrame, categories: DataFrame, year: int) -> DataFr
         .groupBy(*BASKET, "category")
         .agg(F.sum(f"weight_{year}").alias("weight"))
     )
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*BASKET))
     listed = salted_join(weights, categories, ["category"], sized_by=wide)
-    return listed.withColumn("share", share).drop("weight")
-
-
-def one_row_per_basket(
-    shares: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Pack category shares into ``cells``, each a ``position`` in ``names`` and its ``share``."""
-    position = F.array_position(_name_array(names), F.col("category")) - 1
-    cell = F.struct(position.cast("int").alias("position"), "share")
-    return shares.groupBy(*BASKET, *keep).agg(F.collect_list(cell).alias("cells"))
-
-
-def _assign_clusters(
-    profiles: DataFrame, n_baskets: int, n_clusters: int, seeds: Sequence[int]
-) -> DataFrame:
-    """Add ``cluster_no`` from the k-means fit with the least squared distance."""
-    if n_baskets <= 1:
-        return profiles.withColumn("cluster_no", F.lit(0))
-    # K-means picks its starts by row position, which here depends on the basket ids alone.
-    points = (
-        profiles.repartition(math.ceil(n_baskets / _BASKETS_PER_TASK), *BASKET)
-        .sortWithinPartitions(*BASKET)
-        .withColumn("features", array_to_vector("profile"))
-    )
-    starts = [KMeans(k=n_clusters, seed=s, maxIter=50, predictionCol="cluster_no") for s in seeds]
-    fits = run_together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
-    best = min(fits, key=lambda model: round(model.summary.trainingCost, 6))
-    return best.transform(points).drop("features")
+    totalled = with_group_values(listed, BASKET, {"total": F.sum("weight")}, sized_by=wide)
+    return totalled.withColumn("share", F.expr("weight / total")).drop("weight", "total")
 
 
 def cluster_profiles(
-    wide: DataFrame,
-    tree: DataFrame,
-    n_clusters: int = 5,
-    year: int = YEARS[-1],
-    seeds: Sequence[int] = (1, 2, 3),
+    wide: DataFrame, tree: DataFrame, n_clusters: int = 5, year: int = YEARS[-1]
 ) -> tuple[DataFrame, DataFrame]:
-    """Group baskets by k-means on their profiles, trying each of the ``seeds``.
+    """Group baskets by k-means on their profiles, over any number of categories.
 
     Returns each basket's ``n_categories, cluster_no`` and ``distance`` to its group's mean, and
-    each group's ``n_baskets`` and ``mean_share`` per category.
+    each group's ``n_baskets`` and ``mean_share`` in the categories it uses. Means and distances
+    are taken by joins on the categories themselves, so hashing cannot distort them.
     """
-    categories = list_categories(tree)
-    if categories is None:
-        raise ValueError(f"a profile can have at most {MOST_CATEGORIES} categories")
-    names = [category.category for category in categories]
-    dense = f"transform(array_repeat(0D, {len(names)}), (zero, at) -> coalesce(shares[at], zero))"
-    profiles, n_baskets = materialize_counting(
-        one_row_per_basket(category_shares(wide, tree.select("category"), year), names)
-        .selectExpr(*BASKET, "map_from_entries(cells) AS shares")
-        .selectExpr(*BASKET, "bigint(size(shares)) AS n_categories", f"{dense} AS profile"),
-        F.lit(True),
+    shares = materialize(category_shares(wide, tree.select("category"), year))
+    position = F.pmod(F.xxhash64("category"), F.lit(N_POSITIONS)).alias("position")
+    points = materialize(
+        shares.groupBy(*BASKET, position)
+        .agg(*named(share="round(sum(share), 12)"))
+        .groupBy(*BASKET)
+        .agg(*named(cells="sort_array(collect_list(struct(share, position)), false)"))
     )
-    assigned = _assign_clusters(profiles, n_baskets, n_clusters, seeds)
-    members = materialize(assigned.withColumn("cluster_no", F.col("cluster_no").cast("bigint")))
+    clusters = materialize(assign_clusters(points, *BASKET, n_clusters))
+    members = materialize(salted_join(shares, clusters, BASKET))
+
+    # These two broadcasts have one row per cluster.
+    sizes = F.broadcast(clusters.groupBy("cluster_no").agg(*named(n_baskets="count(*)")))
     means = materialize(
-        members.select("cluster_no", F.posexplode("profile"))
-        .groupBy("cluster_no", "pos")
-        .agg(*named(n_baskets="count(*)", mean_share="avg(col)"))
+        members.groupBy("cluster_no", "category")
+        .agg(*named(total="sum(share)"))
+        .join(sizes, "cluster_no")
+        .selectExpr("cluster_no", "n_baskets", "category", "total / n_baskets AS mean_share")
     )
-    # One row per cluster, so the broadcast is bounded by the clusters times the categories.
-    centres = means.groupBy("cluster_no").agg(
-        *named(centre="sort_array(collect_list(struct(pos, mean_share))).mean_share")
+    whole = named(n_in_mean="count(*)", mean_squares="sum(mean_share * mean_share)")
+    centres = F.broadcast(means.groupBy("cluster_no").agg(*whole))
+    own = named(
+        n_categories="count(*)",
+        inside="sum((share - mean_share) * (share - mean_share))",
+        covered="sum(mean_share * mean_share)",
     )
-    squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    distances = members.join(F.broadcast(centres), "cluster_no").selectExpr(
-        *BASKET,
-        "n_categories",
-        "cluster_no",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+    outside = "if(n_categories = n_in_mean, 0, greatest(mean_squares - covered, 0))"
+    distances = (
+        salted_join(members, means, ["cluster_no", "category"])
+        .groupBy(*BASKET, "cluster_no")
+        .agg(*own)
+        .join(centres, "cluster_no")
+        .selectExpr(*BASKET, "n_categories", "cluster_no", f"sqrt(inside + {outside}) AS distance")
     )
-    category = category_at("pos", names)
-    return distances, means.select("cluster_no", "n_baskets", category, "mean_share")
+    return distances, means

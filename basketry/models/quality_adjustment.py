@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import named
 from basketry.models.regression import fit_hedonic, item_traits
-from basketry.operators.hierarchy import final_successors
+from basketry.operators.hierarchy import later_generations
 from basketry.operators.relatives import with_prior_values
 from basketry.operators.series import chain_product
+from basketry.scale.ordered import top_rows
 from basketry.scale.scratch import materialize
 from basketry.scale.skew import cluster_groups, salted_join
 from basketry.sources.store import run_together
@@ -51,23 +52,22 @@ def _hedonic_quality(histories: DataFrame, catalog: DataFrame, base: int) -> Dat
     )
 
 
-def _replacements(histories: DataFrame, lines: DataFrame, quality: DataFrame) -> DataFrame:
-    """Pair each leaving item with the newest generation of its product line a year later.
+def _replacements(histories: DataFrame, generations: DataFrame, quality: DataFrame) -> DataFrame:
+    """Pair each leaving item with the nearest on its own path that the basket prices a year later.
 
-    A product line is all items with the same final successor. Its newest generation in a basket
-    is the item fewest steps from that successor, so a leaving item has one partner at most.
+    Paths merge, so an item that merely shares a later successor with it is no replacement.
     """
-    items = lines.where("final_item IS NOT NULL").drop("status").join(quality, "item", "left")
-    described = salted_join(histories, items, ["item"])
-    keys = [*BASKET, "final_item", "year"]
-    newest = described.groupBy(*keys).agg(
-        *named(new="min(struct(n_steps, item, price, prev_price, category, log_quality))")
+    described = materialize(salted_join(histories, quality, ["item"], "left"))
+    leaving = described.where("leaves").withColumn("year", F.col("year") + 1)
+    on_sale = described.selectExpr(
+        *BASKET, "item AS successor", "year", "struct(price, prev_price, category, log_quality) AS new"
+    )
+    candidates = salted_join(
+        salted_join(leaving, generations, ["item"]), on_sale, [*BASKET, "successor", "year"]
     )
-    leaving = described.where("leaves AND n_steps > 0").withColumn("year", F.col("year") + 1)
     hedonic_ratio = "if(new.category = category, exp(new.log_quality - log_quality), NULL)"
     return (
-        salted_join(leaving, newest, keys)
-        .where("new.n_steps < n_steps")
+        top_rows(candidates, [*BASKET, "item", "year"], [F.asc("n_steps")], 1)
         .selectExpr(
             *BASKET,
             "year",
@@ -91,9 +91,9 @@ def quality_adjusted_index(
     the share by which the first exceeds the second.
     """
     histories = materialize(_price_histories(panel, base))
-    lines, quality = run_together(
+    generations, quality = run_together(
         panel.sparkSession,
-        lambda: final_successors(catalog),
+        lambda: later_generations(catalog),
         lambda: _hedonic_quality(histories, catalog, base),
     )
     continuing = histories.selectExpr(
@@ -110,7 +110,7 @@ def quality_adjusted_index(
         "index_adjusted": "sum(weight * relative / quality_ratio) / sum(weight)",
     }
     levels = (
-        continuing.unionByName(_replacements(histories, lines, quality))
+        continuing.unionByName(_replacements(histories, generations, quality))
         .groupBy(*BASKET, "year")
         .agg(*named(**counts, **links))
     )

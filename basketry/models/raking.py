@@ -3,90 +3,55 @@
 A pass scales each category to its official share of all households, and then each basket back to
 its own households. The second step cancels any factor that all categories have in common, so the
 official weights serve as targets just as they are.
-"""
 
-from collections.abc import Sequence
+A cell is always its start share times a factor of its category, normalised within its basket. The
+cells are therefore stored once, and a pass writes only one factor per category.
+"""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import named
-from basketry.models.profiles import (
-    MOST_CATEGORIES,
-    category_at,
-    category_shares,
-    list_categories,
-    one_row_per_basket,
-)
-from basketry.scale.scratch import materialize
-from basketry.scale.skew import salted_join, with_group_values
+from basketry.models.profiles import category_shares
+from basketry.scale.scratch import cached, materialize
+from basketry.scale.skew import cluster_groups, salted_join, with_group_values
 
 N_PASSES = 20
 
 
-def _rake_by_factors(cells: DataFrame, categories: Sequence[Row], n_passes: int) -> DataFrame:
-    """Rake with one number per category as the only state.
-
-    A cell is always its start share times a factor of its category, normalised within its basket.
-    So the cells are stored once, and a pass only sums them by category on the map side.
-    """
-    names = [category.category for category in categories]
-    baskets = materialize(one_row_per_basket(cells, names, keep=["households"]))
-
-    def under(factors: Sequence[float]) -> DataFrame:
-        factor = "array({})".format(", ".join(f"{value!r}D" for value in factors))
-        basket_sum = f"aggregate(cells, 0D, (total, c) -> total + c.share * {factor}[c.position])"
-        return (
-            baskets.selectExpr("*", f"{basket_sum} AS basket_sum")
-            .selectExpr(*BASKET, "households", "basket_sum", "inline(cells)")
-            .selectExpr("*", f"{factor}[position] AS factor")
-        )
-
-    factors = [1.0] * len(names)
-    for _ in range(n_passes):
-        sums = under(factors).groupBy("position")
-        unscaled = dict(sums.agg(*named(total="sum(households * share / basket_sum)")).collect())
-        wanted = {at: categories[at].official_weight / total for at, total in unscaled.items()}
-        largest = max(wanted.values(), default=1.0)
-        factors = [wanted.get(at, 0.0) / largest for at in range(len(names))]
-    return under(factors).select(
-        *BASKET,
-        category_at("position", names),
-        *named(start_share="share", raked_share="share * factor / basket_sum"),
-    )
-
-
-def _rake_by_joins(cells: DataFrame, n_passes: int) -> DataFrame:
-    """Rake any number of categories, at the cost of rewriting the cells in every pass."""
-    raked = materialize(cells.withColumn("raked_share", F.col("share")))
-    for _ in range(n_passes):
-        totals = raked.groupBy("category").agg(*named(total="sum(households * raked_share)"))
-        scaled = salted_join(raked, totals, ["category"]).withColumn(
-            "scaled", F.expr("raked_share * official_weight / total")
-        )
-        summed = with_group_values(scaled, BASKET, {"basket_sum": F.sum("scaled")}, sized_by=raked)
-        raked = materialize(summed.selectExpr(*cells.columns, "scaled / basket_sum AS raked_share"))
-    return raked.selectExpr(*BASKET, "category", "share AS start_share", "raked_share")
-
-
 def rake(
     wide: DataFrame,
     baskets: DataFrame,
     tree: DataFrame,
     year: int = YEARS[-1],
     n_passes: int = N_PASSES,
-    most_listed: int = MOST_CATEGORIES,
 ) -> DataFrame:
     """``category, start_share, raked_share`` for every basket with households.
 
-    Shares keep adding up to 1 and no basket gains a category. Up to ``most_listed`` categories
-    take the quicker of two methods, which give the same result.
+    Shares keep adding up to 1 and no basket gains a category.
     """
     targets = tree.where("official_weight > 0").select("category", "official_weight")
     households = baskets.where("households > 0").select(*BASKET, "households")
-    cells = category_shares(wide, targets, year).join(households, list(BASKET))
-    categories = list_categories(targets, most_listed)
-    if categories is None:
-        return _rake_by_joins(cells, n_passes)
-    return _rake_by_factors(cells, categories, n_passes)
+    shares = category_shares(wide, targets, year)
+    cells = materialize(salted_join(shares, households, BASKET, sized_by=wide))
+
+    def under(factors: DataFrame, rows: DataFrame) -> DataFrame:
+        scaled = salted_join(rows, factors, ["category"], sized_by=cells)
+        total = {"basket_sum": F.sum(F.col("share") * F.col("factor"))}
+        return with_group_values(scaled, BASKET, total, sized_by=cells)
+
+    used = cells.groupBy("category").agg(
+        *named(target="max(official_weight)", start="sum(households * share)")
+    )
+    # Without this common factor, the factors would shrink or grow towards the limits of a double.
+    to_households = used.agg(F.sum("start") / F.sum("target")).first()[0] or 1.0
+    wanted = F.max("official_weight") * to_households / F.expr("sum(households * share / basket_sum)")
+    factors = targets.selectExpr("category", "1D AS factor")
+    with cached(cluster_groups(cells, BASKET)) as by_basket:
+        for _ in range(n_passes):
+            sums = under(factors, by_basket).groupBy("category")
+            factors = materialize(sums.agg(wanted.alias("factor")))
+    return under(factors, cells).selectExpr(
+        *BASKET, "category", "share AS start_share", "share * factor / basket_sum AS raked_share"
+    )

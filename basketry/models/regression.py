@@ -1,7 +1,7 @@
 """Indices read off the year effects of a regression on log prices.
 
 Item and brand effects can be far too many for a design matrix. Each touches only its own rows,
-so it is eliminated in closed form where those rows are, and the years' small system remains.
+so it is eliminated in closed form where those rows are, and the years' system remains.
 """
 
 from collections.abc import Sequence
@@ -13,27 +13,26 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, YEARS
 from basketry.functions.years import per_year, stack_years
-from basketry.models.matrix_fit import fit_groups, laplacian, linked_to
+from basketry.models.matrix_fit import fit_groups
+from basketry.models.moments import Design, Moments, label_effects, solve_balance
 from basketry.operators.weights import with_shares
 
 # Weight of the squared slopes and brand effects in the hedonic loss.
 RIDGE = 1.0
 
 
-def _time_product_moments(n: np.ndarray, share: np.ndarray, logs: np.ndarray) -> list[np.ndarray]:
-    within_item = share / share.sum(axis=1, keepdims=True)
-    return [np.diag(n.sum(axis=0)), share.T @ within_item, logs.T @ within_item]
+def _time_product_terms(unit_total, **sums: np.ndarray) -> dict:
+    return {**sums, "within": sums["share"] / unit_total(sums["share"])}
 
 
-def _time_product(
-    base: int, years: np.ndarray, counts: np.ndarray, ties: np.ndarray, logs: np.ndarray
-) -> list[np.ndarray]:
-    effects = np.where(years == base, 0.0, np.nan)
-    if base in years:
-        free = linked_to(np.searchsorted(years, base), ties) & (years != base)
-        pull = (logs - logs.T).sum(axis=1)
-        effects[free] = np.linalg.solve(laplacian(ties)[np.ix_(free, free)], pull[free])
-    return [np.diag(counts), np.exp(effects)]
+_TIME_PRODUCT = Design(_time_product_terms, [("share", "within"), ("logs", "within")])
+
+
+def _time_product(base: int, moments: Moments) -> list[np.ndarray]:
+    linked, is_base = moments.linked_sets(), moments.labels == base
+    has_level = np.isin(linked, linked[is_base])
+    effects = label_effects(moments, free=has_level & ~is_base)
+    return [moments.total("n"), np.where(has_level, np.exp(effects), np.nan)]
 
 
 def time_product_index(
@@ -52,7 +51,7 @@ def time_product_index(
         unit="item",
         label="year",
         sums={"n": "1", "share": "share", "logs": "share * ln(price)"},
-        moments=_time_product_moments,
+        design=_TIME_PRODUCT,
         solve=partial(_time_product, base),
         results=["n_prices", "index_level"],
         sized_by=used,
@@ -75,35 +74,35 @@ _HEDONIC_SUMS = {
 }
 
 
-def _hedonic_moments(**sums: np.ndarray) -> list[np.ndarray]:
-    """Price counts, then each cross product of terms less what the brand effects absorb."""
-    brand_weight = sums["one_one"].sum(axis=1, keepdims=True) + RIDGE
-    products = [np.diag(sums["one_one"].sum(axis=0))]
-    for name, cells in sums.items():
-        left, right = (sums[f"one_{term}"] for term in name.split("_"))
-        products.append(np.diag(cells.sum(axis=0)) - left.T @ (right / brand_weight))
-    return products
+def _hedonic_terms(unit_total, **sums: np.ndarray) -> dict:
+    """The cross sums, and terms whose products are what the brand effects absorb of them."""
+    root_weight = np.sqrt(unit_total(sums["one_one"]) + RIDGE)
+    return {**sums, **{term: sums[f"one_{term}"] / root_weight for term in _TERMS}}
+
+
+_HEDONIC = Design(_hedonic_terms, [tuple(name.split("_")) for name in _HEDONIC_SUMS])
+
 
+def _hedonic(base: int, moments: Moments) -> list[np.ndarray]:
+    """Express the year effects by the two slopes, and solve for those."""
+    years, pooled = moments.labels, _TERMS[1:]
 
-def _hedonic(
-    base: int, years: np.ndarray, counts: np.ndarray, *products: np.ndarray
-) -> list[np.ndarray]:
-    by_name = dict(zip(_HEDONIC_SUMS, products))
-    n_years = len(years)
+    def within_year(left: str, right: str) -> np.ndarray:
+        name = "_".join(sorted([left, right], key=_TERMS.index))
+        return moments.total(name) - moments.total(left, times=right)
 
-    def block(left: str, right: str) -> np.ndarray:
-        name = f"{left}_{right}"
-        matrix = by_name[name] if name in by_name else by_name[f"{right}_{left}"].T
-        # Every year has its own intercept, while the other terms are pooled over the years.
-        pooled = tuple(axis for axis, term in enumerate((left, right)) if term != "one")
-        return matrix.sum(axis=pooled, keepdims=True)
+    def by_year(left: str, right: str) -> np.ndarray:
+        return within_year(left, right) - moments.between(left, right)
 
-    normal = np.block([[block(left, right) for right in _TERMS] for left in _TERMS[:-1]])
-    penalty = np.diag([0.0] * n_years + [RIDGE, RIDGE])
-    fit = np.linalg.solve(normal[:, :-1] + penalty, normal[:, -1])
-    effects, slopes = fit[:n_years], fit[n_years:]
-    base_effect = effects[years == base][0] if base in years else np.nan
-    return [np.diag(counts), np.exp(effects - base_effect), *(np.full(n_years, s) for s in slopes)]
+    on_years = np.array([by_year("one", term) for term in pooled])
+    diagonal, free = within_year("one", "one"), np.ones(len(years), bool)
+    explained = np.array([solve_balance(moments, ("one", "one"), diagonal, y, free) for y in on_years])
+    crossed = np.array([[by_year(left, right).sum() for right in pooled] for left in pooled[:-1]])
+    normal = crossed - on_years[:-1] @ explained.T
+    slopes = np.linalg.solve(normal[:, :-1] + RIDGE * np.eye(2), normal[:, -1])
+    effects = explained[-1] - slopes @ explained[:-1]
+    levels = np.exp(effects - (effects[years == base][0] if base in years else np.nan))
+    return [moments.total("one_one"), levels, *(np.full(len(years), slope) for slope in slopes)]
 
 
 def item_traits(catalog: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def fit_hedonic(observations: DataFrame, traits: DataFrame, base: int = BASE_YEA
         unit="brand",
         label="year",
         sums=_HEDONIC_SUMS,
-        moments=_hedonic_moments,
+        design=_HEDONIC,
         solve=partial(_hedonic, base),
         results=["n_prices", "index_level", "size_slope", "grade_slope"],
         sized_by=traits,

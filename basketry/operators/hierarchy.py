@@ -14,7 +14,7 @@ from basketry.scale.skew import salted_join
 
 
 def ancestors(tree: DataFrame) -> DataFrame:
-    """``category, ancestor``: the category itself and each one above it, once even in a loop."""
+    """``category, ancestor, distance``: the category and each one above it, once even in a loop."""
     pairs = tree.selectExpr("category", "category AS ancestor", "0L AS distance").unionByName(
         tree.where("parent <> category").selectExpr(
             "category", "parent AS ancestor", "1L AS distance"
@@ -30,7 +30,13 @@ def ancestors(tree: DataFrame) -> DataFrame:
             extended.groupBy("category", "ancestor").agg(F.min("distance").alias("distance")),
             F.col("distance") == reach,
         )
-    return pairs.drop("distance")
+    return pairs
+
+
+def later_generations(catalog: DataFrame) -> DataFrame:
+    """``item, successor, n_steps`` for every item further along an item's own replacement path."""
+    paths = ancestors(catalog.selectExpr("item AS category", "replaced_by AS parent"))
+    return paths.where("distance > 0").toDF("item", "successor", "n_steps")
 
 
 def final_successors(catalog: DataFrame) -> DataFrame:

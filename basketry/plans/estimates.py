@@ -26,6 +26,7 @@ __all__ = [
     "time_product_index",
     "hedonic_index",
     "quality_adjusted_index",
+    "replacement_index",
     "rake_weights",
     "sample_items_by_weight",
     "bootstrap_index_error",
@@ -66,6 +67,12 @@ def quality_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_adjustment.quality_adjusted_index(panel, catalog)
 
 
+def replacement_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality-adjusted index of the baskets in which items regularly give way to successors."""
+    panel, catalog = read_tables(spark, data_dir, "replacement_panel", "item_catalog")
+    return quality_adjustment.quality_adjusted_index(panel, catalog)
+
+
 def rake_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets' latest category weights, calibrated to approach the official ones together."""
     return raking.rake(*read_tables(spark, data_dir, "basket_wide", "baskets", "category_tree"))

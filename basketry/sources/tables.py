@@ -37,6 +37,7 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_brand string, p_type string",
     "orders": "o_totalprice double, o_orderdate timestamp_ntz",
 }
+SCHEMAS["replacement_panel"] = SCHEMAS["basket_panel"]
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -286,4 +286,5 @@ def write_awkward_tables(folder, seed=0):
         "orders": orders,
         "part": [(1, "a", "x"), (2, "a", None), (3, None, "a"), (4, None, None), (5, "a", "x")],
     }
+    tables["replacement_panel"] = tables["basket_panel"]
     return write_tables(folder, **{name: rng.sample(r, len(r)) for name, r in tables.items()})

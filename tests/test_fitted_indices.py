@@ -9,8 +9,7 @@ import pytest
 from basketry.models.quality_adjustment import quality_adjusted_index
 from basketry.models.raking import rake
 from basketry.plans import estimates
-from basketry.sources.tables import read_tables
-from tests.support import assert_rows, assert_same_table, frame, load, to_pandas, write_tables
+from tests.support import assert_rows, frame, load, to_pandas, write_tables
 
 
 def assert_fits(result, expected):
@@ -111,13 +110,14 @@ def test_area_parities_of_the_sample_with_sliced_baskets(splitting_spark, sample
     assert_geary_khamis(parities, sample_dir)
 
 
-def test_parities_along_a_long_chain_of_areas(spark, tmp_path):
+@pytest.mark.parametrize("n_areas", [200, 5001])
+def test_parities_along_a_long_chain_of_areas(spark, tmp_path, n_areas):
     # Neighbouring areas share one item, and each area is 1% dearer than the one before.
-    day, areas = datetime.datetime(2024, 1, 1), range(300)
+    day, areas = datetime.datetime(2024, 1, 1), range(n_areas)
     sold = [(area, item) for area in areas for item in (area, area + 1)]
     data_dir = write_tables(
         tmp_path,
-        baskets=[{"basket_id": area, "area": f"{area:03}"} for area in areas],
+        baskets=[{"basket_id": area, "area": f"{area:04}"} for area in areas],
         price_quotes=[
             (number, area, str(item), 1, day, day, (1 + item % 7) * 1.01**area, 1.0 + number % 5)
             for number, (area, item) in enumerate(sold)
@@ -127,10 +127,78 @@ def test_parities_along_a_long_chain_of_areas(spark, tmp_path):
     np.testing.assert_allclose(parities.parity / parities.parity.iloc[0], 1.01 ** np.array(areas))
 
 
-def test_raking_gives_the_same_shares_when_the_categories_are_too_many_to_list(spark, awkward_dir):
-    tables = read_tables(spark, awkward_dir, "basket_wide", "baskets", "category_tree")
-    by_joins = rake(*tables, n_passes=4, most_listed=1)
-    assert_same_table(by_joins.toArrow(), rake(*tables, n_passes=4).toArrow())
+def test_parities_of_thousands_of_areas_that_share_a_staple(spark, tmp_path):
+    day, dice = datetime.datetime(2024, 1, 1), np.random.default_rng(0)
+    sold = [(area, item) for area in range(6000) for item in [-1, *dice.integers(0, 3000, 3)]]
+    data_dir = write_tables(
+        tmp_path,
+        baskets=[{"basket_id": area, "area": str(area)} for area in range(6000)],
+        price_quotes=[
+            (number, area, str(item), 1, day, day, *dice.lognormal(size=2))
+            for number, (area, item) in enumerate(sold)
+        ],
+    )
+    rows = load(data_dir, "price_quotes").merge(load(data_dir, "baskets"))
+    rows = rows.merge(to_pandas(estimates.area_price_parities(spark, data_dir)))
+    items = rows.assign(real=rows.eval("price * quantity / parity")).groupby("item")
+    common_price = items.real.transform("sum") / items.quantity.transform("sum")
+    gaps = (rows.quantity * (rows.price / rows.parity - common_price)).groupby(rows.area).sum()
+    assert len(gaps) == 6000 and gaps.abs().max() < 1e-9
+
+
+def test_a_basket_with_thousands_of_years_and_months(any_spark, tmp_path):
+    periods = np.arange(5001)
+    levels = 1 + periods % 7 / 10
+    sold = [(item, n, cost * levels[n]) for n in periods.tolist() for item, cost in [("a", 1), ("b", 3)]]
+    moments = [datetime.datetime(2020 + n // 12, 1 + n % 12, 1) for n in periods]
+    data_dir = write_tables(
+        tmp_path,
+        basket_panel=[(1, item, None, 2020 + n, price, 1.0) for item, n, price in sold],
+        price_quotes=[
+            (number, 1, item, 1, moments[n], moments[n], price, 1.0)
+            for number, (item, n, price) in enumerate(sold)
+        ],
+    )
+    by_year = to_pandas(estimates.time_product_index(any_spark, data_dir)).sort_values("year")
+    by_month = to_pandas(estimates.chain_drift_geks(any_spark, data_dir)).sort_values("month_start")
+    for found in (by_year.index_level, by_month.index_geks, by_month.index_chain):
+        np.testing.assert_allclose(found, levels, rtol=1e-9)
+
+
+def test_raking_a_classification_of_many_thousand_categories(spark):
+    names = [f"category {number}" for number in range(20_001)]
+    wide = [{"basket_id": 1, "category": name, "weight_2025": 1.0} for name in names]
+    tree = [(name, None, 1.0 + number % 3) for number, name in enumerate(names)]
+    raked = rake(
+        frame(spark, "basket_wide", wide),
+        frame(spark, "baskets", [{"basket_id": 1, "households": 10**18}]),
+        frame(spark, "category_tree", tree),
+    )
+    shares = to_pandas(raked).set_index("category").raked_share[names]
+    np.testing.assert_allclose(shares, [weight / 40_002 for _, _, weight in tree])
+
+
+def test_an_item_is_replaced_only_from_its_own_path(any_spark):
+    paths = {"A": "M", "M": "Z", "C": "Z", "Z": None}
+    catalog = [
+        (item, None, "North", 1.0, 1, datetime.date(2020, 1, 1), successor, "dairy")
+        for item, successor in paths.items()
+    ]
+    prices = [(1, "A", 2020, 1.0), (1, "M", 2021, 1.1), (1, "C", 2021, 9.0), (1, "Z", 2021, 5.0)]
+    prices += [(2, "A", 2020, 1.0), (2, "C", 2021, 9.0), (3, "A", 2020, 1.0), (3, "Z", 2021, 1.2)]
+    panel = [(basket, item, None, year, price, 1.0) for basket, item, year, price in prices]
+    levels = quality_adjusted_index(
+        frame(any_spark, "basket_panel", panel), frame(any_spark, "item_catalog", catalog)
+    )
+    linked = levels.where("year = 2021").select("basket_id", "n_hedonic", "index_adjusted")
+    assert_rows(linked, [(1, 1, 1.1), (2, 0, 1), (3, 1, 1.2)])
+
+
+def test_adjusting_for_quality_steadies_the_links_of_baskets_with_replacements(spark, sample_dir):
+    levels = to_pandas(estimates.replacement_index(spark, sample_dir)).sort_values("year")
+    links = np.log(levels[["index_adjusted", "index_unadjusted"]]).groupby(levels.basket_id).diff()
+    assert min(levels.n_overlap.sum(), levels.n_hedonic.sum()) > 0
+    assert links.index_adjusted.std() < links.index_unadjusted.std()
 
 
 def test_quality_adjustment_separates_a_bigger_pack_from_inflation(spark):

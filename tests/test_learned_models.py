@@ -164,3 +164,17 @@ def test_fewer_baskets_than_clusters(spark, tmp_path, n_baskets):
     data_dir = write_tables(tmp_path, basket_wide=rows, category_tree=[("rent", None, 1.0)])
     members = estimates.cluster_baskets(spark, data_dir)
     assert_rows(members, [(basket, 1, 0, 0) for basket in range(n_baskets)])
+
+
+def test_clusters_over_many_thousand_categories(spark, tmp_path):
+    # Each basket spends most on one of five staples, and the rest on categories of its own.
+    rows = [
+        {"basket_id": basket, "category": category, "weight_2025": weight}
+        for basket in range(5000)
+        for category, weight in [(f"staple {basket % 5}", 6.0), *((f"{basket}.{n}", 1.0) for n in range(4))]
+    ]
+    tree = [(category, None, None) for category in {row["category"] for row in rows}]
+    data_dir = write_tables(tmp_path, basket_wide=rows, category_tree=tree)
+    members = to_pandas(estimates.cluster_baskets(spark, data_dir))
+    assert sorted(members.groupby(members.basket_id % 5).cluster_no.mean()) == [0, 1, 2, 3, 4]
+    np.testing.assert_allclose(members.distance, np.sqrt(4 * 0.1**2 * 0.999))

@@ -13,7 +13,13 @@ from basketry.sources.deliveries import basket_layout, check_lines
 from basketry.sources.tables import read_table, read_tables
 
 # These do their heavy passes while they are being built, so their final plan says little.
-ITERATIVE = {"cluster_baskets", "rake_weights", "quality_adjusted_index", "replacement_chains"}
+ITERATIVE = {
+    "cluster_baskets",
+    "rake_weights",
+    "quality_adjusted_index",
+    "replacement_index",
+    "replacement_chains",
+}
 ITEM_TABLES = ("basket_panel", "panel_revisions", "price_quotes")
 SINGLE_PLAN_JOBS = {
     name: job for name, job in all_jobs().items() if not (stores_output(job) or name in ITERATIVE)
