@@ -37,14 +37,15 @@ from basketry.llm.texts import (
     positions_in,
     struct_lists,
 )
+from basketry.scale.scratch import materialize
 
 _SIGNED_DIGITS = 4
 _LONGEST_RUN = 1024
 _BATCH_BYTES = 1 << 19
+_HOT_BATCH_BYTES = 1 << 21
 _PROBES_PER_HOT_SIGNATURE = 40
-_MOST_HOT_SIGNATURES = 1_000_000
+_HOT_SIGNATURES_PER_PARTITION = 8
 
-_RUN_SCHEMA = "signature bigint, doc_id bigint, start int, n_windows int, periodic boolean"
 _SPAN_SCHEMA = "doc_id bigint, start int, end int"
 _RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -66,62 +67,82 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _runs(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The stretches of consecutive windows that share a signature.
+def _digit_depths(window: int) -> tuple[int, ...]:
+    """Where each digit of a window starts. The last overlaps the one before, and ends with it."""
+    return (*range(0, window - 8, 8), window - 8)
+
+
+class _Runs:
+    """The stretches of consecutive windows that share a signature, in a batch of documents."""
+
+    def __init__(self, docs: pa.RecordBatch, window: int):
+        self._doc_ids, self._window = docs["doc_id"], window
+        self._data, self.offsets = data, offsets = bytes_of(docs["text"])
+        n_digits = min(_SIGNED_DIGITS, max(window // 24, 1))
+        digits = eight_bytes_at(np.concatenate([data, np.zeros(window + 8 * n_digits, np.uint8)]))
+        hashes = np.zeros(len(data) + window, np.uint64)
+        for place in range(n_digits):
+            hashes = _mixed(hashes + digits[8 * place : 8 * place + len(hashes)])
+        hashes, reach = _mixed(hashes), window - 8 * n_digits + 1
+        signatures = _sliding_minimum(hashes, reach)
+
+        n_windows = np.maximum(np.diff(offsets) - window + 1, 0)
+        n_forced = -(-n_windows // _LONGEST_RUN)
+        forced = offsets[:-1].repeat(n_forced) + _LONGEST_RUN * positions_in(0, n_forced)
+        is_cut = changes(signatures[: len(data) + 1])
+        is_cut[forced] = is_cut[offsets[:-1] + n_windows] = True
+        cuts = np.flatnonzero(is_cut)
+        owners = offsets.searchsorted(cuts[:-1], side="right") - 1
+        inside = cuts[:-1] < (offsets[:-1] + n_windows)[owners]
+        self.starts, self._lengths, self._owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
+        self.signatures = signatures[self.starts].view(np.int64)
+
+        # A run can repeat itself only if the bytes behind its signature recur. Their hash then ties
+        # with the least of those that follow, or else the run is longer than one hash reaches.
+        ties = np.flatnonzero(hashes[: len(data)] == signatures[1 : len(data) + 1])
+        n_ties = ties.searchsorted(self.starts + self._lengths + reach) - ties.searchsorted(self.starts)
+        self.may_repeat_itself = (n_ties > 0) | (self._lengths > reach)
+
+    def positions(self, chosen: np.ndarray) -> pa.RecordBatch:
+        """``signature``, ``doc_id`` and ``start`` of the chosen runs."""
+        owners = self._owners[chosen]
+        return pa.record_batch(
+            {
+                "signature": self.signatures[chosen],
+                "doc_id": self._doc_ids.take(owners),
+                "start": (self.starts[chosen] - self.offsets[owners]).astype(np.int32),
+            }
+        )
 
-    A run is ``periodic`` if its signature may recur within it, as only then can it repeat itself.
-    """
-    data, offsets = bytes_of(batch["text"])
-    n_digits = min(_SIGNED_DIGITS, max(window // 24, 1))
-    digits = eight_bytes_at(np.concatenate([data, np.zeros(window + 8 * n_digits, np.uint8)]))
-    hashes = np.zeros(len(data) + window, np.uint64)
-    for place in range(n_digits):
-        hashes = _mixed(hashes + digits[8 * place : 8 * place + len(hashes)])
-    reach = window - 8 * n_digits + 1
-    signatures = _sliding_minimum(_mixed(hashes), reach)
-
-    last_starts = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    is_cut = changes(signatures[: len(data) + 1])
-    is_cut[::_LONGEST_RUN] = is_cut[offsets] = is_cut[last_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    docs = offsets.searchsorted(cuts[:-1], side="right") - 1
-    whole = cuts[:-1] < last_starts[docs]
-    starts, lengths, docs = cuts[:-1][whole], np.diff(cuts)[whole], docs[whole]
-
-    # Equal windows p bytes apart hold the signature p bytes apart. Within ``reach`` the earlier
-    # copy then ties with the least of the hashes that follow it; beyond, the run is too long.
-    ties = np.flatnonzero(hashes[: len(data)] == signatures[1 : len(data) + 1])
-    has_tie = ties.searchsorted(starts + lengths + reach) > ties.searchsorted(starts)
-    return pa.record_batch(
-        {
-            "signature": signatures[starts].view(np.int64),
-            "doc_id": batch["doc_id"].take(docs),
-            "start": (starts - offsets[docs]).astype(np.int32),
-            "n_windows": lengths.astype(np.int32),
-            "periodic": has_tie | (lengths > reach),
-        }
-    )
+    def with_bytes(self, chosen: np.ndarray) -> pa.RecordBatch:
+        """:meth:`positions`, and the ``end`` and ``text`` of all that each run's windows cover."""
+        runs, sizes = self.positions(chosen), self._lengths[chosen] + self._window - 1
+        ends = pa.array(runs["start"].to_numpy() + sizes, pa.int32())
+        texts = binary_array(self._data[positions_in(self.starts[chosen], sizes)], offsets_of(sizes))
+        return runs.append_column("end", ends).append_column("text", texts)
 
 
-def _all_runs(docs: DataFrame, window: int) -> DataFrame:
+def _run_positions(docs: DataFrame, window: int, leaving_out: np.ndarray) -> DataFrame:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_runs(batch, window) for batch in bounded_batches(batches, _BATCH_BYTES))
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            runs = _Runs(batch, window)
+            yield runs.positions(~np.isin(runs.signatures, leaving_out))
 
-    return docs.mapInArrow(find, _RUN_SCHEMA)
+    return docs.mapInArrow(find, "signature bigint, doc_id bigint, start int")
 
 
-def _hot_signatures(docs: DataFrame, window: int, hot_runs: int) -> DataFrame:
-    """The signatures of about ``hot_runs`` runs or more, by a probe. They only choose the route."""
+def _hot_signatures(docs: DataFrame, window: int, hot_runs: int) -> np.ndarray:
+    """The signatures with ``hot_runs`` runs or more that would fill an eighth of a partition.
+
+    That bounds their number. They are estimated from a thin probe, and only choose the route.
+    """
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _PROBES_PER_HOT_SIGNATURE / hot_runs)
-    return (
-        _all_runs(docs.sample(fraction, seed=0), window)
-        .groupBy("signature")
-        .count()
-        .where(F.col("count") >= hot_runs * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_SIGNATURES)
-        .select("signature")
-    )
+    probe = _run_positions(docs.sample(fraction, seed=0), window, np.empty(0, np.int64))
+    sizes = materialize(probe.groupBy("signature").count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    least = max(hot_runs * fraction, total / (_HOT_SIGNATURES_PER_PARTITION * n_partitions))
+    return sizes.where(F.col("count") >= least).toArrow()["signature"].to_numpy()
 
 
 def later_copies(
@@ -130,10 +151,10 @@ def later_copies(
     """Which suffixes agree for ``window`` bytes with one listed before them in their group.
 
     Each pass sorts the groups in which the next digit differs, stably, and drops the suffixes that
-    it leaves alone. The last digit overlaps the one before, so that none reads past the window.
+    it leaves alone.
     """
     digits, tied = eight_bytes_at(data), np.arange(len(suffixes))
-    for depth in (*range(0, window - 8, 8), window - 8):
+    for depth in _digit_depths(window):
         has_company = ~(starts_group & np.roll(starts_group, -1))
         tied, starts_group = tied[has_company], starts_group[has_company]
         digit, group = digits[suffixes[tied] + depth], np.cumsum(starts_group)
@@ -180,12 +201,12 @@ class _SortedRuns:
         firsts = np.flatnonzero(~self._is_later)
         suffixes, digits = self._suffixes[firsts], eight_bytes_at(self._data)
         hashes = np.zeros(len(firsts), np.uint64)
-        for depth in (*range(0, self._window - 8, 8), self._window - 8):
+        for depth in _digit_depths(self._window):
             hashes = _mixed(hashes + digits[suffixes + depth])
         windows = np.lib.stride_tricks.sliding_window_view(self._data, self._window)[suffixes]
         texts = binary_array(windows.ravel(), self._window * np.arange(len(firsts) + 1))
         located = self._located(firsts, firsts)
-        return pa.record_batch({**located, "signature": hashes.view(np.int64), "text": texts})
+        return pa.record_batch({"signature": hashes.view(np.int64), **located, "text": texts})
 
     def still_needed(self) -> pa.RecordBatch:
         """The runs that hold a first copy under the last signature, whose group may go on."""
@@ -193,57 +214,63 @@ class _SortedRuns:
         return self._runs.take(np.unique(self._run[is_open]))
 
 
-def _tied_runs(docs: DataFrame, hot: DataFrame, window: int) -> DataFrame:
-    """Pass 1: per document, the ``runs`` that do not have their signature to themselves."""
-    runs = _all_runs(docs, window).join(hot.withColumn("hot", F.lit(True)), "signature", "left")
-    group = F.when(F.col("hot"), F.xxhash64("doc_id", "start")).otherwise(F.col("signature"))
-    run = F.struct("signature", "start", "n_windows", F.col("hot").isNotNull().alias("hot"))
+def _tied_runs(docs: DataFrame, window: int, hot: np.ndarray) -> DataFrame:
+    """Pass 1: per document, the ``starts`` of the runs that share their signature with another."""
     return (
-        runs.withColumn("n_runs", F.count("*").over(Window.partitionBy(group)))
-        .where("hot OR periodic OR n_runs > 1")
+        _run_positions(docs, window, leaving_out=hot)
+        .withColumn("n_runs", F.count("*").over(Window.partitionBy("signature")))
+        .where("n_runs > 1")
         .groupBy("doc_id")
-        .agg(F.collect_list(run).alias("runs"))
+        .agg(F.collect_list("start").alias("starts"))
     )
 
 
-def _with_bytes(docs_with_runs: DataFrame, window: int) -> DataFrame:
-    """Pass 2: each run with its ``text``. A row without one is a span already known to repeat."""
+def _sorted_in_place(hot_runs: list[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Reduce runs to their first windows, and to spans without ``text`` that are known to repeat."""
+    if any(map(len, hot_runs)):
+        order = [(name, "ascending") for name in ("signature", "doc_id", "start")]
+        outcome = _SortedRuns(pa.concat_batches(hot_runs).sort_by(order), window)
+        yield outcome.first_windows()
+        spans = outcome.repeated_spans()
+        spans = spans.add_column(0, "signature", spans["doc_id"])
+        yield spans.append_column("text", pa.nulls(len(spans), pa.large_binary()))
+
+
+def _with_bytes(docs_with_starts: DataFrame, window: int, hot: np.ndarray) -> DataFrame:
+    """Pass 2: the runs that may hold a repeated window, each with its ``text``."""
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot_runs = []
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            data, offsets = bytes_of(batch["text"])
-            listed, docs = batch["runs"].flatten(), batch["runs"].value_parent_indices().to_numpy()
-            starts = listed.field("start").to_numpy()
-            sizes = listed.field("n_windows").to_numpy() + (window - 1)
-            texts = binary_array(data[positions_in(offsets[docs] + starts, sizes)], offsets_of(sizes))
-            located = {"doc_id": batch["doc_id"].take(docs), "start": starts, "end": starts + sizes}
-            runs = pa.record_batch({**located, "signature": listed.field("signature"), "text": texts})
-            is_hot = listed.field("hot").to_numpy(zero_copy_only=False)
-            yield runs.filter(~is_hot)
-            if is_hot.any():
-                order = [(name, "ascending") for name in ("signature", "doc_id", "start")]
-                outcome = _SortedRuns(runs.filter(is_hot).sort_by(order), window)
-                yield outcome.first_windows()
-                spans = outcome.repeated_spans()
-                spans = spans.append_column("signature", spans["doc_id"])
-                yield spans.append_column("text", pa.nulls(len(spans), pa.large_binary()))
-
-    return docs_with_runs.mapInArrow(fetch, f"{_SPAN_SCHEMA}, signature bigint, text binary")
+            runs, listed = _Runs(batch, window), batch["starts"]
+            tied = runs.offsets[listed.value_parent_indices().to_numpy()] + listed.flatten()
+            is_hot = np.isin(runs.signatures, hot)
+            yield runs.with_bytes(~is_hot & (np.isin(runs.starts, tied) | runs.may_repeat_itself))
+            hot_runs.append(runs.with_bytes(is_hot))
+            if sum(part.nbytes for part in hot_runs) > _HOT_BATCH_BYTES:
+                yield from _sorted_in_place(hot_runs, window)
+                hot_runs = []
+        yield from _sorted_in_place(hot_runs, window)
+
+    return docs_with_starts.mapInArrow(fetch, f"signature bigint, {_SPAN_SCHEMA}, text binary")
 
 
 def _repeated_spans(runs: DataFrame, window: int) -> DataFrame:
     """Pass 3, on a stream of sorted runs. Of a long group only the first copies stay in memory."""
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = []
+        pending, n_carried = [], 0
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            known = batch.filter(batch["text"].is_null())
-            yield pa.record_batch({name: known[name] for name in ("doc_id", "start", "end")})
-            if len(known) < len(batch):
-                unsettled = batch.filter(batch["text"].is_valid())
-                outcome = _SortedRuns(pa.concat_batches([*carried, unsettled]), window)
-                carried = [outcome.still_needed()]
+            yield batch.filter(batch["text"].is_null()).select(["doc_id", "start", "end"])
+            pending.append(batch.filter(batch["text"].is_valid()))
+            # Carried runs are sorted again, so wait for as many new ones to keep the work linear.
+            if sum(map(len, pending)) > 2 * n_carried:
+                outcome = _SortedRuns(pa.concat_batches(pending), window)
                 yield outcome.repeated_spans()
+                pending = [outcome.still_needed()]
+                n_carried = len(pending[0])
+        if sum(map(len, pending)) > n_carried:
+            yield _SortedRuns(pa.concat_batches(pending), window).repeated_spans()
 
     dealt = runs.repartition("signature").sortWithinPartitions("signature", "doc_id", "start")
     return dealt.mapInArrow(finish, _SPAN_SCHEMA)
@@ -273,7 +300,7 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, hot_runs: int = 4000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 100, hot_runs: int = 2000) -> DataFrame:
     """Remove every byte of ``text`` that lies in ``window`` bytes which also start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before it in the same one. Copies may
@@ -288,14 +315,14 @@ def remove_repeats(docs: DataFrame, window: int = 100, hot_runs: int = 4000) ->
     if window < 8:
         raise ValueError("a window has at least 8 bytes")
     texts = docs.select(doc_id(), F.col("text").cast("binary").alias("text"))
-    probed = _hot_signatures(texts, window, hot_runs).toArrow()
-    hot = F.broadcast(docs.sparkSession.createDataFrame(probed))
+    hot = _hot_signatures(texts, window, hot_runs)
 
     # All three uses of the texts read this one shuffle.
     ordered = one_row_per_id(texts, "doc_id", "text")
-    runs = _with_bytes(ordered.join(_tied_runs(ordered, hot, window), "doc_id"), window)
+    runs = _with_bytes(ordered.join(_tied_runs(ordered, window, hot), "doc_id", "left"), window, hot)
     listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     spans = _repeated_spans(runs, window).groupBy("doc_id").agg(listed)
     marked = ordered.join(spans, "doc_id", "left")
-    unordered = texts.where("doc_id IS NULL")
-    return marked.unionByName(unordered, allowMissingColumns=True).mapInArrow(_cut_out, _RESULT_SCHEMA)
+    # Spark keeps redundant aliases in the first side of a union, which would prevent that reuse.
+    every_row = texts.where("doc_id IS NULL").unionByName(marked, allowMissingColumns=True)
+    return every_row.mapInArrow(_cut_out, _RESULT_SCHEMA)
