@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or refresh delivered files."""
+"""The command line: list the jobs, run one, refresh delivered files, or summarise reports."""
 
 import argparse
 import sys
@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from basketry import files, plans
 from basketry.defaults import BASE_YEAR, YEARS
+from basketry.operators.report_views import summarise_report_files
 from basketry.plans.refresh import Refresh, RefreshSettings
+from basketry.plans.release import release
 from basketry.session import build_session
 from basketry.sources.store import TableStore
 
@@ -51,6 +53,15 @@ def _refresh(arguments: argparse.Namespace) -> None:
     print("Exports:", refresh.exports.location)
     print("Refused deliveries:")
     refresh.tables.read("refused").groupBy("reason").count().orderBy("reason").show(truncate=False)
+    if arguments.release:
+        store = TableStore(refresh.spark, f"{settings.output_dir}/release")
+        release(refresh, store).groupBy("status").count().orderBy("status").show()
+        print("Site folder:", store.path("site"))
+
+
+def _summarise_reports(arguments: argparse.Namespace) -> None:
+    summaries = summarise_report_files(build_session(arguments.master), arguments.location)
+    summaries.orderBy("file_path").show(arguments.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
-    common.add_argument("--overwrite", action="store_true", help="replace earlier results")
+    common.add_argument("--overwrite", action="store_true", help="write into a folder that holds results")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
@@ -83,7 +94,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--clean-prices", action="store_true", help="strip currency symbols before loading"
     )
+    refresh.add_argument(
+        "--release", action="store_true", help="copy results that pass the checks to a site folder"
+    )
     refresh.set_defaults(command=_refresh)
+
+    reports = commands.add_parser("reports", help="summarise published comparison files")
+    reports.add_argument("location", help="a CSV file, or a folder of them")
+    reports.add_argument("--master", help="Spark master, unless spark-submit names one")
+    reports.add_argument("--rows", type=int, default=20, help="how many files to show")
+    reports.set_defaults(command=_summarise_reports)
     return parser
 
 

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Data files, markers and partition folders.
 _SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
@@ -25,6 +26,32 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def fingerprint(spark: SparkSession, *locations: str) -> str:
+    """A text that changes when any file at these locations is added, removed or rewritten."""
+    listing = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [found.getPath().getName() for found in file_system.globStatus(path) or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, creating the parent of the target if needed."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the folders matching a glob pattern that Spark has written completely."""
     file_system, path = _resolve(spark, f"{pattern}/_SUCCESS")
@@ -53,6 +80,14 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path.toString()
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller made in this run. It stops counting as complete first."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(_resolve(spark, f"{location}/_SUCCESS")[1], False)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small control file, empty if there is none."""
     file_system, path = _resolve(spark, location)

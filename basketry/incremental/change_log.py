@@ -4,63 +4,174 @@ Parquet cannot update rows in place, and rewriting a table for every batch would
 the table is large. Each change is therefore written once, to a folder of its own, and readers
 combine the folders. A folder counts only when Spark has marked it complete, and a complete
 version is never written again, so a writer that was stopped can simply repeat its last step.
+
+So that a batch costs what it changes, the newest folders are merged whenever there are too many,
+and large folders are cut into buckets, of which a reader opens only those that it needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry import files
-from basketry.scale.skew import salted_join
+from basketry.scale.skew import group_filter, input_bytes, salted_join
 from basketry.sources.store import TableStore
 
+BUCKET_BYTES_SETTING = "spark.basketry.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 << 20
+MOST_FOLDERS = 6
+_MOST_BUCKET_BITS = 16
+
+
+class Touched:
+    """The groups that a batch changes, by their integer ``key``."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._ids, self.keep = rows.select(key), group_filter(rows, key)
+
+    def buckets(self, n_buckets: int) -> set[int]:
+        """Which of so many buckets the groups lie in."""
+        remainders = self._ids.select(F.pmod(self._ids[0], F.lit(n_buckets))).distinct()
+        return {bucket for (bucket,) in remainders.collect()}
+
+
+class _Span(NamedTuple):
+    """The versions that one folder holds."""
+
+    first: int
+    last: int
+
+    @property
+    def folder(self) -> str:
+        return f"version-{self.first}" + (f"-{self.last}" if self.last > self.first else "")
+
 
 class AppendLog:
     """A table to which each version adds rows.
 
-    Files are sorted by ``sort_by``, so that reading a few such keys skips most of their pages.
+    Rows are bucketed and sorted by the integer column ``group``, so that reading a few groups skips
+    most files and pages. ``shrink`` drops the rows that newer ones make needless from a merge.
     """
 
-    def __init__(self, store: TableStore, name: str, schema: str, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        schema: str,
+        group: str | None = None,
+        shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = store.spark
         self.location = store.path(name)
         self.schema = StructType.fromDDL(schema)
-        self.sort_by = sort_by
-
-    def _numbers(self, kind: str, as_of: int | None = None) -> list[int]:
-        names = files.finished_folders(self.spark, f"{self.location}/{kind}-*")
-        numbers = (int(name.removeprefix(f"{kind}-")) for name in names)
-        return sorted(number for number in numbers if as_of is None or number <= as_of)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        self.group, self._shrink = group, shrink
+        self._bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        self._written_here: set[_Span] = set()
+
+    def _stored(self) -> list[_Span]:
+        names = files.finished_folders(self.spark, f"{self.location}/version-*")
+        return [_Span(int(name.split("-")[1]), int(name.split("-")[-1])) for name in names]
+
+    def _in_use(self, as_of: int | None = None) -> list[_Span]:
+        """The fewest folders that hold every version up to ``as_of``, oldest first."""
+        stored, spans = self._stored(), []
+        for span in sorted(stored, key=lambda span: (span.first, -span.last)):
+            if (as_of is None or span.last <= as_of) and (not spans or span.first > spans[-1].last):
+                spans.append(span)
+        for merged in stored:
+            if as_of is not None and merged.first <= as_of < merged.last:
+                n_held = sum(s.last - s.first + 1 for s in spans if s.first >= merged.first)
+                if n_held <= as_of - merged.first:
+                    raise LookupError(f"version {as_of} of {self.location} has been merged away")
+        return spans
+
+    def _paths(self, span: _Span, touched: Touched | None) -> list[str]:
+        folder = f"{self.location}/{span.folder}"
+        buckets = files.names_matching(self.spark, f"{folder}/bucket_of_*") if touched else []
+        if not buckets:
+            return [folder]
+        column = buckets[0].partition("=")[0]
+        wanted = {f"{column}={n}" for n in touched.buckets(int(column.removeprefix("bucket_of_")))}
+        return [f"{folder}/{bucket}" for bucket in buckets if bucket in wanted]
+
+    def _scan(self, spans: Sequence[_Span], touched: Touched | None = None) -> DataFrame:
+        paths = [path for span in spans for path in self._paths(span, touched)]
+        if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls)
-        paths = (f"{self.location}/{folder}" for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, folder: str, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema.names)
-        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.location}/{folder}", mode="overwrite"
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return touched.keep(rows) if touched else rows
+
+    def _write(self, span: _Span, rows: DataFrame, n_bytes: int = 0) -> None:
+        # An odd number of buckets also spreads ids that come in strides of a power of two.
+        n_buckets = 2 ** min((n_bytes // self._bucket_bytes).bit_length(), _MOST_BUCKET_BITS) - 1
+        rows, bucket = rows.select(*self.schema.names), []
+        if self.group and n_buckets > 1:
+            bucket = [f"bucket_of_{n_buckets}"]
+            rows = rows.withColumn(*bucket, F.pmod(self.group, F.lit(n_buckets)))
+            rows = rows.hint("rebalance", *bucket)
+        if self.group:
+            rows = rows.sortWithinPartitions(*bucket, self.group)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
+            f"{self.location}/{span.folder}", mode="overwrite", partitionBy=bucket
         )
+        self._written_here.add(span)
+
+    def _merged(self, spans: Sequence[_Span], is_whole_table: bool) -> DataFrame:
+        return self._shrink(self._scan(spans))
 
     def last_version(self) -> int:
         """The newest complete version, or -1 if there is none."""
-        return max(self._numbers("version"), default=-1)
+        return max((span.last for span in self._stored()), default=-1)
+
+    def load(self, rows: DataFrame) -> None:
+        """Store the bulk that the table starts from as version 0, unless it has a version."""
+        if self.last_version() < 0:
+            self._write(_Span(0, 0), rows, input_bytes(rows, unknown=0))
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``version``, unless it is there already, and return what it holds."""
-        if version > self.last_version():
-            self._write(f"version-{version}", rows)
-        return self._scan([f"version-{version}"])
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was after version ``as_of``."""
-        return self._scan([f"version-{number}" for number in self._numbers("version", as_of)])
+        spans = self._in_use()
+        if not spans or version > spans[-1].last:
+            # Merging first leaves the newest version apart, in case its batch has to be repeated.
+            if len(spans) >= MOST_FOLDERS:
+                self.compact(whole=False)
+            self._write(_Span(version, version), rows)
+        return self._scan([_Span(version, version)])
+
+    def read(self, as_of: int | None = None, touched: Touched | None = None) -> DataFrame:
+        """The table now or after version ``as_of``; with ``touched``, only those groups."""
+        return self._scan(self._in_use(as_of), touched)
+
+    def compact(self, whole: bool = True) -> None:
+        """Merge all folders, or else those from the oldest that the newer ones have outgrown.
+
+        A large folder is so rewritten only once as much again has come in. The merged folders stay
+        until the next merge, for readers that are under way.
+        """
+        spans = self._in_use()
+        self._retire(spans)
+        if len(spans) < 2:
+            return
+        sizes = [files.size(self.spark, f"{self.location}/{span.folder}") for span in spans]
+        outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+        start = 0 if whole else next(outgrown, len(spans) - 2)
+        rows, n_bytes = self._merged(spans[start:], is_whole_table=start == 0), sum(sizes[start:])
+        few_files = rows.coalesce(1 + n_bytes // self._bucket_bytes)
+        self._write(_Span(spans[start].first, spans[-1].last), few_files, n_bytes)
+
+    def _retire(self, in_use: Sequence[_Span]) -> None:
+        for span in self._written_here - set(in_use):
+            files.remove_own_folder(self.spark, f"{self.location}/{span.folder}")
+            self._written_here.remove(span)
+
+    def superseded(self) -> list[str]:
+        """Folders that no current read opens. Those of earlier runs are never removed from here."""
+        spans = set(self._stored()) - set(self._in_use())
+        return [f"{self.location}/{span.folder}" for span in sorted(spans)]
 
 
 class UpsertLog(AppendLog):
@@ -88,29 +199,25 @@ class UpsertLog(AppendLog):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         return self.append(version, changes).where("_live").drop("_version", "_live")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def _merged(self, spans: Sequence[_Span], is_whole_table: bool) -> DataFrame:
         """Each key's rows from the newest version that mentions it.
 
         Only keys changed since the first folder are looked up. While those are few they are
-        broadcast, and the bulk of the table is read without a shuffle.
+        broadcast, and the bulk is read without a shuffle. Removals stay while older rows exist.
         """
-        snapshots = self._numbers("snapshot", as_of)[-1:]
-        versions = (n for n in self._numbers("version", as_of) if n > max(snapshots, default=-1))
-        folders = [*(f"snapshot-{n}" for n in snapshots), *(f"version-{n}" for n in versions)]
-        rows = self._scan(folders).where("_live")
-        if len(folders) > 1:
-            changed = self._scan(folders[1:]).groupBy(*self.key)
-            newest = changed.agg(F.max("_version").alias("_newest"))
+        rows = self._scan(spans)
+        if is_whole_table:
+            rows = rows.where("_live")
+        if len(spans) > 1:
+            newest = self._scan(spans[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
             rows = salted_join(rows, newest, self.key, "left").where(
                 "_version = coalesce(_newest, _version)"
             )
-        return rows.select(*self.schema.names).drop("_version", "_live")
+        return rows.select(*self.schema.names)
 
-    def compact(self) -> None:
-        """Store the current rows as a snapshot, so that readers can skip the versions before."""
-        version = self.last_version()
-        if version > max(self._numbers("snapshot"), default=-1):
-            self._write(f"snapshot-{version}", _stamped(self.read(version), version, live="true"))
+    def read(self, as_of: int | None = None, touched: Touched | None = None) -> DataFrame:
+        rows = self._merged(self._in_use(as_of), is_whole_table=True).drop("_version", "_live")
+        return touched.keep(rows) if touched else rows
 
 
 def _stamped(rows: DataFrame, version: int, live: str) -> DataFrame:

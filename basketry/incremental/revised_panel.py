@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from basketry.defaults import BASKET
-from basketry.incremental.change_log import AppendLog
+from basketry.incremental.change_log import AppendLog, Touched
 from basketry.operators.revisions import apply_revisions, revised_cells, winning_revisions
-from basketry.scale.skew import group_filter
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS
 
@@ -24,12 +23,14 @@ class RevisedPanel:
     """
 
     def __init__(self, store: TableStore, name: str = "panel"):
-        self._original = AppendLog(store, f"{name}/original", SCHEMAS["basket_panel"], BASKET)
-        self._revisions = AppendLog(store, f"{name}/revisions", _WINNERS, BASKET)
+        self._original = AppendLog(store, f"{name}/original", SCHEMAS["basket_panel"], "basket_id")
+        self._revisions = AppendLog(
+            store, f"{name}/revisions", _WINNERS, "basket_id", shrink=winning_revisions
+        )
 
     def initialise(self, panel: DataFrame) -> None:
         """Store the unrevised panel, unless one is stored already."""
-        self._original.append(0, panel)
+        self._original.load(panel)
 
     def merge(self, revisions: DataFrame, version: int | None = None) -> DataFrame:
         """Merge a feed, wholly or if stopped not at all, and return the baskets it revises."""
@@ -44,7 +45,6 @@ class RevisedPanel:
 
     def cells(self, baskets: DataFrame | None = None) -> DataFrame:
         """The merged panel as input to an index, for all baskets or only the given ones."""
-        sides = [self._original.read(), self._revisions.read()]
-        if baskets is not None:
-            sides = map(group_filter(baskets, "basket_id"), sides)
+        touched = None if baskets is None else Touched(baskets, "basket_id")
+        sides = (log.read(touched=touched) for log in (self._original, self._revisions))
         return revised_cells(*sides)

@@ -1,11 +1,11 @@
 """What moves an index: its categories and its items.
 
-Category figures are aggregated first, so windows over a basket see one row per category.
+Items are summed per category first, so only those sums meet the totals of their basket.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, YEARS
@@ -14,10 +14,11 @@ from basketry.operators.formulas import matched_sums
 from basketry.operators.hierarchy import ancestors
 from basketry.operators.wide_index import both_series, summarise_baskets, with_repeat_markers
 from basketry.scale.ordered import top_rows
-from basketry.scale.skew import salted_join
+from basketry.scale.skew import salted_join, with_group_values
 
 # Contributions that agree to this many decimals tie, and are then ordered by item.
 RANKING_DECIMALS = 12
+_DOMINANT_SHARE = 0.99
 
 
 def category_indices(
@@ -67,10 +68,9 @@ def category_contributions(
             *per_year(years, value),
         )
     )
-    basket = Window.partitionBy(*by)
     summed = ["weight", "faults", *(f"value_{year}" for year in years)]
     return (
-        categories.withColumns({f"all_{column}": F.sum(column).over(basket) for column in summed})
+        with_group_values(categories, by, {f"all_{c}": F.sum(c) for c in summed}, sized_by=wide)
         .where("all_faults = 0 AND n_items > 0")
         .select(*by, "category", stack_years(years, parts))
     )
@@ -92,26 +92,26 @@ def index_without_category(
 ) -> DataFrame:
     """The matched fixed index with each category left out in turn."""
     base, *later = years
-    basket_year = Window.partitionBy(*by, "year")
-
-    def others(column: str) -> Column:
-        # Summed from both sides, because total minus own is imprecise if one category dominates.
-        before, after = (
-            F.sum(column).over(
-                basket_year.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-            )
-            for order in (F.asc_nulls_first("category"), F.desc_nulls_last("category"))
-        )
-        return F.coalesce(before + after, before, after)
+    keys, measures = [*by, "year"], ("value", "weight_sum")
+    sums = _one_row_per_year(_category_sums(wide, later, base, by), later, by)
+    totalled = with_group_values(sums, keys, {f"all_{m}": F.sum(m) for m in measures})
+
+    # Total minus own is imprecise for a category that dominates, so its rest is summed directly.
+    def dominates(measure: str) -> Column:
+        return F.col(measure) > _DOMINANT_SHARE * F.col(f"all_{measure}")
+
+    def others(measure: str) -> Column:
+        remainder = F.col(f"all_{measure}") - F.col(measure)
+        return F.when(dominates(measure), F.col(f"minor_{measure}")).otherwise(remainder)
 
-    index_all = F.sum("value").over(basket_year) / F.sum("weight_sum").over(basket_year)
+    minor = {f"minor_{m}": F.sum(F.when(~dominates(m), F.col(m))) for m in measures}
     return (
-        _one_row_per_year(_category_sums(wide, later, base, by), later, by)
+        with_group_values(totalled, keys, minor, sized_by=sums)
         .select(
             *by,
             "category",
             "year",
-            index_all.alias("index_all"),
+            F.expr("all_value / all_weight_sum AS index_all"),
             (others("value") / others("weight_sum")).alias("index_without"),
         )
         .withColumn("effect", F.expr("index_all - index_without"))

@@ -18,39 +18,49 @@ def _plain_price(cell: Column) -> Column:
     return F.when(parse_decimal(stripped).isNotNull(), stripped)
 
 
-def clean_price_lines(
-    lines: DataFrame, years: Sequence[int] = YEARS
-) -> tuple[DataFrame, DataFrame]:
-    """Rewrite the price cells of basket files as plain numbers.
-
-    Returns the cleaned data lines, and those set aside for broken quoting or a wrong number of
-    cells. In a cleaned ``line_text`` an unreadable price is empty and all other cells are as they
-    were written. Beside it stand ``item``, the typed prices and ``n_unreadable``.
-    """
+def _with_cleaned_text(lines: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Add ``cleaned_text`` and ``n_unreadable``, both null but on basket lines of the right shape."""
     layout, n_years = basket_layout(years), len(years)
     text = without_carriage_return(F.col("line_text"))
-    already_plain = F.col("line_text").rlike(layout.plain_line_pattern())
-    written = split_cells(text, keep_quotes=True)
-    well_shaped = already_plain | F.array_size(written).eqNullSafe(len(layout.columns))
+    is_plain = F.when(layout.is_data_line(), F.col("line_text").rlike(layout.plain_line_pattern()))
+    fits = f"array_size(written) = {len(layout.columns)}"
     rewritten = f"""array_join(concat(slice(written, 1, {_TEXT_CELLS}), plain,
                                slice(written, {_TEXT_CELLS + n_years + 1}, {n_years})), ',', '')"""
     n_lost = "array_size(array_remove(prices, '')) - array_size(array_compact(plain))"
-    candidates = data_lines(lines, layout)
-    cleaned = (
-        candidates.where(well_shaped)
-        .withColumn("written", F.when(~already_plain, written))
+    outcome = F.struct(
+        F.when(F.col("is_plain"), text).when(F.expr(fits), F.expr(rewritten)).alias("cleaned_text"),
+        F.expr(f"CASE WHEN is_plain THEN 0L WHEN {fits} THEN {n_lost} END AS n_unreadable"),
+    )
+    # A generator keeps Spark from copying all this into every filter on the outcome.
+    return (
+        lines.withColumn("is_plain", is_plain)
+        .withColumn("written", F.when(~F.col("is_plain"), split_cells(text, keep_quotes=True)))
         .withColumn("prices", F.transform(F.slice("written", _TEXT_CELLS + 1, n_years), unquote))
         .withColumn("plain", F.transform("prices", _plain_price))
-        .withColumn("line_text", F.coalesce(F.expr(rewritten), text))
-        .withColumn("n_unreadable", F.expr(f"coalesce({n_lost}, 0L)"))
+        .select(*lines.columns, F.inline(F.array(outcome)))
+    )
+
+
+def clean_price_lines(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """The data lines of basket files, with their price cells rewritten as plain numbers.
+
+    In ``line_text`` an unreadable price is empty and all other cells are as they were written.
+    Beside it stand ``item``, the typed prices and ``n_unreadable``. That count is null on lines
+    with broken quoting or a wrong number of cells, which are left as they are.
+    """
+    layout = basket_layout(years)
+    cleaned = _with_cleaned_text(data_lines(lines, layout), years).withColumn(
+        "line_text", F.coalesce("cleaned_text", "line_text")
     )
     typed = typed_rows(cleaned, layout, keep=[*lines.columns, "n_unreadable"])
-    columns = [*lines.columns, "item", *(f"price_{year}" for year in years), "n_unreadable"]
-    return typed.select(*columns), candidates.where(~well_shaped)
+    return typed.select(*lines.columns, "item", *(f"price_{year}" for year in years), "n_unreadable")
 
 
 def with_clean_prices(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
-    """All delivered lines, with the prices cleaned wherever a basket line has the right shape."""
-    cleaned, set_aside = clean_price_lines(lines, years)
-    others = lines.where(~basket_layout(years).is_data_line())
-    return cleaned.select(*lines.columns).unionByName(set_aside).unionByName(others)
+    """All delivered lines, in one scan, with the prices cleaned where that loses none.
+
+    A line with a price that stays unreadable is left as it is, so that the load refuses its file.
+    Blanking the price would publish an index that is too low.
+    """
+    text = F.when(F.col("n_unreadable") == 0, F.col("cleaned_text")).otherwise(F.col("line_text"))
+    return _with_cleaned_text(lines, years).withColumn("line_text", text).select(*lines.columns)

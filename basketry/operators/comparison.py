@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET, GROWTH_OF, INDEX_LEVELS, LEVELS, TOLERANCE
 from basketry.functions.years import named, stack
-from basketry.operators.series import align_series, latest_period, union_series, with_growth
+from basketry.operators.series import align_series, latest_period, rebase, union_series, with_growth
 
 GAP_OF = {"index_fixed": "diff_fixed", "index_chain": "diff_chain"}
 
@@ -32,6 +32,19 @@ def compare(*series: DataFrame, by: Sequence[str] = BASKET) -> DataFrame:
     return level_gaps(aligned.withColumn("kept", has_index).where("kept").drop("kept"))
 
 
+def rebased(aligned: DataFrame, base: int = BASE_YEAR, by: Sequence[str] = BASKET) -> DataFrame:
+    """The comparison with every series at 1 in the base year, where the chained one is already.
+
+    ``fixed_base`` and ``official_base`` are the levels divided by. A series without a non-zero one
+    is null throughout.
+    """
+    bases = {"index_fixed": "fixed_base", "official_index": "official_base"}
+    for level, name in bases.items():
+        scaled = rebase(aligned, level, base, by).drop(level)
+        aligned = scaled.withColumnsRenamed({"rebased_index": level, "base_level": name})
+    return level_gaps(aligned).select(*by, "year", *LEVELS, *GAP_OF.values(), *bases.values())
+
+
 def latest_summary(
     aligned: DataFrame, by: Sequence[str] = BASKET, order: str = "year"
 ) -> DataFrame:

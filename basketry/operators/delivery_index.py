@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import DELIVERY
-from basketry.operators.comparison import level_gaps
+from basketry.functions.years import named
+from basketry.operators.comparison import check_base_level, level_gaps
 from basketry.operators.screening import first_reason, refusals
 from basketry.operators.series import align_series
 from basketry.operators.wide_index import summarise_baskets
@@ -39,3 +40,35 @@ def compare_deliveries(summary: DataFrame, official: DataFrame, *indices: DataFr
     refused = summary.where("refusal IS NOT NULL").select(*DELIVERY)
     sound_official = salted_join(official, refused, DELIVERY, "anti")
     return level_gaps(align_series(*indices, sound_official, by=DELIVERY))
+
+
+def release_checks(
+    basket: DataFrame, comparison: DataFrame, refused: DataFrame, years: Sequence[int], base: int
+) -> DataFrame:
+    """Each delivery's ``status`` (released, held or refused), its checks and their ``reasons``.
+
+    ``weights_ok`` needs a positive weight in every year and no negative one. ``base_ok`` needs all
+    three levels to be 1 in the base year. ``n_missing_prices`` is only reported.
+    """
+    sound_years = (f"min(weight_{year}) >= 0 AND max(weight_{year}) > 0" for year in years)
+    loaded = named(
+        weights_ok=" AND ".join(sound_years),
+        n_missing_prices=" + ".join(f"count_if(price_{year} IS NULL)" for year in years),
+    )
+    in_base = check_base_level(comparison, base, DELIVERY).groupBy(*DELIVERY)
+    failures = "array(if(weights_ok, NULL, 'bad_weights'), if(base_ok, NULL, 'base_level_not_one'))"
+    checked = (
+        in_base.agg(*named(base_ok="bool_and(ok)"))
+        .join(basket.groupBy(*DELIVERY).agg(*loaded), list(DELIVERY), "left")
+        .fillna({"weights_ok": False, "n_missing_prices": 0})
+        .selectExpr(
+            *DELIVERY,
+            "if(weights_ok AND base_ok, 'released', 'held') AS status",
+            "weights_ok",
+            "base_ok",
+            "n_missing_prices",
+            f"array_compact({failures}) AS reasons",
+        )
+    )
+    unchecked = refused.selectExpr(*DELIVERY, "'refused' AS status", "array(reason) AS reasons")
+    return checked.unionByName(unchecked, allowMissingColumns=True)

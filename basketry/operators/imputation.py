@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.defaults import BASKET, YEARS
 from basketry.functions.years import per_year, positive_relative, stack_years
 from basketry.operators.wide_index import both_series, summarise_baskets
 from basketry.scale.scratch import materialize
-from basketry.scale.skew import salted_join
+from basketry.scale.skew import salted_join, with_group_values
 
 
 def _movements(wide: DataFrame, years: Sequence[int], by: Sequence[str]) -> DataFrame:
@@ -28,17 +28,10 @@ def _movements(wide: DataFrame, years: Sequence[int], by: Sequence[str]) -> Data
                 WHEN all_n_{year} > 0 THEN 'basket' ELSE 'carried' END""",
         }
 
-    basket = Window.partitionBy(*by)
-    pooled_sums = {
-        f"all_{column}": F.sum(column).over(basket) for year in years for column in log_sums(year)
-    }
-    return (
-        wide.where("item IS NOT NULL")
-        .groupBy(*by, "category")
-        .agg(*per_year(years, log_sums))
-        .withColumns(pooled_sums)
-        .select(*by, "category", *per_year(years, choice))
-    )
+    pooled_sums = {f"all_{column}": F.sum(column) for year in years for column in log_sums(year)}
+    sums = wide.where("item IS NOT NULL").groupBy(*by, "category").agg(*per_year(years, log_sums))
+    pooled = with_group_values(sums, by, pooled_sums, sized_by=wide)
+    return pooled.select(*by, "category", *per_year(years, choice))
 
 
 def complete_prices(

@@ -10,7 +10,7 @@ from basketry.functions.years import named, per_year, positive_relative, stack,
 from basketry.operators.relatives import with_prior_values
 from basketry.operators.reshape import yearly_relatives
 from basketry.operators.weights import with_shares
-from basketry.operators.wide_index import with_repeat_markers
+from basketry.operators.wide_index import laspeyres, with_repeat_markers
 from basketry.scale.quantiles import exact_quantiles
 from basketry.scale.scratch import materialize
 from basketry.scale.skew import cluster_groups, clustered_keys, salted_join
@@ -58,6 +58,27 @@ def audit(wide: DataFrame, years: Sequence[int] = YEARS, by: Sequence[str] = BAS
     return totals.select(*by, stack_years(years, findings))
 
 
+def _link_spoilers(wide: DataFrame, years: Sequence[int], by: Sequence[str]) -> DataFrame:
+    """In each of these years whose link is not positive, the items whose terms are not."""
+
+    def total_if_spoilt(year: int) -> dict[str, str]:
+        return {f"total_{year}": f"if({laspeyres(year, year - 1)} <= 0, sum(weight_{year - 1}), NULL)"}
+
+    def term(year: int) -> dict[str, str]:
+        relative = f"try_divide(price_{year}, price_{year - 1})"
+        return {"term": f"{relative} * try_divide(weight_{year - 1}, total_{year})"}
+
+    totals = wide.groupBy(*by).agg(*per_year(years, total_if_spoilt))
+    spoilt = materialize(totals.dropna("all", subset=[f"total_{year}" for year in years]))
+    return (
+        salted_join(wide.where("item IS NOT NULL"), spoilt, by)
+        .select(*by, "item", F.lit("nonpositive_link").alias("reason"), stack_years(years, term))
+        .where("term <= 0")
+        .groupBy(*by, "item", "reason", "year")
+        .agg(*named(n_rows="count(*)"))
+    )
+
+
 def refusal_causes(
     wide: DataFrame,
     years: Sequence[int] = YEARS,
@@ -66,7 +87,8 @@ def refusal_causes(
 ) -> DataFrame:
     """``item, reason, year, n_rows`` for every item that makes an index refuse its basket.
 
-    ``year`` is that of a zero price, null for a repeated item. ``n_rows`` have the fault.
+    ``year`` is that of a zero price or of a link that is not positive, and null for a repeated
+    item. ``n_rows`` have the fault.
     """
     faults = {
         ("repeated_item", "NULL"): "if(count(*) > 1, count(*), 0)",
@@ -79,13 +101,15 @@ def refusal_causes(
         {"reason": f"'{reason}'", "year": f"bigint({year})", "n_rows": f"{reason}_{year}"}
         for reason, year in faults
     )
-    return (
+    own_faults = (
         wide.where("item IS NOT NULL")
         .groupBy(*by, "item")
         .agg(*named(**{f"{reason}_{year}": sql for (reason, year), sql in faults.items()}))
         .select(*by, "item", causes)
         .where("n_rows > 0")
     )
+    later = range(base + 1, years[-1] + 1)
+    return own_faults.unionByName(_link_spoilers(wide, later, by)) if later else own_faults
 
 
 def price_outliers(

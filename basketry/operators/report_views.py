@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry import files
 from basketry.defaults import GROWTH_OF, LEVELS, TOLERANCE
 from basketry.functions.formatting import format_level, format_rate, format_year
 from basketry.functions.years import named, stack
@@ -13,6 +14,7 @@ from basketry.operators.series import peak_level
 from basketry.scale.ordered import with_previous
 from basketry.scale.scratch import materialize
 from basketry.scale.skew import salted_join
+from basketry.sources.csv_files import read_lines
 from basketry.sources.reports import REPORT, highest_editions, read_headers, read_levels
 
 
@@ -29,15 +31,43 @@ def current_levels(lines: DataFrame) -> DataFrame:
     return read_levels(lines, highest_editions(read_headers(lines))).drop("edition")
 
 
-def summary(lines: DataFrame) -> DataFrame:
-    """Each report's last line as display text: year, gaps, and growth over the line before."""
-    last = latest_summary(current_levels(lines), REPORT, order="line_no")
+def _last_line_shown(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    last = latest_summary(levels, by, order="line_no")
     shown = format_report(last, list(GAP_OF.values()), list(GROWTH_OF.values()))
     return shown.withColumn("year", format_year(F.col("year"))).withColumnRenamed(
         "year", "last_year"
     )
 
 
+def summary(lines: DataFrame) -> DataFrame:
+    """Each report's last line as display text: year, gaps, and growth over the line before."""
+    return _last_line_shown(current_levels(lines), REPORT)
+
+
+def summarise_report_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per published CSV file at or below a location, known by its ``file_path``.
+
+    It has the file's ``n_lines`` of data, the ``n_null_levels`` that cannot be read, its
+    ``peak_level``, and the texts of :func:`summary`, which are null without a data line.
+    """
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"report location {location} does not exist")
+    file, lines = ["file_path"], materialize(read_lines(spark, location))
+    headers = materialize(read_headers(lines, file))
+    levels = read_levels(lines, headers, file)
+    counts = named(
+        n_lines="count(*)",
+        n_null_levels=" + ".join(f"count_if({level} IS NULL)" for level in LEVELS),
+        peak_level=f"max(greatest({', '.join(LEVELS)}))",
+    )
+    return (
+        headers.select(*file)
+        .join(levels.groupBy(*file).agg(*counts), file, "left")
+        .join(_last_line_shown(levels, file), file, "left")
+        .fillna(0, ["n_lines", "n_null_levels"])
+    )
+
+
 def chart_series(lines: DataFrame) -> DataFrame:
     """Every non-null level with its growth over the line before, and the report's peak."""
     levels = materialize(current_levels(lines))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 AREAS = (
     "refresh",
+    "release",
     "loading",
     "indices",
     "validation",

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.cleaning import clean_price_lines
+from basketry.scale.scratch import materialize
+from basketry.scale.skew import spread_evenly
 from basketry.sources import deliveries
-from basketry.sources.csv_files import export_csv
+from basketry.sources.csv_files import export_csv_per_group
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table
 
@@ -49,14 +51,13 @@ def delivery_rejects(
 def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Strip currency symbols and thousands separators from delivered prices.
 
-    ``cleaned_lines`` holds the rewritten lines in the form that the loaders read, and the export
-    ``cleaned`` holds them as CSV: delivery and line number, then the cells of the basket layout.
+    The export ``cleaned`` has a folder per delivery, with CSV files that the basket loader reads.
     Lines of the wrong shape go to ``set_aside_lines``. Returns the cleaned prices as numbers.
     """
-    cleaned, set_aside = clean_price_lines(read_table(spark, data_dir, "delivery_lines"))
-    store = TableStore(spark, output_dir)
-    stored, _ = store.replace_all(cleaned_lines=cleaned, set_aside_lines=set_aside)
-    layout = deliveries.basket_layout().as_text()
-    cells = deliveries.typed_rows(stored, layout, keep=["delivery_id", "line_no"])
-    export_csv(cells, store.path("exports/cleaned"))
-    return stored.drop("file_kind", "line_text")
+    store, lines = TableStore(spark, output_dir), read_table(spark, data_dir, "delivery_lines")
+    outcome = materialize(clean_price_lines(spread_evenly(lines)))
+    store.replace("set_aside_lines", outcome.where("n_unreadable IS NULL").select(*lines.columns))
+    cleaned, layout = outcome.where("n_unreadable IS NOT NULL"), deliveries.basket_layout().as_text()
+    cells = deliveries.typed_rows(cleaned, layout, keep=["delivery_id", "line_no"])
+    export_csv_per_group(cells, store.path("exports/cleaned"), "delivery_id", "line_no", layout.names)
+    return cleaned.drop("file_kind", "line_text")

@@ -10,7 +10,8 @@ from basketry.operators.weights import with_shares
 from basketry.plans.common import publish_screened
 from basketry.scale.scratch import materialize
 from basketry.scale.skew import salted_join
-from basketry.sources.csv_files import export_csv
+from basketry.sources.csv_files import export_csv_per_group
+from basketry.sources.deliveries import basket_layout
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def unpivot_basket(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def panel_to_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn long panels into the wide layout and export them as CSV.
+    """Turn long panels into the wide layout and export them as CSV, one folder per basket.
 
     Baskets in which an item has two rows in one year are listed in ``wide_refused`` instead.
     """
@@ -40,7 +41,7 @@ def panel_to_wide(spark: SparkSession, data_dir: str, output_dir: str | None = N
     items = materialize(to_wide(read_table(spark, data_dir, "basket_panel")))
     refused = store.replace("wide_refused", refusals(items))
     wide = salted_join(items.drop("refusal"), refused, BASKET, "anti")
-    export_csv(wide, store.path("exports/wide"))
+    export_csv_per_group(wide, store.path("exports/wide"), *BASKET, "item", basket_layout().names)
     return wide
 
 

@@ -24,6 +24,15 @@ FROM cells WHERE year = 2020 AND price = 0 GROUP BY ALL
 UNION ALL
 SELECT basket_id, item, 'zero_prior_price', year - 1, count(*)
 FROM cells WHERE prev_price = 0 AND price IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT basket_id, item, 'nonpositive_link', year, count(*)
+FROM (
+    SELECT *, prev_weight / nullif(total, 0) * (price / nullif(prev_price, 0)) AS term
+    FROM cells JOIN (
+        SELECT basket_id, year, sum(prev_weight) AS total FROM {LONG_BASKETS} GROUP BY ALL
+    ) USING (basket_id, year)
+    QUALIFY term <= 0 AND sum(term) OVER (PARTITION BY basket_id, year) <= 0)
+GROUP BY ALL
 """
 
 YEARLY_RELATIVES = f"""(

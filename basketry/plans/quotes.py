@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.defaults import BASE_YEAR
-from basketry.operators import quotes
+from basketry.operators import quotes, stickiness
 from basketry.operators.cohorts import quote_coverage
 from basketry.operators.panel_index import unit_value_indices
 from basketry.operators.screening import accepted
@@ -16,6 +16,7 @@ __all__ = [
     "index_from_quotes",
     "monthly_tornqvist",
     "monthly_validation_windows",
+    "price_stickiness",
     "real_spending",
     "approx_quote_coverage",
     "shipment_price_index",
@@ -48,6 +49,11 @@ def monthly_validation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.with_month_start(windows)
 
 
+def price_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often monthly prices change, by how much and how long they last, by category and year."""
+    return stickiness.price_stickiness(*read_tables(spark, data_dir, "price_quotes", "item_catalog"))
+
+
 def real_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's yearly spending in base-year money, by its own and by the official index."""
     sold, wide, baskets, official = read_tables(

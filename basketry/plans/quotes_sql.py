@@ -115,3 +115,26 @@ SELECT year, index_fixed, if(year >= 1995, index_chain, NULL) AS index_chain,
     mean / (SELECT nullif(mean, 0) FROM order_values WHERE year = 1995) AS official_index
 FROM ({_both_indices(1995)}) FULL JOIN order_values USING (year)
 """
+
+PRICE_STICKINESS = """
+WITH monthly AS MATERIALIZED (
+    SELECT basket_id, item, outlet_id, year(observed_at) AS year, price,
+        year(observed_at) * 12 + month(observed_at) AS m
+    FROM price_quotes WHERE item IS NOT NULL AND outlet_id IS NOT NULL AND price > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY basket_id, item, outlet_id, m ORDER BY observed_at DESC, quote_id DESC) = 1),
+pairs AS (
+    SELECT *, m - row_number() OVER (PARTITION BY basket_id, item, outlet_id ORDER BY m) AS run
+    FROM monthly JOIN (SELECT basket_id, item, outlet_id, m + 1 AS m, price AS earlier FROM monthly)
+        USING (basket_id, item, outlet_id, m)),
+spells AS (
+    SELECT *, price <> earlier AS changed, if(price <> earlier, m - lag(m) OVER (
+        PARTITION BY basket_id, item, outlet_id, run, price <> earlier ORDER BY m), NULL) AS spell
+    FROM pairs)
+SELECT category, year, count(*) AS n_pairs, count(*) FILTER (changed) AS n_changes,
+    count(*) FILTER (price > earlier) AS n_rises, count(spell) AS n_spells,
+    avg(changed::INTEGER) AS change_rate,
+    avg(abs(ln(price / earlier))) FILTER (changed) AS mean_abs_change,
+    avg(spell) AS mean_months, max(spell) AS max_months
+FROM spells LEFT JOIN item_catalog USING (item) GROUP BY ALL
+"""

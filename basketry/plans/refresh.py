@@ -16,6 +16,7 @@ from basketry.operators.cleaning import with_clean_prices
 from basketry.operators.delivery_index import compare_deliveries, summarise_deliveries
 from basketry.operators.screening import accepted, refusals
 from basketry.operators.wide_index import chained_series, fixed_series
+from basketry.scale.skew import salted_join, spread_evenly
 from basketry.sources import deliveries
 from basketry.sources.csv_files import export_csv, read_export
 from basketry.sources.store import TableStore, namespace_for, run_together
@@ -37,7 +38,7 @@ class RefreshSettings:
     """What to load and where to put it.
 
     For ``input_format`` see ``read_deliveries``. With ``clean_prices``, currency symbols and
-    thousands separators are stripped first, and a price that stays unreadable counts as missing.
+    thousands separators are stripped first, and a price that stays unreadable refuses its file.
     """
 
     input_location: str
@@ -64,8 +65,8 @@ class Refresh:
     def __init__(self, spark: SparkSession, settings: RefreshSettings):
         check_years(settings.years, settings.base_year)
         self.spark, self.settings = spark, settings
-        self.lines = deliveries.read_deliveries(
-            spark, settings.input_location, settings.input_format
+        self.lines = spread_evenly(
+            deliveries.read_deliveries(spark, settings.input_location, settings.input_format)
         )
         if settings.clean_prices:
             self.lines = with_clean_prices(self.lines, settings.years)
@@ -113,12 +114,9 @@ class Refresh:
         return read_export(self.spark, self.exports.path(name), self.tables.read(name).schema)
 
     def _fingerprint(self) -> str:
-        listing = self.spark.read.load(
-            self.settings.input_location, "binaryFile", recursiveFileLookup=True
-        )
-        state = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        state = files.fingerprint(self.spark, self.settings.input_location)
         settings = replace(self.settings, years=tuple(self.settings.years), overwrite=False)
-        return hashlib.sha256(repr((settings, state[0])).encode()).hexdigest()
+        return hashlib.sha256(repr((settings, state)).encode()).hexdigest()
 
     def _check_overwrite(self) -> None:
         if self.settings.overwrite:
@@ -130,15 +128,14 @@ class Refresh:
 
     def _write_inputs(self) -> None:
         layouts = (deliveries.basket_layout(self.settings.years), deliveries.OFFICIAL_LAYOUT)
-        checked = deliveries.check_lines(self.lines, *layouts)
-        verdicts = self._work.replace("files", deliveries.summarise_files(checked))
-        loaded = {
-            layout.kind: deliveries.load_accepted(
-                self.lines, layout, refused=verdicts.where(f"{layout.kind}_fault IS NOT NULL")
-            )
-            for layout in layouts
-        }
-        self.tables.replace_all(**loaded)
+        parsed = self._work.replace("lines", deliveries.parse_lines(self.lines, *layouts))
+        verdicts = self._work.replace("files", deliveries.summarise_files(parsed))
+
+        def loaded(layout: deliveries.Layout) -> DataFrame:
+            refused = verdicts.where(f"{layout.kind}_fault IS NOT NULL").select(*DELIVERY)
+            return salted_join(deliveries.parsed_rows(parsed, layout), refused, DELIVERY, "anti")
+
+        self.tables.replace_all(**{layout.kind: loaded(layout) for layout in layouts})
 
     def _write_screening(self) -> None:
         summary = summarise_deliveries(
@@ -171,7 +168,7 @@ class Refresh:
         run_together(self.spark, *(partial(export, name) for name in RESULT_TABLES))
 
 
-def _settings(spark: SparkSession, data_dir: str, output_dir: str | None) -> RefreshSettings:
+def stored_lines_settings(spark: SparkSession, data_dir: str, output_dir: str | None) -> RefreshSettings:
     """Settings for the stored delivery lines, in a namespace that belongs to the output folder."""
     location = TableStore(spark, output_dir).location
     lines = table_path(data_dir, "delivery_lines")
@@ -180,14 +177,14 @@ def _settings(spark: SparkSession, data_dir: str, output_dir: str | None) -> Ref
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh every delivery, and return the exported comparison with its official series."""
-    refresh = Refresh(spark, _settings(spark, data_dir, output_dir))
+    refresh = Refresh(spark, stored_lines_settings(spark, data_dir, output_dir))
     refresh.run()
     return refresh.exported("comparison")
 
 
 def cleaned_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh after cleaning the prices, so that a currency symbol no longer refuses a delivery."""
-    refresh = Refresh(spark, replace(_settings(spark, data_dir, output_dir), clean_prices=True))
+    refresh = Refresh(spark, replace(stored_lines_settings(spark, data_dir, output_dir), clean_prices=True))
     refresh.run()
     return refresh.exported("comparison")
 
@@ -228,7 +225,7 @@ def stored_totals(tables: TableStore, year: int) -> DataFrame:
 
 def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a refresh after its fixed table, restart it, count what it left."""
-    settings = _settings(spark, data_dir, output_dir)
+    settings = stored_lines_settings(spark, data_dir, output_dir)
     try:
         Refresh(spark, settings).run(stop_after="fixed")
     except RefreshStopped as stop:

@@ -11,7 +11,7 @@ from basketry.plans.loading_sql import (
 )
 from basketry.plans.validation_sql import GAPS
 
-_TABLES = f"""
+REFRESHED_TABLES = f"""
 WITH basket AS MATERIALIZED ({LOAD_BASKET_CSV}),
 official AS MATERIALIZED ({LOAD_OFFICIAL_CSV}),
 panel AS MATERIALIZED (FROM {long_form("basket", "delivery_id")}),
@@ -32,7 +32,7 @@ comparison AS (
     WHERE delivery_id IN (FROM published))
 """
 
-FULL_REFRESH = f"{_TABLES} FROM comparison"
+FULL_REFRESH = f"{REFRESHED_TABLES} FROM comparison"
 
 CLEANED_REFRESH = f"""
 WITH rewritten AS MATERIALIZED (
@@ -40,14 +40,14 @@ WITH rewritten AS MATERIALIZED (
         cells[1:2] || [{", ".join(f"price_{year}::VARCHAR" for year in YEARS)}] || cells[9:] AS new,
         array_to_string([concat('"', replace(c, '"', '""'), '"') FOR c IN new], ',') AS new_text
     FROM {CHECKED_LINES} JOIN ({CLEAN_PRICES}) USING (delivery_id, line_no)
-    WHERE file_kind = 'basket'),
+    WHERE file_kind = 'basket' AND n_unreadable = 0),
 repaired AS MATERIALIZED (
     SELECT delivery_id, file_kind, line_no, coalesce(new_text, line_text) AS line_text
     FROM delivery_lines LEFT JOIN rewritten USING (delivery_id, file_kind, line_no))
 FROM (WITH delivery_lines AS (FROM repaired) FROM ({FULL_REFRESH}))
 """
 
-REFRESH_RESTART = f"""{_TABLES}
+REFRESH_RESTART = f"""{REFRESHED_TABLES}
 SELECT p.delivery_id,
     (SELECT count(*) FROM basket WHERE delivery_id = p.delivery_id) AS basket_rows,
     (SELECT count(*) FROM official WHERE delivery_id = p.delivery_id) AS official_rows,

@@ -78,22 +78,35 @@ def attach_lagged_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.attach_prior_shares(panel.drop("weight"), shares)
 
 
+def _years_of_accepted(panel: DataFrame, refused: DataFrame) -> DataFrame:
+    return panel.select(*BASKET, "year").distinct().join(refused, list(BASKET), "anti")
+
+
 def weighted_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixed index as the sum of its terms, base share times base relative."""
+    """The fixed index as the sum of its terms, base share times base relative; null without any."""
+    panel = read_table(spark, data_dir, "basket_panel")
+    refused = materialize(relatives.base_refusals(panel))
+    terms = relatives.fixed_terms(panel, refused)
+    return relatives.weighted_level(series.union_series(terms, _years_of_accepted(panel, refused)))
+
+
+def _links_and_years(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The links, and all years of the baskets that are not refused, those before the base too."""
     panel = read_table(spark, data_dir, "basket_panel")
-    return relatives.weighted_level(relatives.fixed_terms(panel, relatives.base_refusals(panel)))
+    from_base = panel.where(F.col("year") >= BASE_YEAR)
+    refused = materialize(relatives.prior_refusals(from_base))
+    terms, years = relatives.link_terms(from_base, refused), _years_of_accepted(panel, refused)
+    return relatives.chain_links(series.union_series(terms, years)), years
 
 
 def chain_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's link as the sum of its terms, prior share times one-year relative."""
-    panel = read_table(spark, data_dir, "basket_panel").where(F.col("year") >= BASE_YEAR)
-    return relatives.chain_links(relatives.link_terms(panel, relatives.prior_refusals(panel)))
+    return _links_and_years(spark, data_dir)[0]
 
 
 def seed_base_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links of each basket, started with a link of 1 in the base year."""
-    links = materialize(chain_links(spark, data_dir))
-    return series.seed_base_link(links, groups=links)
+    """The links of each basket, started with a link of 1 in the base year whatever years it has."""
+    return series.seed_base_link(*_links_and_years(spark, data_dir))
 
 
 def chain_product(spark: SparkSession, data_dir: str) -> DataFrame:

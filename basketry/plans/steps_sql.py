@@ -1,8 +1,13 @@
 """The results of :mod:`basketry.plans.steps`, stated in DuckDB SQL."""
 
-from basketry.plans.common_sql import LONG_BASKETS, shares
+from basketry.plans.common_sql import LONG_BASKETS, repeats, shares
 from basketry.plans.loading_sql import decimal
-from basketry.plans.panels_sql import BASE_RELATIVES, PANEL_CHAINED_INDEX, paired_with_prior
+from basketry.plans.panels_sql import (
+    BASE_RELATIVES,
+    PANEL_CHAINED_INDEX,
+    PANEL_FIXED_INDEX,
+    paired_with_prior,
+)
 from basketry.plans.reports_sql import (
     REPORT_CELLS,
     REPORT_CHART_SERIES,
@@ -32,25 +37,24 @@ SELECT basket_id, item, year, price, prev_share
 FROM {paired_with_prior("basket_panel")} WHERE prev_year IS NOT NULL
 """
 
-WEIGHTED_LEVEL = f"""
-SELECT basket_id, year, sum(base_share * relative) AS index_fixed
-FROM ({BASE_RELATIVES}) GROUP BY ALL
-"""
+WEIGHTED_LEVEL = f"SELECT basket_id, year, index_fixed FROM ({PANEL_FIXED_INDEX})"
+
+_FROM_BASE = "(FROM basket_panel WHERE year >= 2020)"
+
+_LINKED_YEARS = f"""(
+SELECT DISTINCT basket_id, year FROM basket_panel WHERE basket_id NOT IN ({repeats(_FROM_BASE)}
+    UNION SELECT basket_id FROM {_FROM_BASE} a JOIN {_FROM_BASE} b USING (basket_id, item)
+    WHERE b.year = a.year + 1 AND a.price = 0 AND b.price IS NOT NULL))"""
 
 CHAIN_LINKS = f"""
 SELECT basket_id, year, sum(prev_share * relative) AS link
-FROM {paired_with_prior("(FROM basket_panel WHERE year >= 2020)")} WHERE year > 2020 GROUP BY ALL
+FROM {_LINKED_YEARS} LEFT JOIN {paired_with_prior(_FROM_BASE)} USING (basket_id, year)
+WHERE year > 2020 GROUP BY ALL
 """
 
-SEED_BASE_LINK = f"""
-WITH links AS MATERIALIZED ({CHAIN_LINKS})
-FROM links UNION ALL SELECT DISTINCT basket_id, 2020, 1 FROM links
-"""
+SEED_BASE_LINK = f"{CHAIN_LINKS} UNION ALL SELECT DISTINCT basket_id, 2020, 1 FROM {_LINKED_YEARS}"
 
-CHAIN_PRODUCT = f"""
-SELECT basket_id, year, link, index_chain
-FROM ({PANEL_CHAINED_INDEX}) SEMI JOIN ({SEED_BASE_LINK}) USING (basket_id, year)
-"""
+CHAIN_PRODUCT = f"SELECT basket_id, year, link, index_chain FROM ({PANEL_CHAINED_INDEX})"
 
 ALIGN_SERIES = ALIGNED_LEVELS
 

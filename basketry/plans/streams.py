@@ -1,17 +1,17 @@
 """Backfills: each runs a streaming job over a stored feed and returns the table it keeps.
 
 The feed arrives in several batches, and the job stops and resumes between them. An ``output_dir``
-takes one backfill: running it there again finishes a stopped one and otherwise changes nothing.
+takes one backfill: running it there again finishes a stopped one, and other input is refused.
 To follow a live source instead, pass any streaming DataFrame to the job's ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.sources.store import TableStore
-from basketry.sources.tables import read_table
+from basketry.sources.tables import read_table, table_path
 from basketry.streaming.deliveries import DeliveryRefresh
 from basketry.streaming.quotes import LiveIndex, MonthlyPrices, PriceJumps, QuoteIngest
-from basketry.streaming.replay import BY_RECEIPT, replay
+from basketry.streaming.replay import BY_RECEIPT, claim, replay
 from basketry.streaming.revisions import RevisedIndex
 
 __all__ = [
@@ -24,11 +24,17 @@ __all__ = [
 ]
 
 
+def _store_for(spark: SparkSession, data_dir: str, output_dir: str | None, *inputs: str) -> TableStore:
+    store = TableStore(spark, output_dir)
+    claim(store, [table_path(data_dir, name) for name in inputs])
+    return store
+
+
 def stream_delivery_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh each delivery as its lines arrive, and return the status of every delivery."""
-    job = DeliveryRefresh(TableStore(spark, output_dir))
+    job = DeliveryRefresh(_store_for(spark, data_dir, output_dir, "delivery_lines"))
     # Lines carry no time of arrival, so they come in an arbitrary but repeatable order.
     arrival = "xxhash64(delivery_id, file_kind, line_no)"
     replay(job, read_table(spark, data_dir, "delivery_lines"), arrival)
@@ -39,7 +45,7 @@ def stream_quote_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each quote once, usable or quarantined, and count them by basket, month and status."""
-    job = QuoteIngest(TableStore(spark, output_dir))
+    job = QuoteIngest(_store_for(spark, data_dir, output_dir, "price_quotes"))
     replay(job, read_table(spark, data_dir, "price_quotes"), BY_RECEIPT)
     return job.counts()
 
@@ -48,7 +54,7 @@ def stream_monthly_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep monthly item prices and spending current as quotes arrive, late ones included."""
-    job = MonthlyPrices(TableStore(spark, output_dir))
+    job = MonthlyPrices(_store_for(spark, data_dir, output_dir, "price_quotes"))
     replay(job, read_table(spark, data_dir, "price_quotes"), BY_RECEIPT)
     return job.prices.read()
 
@@ -57,7 +63,8 @@ def stream_live_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live fixed-weight index per basket from the newest quote of each item."""
-    job = LiveIndex(TableStore(spark, output_dir), read_table(spark, data_dir, "basket_wide"))
+    store = _store_for(spark, data_dir, output_dir, "price_quotes", "basket_wide")
+    job = LiveIndex(store, read_table(spark, data_dir, "basket_wide"))
     replay(job, read_table(spark, data_dir, "price_quotes"), BY_RECEIPT)
     return job.index.read()
 
@@ -66,7 +73,7 @@ def stream_price_jumps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Alert when an item's price at an outlet doubles or halves from one quote to the next."""
-    job = PriceJumps(TableStore(spark, output_dir))
+    job = PriceJumps(_store_for(spark, data_dir, output_dir, "price_quotes"))
     replay(job, read_table(spark, data_dir, "price_quotes"), BY_RECEIPT)
     return job.alerts.read()
 
@@ -75,6 +82,7 @@ def stream_revised_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply a stream of corrections and deletes to the panel and keep the fixed index current."""
-    job = RevisedIndex(TableStore(spark, output_dir), read_table(spark, data_dir, "basket_panel"))
+    store = _store_for(spark, data_dir, output_dir, "panel_revisions", "basket_panel")
+    job = RevisedIndex(store, read_table(spark, data_dir, "basket_panel"))
     replay(job, read_table(spark, data_dir, "panel_revisions"), BY_RECEIPT)
     return job.index.read()

@@ -20,6 +20,7 @@ from basketry.sources.tables import read_table, read_tables
 
 __all__ = [
     "compare_to_official",
+    "rebased_comparison",
     "latest_summary",
     "check_base_level",
     "tracking_stats",
@@ -65,6 +66,14 @@ def compare_to_official(
     return store.replace("comparison", compared.join(refused, list(BASKET), "anti"))
 
 
+def rebased_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The comparison rescaled to 1 in the base year, for official series on a base of their own."""
+    levels = comparison.rebased(compared_levels(spark, data_dir))
+    return TableStore(spark, output_dir).replace("rebased_comparison", levels)
+
+
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's last year with its two level gaps and three growth rates."""
     return comparison.latest_summary(compared_levels(spark, data_dir))

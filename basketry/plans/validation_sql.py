@@ -21,6 +21,16 @@ WHERE basket_id IN (SELECT basket_id FROM ({CHAINED_INDEX}))
     AND basket_id NOT IN {fixed_refused(LONG_BASKETS)}
 """
 
+REBASED_COMPARISON = f"""
+WITH compared AS MATERIALIZED ({COMPARE_TO_OFFICIAL})
+SELECT * EXCLUDE (fixed_base, official_base), {GAPS}, fixed_base, official_base
+FROM (
+    SELECT basket_id, c.year, c.index_fixed / nullif(b.index_fixed, 0) AS index_fixed,
+        c.index_chain, c.official_index / nullif(b.official_index, 0) AS official_index,
+        b.index_fixed AS fixed_base, b.official_index AS official_base
+    FROM compared c LEFT JOIN (FROM compared WHERE year = 2020) b USING (basket_id))
+"""
+
 COMPARED_GROWTH = f"""
 SELECT *, {growth("index_fixed")} AS yoy_fixed, {growth("index_chain")} AS yoy_chain,
     {growth("official_index")} AS yoy_official

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from basketry import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -34,13 +37,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for the life of the application.
+    """Compute ``rows`` once and cut their lineage, until the application or scratch scope ends.
 
     A written table is used rather than a checkpoint because its readers get column pruning and
     its true size, which lets Spark broadcast it exactly when it is small enough.
     """
     spark = rows.sparkSession
     location = files.make_temporary_folder(spark, f"{shared_dir(spark)}/basketry")
+    _made_in_scope.get([]).append(location)
     rows.write.parquet(location, mode="append")
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -52,6 +56,19 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return stored, observation.get["n"]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialize` made within it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for location in made:
+            files.remove_own_folder(spark, location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block that uses them twice. Lost parts are redone."""

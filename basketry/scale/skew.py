@@ -30,14 +30,41 @@ _PROBES_PER_HOT_GROUP = 100
 _SLICES_PER_HOT_SIZE = 8
 _MOST_LISTED_IDS = 5_000
 _MOST_REMEMBERED_PROBES = 256
+_LEAST_SPREAD_BYTES = 4 << 20
+# What Spark reports for a table without statistics.
+_UNKNOWN_SIZE = 2**63 - 1
 
 _probed: WeakKeyDictionary[SparkSession, dict[tuple, list[dict]]] = WeakKeyDictionary()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Size of the tables that ``rows`` are read from, as far as Spark knows it."""
+def input_bytes(rows: DataFrame, unknown: int = _UNKNOWN_SIZE) -> int:
+    """Size of the tables that ``rows`` are read from, or ``unknown`` if Spark cannot tell."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    total = sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    return total if total < _UNKNOWN_SIZE else unknown
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def most_splits(scan: DataFrame) -> int:
+    """An upper bound on the pieces that a scan cuts its files into."""
+    spark = scan.sparkSession
+    full_splits = max(input_bytes(scan) // _split_bytes(spark), spark.sparkContext.defaultParallelism)
+    return len(scan._jdf.inputFiles()) + full_splits
+
+
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly before costly work on each, if their scan is only one wave of tasks.
+
+    Splits of equal bytes can differ manyfold in rows, and in one wave the fullest sets the time.
+    Over many waves that evens out unaided, and tiny input is not worth a shuffle.
+    """
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    one_wave = _LEAST_SPREAD_BYTES <= input_bytes(rows) <= n_cores * _split_bytes(spark)
+    return rows.repartition(2 * n_cores) if one_wave else rows
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

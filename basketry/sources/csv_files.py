@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry import files
+from basketry.functions.years import named
+from basketry.scale.skew import most_splits, shuffle_partitions
 
 # Standard CSV: a header, doubled quotes, and white space kept as it is.
 CSV_OPTIONS = {
@@ -15,6 +17,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The offsets of this many input splits are some tens of megabytes.
+_MOST_BROADCAST_SPLITS = 1_000_000
 
 
 def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) -> None:
@@ -28,28 +32,45 @@ def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) ->
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(location)
 
 
+def export_csv_per_group(rows: DataFrame, location: str, group: str, order: str, cells: Sequence[str]) -> None:
+    """Like :func:`export_csv`, with the ``cells`` of each group in a subfolder ``GROUP=VALUE``.
+
+    A large group is cut into several files, each with a header, that ascend by ``order``.
+    """
+    files.check_replaceable(rows.sparkSession, location)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, order)
+    writer = ranged.sortWithinPartitions(group, order).select(group, *cells).write.partitionBy(group)
+    writer.options(**CSV_OPTIONS, partitionOverwriteMode="static").csv(location, mode="overwrite")
+
+
 def _numbered(scan: DataFrame, name: str, restart_per_file: bool) -> DataFrame:
-    """Add ``file_path`` and the row number, from 1, to a file scan.
+    """Add ``file_path`` and the row number, from 1, to a file scan, without moving its rows.
 
-    Rows are numbered within each input split, which Spark keeps to a bounded size. One count per
-    split is then enough to shift the numbers into place.
+    A task counts its rows as it reads them. A first scan finds each split's range of these counts,
+    and from that the shift that puts them into place. Only a scan with too many splits to
+    broadcast their shifts is shuffled.
     """
-    split = ["file_path", "_split_start"]
-    rows = scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS _split_start")
-    scope = Window.partitionBy("file_path" if restart_per_file else "_folder")
-    earlier = scope.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*split)
-        .count()
-        .withColumn("_folder", F.regexp_replace("file_path", "/[^/]*$", ""))
-        .select(*split, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    rows = scan.selectExpr(
+        "*",
+        "_metadata.file_path",
+        "_metadata.file_block_start AS _start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS _split",
+        "monotonically_increasing_id() AS _count",
+    )
+    scope = "file_path" if restart_per_file else F.regexp_replace("file_path", "/[^/]*$", "")
+    so_far = Window.partitionBy(scope).orderBy("file_path", "_start")
+    shifts = (
+        rows.groupBy("file_path", "_start", "_split")
+        .agg(*named(_first="min(_count)", _last="max(_count)", _n_rows="count(*)"))
+        .withColumn("_shift", F.sum("_n_rows").over(so_far) - F.col("_last"))
+        .select("_split", "_first", "_last", "_shift")
     )
-    within_split = F.row_number().over(Window.partitionBy(*split).orderBy("_scan_order"))
-    return (
-        rows.withColumn("_scan_order", F.monotonically_increasing_id())
-        .join(offsets, split)
-        .select(*scan.columns, "file_path", (F.col("_offset") + within_split).alias(name))
+    if most_splits(scan) <= _MOST_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    number = F.when(F.expr("_count BETWEEN _first AND _last"), F.expr("_count + _shift")).otherwise(
+        F.raise_error(F.concat("file_path", F.lit(" changed, or was split anew, while it was read")))
     )
+    return rows.join(shifts, "_split", "left").select(*scan.columns, "file_path", number.alias(name))
 
 
 def read_lines(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:

@@ -37,6 +37,11 @@ class Layout:
     kind: str
     columns: tuple[tuple[str, str], ...]
 
+    @property
+    def names(self) -> list[str]:
+        """The column names, in order."""
+        return [name for name, _ in self.columns]
+
     def as_text(self) -> "Layout":
         """The same cells, all taken as text."""
         return Layout(self.kind, tuple((name, "string") for name, _ in self.columns))
@@ -178,6 +183,24 @@ def typed_rows(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> Da
     return lines.withColumn("cells", cells).selectExpr(*keep, *values)
 
 
+def parse_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
+    """Check and type all lines in one pass, and drop their text.
+
+    Each line gets its ``reason``, the columns of all layouts, and if it is a data line the kind of
+    its file as ``data_of``.
+    """
+    data_of = F.coalesce(*(F.when(layout.is_data_line(), layout.kind) for layout in layouts))
+    parsed = check_lines(lines, *layouts).withColumn("data_of", data_of)
+    for layout in layouts:
+        parsed = typed_rows(parsed, layout, keep=parsed.columns)
+    return parsed.drop("line_text", "cell_no")
+
+
+def parsed_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Of :func:`parse_lines`, the typed rows of one kind of file, with delivery and line number."""
+    return parsed.where(F.col("data_of") == layout.kind).select(*DELIVERY, "line_no", *layout.names)
+
+
 def load_accepted(lines: DataFrame, layout: Layout, refused: DataFrame) -> DataFrame:
     """Typed rows, with ``delivery_id`` and ``line_no``, of all deliveries not in ``refused``."""
     sound = salted_join(data_lines(lines, layout), refused.select(*DELIVERY), DELIVERY, "anti")

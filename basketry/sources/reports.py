@@ -1,6 +1,6 @@
 """Reading published result files by header name.
 
-Files are handled as lines (``report_id, edition, line_no, line_text``). Each file has its own
+Files are handled as lines (the ``file`` columns, ``line_no, line_text``). Each file has its own
 column order, so its header is reduced to a few cell positions, which are joined to its lines.
 Reading is lenient: no file is refused, and whatever cannot be read is null.
 """
@@ -28,12 +28,12 @@ def _last_position(name: str) -> Column:
     return F.expr(f"int(array_size(names) - nullif(array_position(reverse(names), '{name}'), 0))")
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
+def read_headers(lines: DataFrame, file: Sequence[str] = REPORT_FILE) -> DataFrame:
     """One row per file: ``header_no``, and in ``COLUMN_at`` the last cell with each known name.
 
     The header is the first line that is not blank. A file without one still gets its row.
     """
-    first_lines = lines.groupBy(*REPORT_FILE).agg(
+    first_lines = lines.groupBy(*file).agg(
         *named(
             header_no=f"min(line_no) FILTER (WHERE {_NOT_BLANK})",
             header=f"min_by(line_text, line_no) FILTER (WHERE {_NOT_BLANK})",
@@ -41,7 +41,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     )
     names = F.expr(f"transform(split(header, ','), name -> btrim(name, {_PADDING}))")
     return first_lines.withColumn("names", names).select(
-        *REPORT_FILE,
+        *file,
         "header_no",
         *(_last_position(column).alias(f"{column}_at") for column in REPORT_COLUMNS),
     )
@@ -52,7 +52,7 @@ def highest_editions(headers: DataFrame) -> DataFrame:
     return top_rows(headers, REPORT, [F.desc("edition")], 1).drop("place")
 
 
-def read_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def read_cells(lines: DataFrame, headers: DataFrame, file: Sequence[str] = REPORT_FILE) -> DataFrame:
     """Trimmed text of the known columns, for each data line of the files in ``headers``.
 
     Columns that the caller has added to ``headers`` are passed on to the file's lines.
@@ -61,7 +61,7 @@ def read_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
         column: F.expr(f"btrim(get(cells, {column}_at), {_PADDING})") for column in REPORT_COLUMNS
     }
     return (
-        salted_join(lines.where(_NOT_BLANK), headers, REPORT_FILE)
+        salted_join(lines.where(_NOT_BLANK), headers, file)
         .where("line_no > header_no")
         .withColumn("cells", F.split("line_text", ","))
         .withColumns(cells)
@@ -74,7 +74,7 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({column: parse_decimal(F.col(column)) for column in columns})
 
 
-def read_levels(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def read_levels(lines: DataFrame, headers: DataFrame, file: Sequence[str] = REPORT_FILE) -> DataFrame:
     """Like :func:`read_cells`, with the year and the levels as numbers."""
-    cells = read_cells(lines, headers)
+    cells = read_cells(lines, headers, file)
     return coerce_numeric(cells, LEVELS).withColumn("year", parse_integer(F.col("year")))

@@ -3,23 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, DELIVERY, LEVELS, YEARS
-from basketry.incremental.change_log import AppendLog, UpsertLog
+from basketry.incremental.change_log import AppendLog, Touched, UpsertLog
 from basketry.operators.delivery_index import compare_deliveries, summarise_deliveries
 from basketry.operators.screening import first_reason
 from basketry.operators.wide_index import both_series
-from basketry.scale.skew import group_filter
+from basketry.scale.scratch import materialize
 from basketry.sources.deliveries import (
     OFFICIAL_LAYOUT,
     basket_layout,
-    check_lines,
+    parse_lines,
+    parsed_rows,
     summarise_files,
-    typed_rows,
 )
 from basketry.sources.store import TableStore
-from basketry.sources.tables import SCHEMAS
 from basketry.streaming.job import StreamJob
 
 
@@ -39,8 +37,9 @@ class DeliveryRefresh(StreamJob):
         self.lines = AppendLog(
             store,
             "lines",
-            f"{SCHEMAS['delivery_lines']}, reason string, data_of string, {cells}",
-            sort_by=DELIVERY,
+            "delivery_id bigint, file_kind string, line_no bigint, "
+            f"reason string, data_of string, {cells}",
+            group="delivery_id",
         )
         self.comparison = UpsertLog(
             store,
@@ -56,22 +55,14 @@ class DeliveryRefresh(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        data_of = F.coalesce(*(F.when(file.is_data_line(), file.kind) for file in self.layouts))
-        lines = check_lines(stream, *self.layouts).withColumn("data_of", data_of)
-        for layout in self.layouts:
-            lines = typed_rows(lines, layout, keep=lines.columns)
-        return lines
+        return parse_lines(stream, *self.layouts)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = group_filter(self.lines.append(batch_id, batch), "delivery_id")
-        lines = touched(self.lines.read())
-        basket, official = (
-            lines.where(F.col("data_of") == layout.kind).select(*DELIVERY, *dict(layout.columns))
-            for layout in self.layouts
-        )
-        summary = self.store.replace(
-            "batch_summary",
-            summarise_deliveries(summarise_files(lines), basket, official, self.years, self.base),
+        touched = Touched(self.lines.append(batch_id, batch), "delivery_id")
+        lines = self.lines.read(touched=touched)
+        basket, official = (parsed_rows(lines, layout) for layout in self.layouts)
+        summary = materialize(
+            summarise_deliveries(summarise_files(lines), basket, official, self.years, self.base)
         )
         levels = both_series(summary, self.years, self.base, DELIVERY)
         compared = self.comparison.upsert(

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from basketry.scale.scratch import scratch_scope
 from basketry.sources.store import TableStore
 
 _STATE_SETTINGS = {
@@ -37,7 +38,8 @@ class StreamJob(ABC):
         """Bring the tables up to date with one batch of :meth:`prepare`'s output."""
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply_batch(batch, batch_id)
+        with scratch_scope(self.store.spark):
+            self.apply_batch(batch, batch_id)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it stops once it has caught up."""
@@ -66,7 +68,7 @@ class StatefulStreamJob(StreamJob):
         if batch_id <= self.last_batch_read():
             # State advances only as a batch is read, so a repeated one is read all the same.
             batch.write.format("noop").mode("append").save()
-        self.apply_batch(batch, batch_id)
+        super()._handle(batch, batch_id)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         # A query copies the session's settings when it starts, so they can be put back at once.

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import all_positive, named
-from basketry.incremental.change_log import AppendLog, UpsertLog
+from basketry.incremental.change_log import AppendLog, Touched, UpsertLog
 from basketry.operators.quotes import BASKET_ITEM, IS_USABLE_QUOTE, observed_month, with_month_start
 from basketry.operators.screening import first_reason
 from basketry.scale.ordered import with_previous
 from basketry.scale.scratch import cached
-from basketry.scale.skew import group_filter, salted_join
+from basketry.scale.skew import salted_join
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS
 from basketry.streaming.job import StatefulStreamJob, StreamJob
@@ -107,14 +107,15 @@ class LiveIndex(StreamJob):
             store,
             "base_items",
             "basket_id bigint, item string, n_rows bigint, weight double, quantity double",
-            sort_by=BASKET,
+            group="basket_id",
         )
         self.newest_quotes = AppendLog(
             store,
             "newest_quotes",
             "basket_id bigint, item string, observed_at timestamp_ntz, quote_id bigint, "
             "price double",
-            sort_by=BASKET,
+            group="basket_id",
+            shrink=self._newest,
         )
         self.index = UpsertLog(
             store,
@@ -128,7 +129,7 @@ class LiveIndex(StreamJob):
             n_rows="count(*)", weight=f"sum({weight})", quantity=f"sum({weight} / {price})"
         )
         base_rows = wide.where(f"item IS NOT NULL AND {all_positive(weight, price)}")
-        self.base_items.append(0, base_rows.groupBy(*BASKET_ITEM).agg(*sums))
+        self.base_items.load(base_rows.groupBy(*BASKET_ITEM).agg(*sums))
 
     @staticmethod
     def _newest(quotes: DataFrame) -> DataFrame:
@@ -140,8 +141,8 @@ class LiveIndex(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.newest_quotes.append(batch_id, self._newest(batch))
-        touched = group_filter(arrived, "basket_id")
-        items, quotes = touched(self.base_items.read()), touched(self.newest_quotes.read())
+        touched = Touched(arrived, "basket_id")
+        items, quotes = (log.read(touched=touched) for log in (self.base_items, self.newest_quotes))
         quoted_weight = "sum(if(price IS NULL, NULL, weight))"
         levels = (
             items.join(self._newest(quotes), list(BASKET_ITEM), "left")
@@ -174,7 +175,7 @@ class PriceJumps(StatefulStreamJob):
             "observed_at timestamp_ntz, price double"
         )
         alert = f"{quote}, previous_quote_id bigint, previous_price double"
-        self.history = AppendLog(store, "quote_history", f"{quote}, batch_id bigint", BASKET)
+        self.history = AppendLog(store, "quote_history", f"{quote}, batch_id bigint", "basket_id")
         self.alerts = UpsertLog(store, "alerts", alert, key=["quote_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ class PriceJumps(StatefulStreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch_id, batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-        history = group_filter(arrived, "basket_id")(self.history.read())
+        history = self.history.read(touched=Touched(arrived, "basket_id"))
         neighbours = with_previous(
             self._surroundings(arrived, history),
             self.SERIES,

@@ -1,30 +1,53 @@
 """Backfilling a streaming job from a stored table."""
 
 import math
-from itertools import pairwise
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.incremental.change_log import AppendLog
+from basketry import files
+from basketry.scale.skew import input_bytes
+from basketry.sources.store import TableStore
 from basketry.streaming.job import StreamJob
 
 # Order of arrival for feeds that carry the time at which a row was received.
 BY_RECEIPT = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+BATCH_BYTES = 64 << 30
 
 
-def replay(job: StreamJob, table: DataFrame, arrival: str, n_batches: int = 3) -> None:
+def claim(store: TableStore, inputs: Sequence[str]) -> None:
+    """Tie a store to the input files of one backfill, and raise if it belongs to other ones."""
+    note, fingerprint = store.path("backfill.txt"), files.fingerprint(store.spark, *inputs)
+    claimed = files.read_note(store.spark, note)
+    if claimed and claimed != fingerprint:
+        raise FileExistsError(f"{store.location} holds a backfill of other input; use a new folder")
+    if not claimed:
+        files.write_note(store.spark, note, fingerprint)
+
+
+def replay(
+    job: StreamJob, table: DataFrame, arrival: str, n_runs: int = 3, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Feed all of ``table`` to ``job``, cut into equal spans of the SQL number ``arrival``.
 
-    Each batch lands as files in the job's inbox. The job then resumes from its checkpoint, reads
-    what is new and stops, just as it does on a schedule. Batches that have landed before are not
-    landed again, so a stopped replay can be repeated.
+    One pass stages the spans as files. Each in turn is moved into the job's inbox; the job resumes
+    from its checkpoint, reads what is new in batches of at most ``batch_bytes`` and stops, just as
+    it does on a schedule. Nothing is staged or moved twice, so a stopped replay can be repeated.
     """
-    inbox = AppendLog(job.store, "inbox", table.schema.toDDL())
-    position = F.expr(f"coalesce(double({arrival}), 0)")
-    first, last = (bound or 0.0 for bound in table.agg(F.min(position), F.max(position)).first())
-    cuts = [first + (last - first) * number / n_batches for number in range(1, n_batches)]
-    for number, (after, until) in enumerate(pairwise([-math.inf, *cuts, math.inf])):
-        inbox.append(number, table.where((position > after) & (position <= until)))
-        stream = job.store.spark.readStream.schema(table.schema).parquet(f"{inbox.location}/*")
-        job.start(stream).awaitTermination()
+    spark, staged, inbox = job.store.spark, job.store.path("staged"), job.store.path("inbox")
+    if not files.finished_folders(spark, staged):
+        position = F.expr(f"coalesce(double({arrival}), 0)")
+        first, last = (end or 0.0 for end in table.agg(F.min(position), F.max(position)).first())
+        span = F.least(F.floor((position - first) * n_runs / (last - first or 1)), F.lit(n_runs - 1))
+        table.withColumn("span", span).write.parquet(staged, mode="overwrite", partitionBy="span")
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+
+    def catch_up() -> None:
+        job.start(reader.parquet(inbox, recursiveFileLookup=True)).awaitTermination()
+
+    if files.exists(spark, inbox):
+        catch_up()
+    for name in sorted(files.names_matching(spark, f"{staged}/span=*"), key=lambda n: (len(n), n)):
+        files.move(spark, f"{staged}/{name}", f"{inbox}/{name.replace('=', '-')}")
+        catch_up()

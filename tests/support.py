@@ -10,12 +10,14 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from basketry.incremental.change_log import BUCKET_BYTES_SETTING
 from basketry.scale.skew import HOT_ROWS_SETTING
 from basketry.sources.tables import SCHEMAS
 
 # A few rows make a group hot, nothing is small enough to broadcast, and groups span Arrow batches.
 AS_IF_HUGE = {
     HOT_ROWS_SETTING: "2",
+    BUCKET_BYTES_SETTING: "4096",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }

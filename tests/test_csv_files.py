@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
+from basketry.cli import main
+from basketry.operators.report_views import summarise_report_files
 from basketry.sources.csv_files import export_csv, read_export, read_lines
 from basketry.sources.deliveries import read_basket_csv, read_official_csv
 from tests.support import assert_rows, frame, session_with
@@ -81,3 +83,14 @@ def test_a_bad_cell_fails_even_a_query_that_does_not_use_it(spark, tmp_path):
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_official_csv(spark, f"{tmp_path}/absent.csv")
+
+
+def test_published_files_are_summarised_by_their_own_headers(spark, tmp_path, capsys):
+    header = b"\r\nofficial_index , year,index_fixed\r\n"
+    (tmp_path / "a.csv").write_bytes(header + b"1,2020,n/a\r\n1.25, 2021 ,1.0\r\n1.5,2022,1.54\r\n")
+    (tmp_path / "b.csv").write_bytes(header)
+    expected = [(3, 4, 1.54, "2022", "0.040", "—", "54.0%", "—", "20.0%"), (0, 0, *[None] * 7)]
+    assert_rows(summarise_report_files(spark, str(tmp_path)).drop("file_path"), expected)
+    assert main(["reports", f"{tmp_path}/a.csv"]) == 0 and "54.0%" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError):
+        summarise_report_files(spark, f"{tmp_path}/absent")

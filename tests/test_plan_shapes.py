@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators import panel_index, quotes
+from basketry.operators.cleaning import with_clean_prices
 from basketry.operators.reshape import to_long
 from basketry.operators.revisions import revised_cells
 from basketry.operators.wide_index import fixed_series, summarise_baskets
 from basketry.plans import all_jobs, breakdowns, reports, steps, stores_output
+from basketry.scale.skew import spread_evenly
+from basketry.sources.csv_files import read_lines
 from basketry.sources.deliveries import basket_layout, check_lines
 from basketry.sources.tables import read_table, read_tables
 
@@ -92,3 +96,20 @@ def test_top_rows_are_limited_before_the_shuffle(splitting_spark, awkward_dir, j
 def test_a_line_is_checked_once_however_its_verdict_is_used(spark, awkward_dir):
     checked = check_lines(read_table(spark, awkward_dir, "delivery_lines"), basket_layout())
     assert plan(checked.where("reason IS NOT NULL")).count("array_position") == 1
+
+
+def test_numbering_lines_shuffles_no_text(splitting_spark, tmp_path):
+    (tmp_path / "basket.csv").write_text("one\ntwo\n")
+    lines, shifts = plan(read_lines(splitting_spark, str(tmp_path))).split("BroadcastExchange")
+    assert not re.search("Exchange|Sort", lines) and "value" not in shifts
+
+
+def test_cleaning_prices_is_one_scan(spark, awkward_dir):
+    text = plan(with_clean_prices(read_table(spark, awkward_dir, "delivery_lines")))
+    assert text.count("FileScan") == 1 and "Exchange" not in text
+
+
+def test_a_lopsided_scan_is_spread_before_parsing(spark):
+    lopsided = spark.range(0, 700_000, 1, 1).union(spark.range(0, 300_000, 1, 7))
+    sizes = [n for _, n in spread_evenly(lopsided).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1.01 * min(sizes)

@@ -8,7 +8,8 @@ from pyspark.errors import SparkRuntimeException
 
 from basketry.cli import main
 from basketry.plans.refresh import STEPS, TABLES, Refresh, RefreshSettings, RefreshStopped
-from basketry.sources.store import namespace_for
+from basketry.plans.release import SiteMismatch, release, verified_rows
+from basketry.sources.store import TableStore, namespace_for
 from tests.support import assert_rows
 
 BASKET = """item,category,p0,p1,p2,w0,w1,w2
@@ -75,6 +76,40 @@ def test_faulty_deliveries_are_recorded_and_the_others_go_on(spark, settings):
     )
 
 
+def test_cleaning_cures_a_currency_symbol_and_refuses_an_unreadable_price(spark, settings):
+    deliver(settings, 7, basket=BASKET.replace("110", "$110"))
+    deliver(settings, 8, basket=BASKET.replace("110", "USD 110"), official=OFFICIAL)
+    refresh = Refresh(spark, replace(settings, clean_prices=True))
+    refresh.run()
+    assert_rows(refresh.exported("comparison"), COMPARISON)
+    assert_rows(refresh.tables.read("refused"), [(8, "bad_basket_line")])
+
+
+def test_only_deliveries_that_pass_the_checks_reach_the_site(spark, settings, tmp_path):
+    def released():
+        refresh.run()
+        return release(refresh, store)
+
+    deliver(settings, 1, basket=BASKET)
+    deliver(settings, 2, basket=BASKET.replace("2,2,3", "2,2,-3"), official=OFFICIAL)
+    deliver(settings, 3, basket=BASKET.replace("121", ""), official=OFFICIAL.replace(",1,", ",100,"))
+    refresh, store = Refresh(spark, settings), TableStore(spark, f"{tmp_path}/release")
+    verdicts = [
+        (1, "refused", None, None, None, 0),
+        (2, "held", False, True, 0, 0),
+        (3, "held", True, False, 1, 0),
+    ]
+    assert_rows(released(), [*verdicts, (7, "released", True, True, 0, 9)])
+    reasons = [(1, "missing_official_file"), (2, "bad_weights"), (3, "base_level_not_one")]
+    assert_rows(store.read("withheld").drop("status"), reasons)
+    with pytest.raises(SiteMismatch):
+        verified_rows(refresh.tables.read("fixed"), store.path("site/fixed"))
+
+    deliver(settings, 7, official="header\n")
+    refresh = Refresh(spark, replace(settings, overwrite=True))
+    assert_rows(released(), [*verdicts, (7, "held", True, False, 0, 0)])
+
+
 def test_results_are_replaced_only_when_told_to(spark, settings):
     first = Refresh(spark, settings)
     first.run()

@@ -5,7 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.scale.scratch import SHARED_DIR_SETTING, materialize, materialize_counting, shared_dir
+from basketry import files
+from basketry.scale.scratch import (
+    SHARED_DIR_SETTING,
+    materialize,
+    materialize_counting,
+    scratch_scope,
+    shared_dir,
+)
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -22,3 +29,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_DIR_SETTING):
         shared_dir(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_releases_only_the_tables_made_within_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        within = materialize(before).inputFiles()
+    assert not any(files.exists(spark, path) for path in within)
+    assert before.count() == 3

@@ -6,9 +6,9 @@ import pandas as pd
 import pytest
 
 from basketry.defaults import YEARS
-from basketry.functions.years import measure_columns
 from basketry.plans import indices, loading, official, panels, quality, quotes, validation
-from tests.support import load, to_pandas
+from basketry.sources.deliveries import read_basket_csv
+from tests.support import assert_rows, load, to_pandas, write_tables
 
 
 def exported(folder):
@@ -55,18 +55,37 @@ def test_refused_files_agree_with_the_list_of_rejects(spark, awkward_dir, tmp_pa
     assert_same_frame(pd.read_parquet(tmp_path / "basket_refused"), expected)
 
 
-def test_cleaned_lines_are_exported_in_the_basket_layout(spark, sample_dir, tmp_path):
-    cleaned = to_pandas(loading.clean_prices(spark, sample_dir, str(tmp_path)))
-    export = exported(tmp_path / "exports/cleaned")
-    assert list(export.columns[2:]) == ["item", "category", *measure_columns(YEARS)]
-    shared = ["delivery_id", "line_no", *(f"price_{year}" for year in YEARS)]
-    assert_same_frame(export[shared], cleaned[shared])
-
-
-def test_the_wide_export_holds_the_returned_rows(spark, sample_dir, tmp_path):
-    wide = to_pandas(panels.panel_to_wide(spark, sample_dir, str(tmp_path)))
-    blank = {"category": ""}
-    assert_same_frame(exported(tmp_path / "exports/wide").fillna(blank), wide.fillna(blank))
+def test_the_loader_reads_the_cleaned_export(spark, tmp_path):
+    texts = [f'"item, {n}",food,"$1,{n:03}.50",n/a,3,4,5,6,1,1,1,1,1,' for n in range(300)]
+    lines = [(7, "basket", number, text) for number, text in enumerate(["header", *texts], start=1)]
+    lines += [(8, "basket", 2, "rent,,€9" + ",1" * 11), (8, "basket", 3, "too,short")]
+    loading.clean_prices(spark, write_tables(tmp_path, delivery_lines=lines), f"{tmp_path}/out")
+
+    large, small = (f"{tmp_path}/out/exports/cleaned/delivery_id={number}" for number in (7, 8))
+    expected = [(f"item, {n}", "food", 1000.5 + n, None, 3, 4, 5, 6, *[1] * 5, None) for n in range(300)]
+    assert_rows(read_basket_csv(spark, large), expected)
+    assert_rows(read_basket_csv(spark, small), [("rent", None, 9, *[1] * 11)])
+    assert len(list(Path(large).glob("*.csv"))) > 1
+    assert exported(large).item.tolist() == [row[0] for row in expected]
+    assert pd.read_parquet(tmp_path / "out/set_aside_lines").line_text.tolist() == ["too,short"]
+
+
+def test_the_loader_reads_each_baskets_wide_export(spark, sample_dir, tmp_path):
+    wide = to_pandas(panels.panel_to_wide(spark, sample_dir, str(tmp_path))).fillna({"category": ""})
+    folders = {folder.name for folder in (tmp_path / "exports/wide").glob("basket_id=*")}
+    assert folders == {f"basket_id={basket}" for basket in wide.basket_id}
+    largest = wide.basket_id.mode()[0]
+    for folder, rows in {"": wide, f"basket_id={largest}": wide[wide.basket_id == largest]}.items():
+        loaded = to_pandas(read_basket_csv(spark, f"{tmp_path}/exports/wide/{folder}"))
+        assert_same_frame(loaded.fillna({"category": ""}), rows.drop(columns="basket_id"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_every_refusal_has_a_cause(spark, data_root, tmp_path, scale):
+    validation.compare_to_official(spark, f"{data_root}/{scale}", str(tmp_path))
+    causes = to_pandas(quality.refusal_causes(spark, f"{data_root}/{scale}"))
+    refused = pd.read_parquet(tmp_path / "refused")
+    assert set(refused.merge(causes).basket_id) == set(refused.basket_id) == set(causes.basket_id)
 
 
 def test_the_official_export_holds_the_returned_levels(spark, awkward_dir, tmp_path):

@@ -8,7 +8,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from basketry.incremental.chained import StoredChainedIndex, add_year
-from basketry.incremental.change_log import AppendLog, UpsertLog
+from basketry.incremental.change_log import (
+    BUCKET_BYTES_SETTING,
+    MOST_FOLDERS,
+    AppendLog,
+    Touched,
+    UpsertLog,
+)
 from basketry.incremental.revised_panel import RevisedPanel
 from basketry.plans import updates
 from basketry.plans.updates_sql import (
@@ -18,7 +24,7 @@ from basketry.plans.updates_sql import (
 )
 from basketry.sources.store import TableStore
 from basketry.sources.tables import read_table, read_tables
-from tests.support import assert_rows, assert_same_table, frame, run_sql
+from tests.support import assert_rows, assert_same_table, frame, run_sql, session_with
 
 SCHEMA = "key bigint, value string"
 
@@ -55,7 +61,47 @@ def test_upserts_replace_remove_and_restore(spark, store, compacted):
     log.upsert(3, rows((2, "g")))
     assert_rows(log.read(), [(1, "e"), (2, "g"), (4, None)])
     assert_rows(log.read(as_of=1), [(1, "e"), (3, "d")])
-    assert any("version-0" in path for path in log.read().inputFiles()) != compacted
+    assert any("version-0/" in path for path in log.read().inputFiles()) != compacted
+
+
+def test_folders_stay_few_and_removals_outlast_partial_merges(spark, store, tmp_path):
+    log = UpsertLog(store, "log", SCHEMA, ["key"])
+    log.upsert(0, spark.range(5000).selectExpr("id AS key", "sha(string(id)) AS value"))
+    for version in range(1, 13):
+        changes = frame(spark, SCHEMA, [(version, "gone"), (0, str(version))]).coalesce(1)
+        log.upsert(version, changes, remove_if="value = 'gone'")
+        assert len({Path(path).parent for path in log.read().inputFiles()}) <= MOST_FOLDERS
+    assert_rows(log.read().where("key < 13"), [(0, "12")])
+    assert (tmp_path / "log/version-0").exists() and not (tmp_path / "log/version-1").exists()
+    assert log.read(as_of=0).count() == 5000
+    with pytest.raises(LookupError):
+        log.read(as_of=2)
+
+
+def test_a_crash_during_a_merge_loses_nothing(spark, store, tmp_path):
+    def failing(rows):
+        return rows.withColumn("value", F.raise_error("stopped").cast("string"))
+
+    rows = [(version, "a") for version in range(MOST_FOLDERS + 1)]
+    doomed = AppendLog(store, "log", SCHEMA, shrink=failing)
+    with pytest.raises(SparkRuntimeException):
+        for row in rows:
+            doomed.append(row[0], frame(spark, SCHEMA, [row]))
+    restarted = AppendLog(store, "log", SCHEMA)
+    assert_rows(restarted.read(), rows[:-1])
+    restarted.append(MOST_FOLDERS, frame(spark, SCHEMA, rows[-1:]))
+    restarted.compact()
+    assert_rows(restarted.read(), rows)
+    assert f"{restarted.location}/version-0" in restarted.superseded()
+
+
+def test_only_the_buckets_of_touched_groups_are_opened(spark, tmp_path):
+    session = session_with(spark, {BUCKET_BYTES_SETTING: "500"})
+    log = AppendLog(TableStore(session, str(tmp_path)), "log", SCHEMA, group="key")
+    log.load(session.range(-500, 500).selectExpr("id AS key", "'a' AS value"))
+    some = log.read(touched=Touched(frame(session, SCHEMA, [(-3, None), (40, None)]), "key"))
+    assert_rows(some, [(-3, "a"), (40, "a")])
+    assert (len(some.inputFiles()), len(log.read().inputFiles())) == (2, 31)
 
 
 def test_merging_in_pieces_in_any_order_and_again_gives_one_table(spark, store, awkward_dir):

@@ -10,16 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from basketry.incremental.change_log import AppendLog
+from basketry.incremental.change_log import MOST_FOLDERS, AppendLog
 from basketry.incremental.revised_panel import RevisedPanel
-from basketry.plans import streams_sql
+from basketry.plans import streams, streams_sql
 from basketry.plans.refresh_sql import FULL_REFRESH
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS, read_table
 from basketry.streaming.deliveries import DeliveryRefresh
 from basketry.streaming.quotes import LiveIndex, MonthlyPrices, PriceJumps, QuoteIngest
 from basketry.streaming.revisions import RevisedIndex
-from tests.support import arrow_table, assert_rows, assert_same_table, run_sql
+from tests.support import arrow_table, assert_rows, assert_same_table, frame, run_sql
 
 # Per job: its feed, the table it starts from, and each result with the SQL that states it.
 JOBS = {
@@ -124,3 +124,23 @@ def test_a_delivery_waits_is_published_and_is_withdrawn(spark, tmp_path):
         feed(job, tmp_path, "delivery_lines", [line])
         assert_rows(job.status.read().select("status", "index_chain", "refusal"), [status])
         assert job.comparison.read().count() == n_compared
+
+
+def test_the_thirtieth_batch_reads_no_more_than_the_first_few(spark, tmp_path):
+    item = {"basket_id": 1, "item": "milk", "price_2020": 1.0, "weight_2020": 1.0}
+    job = LiveIndex(TableStore(spark, str(tmp_path)), frame(spark, "basket_wide", [item]))
+    for batch_id in range(30):
+        moment = datetime.datetime(2024, 1, 1 + batch_id)
+        quote = (batch_id, 1, "milk", 1, moment, moment, 1.0 + batch_id)
+        job.apply_batch(frame(spark, "price_quotes", [quote]), batch_id)
+        assert all(len(log.read().inputFiles()) <= MOST_FOLDERS for log in logs_of(job))
+    assert job.index.read().first().index_live == 30
+    assert job.newest_quotes.read().count() <= MOST_FOLDERS
+    assert len(list(tmp_path.glob("newest_quotes/version-*"))) <= 2 * MOST_FOLDERS
+
+
+def test_a_backfill_can_be_repeated_but_not_fed_other_input(spark, awkward_dir, sample_dir, tmp_path):
+    first = streams.stream_live_index(spark, awkward_dir, str(tmp_path)).toArrow()
+    assert_same_table(streams.stream_live_index(spark, awkward_dir, str(tmp_path)).toArrow(), first)
+    with pytest.raises(FileExistsError, match="other input"):
+        streams.stream_live_index(spark, sample_dir, str(tmp_path))
