@@ -36,13 +36,14 @@ class _Stock:
         place = bisect_right(self._present, gap)
         return self._present[place - 1] if place else 0
 
-    def tightest_pair(self, gap: int) -> tuple[int, ...]:
-        """The two pieces that fill most of the gap, if any two fit.
+    def tightest_pair(self, gap: int, least: int) -> tuple[int, ...]:
+        """The two pieces of ``least`` length or more that fill most of the gap, if any two fit.
 
         Of equally tight pairs the most even wins, which saves short pieces for small gaps.
         """
         best: tuple[int, ...] = ()
-        for short in reversed(self._present[: bisect_right(self._present, gap // 2)]):
+        first, end = bisect_left(self._present, least), bisect_right(self._present, gap // 2)
+        for short in reversed(self._present[first:end]):
             long = self.longest_within(gap - short)
             if (long > short or self._counts[short] > 1) and long + short > sum(best):
                 best = (long, short)
@@ -55,7 +56,8 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
     """Pack lengths from 1 to ``capacity`` into bins, and yield the lengths in each bin.
 
     A bin takes the longest piece that fits until none does. Its shortest piece then gives way to
-    two unpacked ones if they fill the widened gap more tightly (Friesen and Langston, 1991).
+    two unpacked ones if they fill the widened gap more tightly. As in Friesen and Langston (1991),
+    each must be a sixth of a bin or more: shorter ones are worth more in the gaps of later bins.
     """
     stock = _Stock(lengths)
     while stock.longest_within(capacity):
@@ -64,7 +66,7 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
             contents.append(stock.take(length))
             gap -= length
         if gap and len(contents) > 1:
-            pair = stock.tightest_pair(gap + contents[-1])
+            pair = stock.tightest_pair(gap + contents[-1], least=math.ceil(capacity / 6))
             if sum(pair) > contents[-1]:
                 stock.put_back(contents.pop())
                 contents += map(stock.take, pair)
@@ -124,3 +126,21 @@ def pack_pieces(
     schema.add("sequence_id", LongType()).add("offset", LongType())
     packed = pooled.groupBy("pool").applyInArrow(pack, schema)
     return unpack_row(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    The offsets are where attention must not cross. A sequence has at most as many pieces as ids.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    return (
+        packed.groupBy("sequence_id")
+        .agg(pieces)
+        .selectExpr(
+            "sequence_id",
+            "aggregate(pieces.ids, binary(''), (ids, more) -> concat(ids, more)) AS ids",
+            "pieces.doc_id AS doc_ids",
+            "pieces.offset AS offsets",
+        )
+    )

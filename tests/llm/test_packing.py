@@ -11,14 +11,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from basketry.llm import jobs
-from basketry.llm.packing import best_two_fit, most_pieces, pack_pieces
+from basketry.llm.packing import assemble_sequences, best_two_fit, most_pieces, pack_pieces
 from basketry.llm.tokens import default_tokenizer_file, token_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, load
 
 
 def tricky_texts():
-    signs = [*"ab sTl'é à\n\t.,1😀漢я \u0085 ́ª[`@{", "'re", "  ", "<|endoftext|>"]
+    signs = [*"ab sTl'é à\n\t.,1😀漢я \u0085 ́ª×÷[`@{", "'re", "  ", "<|endoftext|>"]
     dice = np.random.default_rng(0)
     return ["".join(dice.choice(signs, 60)) for _ in range(300)]
 
@@ -75,6 +75,14 @@ def test_packing_does_not_depend_on_partitioning(any_spark):
     assert_gapless(first, 64)
 
 
+def test_an_assembled_sequence_holds_its_pieces_in_order(spark):
+    docs = documents(spark, [" a", " a a a"])
+    packed = pack_pieces(token_pieces(docs, default_tokenizer_file()), most_pieces(docs))
+    [sequence] = assemble_sequences(packed).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [257, 257, 257, 2, 257, 2]
+    assert (sequence.doc_ids, sequence.offsets) == ([1, 0], [0, 4])
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     pieces = frame(spark, "doc_id bigint, piece bigint, length bigint", [(1, 0, 11)])
     with pytest.raises(Exception, match="1 to 10 ids"):
