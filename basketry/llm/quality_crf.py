@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.llm.chains import ChainCrf, forward_backward, neighbours
 from basketry.llm.frames import doc_id
 from basketry.llm.texts import Words, bounded_batches, changes, count_between, owners_of
+from basketry.scale.scratch import materialize
 
 BAD, GOOD = 0, 1
 # Bytes that are counted together. The rest are small letters, and those of other alphabets.
@@ -74,6 +75,24 @@ def line_features(words: Words) -> np.ndarray:
     return np.column_stack([own, *around, is_shorter.repeat(n_lines, axis=0), np.ones(len(own))])
 
 
+def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_lines: int) -> DataFrame:
+    """Labelled documents in the order of a hash, until either bound is reached."""
+    lot = F.xxhash64("doc_id")
+    usable = labels.where("quality IN (0, 1)").select(doc_id(), F.col("quality").cast("int"))
+    drawn = F.broadcast(usable.orderBy(lot, "quality").limit(max_docs))
+    texts = materialize(docs.select(doc_id(), "text").join(drawn, "doc_id"))
+    n_lines = F.sum(1 + F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)))
+    # One row per drawn id. Those that would use up much of the lines alone are taken last.
+    in_turn = Window.orderBy(F.col("n_lines") > max_lines / 20, lot)
+    within_bound = (
+        texts.groupBy("doc_id")
+        .agg(n_lines.alias("n_lines"))
+        .withColumn("so_far", F.sum("n_lines").over(in_turn))
+        .where(F.col("so_far") <= max_lines)
+    )
+    return texts.join(F.broadcast(within_bound), "doc_id", "semi")
+
+
 def fit_line_crf(
     docs: DataFrame,
     labels: DataFrame,
@@ -90,9 +109,6 @@ def fit_line_crf(
     Labels that are null, out of range or without a document teach nothing. Without any, every line
     is as likely good as bad.
     """
-    lot = F.xxhash64("doc_id")
-    chosen = labels.where("quality IN (0, 1)").orderBy(lot, "quality").limit(max_docs)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen["doc_id", "quality"]), "doc_id")
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
@@ -103,16 +119,10 @@ def fit_line_crf(
             yield batch.drop_columns("text").append_column("features", lists)
 
     width = line_features(Words(pa.array([""]))).shape[1]
-    # The sample is bounded, so one task may pick from it. The longest documents are the first to go.
-    shortest_first = Window.orderBy(F.size("features"), lot).rowsBetween(Window.unboundedPreceding, 0)
-    examples = (
-        sample.select(doc_id(), F.col("quality").cast("int").alias("quality"), "text")
-        .mapInArrow(describe, "doc_id bigint, quality int, features array<double>")
-        .withColumn("n_values", F.sum(F.size("features")).over(shortest_first))
-        .where(F.col("n_values") <= max_lines * width)
-        .orderBy(lot, "quality")
-        .toArrow()
+    described = _sample(docs, labels, max_docs, max_lines).mapInArrow(
+        describe, "doc_id bigint, quality int, features array<double>"
     )
+    examples = described.withColumn("lot", F.xxhash64("doc_id", "quality")).toArrow().sort_by("lot")
     lists = examples["features"].combine_chunks()
     n_lines = lists.value_lengths().to_numpy() // width
     chain_lengths = np.add.reduceat(n_lines, np.arange(0, len(n_lines), _DOCS_PER_CHAIN))
