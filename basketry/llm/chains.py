@@ -5,7 +5,7 @@ Each NumPy step advances all sequences that are still running, so nothing is pad
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,18 +13,25 @@ import numpy as np
 from basketry.llm.texts import offsets_of, owners_of
 
 
-def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
-    """Reorder elements so that all first ones come first, then all second ones, and so on.
+class _Steps(Sequence):
+    """An ``order`` in which all first elements come first, then all second ones, and so on.
 
-    Returns that order, and for each step the slices of the elements before it and at it.
+    Each item is one step: the slices of the reordered elements before it and at it.
     """
-    firsts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
-    bounds = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
-    step = owners_of(bounds)
-    order = firsts[np.arange(len(step)) - bounds[step]] + step
-    edges = bounds.tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
-    return order, steps
+
+    def __init__(self, lengths: np.ndarray):
+        firsts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
+        bounds = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
+        step = owners_of(bounds)
+        self.order = firsts[np.arange(len(step)) - bounds[step]] + step
+        self._bounds = bounds.tolist()
+
+    def __len__(self) -> int:
+        return max(len(self._bounds) - 2, 0)
+
+    def __getitem__(self, step: int) -> tuple[slice, slice]:
+        before, here, end = self._bounds[step], self._bounds[step + 1], self._bounds[step + 2]
+        return slice(before, before + end - here), slice(here, end)
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray | float) -> np.ndarray:
@@ -33,8 +40,8 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray | f
     ``transitions`` scores each move from one state (row) to the next (column). A single negative
     number is the score of any change of state, and takes linear instead of quadratic time in states.
     """
-    order, steps = _by_step(lengths)
-    best = np.ascontiguousarray(scores.take(order, axis=0).T)
+    steps = _Steps(lengths)
+    best = np.ascontiguousarray(scores.take(steps.order, axis=0).T)
     uniform = np.isscalar(transitions)
     moves = (transitions * (1 - np.eye(len(best))) if uniform else transitions).astype(best.dtype)
     for before, here in steps:
@@ -47,7 +54,7 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray | f
     for before, here in reversed(steps):
         path[before] = (best[:, before] + moves.take(path[here], axis=1)).argmax(axis=0)
     states = np.empty_like(path)
-    states[order] = path
+    states[steps.order] = path
     return states
 
 
@@ -55,9 +62,9 @@ def forward_backward(
     scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Each element's state marginals, the expected count of each move, and the log normaliser."""
-    order, steps = _by_step(lengths)
+    steps = _Steps(lengths)
     peaks = scores.max(axis=1, keepdims=True)
-    potentials, moves = np.exp(scores - peaks)[order], np.exp(transitions)
+    potentials, moves = np.exp(scores - peaks)[steps.order], np.exp(transitions)
     scales = potentials.sum(axis=1, keepdims=True)
     forward = potentials / scales
     for before, here in steps:
@@ -70,7 +77,7 @@ def forward_backward(
         backward[before] = ahead @ moves.T
         pairs += forward[before].T @ ahead
     marginals = np.empty_like(forward)
-    marginals[order] = forward * backward
+    marginals[steps.order] = forward * backward
     return marginals, pairs * moves, float(np.log(scales).sum() + peaks.sum())
 
 

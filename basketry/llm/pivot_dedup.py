@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from basketry.llm.components import smallest_reachable
 from basketry.llm.frames import one_row_per_id
 from basketry.llm.texts import positions_in
+from basketry.models.moments import first_connected
 from basketry.scale.scratch import materialize
 
 _ROWS_PER_PRODUCT = 256
@@ -145,18 +146,6 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return listed[numbers[: len(left)]].sum(axis=1, dtype=np.uint8)
 
 
-def _local_leaders(n_members: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each member of a tile, the first member that it reaches by these links."""
-    leaders = np.arange(n_members)
-    while len(left):
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(further := leaders[leaders], leaders):
-            leaders = further
-        left, right = leaders[left], leaders[right]
-        left, right = left[left != right], right[left != right]
-    return leaders
-
-
 def _verified(tiles: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
     """Per tile and linked vector, its ``n_links`` there and the ``leader`` of its linked set."""
 
@@ -183,7 +172,7 @@ def _verified(tiles: DataFrame, index: PivotIndex, threshold: float) -> DataFram
         left, right = np.nonzero(is_candidate & (units[rows] @ units[columns].T >= threshold))
         left, right = rows[left], columns[right]
         n_links = np.bincount(np.concatenate([left, right]), minlength=len(ids))
-        leaders = ids[_local_leaders(len(ids), left, right)]
+        leaders = ids[first_connected(len(ids), left, right)]
         return pa.table({"vec_id": ids, "n_links": n_links, "leader": leaders}).filter(n_links > 0)
 
     grouped = tiles.groupBy("pivot", "width", "low", "high")
