@@ -5,12 +5,16 @@ last return the columns they were given. Nulls, empty and very long texts, repea
 tables and further columns are treated as the operator of the stage describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import jobs, line_dedup, mixing, packing, quality_rules, simhash, tokens
 from basketry.llm.frames import unpack_row, whole_row
-from basketry.scale.scratch import materialize
+from basketry.scale.scratch import scratch_scope
+from basketry.session import build_session
+from basketry.sources.store import TableStore
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = jobs.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the result of the last.
+
+    Each result is stored as Parquet under the stage's name, in ``output_dir`` or else in a new part
+    of the shared folder, and read back for the next stage.
+    """
+    store, docs = TableStore(spark, output_dir), jobs.read(spark, sf_dir)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = store.replace(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the result of each stage goes")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
