@@ -12,8 +12,9 @@ not as a row each. The passes are:
 2. Fetch the bytes of the remaining runs and sort them by signature.
 3. Split each group by the next eight bytes until the depth is reached.
 
-A signature that very many runs share is not sent to one task. Its suffixes are sorted where they
-are read, and only the first copy of each window travels on, under a hash of all its bytes.
+Equal texts enter the sort once, under their least id. A signature that very many runs still share
+is not sent to one task: its suffixes are sorted where they are read, and only the first copy of
+each window travels on, under a hash of all its bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -317,12 +318,18 @@ def remove_repeats(docs: DataFrame, window: int = 100, hot_runs: int = 2000) ->
     texts = docs.select(doc_id(), F.col("text").cast("binary").alias("text"))
     hot = _hot_signatures(texts, window, hot_runs)
 
-    # All three uses of the texts read this one shuffle.
+    # All uses of the texts read this one shuffle.
     ordered = one_row_per_id(texts, "doc_id", "text")
-    runs = _with_bytes(ordered.join(_tied_runs(ordered, window, hot), "doc_id", "left"), window, hot)
+    firsts = ordered.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min("doc_id").alias("doc_id"))
+    flagged = ordered.join(firsts.selectExpr("doc_id", "true AS is_first"), "doc_id", "left")
+    distinct = flagged.selectExpr("doc_id", "if(is_first, text, NULL) AS text")
+    runs = _with_bytes(distinct.join(_tied_runs(distinct, window, hot), "doc_id", "left"), window, hot)
     listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     spans = _repeated_spans(runs, window).groupBy("doc_id").agg(listed)
-    marked = ordered.join(spans, "doc_id", "left")
+    is_copy = f"is_first IS NULL AND length(text) >= {window:d}"
+    marked = flagged.join(spans, "doc_id", "left").selectExpr(
+        "doc_id", "text", f"if({is_copy}, array(struct(0 AS start, length(text) AS end)), spans) AS spans"
+    )
     # Spark keeps redundant aliases in the first side of a union, which would prevent that reuse.
     every_row = texts.where("doc_id IS NULL").unionByName(marked, allowMissingColumns=True)
     return every_row.mapInArrow(_cut_out, _RESULT_SCHEMA)

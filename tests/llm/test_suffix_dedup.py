@@ -75,4 +75,5 @@ def test_the_sample_corpus_is_digested_with_one_shuffle_of_its_texts(spark, samp
     ]
     result = jobs.repeated_passages(spark, sample_dir)
     assert sorted(map(tuple, result.collect())) == expected
-    assert plan_of(result).count("ReusedExchange") == 2
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert final_plan.count("DataFilters: [isnotnull(doc_id") == 1
