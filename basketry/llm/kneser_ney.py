@@ -104,11 +104,12 @@ def _context() -> Column:
 
 
 def _terms(adjusted: DataFrame) -> DataFrame:
-    """The model as ``(language, n, key, value, left_out)``.
+    """The model as ``(language, n, key, own, freed, left_out)``.
 
-    Under a gram stands its discounted share of its context. Under the complement of a context
-    stands the share that the discounts freed for the next shorter grams. ``left_out`` has both as
-    they would be had the gram been counted once less, and whether it would then be ``unseen``.
+    A gram's key has its ``own`` discounted share of its context, and the share that the context's
+    discounts ``freed`` for shorter grams. ``left_out`` has both as they would be had the gram been
+    counted once less, and whether it would then be ``unseen``. For grams that were never seen, the
+    freed share also stands under the complement of the context.
     """
 
     def cut(count: Column) -> Column:
@@ -122,16 +123,14 @@ def _terms(adjusted: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(freed - cut(count) + cut(count - 1), total - 1), F.lit(1)).alias("freed"),
         (count == 1).alias("unseen"),
     )
-    shares = salted_join(adjusted, materialize(_discounts(adjusted)), ["language", "n"]).withColumns(
-        {
-            "own": (count - cut(count)) / total,
-            "freed": F.when(F.col("gram") == F.min("gram").over(context), freed / total),
-            "left_out": left_out,
-            "context": _context(),
-        }
+    is_first = F.col("gram") == F.min("gram").over(context)
+    keys = F.array_compact(F.array("gram", F.when(is_first, F.bitwise_not(_context()))))
+    shares = {"own": (count - cut(count)) / total, "freed": freed / total, "left_out": left_out}
+    return (
+        salted_join(adjusted, materialize(_discounts(adjusted)), ["language", "n"])
+        .withColumns({"keys": keys, **shares})
+        .select("language", "n", F.explode("keys").alias("key"), *shares)
     )
-    entries = "stack(2, gram, own, left_out, ~context, freed, NULL) AS (key, value, left_out)"
-    return shares.selectExpr("language", "n", entries).where("value IS NOT NULL")
 
 
 def _hashes(languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -151,9 +150,12 @@ class HashedGrams:
         grams, offsets = _grams(texts, self.order)
         sizes = np.diff(offsets)
         numbers, wanted = numbered(_hashes(languages.repeat(sizes), grams))
-        places = self.hashes.searchsorted(wanted)
+        # Searching in ascending order keeps the probes of one search near those of the last.
+        wanted, places = wanted.to_numpy(), np.empty(len(wanted), np.intp)
+        ascending = np.argsort(wanted)
+        places[ascending] = self.hashes.searchsorted(wanted[ascending])
         held = places < len(self.hashes)
-        held[held] = self.hashes[places[held]] == wanted.to_numpy()[held]
+        held[held] = self.hashes[places[held]] == wanted[held]
         values = np.zeros(len(wanted))
         values[held] = self.log_probabilities[places[held]]
 
@@ -186,33 +188,32 @@ class KneserNey:
         counts = adjusted.where(F.col("n") == order).drop("n")
         return cls(order, counts, materialize(_terms(adjusted)), leave_one_out)
 
-    def log_probabilities(self, grams: DataFrame) -> DataFrame:
-        """Add the ``log_probability`` of each distinct ``(language, gram)``, seen or not."""
+    def log_probabilities(self, grams: DataFrame, all_seen: bool = False) -> DataFrame:
+        """Add the ``log_probability`` of each distinct ``(language, gram)``.
+
+        With ``all_seen`` the lookups that only unseen grams need are saved.
+        """
+        keys = F.array("gram") if all_seen else F.array("gram", F.bitwise_not(_context()))
         lookups = (
             grams.selectExpr("language", "gram AS whole", f"explode(sequence(1, {self.order})) AS n")
             .withColumn("gram", F.expr(f"whole >> (8 * ({self.order} - n))"))
-            .withColumn("key", F.explode(F.array("gram", F.bitwise_not(_context()))))
+            .select("language", "whole", "n", F.explode(keys).alias("key"))
         )
-        found = salted_join(lookups.drop("gram"), self.terms, ["language", "n", "key"], "left")
+        found = salted_join(lookups, self.terms, ["language", "n", "key"], "left")
 
-        def term(n: int, of: str, column: str) -> Column:
-            is_wanted = f"n = {n} AND key {'>=' if of == 'gram' else '<'} 0"
-            return F.expr(f"max(if({is_wanted}, {column}, NULL))")
+        def of_gram(n: int, column: str) -> Column:
+            return F.expr(f"max(if(n = {n} AND key >= 0, {column}, NULL))")
 
         probability = F.lit(1 / _N_BYTES)
         for n in range(1, self.order + 1):
+            own = F.coalesce(of_gram(n, "own"), F.lit(0))
+            freed = F.expr(f"coalesce(max(if(n = {n}, freed, NULL)), 1)")
             # A shorter gram loses a count only if all the longer ones vanish.
             loses_count = F.lit(self.leave_one_out)
             for longer in range(n + 1, self.order + 1):
-                loses_count &= term(longer, "gram", "left_out.unseen")
-            own, freed = (
-                F.coalesce(
-                    F.when(loses_count, term(n, "gram", f"left_out.{name}")),
-                    term(n, of, "value"),
-                    F.lit(absent),
-                )
-                for name, of, absent in (("own", "gram", 0), ("freed", "context", 1))
-            )
+                loses_count &= of_gram(longer, "left_out.unseen")
+            own = F.coalesce(F.when(loses_count, of_gram(n, "left_out.own")), own)
+            freed = F.coalesce(F.when(loses_count, of_gram(n, "left_out.freed")), freed)
             probability = own + freed * probability
         return found.groupBy("language", F.col("whole").alias("gram")).agg(
             F.log(probability).alias("log_probability")
@@ -228,7 +229,7 @@ class KneserNey:
                 least_count = 1 << digits
                 break
         frequent = self.counts.where(F.col("count") >= least_count)
-        table = self.log_probabilities(frequent).toArrow()
+        table = self.log_probabilities(frequent, all_seen=True).toArrow()
         hashes = _hashes(table["language"].to_numpy(), table["gram"].to_numpy())
         ascending = np.argsort(hashes)
         return HashedGrams(
