@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from basketry.llm.frames import doc_id, readable_text
 from basketry.llm.texts import (
+    LINE_FEED,
     SPACE,
     binary_array,
     bounded_batches,
@@ -30,7 +31,6 @@ _MOST_REMEMBERED_BYTES = 1 << 25
 _PLAIN_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
 # Byte-level vocabularies write the bytes that Latin-1 cannot show as characters from U+0100 on.
 _INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def default_tokenizer_file() -> str:
@@ -38,6 +38,13 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _stands_apart(added_token: dict) -> bool:
+    """Whether an added token neither takes in white space nor looks like a plain word."""
+    text = added_token["content"]
+    takes_space = added_token["lstrip"] or added_token["rstrip"] or text.split() != [text]
+    return not (takes_space or added_token["single_word"] or text.isalpha())
+
+
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether the ids of a text are those of its words, each taken with its leading space."""
     splitter = definition["pre_tokenizer"] or {}
@@ -46,28 +53,38 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["content"].isalpha() or token["lstrip"] or token["rstrip"]
-            for token in definition["added_tokens"]
-        )
+        and all(map(_stands_apart, definition["added_tokens"]))
     )
 
 
 def _word_boundaries(data: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether it is certain that no byte-level token runs into it.
 
-    That holds for a space after visible ASCII, and after an ASCII letter for the bytes of ``ends_word``.
+    That holds for a space after a visible character, for a letter after a lone line feed, and for
+    the bytes of ``ends_word`` after a letter. Only Latin-1 characters are looked at.
     """
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    before, here = data[:-1], data[1:]
-    is_boundary = (here == SPACE) & (before > SPACE) & (before < 0x7F)
-    # Letters with accents end many words. No white space has 0xC3 as its last byte but one.
-    is_boundary[1:] |= (here[1:] == SPACE) & (data[:-2] == 0xC3)
+    # All characters that start with this byte are letters, except the signs for times and divide.
+    accented = np.flatnonzero(data == 0xC3)
+    accented = accented[data[accented + 1] | 0x20 != 0xB7]
+    is_letter[accented] = is_letter[accented + 1] = True
+    is_visible = is_letter | ((data > SPACE) & (data < 0x7F))
+
+    is_boundary = is_visible[:-1] & (data[1:] == SPACE)
+    is_boundary[1:] |= is_visible[:-2] & (data[1:-1] == LINE_FEED) & is_letter[2:]
     after_word = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~is_boundary)
-    is_boundary[after_word] = ends_word[here[after_word]]
+    is_boundary[after_word] = ends_word[data[after_word + 1]]
     return is_boundary
 
 
+def _spelled(words: pa.Array) -> list[str]:
+    """The words as a byte-level vocabulary writes them."""
+    characters = np.arange(256, dtype="<u2")
+    characters[list(_INVISIBLE_BYTES)] = 0x100 + np.arange(len(_INVISIBLE_BYTES))
+    data, offsets = bytes_of(words)
+    return np.insert(characters[data], offsets[1:], SPACE).tobytes().decode("utf-16-le").split()
+
+
 class _Encoder:
     """Asks the tokenizer once per distinct word, and assembles texts from the answers.
 
@@ -86,25 +103,25 @@ class _Encoder:
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def _ask(self, words: pa.Array) -> pa.Array:
-        model, answers = self._tokenizer.model, []
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_pylist()
-        for word, plain in zip(words.to_pylist(), is_plain):
-            if plain and self._by_word:
-                spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-                answers.append([token.id for token in model.tokenize(spelled)])
-            else:
-                answers.append(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        return pa.array(answers, self._ids.type)
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Remember the ids of new words, and return where each of them now stands."""
+        texts, tokenize = words.cast(pa.large_string()), self._tokenizer.model.tokenize
+        is_plain = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD)) & self._by_word
+        answers = [
+            self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in texts.filter(~is_plain).to_pylist()
+        ]
+        answers += [[token.id for token in tokenize(word)] for word in _spelled(words.filter(is_plain))]
+        order, n_known = np.argsort(is_plain, kind="stable"), len(self._words)
+        self._words = pa.concat_arrays([self._words, words.take(order)])
+        self._ids = pa.concat_arrays([self._ids, pa.array(answers, self._ids.type)])
+        return n_known + np.argsort(order)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._ask(new.cast(pa.large_string()))])
+        places[places < 0] = self._learn(words.filter(places < 0))
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
