@@ -38,7 +38,7 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray | f
     """The state of each element on its sequence's best path. Ties go to the lower state.
 
     ``transitions`` scores each move from one state (row) to the next (column). A single negative
-    number is the score of any change of state, and takes linear instead of quadratic time in states.
+    number is the score of any change of state, and takes time linear in the number of states.
     """
     steps = _Steps(lengths)
     best = np.ascontiguousarray(scores.take(steps.order, axis=0).T)

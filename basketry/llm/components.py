@@ -31,7 +31,8 @@ def _contract(links: DataFrame) -> list[DataFrame]:
             F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
             F.least(rank_a, rank_b).alias("rank"),
         )
-        leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
+        best_offer = F.min_by("leader", "rank").alias("leader")
+        leaders = materialize(offers.groupBy("node").agg(best_offer))
         passes.append(leaders)
         links = _followed(_followed(links, "a", leaders), "b", leaders)
 

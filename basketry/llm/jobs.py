@@ -86,7 +86,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language. A quarter of the labels is held out to test the model on."""
     docs, held_out = read(spark, data_dir), _held_out(4, 2)
-    identified = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    model = language_id.fit_languages(docs.where(~held_out))
+    identified = language_id.identify_languages(docs, model)
     return identified.select("doc_id", held_out, "lang_pred", "score")
 
 

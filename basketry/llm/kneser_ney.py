@@ -118,9 +118,11 @@ def _terms(adjusted: DataFrame) -> DataFrame:
     # A context is followed by at most 256 different bytes.
     context, count = Window.partitionBy("language", "n", _context()), F.col("count")
     total, freed = F.sum(count).over(context), F.sum(cut(count)).over(context)
+    own_without = F.try_divide(count - 1 - cut(count - 1), total - 1)
+    freed_without = F.try_divide(freed - cut(count) + cut(count - 1), total - 1)
     left_out = F.struct(
-        F.coalesce(F.try_divide(count - 1 - cut(count - 1), total - 1), F.lit(0)).alias("own"),
-        F.coalesce(F.try_divide(freed - cut(count) + cut(count - 1), total - 1), F.lit(1)).alias("freed"),
+        F.coalesce(own_without, F.lit(0)).alias("own"),
+        F.coalesce(freed_without, F.lit(1)).alias("freed"),
         (count == 1).alias("unseen"),
     )
     is_first = F.col("gram") == F.min("gram").over(context)
@@ -195,7 +197,8 @@ class KneserNey:
         """
         keys = F.array("gram") if all_seen else F.array("gram", F.bitwise_not(_context()))
         lookups = (
-            grams.selectExpr("language", "gram AS whole", f"explode(sequence(1, {self.order})) AS n")
+            grams.selectExpr("language", "gram AS whole")
+            .withColumn("n", F.expr(f"explode(sequence(1, {self.order}))"))
             .withColumn("gram", F.expr(f"whole >> (8 * ({self.order} - n))"))
             .select("language", "whole", "n", F.explode(keys).alias("key"))
         )

@@ -79,7 +79,7 @@ class _Spellings:
         self.scripts = np.maximum.reduceat(script_of[self._codes], self.offsets[:-1])
 
     def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per length, where the n-grams end and their hash buckets. Spaces occur only at the ends."""
+        """Per length, where the n-grams end and their hash buckets. None spans two words."""
         is_letter = self._codes != SPACE
         hashes, unbroken = self._codes * SCATTER, np.ones(len(is_letter), bool)
         counts = is_letter

@@ -2,7 +2,7 @@
 
 A source with weight ``w`` may not play its block ``k`` (from 0) before slot ``floor(k / w)`` and
 must have played it before slot ``ceil((k + 1) / w)``. Every slot goes to the released block with
-the earliest deadline. After any ``t`` slots, each source is then less than one block from ``w * t``.
+the earliest deadline. After any ``t`` slots, each source is less than one block from ``w * t``.
 
 Weights are whole shares of their sum, the period. The schedule repeats with that period, so one
 period is scheduled and every block finds its slot from it by arithmetic.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.frames import unpack_row, whole_row
 from basketry.scale.scratch import materialize
-from basketry.scale.skew import null_safe_join
+from basketry.scale.skew import null_safe_join, shuffle_partitions
 
 # The table of one period is broadcast. Weights are therefore stated no finer than 1 in this many.
 LONGEST_PERIOD = 1 << 16
@@ -69,7 +69,7 @@ def _one_period(shares: DataFrame, period: int) -> DataFrame:
             return F.when(_release(block, share, period) <= slot, bid)
 
         def after(winner: Column) -> Column:
-            played = F.transform(state["played"], lambda n, place: n + (place == winner).cast("int"))
+            played = F.transform(state["played"], lambda n, at: n + (at == winner).cast("int"))
             winners = F.concat(state["winners"], F.array(winner))
             return F.struct(played.alias("played"), winners.alias("winners"))
 
@@ -130,7 +130,7 @@ def interleave_sources(
     schedule = materialize(_one_period(shares, period))
     shares = F.broadcast(shares.withColumn("share", F.nullif("share", F.lit(0))))
 
-    range_bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
+    range_bits = shuffle_partitions(docs.sparkSession).bit_length() + 3
     lot = F.xxhash64(F.lit(seed), "doc_id")
     drawn = (
         docs.select(whole_row(), "source", _size(size).alias("size"), lot.alias("lot"))
@@ -140,8 +140,8 @@ def interleave_sources(
     part_sizes = materialize(drawn.groupBy("source", "part").agg(F.sum("size").alias("size")))
 
     def size_before(order: str, *group: str) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(earlier) - F.col("size")
+        ordered = Window.partitionBy(*group).orderBy(order)
+        return F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     part_starts = part_sizes.select("source", "part", size_before("part", "source").alias("start"))
     # Null-safe keys would hide from Spark that the window can reuse the shuffle of this join.
@@ -155,7 +155,8 @@ def interleave_sources(
 
     n_blocks = F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("block")
     supply = null_safe_join(shares, part_sizes.groupBy("source").agg(n_blocks), ["source"], "left")
-    run_out = _with_slot(supply.fillna({"block": 0}), schedule, period).agg(F.min("slot")).first()[0]
+    first_missing = _with_slot(supply.fillna({"block": 0}), schedule, period)
+    run_out = first_missing.agg(F.min("slot")).first()[0]
 
     block, share = F.col("block"), F.col("share")
     return unpack_row(

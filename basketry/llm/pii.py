@@ -97,7 +97,7 @@ def _word_types(vocabulary: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
 
 
 def _indicators(types: list[list[str]], columns: dict[str, int]) -> np.ndarray:
-    """One row per word type with a 1 for each known feature, and a last row of zeros for no word."""
+    """One row per word type with a 1 for each known feature, and a last row for no word."""
     matrix = np.zeros((len(types) + 1, len(columns)))
     for row, names in zip(matrix, types):
         row[[columns[name] for name in names if name in columns]] = 1
@@ -128,7 +128,8 @@ class PiiTagger:
         bounds = np.union1d(np.flatnonzero(changes(path)), words.first_word_of_line)
         tagged = path[bounds[:-1]] > 0
         firsts, ends = bounds[:-1][tagged], words.ends[bounds[1:][tagged] - 1]
-        starts, rows = words.starts[firsts], words.first_word_of_text.searchsorted(firsts, "right") - 1
+        starts = words.starts[firsts]
+        rows = words.first_word_of_text.searchsorted(firsts, side="right") - 1
         ends -= np.isin(words.data[ends - 1], list(_CLOSING_PUNCTUATION)) & (ends - 1 > starts)
         kinds = [self.tags[state] for state in path[firsts]]
         starts, ends = (words.code_points(rows, edge).tolist() for edge in (starts, ends))

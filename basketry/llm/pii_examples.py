@@ -60,13 +60,15 @@ _PERSONAL = {
 # Masks of ordinary prose, and of things that resemble personal data and are not.
 _PROSE = ["~~~", "~~~~~", "~", "~~", "~~~~~~~~", "~~~~,", "~~~~. ^~~~~", "~~~. ^~~. ^~~~,"]
 _LOOKALIKES = [
-    "9999", "99", "9.9.", "9.", "99%", "$99.99", "9,999,999", "9999-99-99", "99/99/9999", "99:99",
-    "9999-9999", "999-9999", "v9.9.9", "999.999.999.999", "999999999", "9" * 16, "(9999)", "(999)",
-    "9999 9999 9999 9999", "999 999", "+9 999", "#9999", "^9", "~~~9", "¤" * 40, "¤" * 7,
-    "^~~~ ^~~~~~", "^~~~~ ^~~~~~ ^~~~~,", "^^^", "^^ ^^-^^", "^" * 20, "^^^^!! ^^^,!!", "^" * 18 + "!!",
-    "~" * 20, "^" + "~" * 19, "~" * 18 + ".", "~~~### ~~~~$$$", "~~~&&& ~~.*** ~~~%%%", "~~~ | ~~~~ |",
-    '"~~~~"', '~~~~ = "~~~~~"', "~ = 99", "~~~~=99", "(~~~~)", "[9]", "~~~~'~", "~~~-~~~~", "@~~~~~",
-    "https://~~~~~.~~~/~~~~", "password", "the secret", "a token", "call", "phone", "key", "at", "dot",
+    *("9999", "99", "9.9.", "9.", "99%", "$99.99", "9,999,999", "(9999)", "(999)", "#9999", "[9]"),
+    *("9999-99-99", "99/99/9999", "99:99", "9999-9999", "999-9999", "v9.9.9", "+9 999", "999 999"),
+    *("999.999.999.999", "999999999", "9" * 16, "9999 9999 9999 9999"),
+    *("^9", "~~~9", "¤" * 40, "¤" * 7, "~" * 20, "^" + "~" * 19, "~" * 18 + "."),
+    *("^~~~ ^~~~~~", "^~~~~ ^~~~~~ ^~~~~,", "^^^", "^^ ^^-^^", "^" * 20),
+    *("^^^^!! ^^^,!!", "^" * 18 + "!!", "~~~### ~~~~$$$", "~~~&&& ~~.*** ~~~%%%", "~~~ | ~~~~ |"),
+    *('"~~~~"', '~~~~ = "~~~~~"', "~ = 99", "~~~~=99", "(~~~~)", "~~~~'~", "~~~-~~~~"),
+    *("@~~~~~", "https://~~~~~.~~~/~~~~"),
+    *("password", "the secret", "a token", "call", "phone", "key", "at", "dot"),
 ]
 
 

@@ -36,7 +36,8 @@ PATTERNS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
 
 
 def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """``(kind, start, end)`` of each kind's leftmost non-overlapping matches that pass its check."""
+    """``(kind, start, end)`` of each kind's leftmost non-overlapping matches that are valid."""
     for kind, (pattern, passes) in PATTERNS.items():
         if kind != "email" or "@" in text:
-            yield from ((kind, *found.span()) for found in pattern.finditer(text) if passes(found[0]))
+            matches = pattern.finditer(text)
+            yield from ((kind, *found.span()) for found in matches if passes(found[0]))

@@ -3,7 +3,7 @@
 A vector is described by its nearest pivots, in order. Close vectors see the pivots in much the same
 order. Each vector is posted to the inverted lists of its first few pivots; two vectors on a list
 are candidates if their descriptions share enough pivots; and candidates are verified by cosine.
-Pairs are never emitted. A task returns, per vector, a count of links and one vector to join up with.
+Pairs are never emitted. A task returns, per vector, a count of links and one vector to join.
 
 A crowd of copies would still need quadratically many checks. But vectors within half the threshold
 angle of one pivot, its *core*, are all linked by the triangle inequality, and are simply counted.
@@ -77,7 +77,7 @@ def _choose_pivots(vectors: DataFrame, index: PivotIndex, threshold: float) -> n
 def _described(
     vectors: DataFrame, pivots: np.ndarray, index: PivotIndex, threshold: float
 ) -> DataFrame:
-    """Add each vector's ``nearest`` pivots in order, and the pivot of its ``core`` if it has one."""
+    """Add each vector's ``nearest`` pivots in order, and that of its ``core`` if it has one."""
     depth, width = min(index.described, len(pivots)), pivots.shape[1]
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
 
@@ -93,7 +93,8 @@ def _described(
                 in_core = same_width & (cosines.max(axis=1) >= half_angle_cosine)
                 lists = pa.FixedSizeListArray.from_arrays(nearest.ravel(), depth)
                 block = block.append_column("nearest", lists.cast(pa.list_(pa.int32())))
-                yield block.append_column("core", pa.array(np.where(in_core, nearest[:, 0], _NO_CORE)))
+                cores = np.where(in_core, nearest[:, 0], _NO_CORE)
+                yield block.append_column("core", pa.array(cores))
 
     return vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, nearest array<int>, core int")
 
@@ -192,7 +193,7 @@ def _within_cores(described: DataFrame) -> DataFrame:
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
-    """Link rows of ``(vec_id, embedding)`` whose cosine, in double precision, reaches ``threshold``.
+    """Link rows of ``(vec_id, embedding)`` whose double-precision cosine reaches ``threshold``.
 
     Returns ``vec_id``, ``n_links``, the least id reachable by links as ``component_id``, and
     whether that is its own as ``kept``. No link is false; the index may miss a few.

@@ -119,9 +119,10 @@ def _measured(docs: DataFrame, model: KneserNey, broadcast_grams: int) -> DataFr
             counts = {"n_real_words": _real_words(words), **_counts(words)}
             yield pa.record_batch({**passed_on, "known": known, "grams": rare, **counts})
 
+    count_columns = ", ".join(f"{name} bigint" for name in COUNTS)
     schema = (
         "row_key struct<doc_id: bigint, content: bigint>, language bigint, known double, "
-        "grams array<bigint>, n_real_words bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
+        f"grams array<bigint>, n_real_words bigint, {count_columns}"
     )
     texts = docs.select(_row_key(), language_key(), "text")
     has_rare = F.size("grams") > 0

@@ -67,7 +67,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             bits = _majority_bits(*_shingle_hashes(Words(batch["text"]), shingle_words))
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": bits})
 
-    return docs.select(doc_id(), "text").mapInArrow(fingerprint, "doc_id bigint, fingerprint bigint")
+    texts = docs.select(doc_id(), "text")
+    return texts.mapInArrow(fingerprint, "doc_id bigint, fingerprint bigint")
 
 
 def _cells_within(prints: DataFrame, radius: int, segment_bits: int) -> DataFrame:
@@ -92,7 +93,9 @@ def _cells_within(prints: DataFrame, radius: int, segment_bits: int) -> DataFram
     return cells.distinct() if radius > 1 else cells
 
 
-def close_fingerprints(prints: DataFrame, max_distance: int = 2, segment_bits: int = 2) -> DataFrame:
+def close_fingerprints(
+    prints: DataFrame, max_distance: int = 2, segment_bits: int = 2
+) -> DataFrame:
     """The pairs ``a < b`` of distinct fingerprints within ``max_distance`` bits, some repeatedly.
 
     Shorter segments make more rows and emptier cells. With two bits, two unrelated fingerprints

@@ -39,6 +39,7 @@ from basketry.llm.texts import (
     struct_lists,
 )
 from basketry.scale.scratch import materialize
+from basketry.scale.skew import shuffle_partitions
 
 _SIGNED_DIGITS = 4
 _LONGEST_RUN = 1024
@@ -95,13 +96,14 @@ class _Runs:
         cuts = np.flatnonzero(is_cut)
         owners = offsets.searchsorted(cuts[:-1], side="right") - 1
         inside = cuts[:-1] < (offsets[:-1] + n_windows)[owners]
-        self.starts, self._lengths, self._owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
+        self.starts, ends, self._owners = cuts[:-1][inside], cuts[1:][inside], owners[inside]
+        self._lengths = ends - self.starts
         self.signatures = signatures[self.starts].view(np.int64)
 
         # A run can repeat itself only if the bytes behind its signature recur. Their hash then ties
         # with the least of those that follow, or else the run is longer than one hash reaches.
         ties = np.flatnonzero(hashes[: len(data)] == signatures[1 : len(data) + 1])
-        n_ties = ties.searchsorted(self.starts + self._lengths + reach) - ties.searchsorted(self.starts)
+        n_ties = ties.searchsorted(ends + reach) - ties.searchsorted(self.starts)
         self.may_repeat_itself = (n_ties > 0) | (self._lengths > reach)
 
     def positions(self, chosen: np.ndarray) -> pa.RecordBatch:
@@ -119,7 +121,8 @@ class _Runs:
         """:meth:`positions`, and the ``end`` and ``text`` of all that each run's windows cover."""
         runs, sizes = self.positions(chosen), self._lengths[chosen] + self._window - 1
         ends = pa.array(runs["start"].to_numpy() + sizes, pa.int32())
-        texts = binary_array(self._data[positions_in(self.starts[chosen], sizes)], offsets_of(sizes))
+        covered = positions_in(self.starts[chosen], sizes)
+        texts = binary_array(self._data[covered], offsets_of(sizes))
         return runs.append_column("end", ends).append_column("text", texts)
 
 
@@ -137,7 +140,7 @@ def _hot_signatures(docs: DataFrame, window: int, hot_runs: int) -> np.ndarray:
 
     That bounds their number. They are estimated from a thin probe, and only choose the route.
     """
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(docs.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_SIGNATURE / hot_runs)
     probe = _run_positions(docs.sample(fraction, seed=0), window, np.empty(0, np.int64))
     sizes = materialize(probe.groupBy("signature").count())
@@ -323,12 +326,14 @@ def remove_repeats(docs: DataFrame, window: int = 100, hot_runs: int = 2000) ->
     firsts = ordered.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min("doc_id").alias("doc_id"))
     flagged = ordered.join(firsts.selectExpr("doc_id", "true AS is_first"), "doc_id", "left")
     distinct = flagged.selectExpr("doc_id", "if(is_first, text, NULL) AS text")
-    runs = _with_bytes(distinct.join(_tied_runs(distinct, window, hot), "doc_id", "left"), window, hot)
+    tied = _tied_runs(distinct, window, hot)
+    runs = _with_bytes(distinct.join(tied, "doc_id", "left"), window, hot)
     listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     spans = _repeated_spans(runs, window).groupBy("doc_id").agg(listed)
     is_copy = f"is_first IS NULL AND length(text) >= {window:d}"
+    whole_text = "array(struct(0 AS start, length(text) AS end))"
     marked = flagged.join(spans, "doc_id", "left").selectExpr(
-        "doc_id", "text", f"if({is_copy}, array(struct(0 AS start, length(text) AS end)), spans) AS spans"
+        "doc_id", "text", f"if({is_copy}, {whole_text}, spans) AS spans"
     )
     # Spark keeps redundant aliases in the first side of a union, which would prevent that reuse.
     every_row = texts.where("doc_id IS NULL").unionByName(marked, allowMissingColumns=True)

@@ -111,7 +111,8 @@ class _Encoder:
             self._tokenizer.encode(text, add_special_tokens=False).ids
             for text in texts.filter(~is_plain).to_pylist()
         ]
-        answers += [[token.id for token in tokenize(word)] for word in _spelled(words.filter(is_plain))]
+        spelled = _spelled(words.filter(is_plain))
+        answers += [[token.id for token in tokenize(word)] for word in spelled]
         order, n_known = np.argsort(is_plain, kind="stable"), len(self._words)
         self._words = pa.concat_arrays([self._words, words.take(order)])
         self._ids = pa.concat_arrays([self._ids, pa.array(answers, self._ids.type)])

@@ -8,8 +8,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
-    "row", "key", "host", "count", "place", "size", "lot", "block", "slot", "share", "kept",
-    "score", "spans", "language", "fingerprint", "component_id", "start", "_slice", "a.b",
+    *("row", "key", "host", "count", "place", "size", "lot", "block", "slot", "share", "kept"),
+    *("score", "spans", "language", "fingerprint", "component_id", "start", "_slice", "a.b"),
 )
 
 ODD_TEXTS = [

@@ -23,8 +23,12 @@ def speak(lang, n_words, seed=0):
 @pytest.fixture(scope="module")
 def identify(spark):
     rows = [(n, speak(lang, 150, n), lang) for n, lang in enumerate([*SYLLABLES] * 4)]
-    model = fit_languages(frame(spark, DOCUMENTS, [*rows, (50, "unlabelled", None), (51, None, "ka")]))
-    return lambda *texts, **options: by_id(identify_languages(documents(spark, texts), model, **options))
+    model = fit_languages(
+        frame(spark, DOCUMENTS, [*rows, (50, "unlabelled", None), (51, None, "ka")])
+    )
+    return lambda *texts, **options: by_id(
+        identify_languages(documents(spark, texts), model, **options)
+    )
 
 
 def test_mixed_text_is_cut_into_spans_of_code_points(identify):
@@ -50,7 +54,7 @@ def test_the_script_settles_words_that_were_never_seen(identify):
 
 def test_only_text_without_letters_is_undetermined(identify):
     *silent, unknown_script = identify(None, "", "12 + 3 = 15 😀 ×", "λόγος")
-    assert [(row["lang_pred"], row["score"], row["spans"]) for row in silent] == [("und", 0, [])] * 3
+    assert all((row["lang_pred"], row["score"], row["spans"]) == ("und", 0, []) for row in silent)
     assert unknown_script["lang_pred"] in SYLLABLES
 
 
@@ -60,7 +64,9 @@ def test_without_labels_nothing_is_determined(spark):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    found = to_pandas(jobs.document_languages(spark, sample_dir)).merge(load(sample_dir, "documents"))
+    found = to_pandas(jobs.document_languages(spark, sample_dir)).merge(
+        load(sample_dir, "documents")
+    )
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 4 == 2 for n in found.doc_id]
     assert found.score.between(0, 1).all()
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.98

@@ -23,7 +23,14 @@ def test_a_line_is_judged_against_its_own_host(any_spark):
 
 
 def test_the_ratio_must_be_exceeded_and_counts_pages_not_lines(spark):
-    texts = ["half\nmost", "half\n most\r", "half\nmost\n\nmost", "most", "own\nown\nown\nown", None]
+    texts = [
+        "half\nmost",
+        "half\n most\r",
+        "half\nmost\n\nmost",
+        "most",
+        "own\nown\nown\nown",
+        None,
+    ]
     expected = ["half", "half", "half\n", "", "own\nown\nown\nown", None]
     assert cleaned_texts(documents(spark, texts, source=None), ratio=0.5) == expected
 

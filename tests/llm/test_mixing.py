@@ -30,7 +30,9 @@ def played_in_turn(shares, sizes):
             source: (math.floor(played[source] / weight), math.ceil((played[source] + 1) / weight))
             for source, weight in weights.items()
         }
-        _, source = min((due, name) for name, (start, due) in windows.items() if start <= len(slots))
+        _, source = min(
+            (due, name) for name, (start, due) in windows.items() if start <= len(slots)
+        )
         if played[source] == sizes[source]:
             return slots
         slots.append((source, played[source], *windows[source]))
@@ -47,7 +49,8 @@ def test_slots_are_those_of_earliest_deadline_first(any_spark, shares):
     assert len({row.slot for row in rows}) == 283
     mix = sorted((row for row in rows if row.selected), key=lambda row: row.slot)
     assert [row.slot for row in mix] == list(range(len(mix)))
-    assert [(r.source, r.block, r.release, r.deadline) for r in mix] == played_in_turn(shares, sizes)
+    blocks = [(row.source, row.block, row.release, row.deadline) for row in mix]
+    assert blocks == played_in_turn(shares, sizes)
 
     played = Counter()
     for row in mix:

@@ -82,4 +82,5 @@ def test_stages_hand_on_their_columns_untouched(spark, docs, name, stage):
 
 
 def test_every_row_is_packed(spark, docs):
-    assert ids(corpus_pipeline.pack_sequences(spark, docs, "unused").where("piece = 0")) == ids(docs)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "unused")
+    assert ids(pieces.where("piece = 0")) == ids(docs)

@@ -133,5 +133,6 @@ def test_the_sample_corpus(spark, sample_dir):
         assert set(listed) <= set(row.spans.split(","))
         for kind in PLAIN_PATTERNS:
             assert getattr(row, f"n_{kind}") == sum(span[0] == kind for span in spans)
-    assert found[found.text.str.contains("password=|AKIA|token = ")].spans.str.contains("secret").all()
+    with_secret = found[found.text.str.contains("password=|AKIA|token = ")]
+    assert with_secret.spans.str.contains("secret").all()
     assert (found[~found.text.str.contains("[0-9]|AKIA")].spans == "").all()

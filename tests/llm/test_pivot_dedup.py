@@ -36,7 +36,9 @@ def true_links(vectors):
 def test_recall_of_pairs_just_above_the_threshold_and_none_just_below(spark):
     dice = np.random.default_rng(0)
     base = unit(dice.normal(size=(4000, 64)))
-    vectors = np.vstack([base, at_cosine(base[:800], 0.9501, dice), at_cosine(base[-800:], 0.9499, dice)])
+    vectors = np.vstack(
+        [base, at_cosine(base[:800], 0.9501, dice), at_cosine(base[-800:], 0.9499, dice)]
+    )
     rows = by_id(near_duplicate_vectors(embeddings(spark, vectors)), "vec_id")
     found, true = np.array([row["n_links"] for row in rows]), true_links(vectors).sum(axis=1)
     assert (found <= true).all()
@@ -62,7 +64,8 @@ def test_links_chain_into_one_group(spark):
     angles = np.arange(8) * 0.3
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
     rows = by_id(near_duplicate_vectors(embeddings(spark, circle)), "vec_id")
-    assert [(row["n_links"], row["component_id"]) for row in rows] == [(1, 0), *[(2, 0)] * 6, (1, 0)]
+    assert [row["n_links"] for row in rows] == [1, 2, 2, 2, 2, 2, 2, 1]
+    assert {row["component_id"] for row in rows} == {0}
 
 
 def test_odd_vectors_link_with_nothing(any_spark):

@@ -43,5 +43,7 @@ def test_a_mixed_document_scores_by_the_length_of_its_good_lines(spark, examples
 
 def test_the_bounds_limit_what_is_learned_from(spark, examples):
     for bound in ({"max_docs": 0}, {"max_lines": 0}):
-        scored = score_quality(documents(spark, [junk(50, 1), None]), fit_line_crf(*examples, **bound))
+        scored = score_quality(
+            documents(spark, [junk(50, 1), None]), fit_line_crf(*examples, **bound)
+        )
         assert [row["score"] for row in by_id(scored)] == pytest.approx([0.5, 0.5])

@@ -46,7 +46,8 @@ class PlainModel:
     def discount(seen, times):
         if not (seen[times] and seen[1]):
             return times / 2
-        cut = times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
+        ratio = seen[1] / (seen[1] + 2 * seen[2])
+        cut = times - (times + 1) * ratio * seen[times + 1] / seen[times]
         return cut if 0 < cut < times else times / 2
 
     def grams(self, text):
@@ -77,7 +78,8 @@ class PlainModel:
 def test_counts_follow_their_definitions(spark):
     texts = [*ODD_TEXTS, "a|b <c> #", "p q", "r p q", "r", "go " * 60, prose(49, 1), prose(50, 1)]
     rows = by_id(judge_quality(documents(spark, texts)))
-    assert [[row[name] for name in COUNTS] for row in rows] == [plain_counts(t or "") for t in texts]
+    for row, text in zip(rows, texts, strict=True):
+        assert [row[name] for name in COUNTS] == plain_counts(text or "")
     assert [row["base_failed"] for row in rows] == [True] * (len(texts) - 1) + [False]
     assert [row["kept"] for row in rows] == [False] * (len(texts) - 1) + [True]
 
@@ -91,7 +93,9 @@ def test_the_plain_model_is_a_distribution():
 @pytest.mark.parametrize("broadcast_grams", [1_000_000, 200, 0])
 def test_perplexity_is_the_same_however_much_of_the_model_is_broadcast(spark, broadcast_grams):
     texts = {"xx": [prose(30, n) for n in range(3)], None: [prose(20, 9, ("zé", "qu", "ix"))] * 2}
-    docs = documents(spark, texts["xx"]).union(documents(spark, [None] * 5 + texts[None], lang=None))
+    docs = documents(spark, texts["xx"]).union(
+        documents(spark, [None] * 5 + texts[None], lang=None)
+    )
     judged = judge_quality(docs, QualityRules(broadcast_grams=broadcast_grams))
     actual = [math.log(row["perplexity"]) for row in by_id(judged.where("n_words > 0"))]
     expected = [PlainModel(own, 5).log_perplexity(text) for own in texts.values() for text in own]

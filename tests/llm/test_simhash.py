@@ -27,7 +27,9 @@ def distance(a, b):
 
 def test_fingerprints_follow_the_definition(any_spark):
     texts = [*ODD_TEXTS, "ÄB cD\teF  gH", "w " * 700, *(prose(n, n) for n in (3, 4, 257, 900))]
-    actual = [row["fingerprint"] % 2**64 for row in by_id(fingerprints(documents(any_spark, texts)))]
+    actual = [
+        row["fingerprint"] % 2**64 for row in by_id(fingerprints(documents(any_spark, texts)))
+    ]
     assert actual == [plain_fingerprint(text) for text in texts]
 
 

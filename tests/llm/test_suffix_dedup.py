@@ -28,7 +28,9 @@ def plainly_removed(texts, window):
 
 def tangled_texts(window):
     dice = random.Random(window)
-    passages = [prose(200, seed)[: window + extra] for seed, extra in enumerate((-1, 0, 1, 40, 300))]
+    passages = [
+        prose(200, seed)[: window + extra] for seed, extra in enumerate((-1, 0, 1, 40, 300))
+    ]
     mixed = [
         "".join(dice.choice([*passages, prose(30, dice.random()), "é", "|"]) for _ in range(4))
         for _ in range(60)
