@@ -69,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
-    common.add_argument("--overwrite", action="store_true", help="write into a folder that holds results")
+    common.add_argument("--overwrite", action="store_true", help="write into a used folder")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 

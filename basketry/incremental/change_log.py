@@ -68,7 +68,9 @@ class AppendLog:
         self.location = store.path(name)
         self.schema = StructType.fromDDL(schema)
         self.group, self._shrink = group, shrink
-        self._bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        self._bucket_bytes = int(
+            self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))
+        )
         self._written_here: set[_Span] = set()
 
     def _stored(self) -> list[_Span]:
@@ -209,7 +211,8 @@ class UpsertLog(AppendLog):
         if is_whole_table:
             rows = rows.where("_live")
         if len(spans) > 1:
-            newest = self._scan(spans[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            changed = self._scan(spans[1:]).groupBy(*self.key)
+            newest = changed.agg(F.max("_version").alias("_newest"))
             rows = salted_join(rows, newest, self.key, "left").where(
                 "_version = coalesce(_newest, _version)"
             )

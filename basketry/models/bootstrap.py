@@ -40,7 +40,8 @@ def poisson_quantiles(mean: int) -> np.ndarray:
     counts = np.arange(max(mean - reach, 0), mean + reach)
     log_odds = np.concatenate([[0], np.cumsum(np.log(mean / counts[1:]))])
     cumulative = np.cumsum(np.exp(log_odds - log_odds.max()))
-    return counts.repeat(np.diff(np.rint(cumulative / cumulative[-1] * 2**16).astype(int), prepend=0))
+    n_numbers = np.rint(cumulative / cumulative[-1] * 2**16).astype(int)
+    return counts.repeat(np.diff(n_numbers, prepend=0))
 
 
 def _resample(n_draws: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +52,8 @@ def _resample(n_draws: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         counts[:, 0] = copies
         for mean in np.unique(copies).tolist():
             counts[copies == mean, 1:] = poisson_quantiles(mean)[numbers[copies == mean]]
-        drawn, starts = counts * weight[:, None], np.flatnonzero(np.r_[True, basket[1:] != basket[:-1]])
+        drawn = counts * weight[:, None]
+        starts = np.flatnonzero(np.r_[True, basket[1:] != basket[:-1]])
         sums = [np.add.reduceat(part, starts) for part in (drawn * relative[:, None], drawn)]
         columns = [basket[starts], np.add.reduceat(copies, starts), list(np.hstack(sums))]
         yield pa.record_batch(columns, names=["basket_id", "n_rows", "sums"])

@@ -41,12 +41,9 @@ class Centres:
         """One row per cluster and one column per point."""
         places = self.positions.searchsorted(points.position).clip(max=len(self.positions) - 1)
         shared = points.share * (self.positions[places] == points.position)
-        return np.array(
-            [
-                np.bincount(points.owner, points.share**2 - 2 * shared * centre[places]) + centre @ centre
-                for centre in self.coordinates
-            ]
-        ).clip(min=0)
+        products = [np.bincount(points.owner, shared * row[places]) for row in self.coordinates]
+        own, theirs = np.bincount(points.owner, points.share**2), (self.coordinates**2).sum(axis=1)
+        return (own - 2 * np.array(products) + theirs[:, None]).clip(min=0)
 
 
 def _fit_sample(points: _Points, n_clusters: int, seed: int) -> tuple[float, Centres]:
@@ -55,8 +52,8 @@ def _fit_sample(points: _Points, n_clusters: int, seed: int) -> tuple[float, Cen
     positions, places = np.unique(points.position, return_inverse=True)
 
     def means(members: Sequence[np.ndarray]) -> Centres:
-        sums = [np.bincount(places, points.share * mask[points.owner]) / mask.sum() for mask in members]
-        return Centres(positions, np.array(sums))
+        sums = [np.bincount(places, points.share * mask[points.owner]) for mask in members]
+        return Centres(positions, np.array(sums) / np.sum(members, axis=1, keepdims=True))
 
     starts, far = [], np.ones(points.n)
     while len(starts) < n_clusters and far.sum() > 1e-12:
@@ -88,7 +85,9 @@ def _refined(points: DataFrame, centres: Centres) -> tuple[float, Centres]:
             grouped = pa.table(entries).group_by(["cluster", "position"], use_threads=False)
             yield from grouped.aggregate([("units", "sum")]).to_batches()
 
-    partial = points.select("cells").mapInArrow(add_up, "cluster long, position long, units_sum long")
+    partial = points.select("cells").mapInArrow(
+        add_up, "cluster long, position long, units_sum long"
+    )
     summed = partial.groupBy("cluster", "position").sum("units_sum").toArrow()
     (clusters, rows), (positions, columns) = (
         np.unique(summed[name], return_inverse=True) for name in ("cluster", "position")

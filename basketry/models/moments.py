@@ -158,7 +158,7 @@ def _widened(values: np.ndarray, labels: np.ndarray, union: np.ndarray) -> np.nd
 
 
 def first_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the nodes from 0 on, the first that it reaches by the links ``left`` to ``right``."""
+    """For each node, the first that it reaches by the links ``left`` to ``right``."""
     leaders = np.arange(n_nodes)
     while len(left):
         np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
@@ -241,4 +241,5 @@ def label_effects(moments: Moments, free: np.ndarray) -> np.ndarray:
     Needs the terms ``share``, ``logs`` (share times log price) and ``within`` (share of the unit).
     """
     pull = moments.between("logs", "within") - moments.between("within", "logs")
-    return solve_balance(moments, ("share", "within"), moments.between("within", "share"), pull, free)
+    ties = moments.between("within", "share")
+    return solve_balance(moments, ("share", "within"), ties, pull, free)

@@ -28,9 +28,11 @@ def _log_tornqvist(moments: Moments, months: np.ndarray) -> np.ndarray:
     def summed(earlier: str, later: str) -> np.ndarray:
         return moments.between(earlier, later, chosen)
 
+    by_earlier = summed("spending", "log") - summed("weighted", "sold")
+    by_later = summed("sold", "weighted") - summed("log", "spending")
     with np.errstate(invalid="ignore"):
-        by_earlier = (summed("spending", "log") - summed("weighted", "sold")) / summed("spending", "sold")
-        by_later = (summed("sold", "weighted") - summed("log", "spending")) / summed("sold", "spending")
+        by_earlier /= summed("spending", "sold")
+        by_later /= summed("sold", "spending")
     return np.where(chosen, 0, (by_earlier + by_later) / 2)
 
 
@@ -69,8 +71,8 @@ def geks_drift(quotes: DataFrame) -> DataFrame:
 
 def _trade_terms(unit_total, spending: np.ndarray, quantity: np.ndarray) -> dict:
     share = quantity / unit_total(quantity)
-    logs = share * np.log(spending / quantity)
-    return {"n": np.ones(len(share)), "spending": spending, "share": share, "within": share, "logs": logs}
+    logs, ones = share * np.log(spending / quantity), np.ones(len(share))
+    return {"n": ones, "spending": spending, "share": share, "within": share, "logs": logs}
 
 
 _TRADE = Design(_trade_terms, [("share", "within"), ("logs", "within"), ("share", "spending")])
@@ -82,7 +84,8 @@ def _geary_khamis(moments: Moments) -> list[np.ndarray]:
     free = linked != np.arange(len(linked))
     estimate = np.exp(-label_effects(moments, free))
     spent_elsewhere = moments.between("spending", "share")
-    excess = moments.between("share", "spending", estimate[:, None])[:, 0] - spent_elsewhere * estimate
+    valued_elsewhere = moments.between("share", "spending", estimate[:, None])[:, 0]
+    excess = valued_elsewhere - spent_elsewhere * estimate
     inverse = estimate + solve_balance(
         moments, ("share", "spending"), spent_elsewhere, excess, free, scale=estimate
     )

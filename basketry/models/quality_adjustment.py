@@ -60,7 +60,10 @@ def _replacements(histories: DataFrame, generations: DataFrame, quality: DataFra
     described = materialize(salted_join(histories, quality, ["item"], "left"))
     leaving = described.where("leaves").withColumn("year", F.col("year") + 1)
     on_sale = described.selectExpr(
-        *BASKET, "item AS successor", "year", "struct(price, prev_price, category, log_quality) AS new"
+        *BASKET,
+        "item AS successor",
+        "year",
+        "struct(price, prev_price, category, log_quality) AS new",
     )
     candidates = salted_join(
         salted_join(leaving, generations, ["item"]), on_sale, [*BASKET, "successor", "year"]

@@ -46,7 +46,7 @@ def rake(
     )
     # Without this common factor, the factors would shrink or grow towards the limits of a double.
     to_households = used.agg(F.sum("start") / F.sum("target")).first()[0] or 1.0
-    wanted = F.max("official_weight") * to_households / F.expr("sum(households * share / basket_sum)")
+    wanted = to_households * F.expr("max(official_weight) / sum(households * share / basket_sum)")
     factors = targets.selectExpr("category", "1D AS factor")
     with cached(cluster_groups(cells, BASKET)) as by_basket:
         for _ in range(n_passes):

@@ -96,7 +96,9 @@ def _hedonic(base: int, moments: Moments) -> list[np.ndarray]:
 
     on_years = np.array([by_year("one", term) for term in pooled])
     diagonal, free = within_year("one", "one"), np.ones(len(years), bool)
-    explained = np.array([solve_balance(moments, ("one", "one"), diagonal, y, free) for y in on_years])
+    explained = np.array(
+        [solve_balance(moments, ("one", "one"), diagonal, y, free) for y in on_years]
+    )
     crossed = np.array([[by_year(left, right).sum() for right in pooled] for left in pooled[:-1]])
     normal = crossed - on_years[:-1] @ explained.T
     slopes = np.linalg.solve(normal[:, :-1] + RIDGE * np.eye(2), normal[:, -1])

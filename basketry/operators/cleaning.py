@@ -19,7 +19,7 @@ def _plain_price(cell: Column) -> Column:
 
 
 def _with_cleaned_text(lines: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Add ``cleaned_text`` and ``n_unreadable``, both null but on basket lines of the right shape."""
+    """Add ``cleaned_text`` and ``n_unreadable``, null but on basket lines of the right shape."""
     layout, n_years = basket_layout(years), len(years)
     text = without_carriage_return(F.col("line_text"))
     is_plain = F.when(layout.is_data_line(), F.col("line_text").rlike(layout.plain_line_pattern()))
@@ -53,7 +53,8 @@ def clean_price_lines(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFra
         "line_text", F.coalesce("cleaned_text", "line_text")
     )
     typed = typed_rows(cleaned, layout, keep=[*lines.columns, "n_unreadable"])
-    return typed.select(*lines.columns, "item", *(f"price_{year}" for year in years), "n_unreadable")
+    prices = (f"price_{year}" for year in years)
+    return typed.select(*lines.columns, "item", *prices, "n_unreadable")
 
 
 def with_clean_prices(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:

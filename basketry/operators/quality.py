@@ -62,7 +62,8 @@ def _link_spoilers(wide: DataFrame, years: Sequence[int], by: Sequence[str]) ->
     """In each of these years whose link is not positive, the items whose terms are not."""
 
     def total_if_spoilt(year: int) -> dict[str, str]:
-        return {f"total_{year}": f"if({laspeyres(year, year - 1)} <= 0, sum(weight_{year - 1}), NULL)"}
+        link = laspeyres(year, year - 1)
+        return {f"total_{year}": f"if({link} <= 0, sum(weight_{year - 1}), NULL)"}
 
     def term(year: int) -> dict[str, str]:
         relative = f"try_divide(price_{year}, price_{year - 1})"

@@ -57,7 +57,10 @@ def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store, lines = TableStore(spark, output_dir), read_table(spark, data_dir, "delivery_lines")
     outcome = materialize(clean_price_lines(spread_evenly(lines)))
     store.replace("set_aside_lines", outcome.where("n_unreadable IS NULL").select(*lines.columns))
-    cleaned, layout = outcome.where("n_unreadable IS NOT NULL"), deliveries.basket_layout().as_text()
+    cleaned = outcome.where("n_unreadable IS NOT NULL")
+    layout = deliveries.basket_layout().as_text()
     cells = deliveries.typed_rows(cleaned, layout, keep=["delivery_id", "line_no"])
-    export_csv_per_group(cells, store.path("exports/cleaned"), "delivery_id", "line_no", layout.names)
+    export_csv_per_group(
+        cells, store.path("exports/cleaned"), "delivery_id", "line_no", layout.names
+    )
     return cleaned.drop("file_kind", "line_text")

@@ -51,7 +51,9 @@ def monthly_validation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often monthly prices change, by how much and how long they last, by category and year."""
-    return stickiness.price_stickiness(*read_tables(spark, data_dir, "price_quotes", "item_catalog"))
+    return stickiness.price_stickiness(
+        *read_tables(spark, data_dir, "price_quotes", "item_catalog")
+    )
 
 
 def real_spending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry import files
 from basketry.defaults import BASE_YEAR, DELIVERY, YEARS
@@ -168,7 +167,9 @@ class Refresh:
         run_together(self.spark, *(partial(export, name) for name in RESULT_TABLES))
 
 
-def stored_lines_settings(spark: SparkSession, data_dir: str, output_dir: str | None) -> RefreshSettings:
+def stored_lines_settings(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> RefreshSettings:
     """Settings for the stored delivery lines, in a namespace that belongs to the output folder."""
     location = TableStore(spark, output_dir).location
     lines = table_path(data_dir, "delivery_lines")
@@ -184,7 +185,8 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def cleaned_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh after cleaning the prices, so that a currency symbol no longer refuses a delivery."""
-    refresh = Refresh(spark, replace(stored_lines_settings(spark, data_dir, output_dir), clean_prices=True))
+    settings = stored_lines_settings(spark, data_dir, output_dir)
+    refresh = Refresh(spark, replace(settings, clean_prices=True))
     refresh.run()
     return refresh.exported("comparison")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.defaults import DELIVERY
+from basketry.functions.years import named
 from basketry.operators.delivery_index import release_checks
 from basketry.plans.refresh import RESULT_TABLES, Refresh, stored_lines_settings
 from basketry.scale.scratch import materialize_counting
@@ -26,13 +27,15 @@ def verified_rows(expected: DataFrame, location: str) -> DataFrame:
     sides = copy.withColumn("side", F.lit(1)).union(expected.withColumn("side", F.lit(-1)))
     counted, n_differing = materialize_counting(
         sides.groupBy(*expected.columns)
-        .agg(F.count_if(F.col("side") > 0).alias("on_site"), F.sum("side").alias("surplus"))
+        .agg(*named(on_site="count_if(side > 0)", surplus="sum(side)"))
         .groupBy(*DELIVERY)
-        .agg(F.sum("on_site").alias("site_rows"), F.bool_or(F.col("surplus") != 0).alias("differs")),
+        .agg(*named(site_rows="sum(on_site)", differs="bool_or(surplus <> 0)")),
         F.col("differs"),
     )
     if n_differing:
-        raise SiteMismatch(f"{location} differs from the stored results in {n_differing} deliveries")
+        raise SiteMismatch(
+            f"{location} differs from the stored results in {n_differing} deliveries"
+        )
     return counted.drop("differs")
 
 
@@ -43,7 +46,9 @@ def release(refresh: Refresh, store: TableStore) -> DataFrame:
     """
     tables, settings = refresh.tables, refresh.settings
     inputs = (tables.read(name) for name in ("basket", "comparison", "refused"))
-    verdicts = store.replace("verdicts", release_checks(*inputs, settings.years, settings.base_year))
+    verdicts = store.replace(
+        "verdicts", release_checks(*inputs, settings.years, settings.base_year)
+    )
     reasons = verdicts.select(*DELIVERY, "status", F.explode("reasons").alias("reason"))
     store.replace("withheld", reasons)
     released = verdicts.where("status = 'released'").select(*DELIVERY)

@@ -24,7 +24,9 @@ __all__ = [
 ]
 
 
-def _store_for(spark: SparkSession, data_dir: str, output_dir: str | None, *inputs: str) -> TableStore:
+def _store_for(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *inputs: str
+) -> TableStore:
     store = TableStore(spark, output_dir)
     claim(store, [table_path(data_dir, name) for name in inputs])
     return store

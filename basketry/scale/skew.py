@@ -51,8 +51,8 @@ def _split_bytes(spark: SparkSession) -> int:
 def most_splits(scan: DataFrame) -> int:
     """An upper bound on the pieces that a scan cuts its files into."""
     spark = scan.sparkSession
-    full_splits = max(input_bytes(scan) // _split_bytes(spark), spark.sparkContext.defaultParallelism)
-    return len(scan._jdf.inputFiles()) + full_splits
+    full_splits = input_bytes(scan) // _split_bytes(spark)
+    return len(scan._jdf.inputFiles()) + max(full_splits, spark.sparkContext.defaultParallelism)
 
 
 def spread_evenly(rows: DataFrame) -> DataFrame:

@@ -32,14 +32,17 @@ def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) ->
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(location)
 
 
-def export_csv_per_group(rows: DataFrame, location: str, group: str, order: str, cells: Sequence[str]) -> None:
+def export_csv_per_group(
+    rows: DataFrame, location: str, group: str, order: str, cells: Sequence[str]
+) -> None:
     """Like :func:`export_csv`, with the ``cells`` of each group in a subfolder ``GROUP=VALUE``.
 
     A large group is cut into several files, each with a header, that ascend by ``order``.
     """
     files.check_replaceable(rows.sparkSession, location)
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, order)
-    writer = ranged.sortWithinPartitions(group, order).select(group, *cells).write.partitionBy(group)
+    in_order = ranged.sortWithinPartitions(group, order)
+    writer = in_order.select(group, *cells).write.partitionBy(group)
     writer.options(**CSV_OPTIONS, partitionOverwriteMode="static").csv(location, mode="overwrite")
 
 
@@ -68,9 +71,10 @@ def _numbered(scan: DataFrame, name: str, restart_per_file: bool) -> DataFrame:
     if most_splits(scan) <= _MOST_BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
     number = F.when(F.expr("_count BETWEEN _first AND _last"), F.expr("_count + _shift")).otherwise(
-        F.raise_error(F.concat("file_path", F.lit(" changed, or was split anew, while it was read")))
+        F.raise_error(F.concat("file_path", F.lit(" changed or was split anew while being read")))
     )
-    return rows.join(shifts, "_split", "left").select(*scan.columns, "file_path", number.alias(name))
+    shifted = rows.join(shifts, "_split", "left")
+    return shifted.select(*scan.columns, "file_path", number.alias(name))
 
 
 def read_lines(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:

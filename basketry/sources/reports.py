@@ -52,7 +52,9 @@ def highest_editions(headers: DataFrame) -> DataFrame:
     return top_rows(headers, REPORT, [F.desc("edition")], 1).drop("place")
 
 
-def read_cells(lines: DataFrame, headers: DataFrame, file: Sequence[str] = REPORT_FILE) -> DataFrame:
+def read_cells(
+    lines: DataFrame, headers: DataFrame, file: Sequence[str] = REPORT_FILE
+) -> DataFrame:
     """Trimmed text of the known columns, for each data line of the files in ``headers``.
 
     Columns that the caller has added to ``headers`` are passed on to the file's lines.
@@ -74,7 +76,9 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({column: parse_decimal(F.col(column)) for column in columns})
 
 
-def read_levels(lines: DataFrame, headers: DataFrame, file: Sequence[str] = REPORT_FILE) -> DataFrame:
+def read_levels(
+    lines: DataFrame, headers: DataFrame, file: Sequence[str] = REPORT_FILE
+) -> DataFrame:
     """Like :func:`read_cells`, with the year and the levels as numbers."""
     cells = read_cells(lines, headers, file)
     return coerce_numeric(cells, LEVELS).withColumn("year", parse_integer(F.col("year")))

@@ -1,13 +1,11 @@
 """Backfilling a streaming job from a stored table."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry import files
-from basketry.scale.skew import input_bytes
 from basketry.sources.store import TableStore
 from basketry.streaming.job import StreamJob
 
@@ -39,7 +37,8 @@ def replay(
     if not files.finished_folders(spark, staged):
         position = F.expr(f"coalesce(double({arrival}), 0)")
         first, last = (end or 0.0 for end in table.agg(F.min(position), F.max(position)).first())
-        span = F.least(F.floor((position - first) * n_runs / (last - first or 1)), F.lit(n_runs - 1))
+        progress = (position - first) / (last - first or 1)
+        span = F.least(F.floor(progress * n_runs), F.lit(n_runs - 1))
         table.withColumn("span", span).write.parquet(staged, mode="overwrite", partitionBy="span")
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
 

@@ -149,7 +149,9 @@ def test_parities_of_thousands_of_areas_that_share_a_staple(spark, tmp_path):
 def test_a_basket_with_thousands_of_years_and_months(any_spark, tmp_path):
     periods = np.arange(5001)
     levels = 1 + periods % 7 / 10
-    sold = [(item, n, cost * levels[n]) for n in periods.tolist() for item, cost in [("a", 1), ("b", 3)]]
+    sold = [
+        (item, n, cost * levels[n]) for n in periods.tolist() for item, cost in [("a", 1), ("b", 3)]
+    ]
     moments = [datetime.datetime(2020 + n // 12, 1 + n % 12, 1) for n in periods]
     data_dir = write_tables(
         tmp_path,

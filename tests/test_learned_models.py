@@ -171,7 +171,10 @@ def test_clusters_over_many_thousand_categories(spark, tmp_path):
     rows = [
         {"basket_id": basket, "category": category, "weight_2025": weight}
         for basket in range(5000)
-        for category, weight in [(f"staple {basket % 5}", 6.0), *((f"{basket}.{n}", 1.0) for n in range(4))]
+        for category, weight in [
+            (f"staple {basket % 5}", 6.0),
+            *((f"{basket}.{n}", 1.0) for n in range(4)),
+        ]
     ]
     tree = [(category, None, None) for category in {row["category"] for row in rows}]
     data_dir = write_tables(tmp_path, basket_wide=rows, category_tree=tree)

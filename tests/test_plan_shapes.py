@@ -111,5 +111,7 @@ def test_cleaning_prices_is_one_scan(spark, awkward_dir):
 
 def test_a_lopsided_scan_is_spread_before_parsing(spark):
     lopsided = spark.range(0, 700_000, 1, 1).union(spark.range(0, 300_000, 1, 7))
-    sizes = [n for _, n in spread_evenly(lopsided).groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [
+        n for _, n in spread_evenly(lopsided).groupBy(F.spark_partition_id()).count().collect()
+    ]
     assert max(sizes) < 1.01 * min(sizes)

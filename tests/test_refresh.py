@@ -92,7 +92,9 @@ def test_only_deliveries_that_pass_the_checks_reach_the_site(spark, settings, tm
 
     deliver(settings, 1, basket=BASKET)
     deliver(settings, 2, basket=BASKET.replace("2,2,3", "2,2,-3"), official=OFFICIAL)
-    deliver(settings, 3, basket=BASKET.replace("121", ""), official=OFFICIAL.replace(",1,", ",100,"))
+    deliver(
+        settings, 3, basket=BASKET.replace("121", ""), official=OFFICIAL.replace(",1,", ",100,")
+    )
     refresh, store = Refresh(spark, settings), TableStore(spark, f"{tmp_path}/release")
     verdicts = [
         (1, "refused", None, None, None, 0),

@@ -62,7 +62,9 @@ def test_the_loader_reads_the_cleaned_export(spark, tmp_path):
     loading.clean_prices(spark, write_tables(tmp_path, delivery_lines=lines), f"{tmp_path}/out")
 
     large, small = (f"{tmp_path}/out/exports/cleaned/delivery_id={number}" for number in (7, 8))
-    expected = [(f"item, {n}", "food", 1000.5 + n, None, 3, 4, 5, 6, *[1] * 5, None) for n in range(300)]
+    expected = [
+        (f"item, {n}", "food", 1000.5 + n, None, 3, 4, 5, 6, *[1] * 5, None) for n in range(300)
+    ]
     assert_rows(read_basket_csv(spark, large), expected)
     assert_rows(read_basket_csv(spark, small), [("rent", None, 9, *[1] * 11)])
     assert len(list(Path(large).glob("*.csv"))) > 1
@@ -71,7 +73,9 @@ def test_the_loader_reads_the_cleaned_export(spark, tmp_path):
 
 
 def test_the_loader_reads_each_baskets_wide_export(spark, sample_dir, tmp_path):
-    wide = to_pandas(panels.panel_to_wide(spark, sample_dir, str(tmp_path))).fillna({"category": ""})
+    wide = to_pandas(panels.panel_to_wide(spark, sample_dir, str(tmp_path))).fillna(
+        {"category": ""}
+    )
     folders = {folder.name for folder in (tmp_path / "exports/wide").glob("basket_id=*")}
     assert folders == {f"basket_id={basket}" for basket in wide.basket_id}
     largest = wide.basket_id.mode()[0]

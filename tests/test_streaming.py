@@ -139,7 +139,9 @@ def test_the_thirtieth_batch_reads_no_more_than_the_first_few(spark, tmp_path):
     assert len(list(tmp_path.glob("newest_quotes/version-*"))) <= 2 * MOST_FOLDERS
 
 
-def test_a_backfill_can_be_repeated_but_not_fed_other_input(spark, awkward_dir, sample_dir, tmp_path):
+def test_a_backfill_can_be_repeated_but_not_fed_other_input(
+    spark, awkward_dir, sample_dir, tmp_path
+):
     first = streams.stream_live_index(spark, awkward_dir, str(tmp_path)).toArrow()
     assert_same_table(streams.stream_live_index(spark, awkward_dir, str(tmp_path)).toArrow(), first)
     with pytest.raises(FileExistsError, match="other input"):

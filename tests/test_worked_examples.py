@@ -103,7 +103,9 @@ def test_a_spell_needs_two_changes_and_no_missing_month(spark, tmp_path):
         *(("a", (2020, month, 20), price, None) for month, price in prices.items()),
         ("a", (2020, 3, 5), 99.0, None),
     )
-    result = quotes.price_stickiness(spark, write_tables(tmp_path, price_quotes=sold, item_catalog=[]))
+    result = quotes.price_stickiness(
+        spark, write_tables(tmp_path, price_quotes=sold, item_catalog=[])
+    )
     assert_rows(result, [(None, 2020, 5, 3, 2, 1, 0.6, 4 * log(2) / 3, 3, 3)])
 
 
@@ -122,7 +124,9 @@ def test_trimming_cuts_rows_on_the_boundary_in_part(spark, tmp_path):
 
 def test_turnover_compares_only_adjacent_years(spark, tmp_path):
     weights = [("a", 2020, 1), ("b", 2020, 1), ("b", 2021, 1), ("c", 2021, 2), ("d", 2021, 1)]
-    panel = [(1, item, None, year, None, weight) for item, year, weight in [*weights, ("b", 2023, 1)]]
+    panel = [
+        (1, item, None, year, None, weight) for item, year, weight in [*weights, ("b", 2023, 1)]
+    ]
     result = quality.basket_turnover(spark, write_tables(tmp_path, basket_panel=panel))
     assert_rows(result, [(1, 2021, 2, 1, 1, (0.5 + 0.25 + 0.5 + 0.25) / 2)])
 
@@ -144,7 +148,14 @@ def test_a_cohorts_tilt_counts_its_baskets_equally(spark, tmp_path):
 
 
 def test_drivers_rank_by_absolute_contribution_and_then_by_name(spark, tmp_path):
-    moves = {"a": (1, 1.5), "B": (1, 0.5), "c": (2, 2.0), "d": (1, 1.1), "e": (1, 1.0), "f": (1, 1.2)}
+    moves = {
+        "a": (1, 1.5),
+        "B": (1, 0.5),
+        "c": (2, 2.0),
+        "d": (1, 1.1),
+        "e": (1, 1.0),
+        "f": (1, 1.2),
+    }
     rows = wide_rows(
         "item price_2020 weight_2020 price_2021",
         *((1, item, 1.0, *move) for item, move in {**moves, None: (3, 9.0)}.items()),
@@ -169,7 +180,11 @@ def test_raking_meets_the_margins_and_keeps_the_odds_ratio(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         basket_wide=wide_rows(
-            "category weight_2025", (1, "rent", 3.0), (1, "food", 1.0), (2, "rent", 5.0), (2, "food", 5.0)
+            "category weight_2025",
+            (1, "rent", 3.0),
+            (1, "food", 1.0),
+            (2, "rent", 5.0),
+            (2, "food", 5.0),
         ),
         baskets=[{"basket_id": basket, "households": 10} for basket in (1, 2)],
         category_tree=[("rent", None, 2.0), ("food", None, 2.0)],
@@ -215,10 +230,13 @@ def test_the_base_of_an_official_series_changes_no_rebased_gap(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         basket_wide=wide_rows(
-            "item weight_2020 price_2020 price_2021", *((n, *item) for n in (1, 100) for item in items)
+            "item weight_2020 price_2020 price_2021",
+            *((n, *item) for n in (1, 100) for item in items),
         ),
         baskets=[{"basket_id": n, "series_id": n} for n in (1, 100)],
-        official_yearly=[(n, y, n * level) for n in (1, 100) for y, level in [(2020, 1), (2021, 1.1)]],
+        official_yearly=[
+            (n, y, n * level) for n in (1, 100) for y, level in [(2020, 1), (2021, 1.1)]
+        ],
     )
     result = validation.rebased_comparison(spark, data_dir).where("year = 2021")
     assert_rows(result, [(n, 2021, 1.2, 0.6, 1.1, 0.1, -0.5, 0.5, n) for n in (1, 100)])
