@@ -107,7 +107,7 @@ def interleave_sources(
     block_size: int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each document's ``block``, its ``release``, ``deadline`` and ``slot``, and ``selected``.
+    """Add each document's target ``weight``, ``block, release, deadline, slot`` and ``selected``.
 
     ``shares (source, share)`` holds whole weights, and its null source stands for all that it does
     not list. Each source is shuffled by ``seed`` and cut into blocks of ``block_size`` documents,
@@ -161,6 +161,7 @@ def interleave_sources(
     block, share = F.col("block"), F.col("share")
     return unpack_row(
         _with_slot(null_safe_join(blocks, shares, ["source"], "left"), schedule, period),
+        weight=share / period,
         block=block,
         release=_release(block, share, period),
         deadline=_deadline(block, share, period),

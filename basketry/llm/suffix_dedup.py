@@ -230,7 +230,7 @@ def _tied_runs(docs: DataFrame, window: int, hot: np.ndarray) -> DataFrame:
 
 
 def _sorted_in_place(hot_runs: list[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Reduce runs to their first windows, and to spans without ``text`` that are known to repeat."""
+    """Reduce runs to their first windows, and to spans without ``text`` that repeat."""
     if any(map(len, hot_runs)):
         order = [(name, "ascending") for name in ("signature", "doc_id", "start")]
         outcome = _SortedRuns(pa.concat_batches(hot_runs).sort_by(order), window)

@@ -47,6 +47,7 @@ def test_slots_are_those_of_earliest_deadline_first(any_spark, shares):
     rows = interleave_sources(corpus(any_spark, sizes), share_table(any_spark, shares)).collect()
     assert sorted(row.doc_id for row in rows) == list(range(283))
     assert len({row.slot for row in rows}) == 283
+    assert all(row.weight == shares[row.source] / sum(shares.values()) for row in rows)
     mix = sorted((row for row in rows if row.selected), key=lambda row: row.slot)
     assert [row.slot for row in mix] == list(range(len(mix)))
     blocks = [(row.source, row.block, row.release, row.deadline) for row in mix]
