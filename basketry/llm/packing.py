@@ -95,7 +95,7 @@ def most_pieces(docs: DataFrame, capacity: int = 1024) -> tuple[int, int]:
 
 
 def pack_pieces(
-    pieces: DataFrame, expected: tuple[int, int], capacity: int = 1024, pool_size: int = 32_768
+    pieces: DataFrame, expected: tuple[int, int], capacity: int = 1024, pool_size: int = 8192
 ) -> DataFrame:
     """Add the ``sequence_id`` of each piece and its ``offset`` there, gapless from 0.
 
