@@ -27,7 +27,7 @@ from basketry.scale.skew import salted_join
 # Pads the start of a text. Valid UTF-8 never holds this byte.
 _START = 0xFF
 _N_BYTES = 256
-_MOST_PENDING_ROWS = 1 << 21
+_MOST_PENDING_ROWS = 1 << 20
 _GRAM = ["language", "gram"]
 
 
@@ -56,7 +56,7 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in bounded_batches(batches, 1 << 22):
+        for batch in bounded_batches(batches):
             languages = batch["language"].to_numpy()
             for language in np.unique(languages):
                 grams, _ = _grams(batch["text"].filter(languages == language), order)
@@ -64,8 +64,9 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
                 keys = np.full(len(grams), language)
                 parts.append(pa.table({"language": keys, "gram": grams, "count": counts}))
             if sum(map(len, parts)) > _MOST_PENDING_ROWS:
-                yield from combined(parts).to_batches()
-                parts = []
+                parts = [combined(parts)]
+                if len(parts[0]) > _MOST_PENDING_ROWS // 2:
+                    yield from parts.pop().to_batches()
         if parts:
             yield from combined(parts).to_batches()
 

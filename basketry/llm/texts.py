@@ -23,6 +23,8 @@ def bounded_batches(
         firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // max_bytes))
         for first, end in pairwise([*firsts.tolist(), batch.num_rows]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and would keep what this kernel freed from the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
