@@ -9,7 +9,7 @@ def test_ancestors_of_a_deep_branch_that_ends_in_a_loop(spark):
     parents = {level: level + 1 for level in range(depth)} | {depth: loop_start}
     tree = frame(spark, "category_tree", [(str(own), str(up)) for own, up in parents.items()])
     expected = [
-        (str(own), str(above))
+        (str(own), str(above), above - own + (depth + 1 - loop_start if above < own else 0))
         for own in parents
         for above in range(min(own, loop_start), depth + 1)
     ]

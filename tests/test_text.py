@@ -89,7 +89,9 @@ def test_cleaning_rewrites_prices_only_and_its_output_loads(spark):
     years = [2020, 2021]
     texts = ["header", '"a, ""b""", c ,"$1,200.50",n/a,"1", 2\r', "a;b;1;2;3;4", "", "a,,1,,3,4"]
     lines = frame(spark, "delivery_lines", [(1, "basket", n, t) for n, t in enumerate(texts, 1)])
-    cleaned, set_aside = clean_price_lines(lines, years)
+    outcome = clean_price_lines(lines, years)
+    cleaned = outcome.where("n_unreadable IS NOT NULL")
+    set_aside = outcome.where("n_unreadable IS NULL").select(*lines.columns)
     assert_rows(
         cleaned.drop("delivery_id", "file_kind"),
         [
