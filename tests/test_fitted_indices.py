@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from basketry.models import moments
 from basketry.models.quality_adjustment import quality_adjusted_index
 from basketry.models.raking import rake
 from basketry.plans import estimates
@@ -167,6 +168,23 @@ def test_a_basket_with_thousands_of_years_and_months(any_spark, tmp_path):
         np.testing.assert_allclose(found, levels, rtol=1e-9)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        estimates.time_product_index,
+        estimates.hedonic_index,
+        estimates.area_price_parities,
+        estimates.chain_drift_geks,
+    ],
+)
+def test_loose_cells_give_the_same_fit_as_matrices(
+    spark, splitting_spark, sample_dir, monkeypatch, job
+):
+    from_matrices = to_pandas(job(spark, sample_dir))
+    monkeypatch.setattr(moments, "FEW_LABELS", 0)
+    assert_fits(job(splitting_spark, sample_dir), from_matrices)
+
+
 def test_raking_a_classification_of_many_thousand_categories(spark):
     names = [f"category {number}" for number in range(20_001)]
     wide = [{"basket_id": 1, "category": name, "weight_2025": 1.0} for name in names]

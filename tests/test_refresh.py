@@ -177,6 +177,8 @@ def test_refresh_command(spark, settings, capsys):
     assert_rows(spark.table(f"{settings.namespace}.comparison"), COMPARISON)
     assert main(command) == 1
     assert "overwrite" in capsys.readouterr().err
+    assert main([*command, "--overwrite", "--release"]) == 0
+    assert any(Path(settings.output_dir, "release/site/comparison").glob("*.csv"))
 
 
 def test_list_and_run_commands(spark, awkward_dir, tmp_path, capsys):
