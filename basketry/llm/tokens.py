@@ -66,7 +66,7 @@ def _word_boundaries(data: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     # All characters that start with this byte are letters, except the signs for times and divide.
     accented = np.flatnonzero(data == 0xC3)
-    accented = accented[data[accented + 1] | 0x20 != 0xB7]
+    accented = accented[(data[accented + 1] | 0x20) != 0xB7]
     is_letter[accented] = is_letter[accented + 1] = True
     is_visible = is_letter | ((data > SPACE) & (data < 0x7F))
 
