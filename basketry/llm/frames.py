@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.scale.skew import cluster_groups
+
 
 def whole_row() -> Column:
     """All columns as one struct ``row``, where no name can clash with a working column."""
@@ -28,7 +30,10 @@ def readable_text() -> Column:
 
 
 def one_row_per_id(rows: DataFrame, key: str, preferred: str) -> DataFrame:
-    """Of the rows that share a non-null ``key``, the one that is greatest in ``preferred``."""
+    """Of the rows that share a non-null ``key``, the one that is greatest in ``preferred``.
+
+    If an id is hot, every task picks among its own rows first, so that the copies never meet.
+    """
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(preferred)))
-    clustered = rows.where(F.col(key).isNotNull()).repartition(key)
+    clustered = cluster_groups(rows.where(F.col(key).isNotNull()), [key])
     return clustered.withColumn("place", place).where("place = 1").drop("place")
