@@ -30,8 +30,8 @@ from basketry.scale.skew import salted_join
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _BINS_PER_LOG_UNIT = 1000
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_RANGE = 1.349
+# From the median of a normal distribution to either quartile, in standard deviations.
+_QUARTILE_DISTANCE = 0.6745
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ class QualityRules:
     The band of a language lies around the median log perplexity of its documents that pass the
     counts. It reaches ``spreads_below`` and ``spreads_above`` robust standard deviations. They are
     relative and at least ``least_spread``, so a small or uniform language rejects only outliers.
+    Each side has its own, as copies are cheap to predict and must not loosen the upper limit.
     ``broadcast_grams`` bounds the part of the model that tasks hold in memory. Rarer n-grams are
     looked up by a join, so it changes the plan and not the result.
     """
@@ -143,7 +144,10 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     low, median, high = (
         F.min(F.when(F.col("reached") >= share, F.col("level"))) for share in (0.25, 0.5, 0.75)
     )
-    spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(rules.least_spread))
+    lower_spread, upper_spread = (
+        F.greatest(distance / _QUARTILE_DISTANCE, F.lit(rules.least_spread))
+        for distance in (median - low, high - median)
+    )
     return (
         measured.where("log_perplexity > 0")
         .groupBy("language", level.alias("level"))
@@ -151,8 +155,8 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         .withColumn("reached", reached)
         .groupBy("language")
         .agg(
-            F.exp(median - rules.spreads_below * spread).alias("lowest"),
-            F.exp(median + rules.spreads_above * spread).alias("highest"),
+            F.exp(median - rules.spreads_below * lower_spread).alias("lowest"),
+            F.exp(median + rules.spreads_above * upper_spread).alias("highest"),
         )
     )
 

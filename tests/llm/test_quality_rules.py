@@ -122,6 +122,15 @@ def test_both_ends_of_the_band_reject(spark):
     assert all(row["kept"] for row in rest)
 
 
+def test_a_crowd_of_copies_does_not_let_gibberish_in(spark):
+    gibberish = prose(120, 0, tuple(f"{a}{b}" for a in "bcdfghjpwxz" for b in "0123456789"))
+    copied = prose(150, 1, tuple(f"{a}{b}" for a in "BCDFGHJPWXZ" for b in "AEIOU"))
+    docs = documents(spark, [gibberish, *(prose(150, n) for n in range(40)), *[copied] * 20])
+    odd, *rest = by_id(judge_quality(docs))
+    assert not odd["base_failed"] and not odd["kept"]
+    assert all(row["kept"] for row in rest)
+
+
 def test_the_band_keeps_good_documents_and_rejects_most_bad_ones(spark, sample_dir):
     judged = to_pandas(jobs.quality_verdicts(spark, sample_dir)).merge(load(sample_dir, "labels"))
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
