@@ -5,9 +5,10 @@ order. Each vector is posted to the inverted lists of its first few pivots; two
 are candidates if their descriptions share enough pivots; and candidates are verified by cosine.
 Pairs are never emitted. A task returns, per vector, a count of links and one vector to join.
 
-A crowd of copies would still need quadratically many checks. But vectors within half the threshold
-angle of one pivot, its *core*, are all linked by the triangle inequality, and are simply counted.
-Lists that remain long are cut into blocks, and each pair of blocks is a task of its own.
+A crowd would still need quadratically many checks. Equal vectors therefore enter the index once,
+with their number of ``copies``. Vectors within half the threshold angle of one pivot, its *core*,
+are all linked by the triangle inequality, and are simply counted. Lists that remain long are cut
+into blocks, and each pair of blocks is a task of its own.
 """
 
 import math
@@ -19,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.years import named
 from basketry.llm.components import smallest_reachable
 from basketry.llm.frames import one_row_per_id
 from basketry.llm.texts import positions_in
 from basketry.models.moments import first_connected
 from basketry.scale.scratch import materialize
+from basketry.scale.skew import salted_join
 
 _ROWS_PER_PRODUCT = 256
 # Keeps rounding from admitting to a core a vector that is just outside it.
@@ -46,6 +49,13 @@ class PivotIndex:
     block_size: int = 1024
 
 
+def _normalised(matrix: np.ndarray) -> np.ndarray:
+    # Scaling by the largest component first keeps the squares from overflowing.
+    tiny = np.finfo(float).smallest_subnormal
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True, initial=tiny)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), tiny)
+
+
 def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors of length 1 as a matrix. Those of another width are cut or padded with zeros."""
     offsets = vectors.offsets.to_numpy()
@@ -53,25 +63,24 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width))
     values = vectors.values.to_numpy(zero_copy_only=False)
     matrix[np.arange(width) < widths[:, None]] = values[positions_in(offsets[:-1], widths)]
-    # Scaling by the largest component first keeps the squares from overflowing.
-    tiny = np.finfo(float).smallest_subnormal
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True, initial=tiny)
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), tiny)
+    return _normalised(matrix)
 
 
 def _choose_pivots(vectors: DataFrame, index: PivotIndex, threshold: float) -> np.ndarray:
-    """Sampled vectors, less those that nearly repeat an earlier one and would split its core."""
+    """Sampled vectors. Near copies merge into their mean, whose core holds most of their crowd."""
     wanted = min(index.max_pivots, math.ceil(index.posted * math.sqrt(vectors.count())))
     drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(wanted).toArrow()
     sample = drawn["embedding"].combine_chunks()
     usual_width = np.bincount(sample.value_lengths().to_numpy(), minlength=1).argmax()
     pivots = _unit_rows(sample, usual_width)
-    is_new = np.ones(len(pivots), bool)
+    leaders = np.arange(len(pivots))
     for first in range(0, len(pivots), _ROWS_PER_PRODUCT):
         block = slice(first, first + _ROWS_PER_PRODUCT)
         close = pivots[block] @ pivots[: block.stop].T >= threshold
-        is_new[block] = ~np.tril(close, first - 1).any(axis=1)
-    return pivots[is_new]
+        leaders[block] = np.where(close.any(axis=1), close.argmax(axis=1), leaders[block])
+    sums = np.zeros_like(pivots)
+    np.add.at(sums, leaders, pivots)
+    return _normalised(sums[leaders == np.arange(len(pivots))])
 
 
 def _described(
@@ -172,7 +181,8 @@ def _verified(tiles: DataFrame, index: PivotIndex, threshold: float) -> DataFram
         rows, columns, is_candidate = rows[asking], columns[asked], is_candidate[asking][:, asked]
         left, right = np.nonzero(is_candidate & (units[rows] @ units[columns].T >= threshold))
         left, right = rows[left], columns[right]
-        n_links = np.bincount(np.concatenate([left, right]), minlength=len(ids))
+        partners = members["copies"].to_numpy()[np.concatenate([right, left])]
+        n_links = np.bincount(np.concatenate([left, right]), partners, len(ids)).astype(np.int64)
         leaders = ids[first_connected(len(ids), left, right)]
         return pa.table({"vec_id": ids, "n_links": n_links, "leader": leaders}).filter(n_links > 0)
 
@@ -184,10 +194,39 @@ def _within_cores(described: DataFrame) -> DataFrame:
     """The links inside each core, in the shape of :func:`_verified`."""
     members = described.where(F.col("core") != _NO_CORE)
     one_row_per_pivot = members.groupBy("core").agg(
-        (F.count("*") - 1).alias("n_links"), F.min("vec_id").alias("leader")
+        *named(n_members="count(*)", all_copies="sum(copies)", leader="min(vec_id)")
+    )
+    counted = members.join(F.broadcast(one_row_per_pivot.where("n_members > 1")), "core")
+    return counted.selectExpr("vec_id", "all_copies - copies AS n_links", "leader")
+
+
+def _linked(firsts: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
+    """Per distinct vector, its ``component_id`` and its ``n_links`` to the copies of others."""
+    pivots = _choose_pivots(firsts, index, threshold)
+    described = materialize(_described(firsts, pivots, index, threshold))
+    found = materialize(
+        _verified(_tiles(described, index), index, threshold).union(_within_cores(described))
+    )
+    groups = smallest_reachable(
+        firsts.selectExpr("vec_id AS node", "vec_id AS id"),
+        found.selectExpr("vec_id AS a", "leader AS b"),
+    )
+    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    return groups.toDF("vec_id", "component_id").join(counts, "vec_id", "left")
+
+
+def _first_copies(vectors: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each ``vec_id`` with the ``first_id`` of its vector, and its ``copies`` if it repeats.
+
+    Two 64-bit hashes stand for a vector here, so that the vectors do not move again.
+    """
+    digest = {f"hash_{seed}": F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)}
+    repeated = firsts.where("copies > 1").withColumns(digest)
+    lookup = materialize(repeated.selectExpr(*digest, "vec_id AS first_id", "copies"))
+    keyed = vectors.withColumns(digest).select("vec_id", *digest)
+    return salted_join(keyed, lookup, list(digest), "left").selectExpr(
+        "vec_id", "coalesce(first_id, vec_id) AS first_id", "copies"
     )
-    counted = members.join(F.broadcast(one_row_per_pivot.where("n_links > 0")), "core")
-    return counted.select("vec_id", "n_links", "leader")
 
 
 def near_duplicate_vectors(
@@ -208,24 +247,17 @@ def near_duplicate_vectors(
     usable = distinct.where(
         "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     )
-    pivots = _choose_pivots(usable, index, threshold)
-    described = materialize(_described(usable, pivots, index, threshold))
-    found = materialize(
-        _verified(_tiles(described, index), index, threshold).union(_within_cores(described))
+    firsts = materialize(
+        usable.groupBy("embedding").agg(*named(vec_id="min(vec_id)", copies="count(*)"))
     )
-    groups = smallest_reachable(
-        distinct.selectExpr("vec_id AS node", "vec_id AS id"),
-        found.selectExpr("vec_id AS a", "leader AS b"),
-    )
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    linked = materialize(_linked(firsts, index, threshold).withColumnRenamed("vec_id", "first_id"))
     return (
-        groups.toDF("vec_id", "component_id")
-        .join(counts, "vec_id", "left")
+        salted_join(_first_copies(distinct, firsts), linked, ["first_id"], "left")
         .unionByName(rows.where("vec_id IS NULL").select("vec_id"), allowMissingColumns=True)
         .selectExpr(
             "vec_id",
-            "coalesce(n_links, 0) AS n_links",
-            "component_id",
-            "vec_id <=> component_id AS kept",
+            "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
+            "coalesce(component_id, vec_id) AS component_id",
         )
+        .withColumn("kept", F.expr("vec_id <=> component_id"))
     )

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from basketry.llm import jobs
-from basketry.llm.pivot_dedup import PivotIndex, near_duplicate_vectors
+from basketry.llm.pivot_dedup import PivotIndex, _choose_pivots, near_duplicate_vectors
 from tests.llm.corpus import by_id, least_reachable
 from tests.support import load
 
@@ -60,6 +60,29 @@ def test_crowds_are_counted_exactly(spark, block_size):
     assert [tuple(row.values()) for row in rows] == expected
 
 
+def test_every_copy_of_a_vector_counts_as_a_link(any_spark):
+    angles = np.repeat([0.0, 0.3, 0.6, 0.61, 2.0], [40, 1, 7, 3, 2])
+    np.random.default_rng(2).shuffle(angles)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    links = true_links(vectors)
+    least = least_reachable(range(len(vectors)), np.argwhere(links).tolist())
+    rows = by_id(near_duplicate_vectors(embeddings(any_spark, vectors)), "vec_id")
+    assert [row["n_links"] for row in rows] == links.sum(axis=1).tolist()
+    assert [row["component_id"] for row in rows] == list(least.values())
+
+
+def test_a_negative_zero_makes_no_other_vector(spark):
+    result = near_duplicate_vectors(embeddings(spark, [[1, -0.0], [1, 0.0], [1, -0.0]]))
+    assert sorted(row[:3] for row in result.collect()) == [(n, 2, 0) for n in range(3)]
+
+
+def test_a_pivot_sits_in_the_middle_of_a_crowd(spark):
+    dice = np.random.default_rng(3)
+    crowd = at_cosine(unit(dice.normal(size=(1, 64))).repeat(500, axis=0), 0.99, dice)
+    [pivot] = _choose_pivots(embeddings(spark, crowd), PivotIndex(), 0.95)
+    assert np.arccos(crowd @ pivot).max() < np.arccos(0.95) / 2
+
+
 def test_links_chain_into_one_group(spark):
     angles = np.arange(8) * 0.3
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
