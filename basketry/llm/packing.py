@@ -2,15 +2,20 @@
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from basketry.llm.frames import unpack_row, whole_row
+from basketry.llm.frames import doc_id, readable_text, unpack_row, whole_row
+from basketry.llm.tokens import PIECE_SCHEMA, piece_cutter
+
+# The low bits of an ordered sequence id count a task's pieces, and the high bits name the task.
+_POSITION_BITS = 36
 
 
 class _Stock:
@@ -128,6 +133,48 @@ def pack_pieces(
     return unpack_row(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def _stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive rows, ``size`` at a time. A rest of up to half that joins the last stretch."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        while sum(map(len, pending)) > size + size // 2:
+            rows = pa.Table.from_batches(pending)
+            yield rows.slice(0, size)
+            pending = rows.slice(size).to_batches()
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def pack_in_order(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, pool_size: int = 8192
+) -> DataFrame:
+    """Tokenise and pack documents whose order matters, such as a mix, in one pass and no shuffle.
+
+    The result has the columns of ``token_pieces`` and :func:`pack_pieces`. A pool is a stretch of
+    about ``pool_size`` consecutive pieces, and sequences are numbered by where their longest piece
+    stood. Read by ``sequence_id``, they so replay each partition with no piece more than a pool
+    from its place. Partitions are packed apart, so each should hold some thousand documents.
+
+    A null or empty text is the end id alone. Every row is a document, even if it repeats or its id
+    is null. Ties in length go by position, other columns are ignored, and no rows give no rows.
+    """
+    cut = piece_cutter(tokenizer_file, capacity)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        position = TaskContext.get().partitionId() << _POSITION_BITS
+        for pool in _stretches(cut(batches), pool_size):
+            bins, offsets = _placements(pool["length"].to_numpy(), capacity)
+            openers = np.flatnonzero(offsets == 0)
+            sequence_ids = position + openers[np.argsort(bins[openers])][bins]
+            placed = pool.append_column("sequence_id", [sequence_ids])
+            yield from placed.append_column("offset", [offsets]).to_batches()
+            position += len(pool)
+
+    texts = docs.select(doc_id(), readable_text())
+    return texts.mapInArrow(pack, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
 

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -138,18 +138,10 @@ class _Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(text_offsets)]
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2
-) -> DataFrame:
-    """The ids of each ``text`` followed by ``end_id``, in pieces of at most ``capacity``.
-
-    Only a document longer than that is cut, and all its pieces but the first are full. A row has
-    ``doc_id``, the number of the ``piece``, its ``start`` and ``length`` in ids, and the ``ids``
-    as little-endian 32-bit numbers. The tokenizer file is read here and sent along with the tasks.
-
-    A null or empty text is ``end_id`` alone. Every row is a document, even if it repeats or its
-    id is null. Other columns are ignored, and no rows give no rows.
-    """
+def piece_cutter(
+    tokenizer_file: str, capacity: int = 1024, end_id: int = 2
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The kernel of :func:`token_pieces`, from batches of ``(doc_id, text)`` to those of pieces."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     by_word = _encodes_words_apart(json.loads(definition))
 
@@ -174,4 +166,20 @@ def token_pieces(
                 }
             )
 
+    return cut
+
+
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2
+) -> DataFrame:
+    """The ids of each ``text`` followed by ``end_id``, in pieces of at most ``capacity``.
+
+    Only a document longer than that is cut, and all its pieces but the first are full. A row has
+    ``doc_id``, the number of the ``piece``, its ``start`` and ``length`` in ids, and the ``ids``
+    as little-endian 32-bit numbers. The tokenizer file is read here and sent along with the tasks.
+
+    A null or empty text is ``end_id`` alone. Every row is a document, even if it repeats or its
+    id is null. Other columns are ignored, and no rows give no rows.
+    """
+    cut = piece_cutter(tokenizer_file, capacity, end_id)
     return docs.select(doc_id(), readable_text()).mapInArrow(cut, PIECE_SCHEMA)

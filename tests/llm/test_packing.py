@@ -11,9 +11,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from basketry.llm import jobs
-from basketry.llm.packing import assemble_sequences, best_two_fit, most_pieces, pack_pieces
+from basketry.llm.packing import (
+    assemble_sequences,
+    best_two_fit,
+    most_pieces,
+    pack_in_order,
+    pack_pieces,
+)
 from basketry.llm.tokens import default_tokenizer_file, token_pieces
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 from tests.support import frame, load
 
 
@@ -75,6 +81,20 @@ def test_packing_does_not_depend_on_partitioning(any_spark):
     assert_gapless(first, 64)
 
 
+@pytest.mark.parametrize("n_partitions", [1, 3])
+def test_packing_in_order_keeps_every_piece_near_its_place(any_spark, n_partitions):
+    texts = [*ODD_TEXTS, *(prose(n % 40, n) for n in range(400))]
+    docs = documents(any_spark, texts).coalesce(n_partitions)
+    packed = pack_in_order(docs, default_tokenizer_file(), capacity=64, pool_size=40)
+    assert "Exchange" not in plan_of(packed)
+    pieces = sorted(packed.collect())
+    unpacked = token_pieces(docs, default_tokenizer_file(), capacity=64)
+    assert [piece[:5] for piece in pieces] == sorted(map(tuple, unpacked.collect()))
+    assert assert_gapless(pieces, 64) <= 1.1 * sum(piece.length for piece in pieces) / 64
+    replayed = np.argsort([piece.sequence_id for piece in pieces], kind="stable")
+    assert np.abs(replayed - np.arange(len(pieces))).max() < 60
+
+
 def test_an_assembled_sequence_holds_its_pieces_in_order(spark):
     docs = documents(spark, [" a", " a a a"])
     packed = pack_pieces(token_pieces(docs, default_tokenizer_file()), most_pieces(docs))
