@@ -42,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and return every piece with its ids and its place in a sequence of 1,024."""
-    pieces = tokens.token_pieces(docs, tokens.default_tokenizer_file())
-    return packing.pack_pieces(pieces, packing.most_pieces(docs))
+    """Every piece with its ids and its place in a sequence of 1,024. Sequences follow the mix."""
+    return packing.pack_in_order(docs, tokens.default_tokenizer_file())
 
 
 STAGES = [
