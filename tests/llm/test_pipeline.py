@@ -30,3 +30,12 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
     # The mean source has 40 documents, so 100 count as 64. The mix runs on until a source is out.
     assert 64 <= len(texts) - 20 <= 70
     assert len({piece.sequence_id for piece in pieces}) <= len(pieces) / 2 + 1
+
+
+def test_sequences_come_in_the_order_of_the_mix(spark, tmp_path):
+    # Each text fills over half a sequence, so that no two share one.
+    rows = [(n, " a" * (600 + n), "xx", "ab"[n // 20], 0) for n in range(40)]
+    mix = corpus_pipeline.mix_sources(spark, frame(spark, DOCUMENTS, rows), "unused")
+    mix.write.parquet(f"{tmp_path}/mix")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mix"), "unused")
+    assert [piece.doc_id // 20 for piece in pieces.orderBy("sequence_id").collect()] == [0, 1] * 20
