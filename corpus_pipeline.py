@@ -10,11 +10,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import jobs, line_dedup, mixing, packing, quality_rules, simhash, tokens
+from basketry.llm import line_dedup, mixing, packing, quality_rules, simhash, tokens
 from basketry.llm.frames import unpack_row, whole_row
-from basketry.scale.scratch import scratch_scope
+from basketry.llm.stages import run_stages
 from basketry.session import build_session
-from basketry.sources.store import TableStore
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,22 +54,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``documents``, and return the result of the last.
 
     Each result is stored as Parquet under the stage's name, in ``output_dir`` or else in a new part
-    of the shared folder, and read back for the next stage.
+    of the shared folder, and read back for the next stage. With ``resume``, the stages that an
+    earlier run finished there on the same documents are not run again.
     """
-    store, docs = TableStore(spark, output_dir), jobs.read(spark, sf_dir)
-    for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = store.replace(name, stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, output_dir, resume)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output_dir", help="where the result of each stage goes")
+    parser.add_argument("--resume", action="store_true", help="go on after the finished stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.output_dir, arguments.resume)
