@@ -4,99 +4,160 @@ A source with weight ``w`` may not play its block ``k`` (from 0) before slot ``f
 must have played it before slot ``ceil((k + 1) / w)``. Every slot goes to the released block with
 the earliest deadline. After any ``t`` slots, each source is less than one block from ``w * t``.
 
-Weights are whole shares of their sum, the period. The schedule repeats with that period, so one
-period is scheduled and every block finds its slot from it by arithmetic.
+Weights are whole shares of their sum, the period, which may be as long as the corpus. The schedule
+repeats with it, so at most one period is scheduled and later blocks find their slot by arithmetic.
+
+Slots are not played one by one. Blocks are ranked by deadline, and as no block waits for one of a
+later rank, running sums tell which slots go to the more urgent half. Halving again and again gives
+each slot the rank of its block, one bit at a time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketry.llm.frames import unpack_row, whole_row
 from basketry.scale.scratch import materialize
-from basketry.scale.skew import null_safe_join, shuffle_partitions
+from basketry.scale.skew import null_safe_join, salted_join, shuffle_partitions
 
-# The table of one period is broadcast. Weights are therefore stated no finer than 1 in this many.
-LONGEST_PERIOD = 1 << 16
+# Ranks that differ only in so many last bits are told apart in one task. No result depends on it.
+_TASK_BITS = 12
+# A schedule up to this length is broadcast, as very many documents may share each of its rows.
+_BROADCAST_SLOTS = 1 << 16
 
 
 def _release(block: Column, share: Column, period: int) -> Column:
-    return F.call_function("div", block * period, share)
+    return F.call_function("div", block.cast("decimal(19)") * period, share)
 
 
 def _deadline(block: Column, share: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + share - 1, share)
+    return F.call_function("div", (block + 1).cast("decimal(19)") * period + share - 1, share)
 
 
 def _size(size: Column | None) -> Column:
     return F.greatest(F.lit(1) if size is None else size, F.lit(0)).cast("bigint")
 
 
+def _n_blocks(size: Column, block_size: int) -> Column:
+    return F.greatest(F.call_function("div", size + (block_size - 1), F.lit(block_size)), F.lit(1))
+
+
+def _earlier(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sum_before(column: str, ordered: WindowSpec) -> Column:
+    return F.coalesce(F.sum(column).over(_earlier(ordered)), F.lit(0))
+
+
 def flattened_shares(
-    docs: DataFrame,
-    temperature: float = 2.0,
-    period: int = 4096,
-    size: Column | None = None,
-    block_size: int = 1,
+    docs: DataFrame, temperature: float = 2.0, *, size: Column | None = None, block_size: int = 1
 ) -> DataFrame:
     """Target weights ``(source, share)`` that damp large sources and repeat no document.
 
     A source up to the mean size is wanted whole. One ``r`` times the mean counts as
-    ``r ** (1 / temperature)`` times the mean. Shares are rounded down to add up to at most
-    ``period``. Sources too small for one share are pooled with the null source.
+    ``r ** (1 / temperature)`` times the mean. A share is the number of blocks wanted.
+    Sources below 1/4096 of the corpus are pooled with the null source.
     """
-    blocks = (F.sum(_size(size)) / block_size).alias("blocks")
-    sizes = materialize(docs.groupBy("source").agg(blocks).where("blocks > 0"))
-    total = sizes.agg(F.sum("blocks")).first()[0] or 0
-    major = F.when(F.col("blocks") * period >= total, F.col("source"))
-    pooled = sizes.groupBy(major.alias("source")).agg(F.ceil(F.sum("blocks")).alias("blocks"))
-
-    # At most ``period`` + 1 rows are left.
-    all_sources = Window.partitionBy()
-    mean = F.avg("blocks").over(all_sources)
+    sizes = materialize(docs.groupBy("source").agg(F.sum(_size(size)).alias("size")))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    major = F.when(F.col("size") * 4096 >= total, F.col("source")).alias("source")
+    sizes = sizes.groupBy(major).agg(_n_blocks(F.sum("size"), block_size).alias("blocks"))
+    mean = F.lit(sizes.agg(F.avg("blocks")).first()[0] or 1.0)
     damped = F.ceil(mean * F.pow(F.col("blocks") / mean, 1 / temperature))
-    wanted = pooled.select("source", F.least("blocks", damped).alias("blocks"))
-    n_periods = F.ceil(F.sum("blocks").over(all_sources) / period)
-    return wanted.select("source", F.floor(F.col("blocks") / n_periods).alias("share"))
-
+    return sizes.select("source", F.least("blocks", damped).alias("share"))
 
-def _one_period(shares: DataFrame, period: int) -> DataFrame:
-    """Earliest-deadline-first over one period: ``(source, share, turn, phase)`` for each slot."""
 
-    def play_slot(state: Column, slot: Column) -> Column:
-        def next_block(block: Column, place: Column) -> Column:
-            share = F.col("sources")[place]["share"]
-            bid = F.struct(_deadline(block, share, period).alias("due"), place.alias("place"))
-            return F.when(_release(block, share, period) <= slot, bid)
+def _in_pieces(rows: DataFrame, n_pieces: int, *order: str) -> DataFrame:
+    # Range bounds differ from run to run, so the pieces are stored before they are read twice.
+    ranged = rows.repartitionByRange(n_pieces, *order)
+    return materialize(ranged.withColumn("piece", F.spark_partition_id()))
 
-        def after(winner: Column) -> Column:
-            played = F.transform(state["played"], lambda n, at: n + (at == winner).cast("int"))
-            winners = F.concat(state["winners"], F.array(winner))
-            return F.struct(played.alias("played"), winners.alias("winners"))
 
-        earliest = F.array_min(F.transform(state["played"], next_block))["place"]
-        return F.transform(F.array(earliest), after)[0]
-
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("bigint"), F.size("sources")).alias("played"),
-        F.array().cast("array<int>").alias("winners"),
-    )
-    slots = F.sequence(F.lit(0), F.lit(max(period - 1, 0)))
-    winners = F.aggregate(slots, start, play_slot)["winners"]
-    turn = F.row_number().over(Window.partitionBy("source").orderBy("phase")) - 1
-    return (
+def _ranked_turns(shares: DataFrame, period: int, n_slots: int, n_pieces: int) -> DataFrame:
+    """``(source, turn, release, rank)`` of the blocks released before slot ``n_slots``."""
+    run, turn, share = 1 << _TASK_BITS, F.col("turn"), F.col("share")
+    last = F.call_function("div", share.cast("decimal(19)") * n_slots - 1, F.lit(period))
+    turns = (
         shares.where("share > 0")
-        .agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"))
-        .where(F.size("sources") > 0)
-        .select(F.posexplode(F.transform(winners, lambda place: F.col("sources")[place])))
-        .selectExpr("col.*", "pos AS phase")
-        .withColumn("turn", turn)
+        .withColumn("last", last)
+        .withColumn("first", F.expr(f"explode(sequence(0L, last, {run}L))"))
+        .repartition(n_pieces, "source", "first")
+        .withColumn("turn", F.expr(f"explode(sequence(first, least(first + {run - 1}, last)))"))
+        .select(
+            "source",
+            "turn",
+            _release(turn, share, period).alias("release"),
+            _deadline(turn, share, period).alias("deadline"),
+        )
+    )
+    pieces = _in_pieces(turns, n_pieces, "deadline", "source")
+    start = _sum_before("count", Window.orderBy("piece")).alias("start")
+    starts = pieces.groupBy("piece").count().select("piece", start)
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("deadline", "source")) - 1
+    ranked = pieces.join(F.broadcast(starts), "piece").withColumn("rank", F.col("start") + place)
+    return materialize(ranked.select("source", "turn", "release", "rank"))
+
+
+def _with_backlog(events: DataFrame) -> DataFrame:
+    """Add how many urgent blocks of each ``band`` still wait when its ``piece`` of time begins."""
+    across = Window.partitionBy("band").orderBy("piece")
+    lowest = F.min(F.col("before") + F.col("lowest")).over(_earlier(across))
+    backlogs = (
+        events.groupBy("band", "piece")
+        .agg(F.sum("step").alias("step"), F.min("balance").alias("lowest"))
+        .withColumn("before", _sum_before("step", across))
+        .select("band", "piece", (F.col("before") - F.least(lowest, F.lit(0))).alias("backlog"))
     )
+    return events.join(backlogs, ["band", "piece"])
+
+
+def _settle_bit(events: DataFrame, bit: int) -> DataFrame:
+    """Set ``bit`` in the rank of each slot that the more urgent half of its band leaves free.
+
+    A band is the blocks and slots whose ranks agree above ``bit``. Its balance goes up with each
+    urgent release and down with each slot, and a slot is free if it takes the balance to a new low.
+    """
+    rank, is_slot = F.col("rank"), F.col("is_slot")
+    in_time = Window.partitionBy("band", "piece").orderBy("time", "is_slot")
+    step = F.when(is_slot, -1).otherwise(1 - F.getbit(rank, F.lit(bit)))
+    banded = events.withColumns({"band": F.shiftright(rank, bit + 1), "step": step})
+    banded = banded.withColumn("balance", _sum_before("step", in_time) + F.col("step"))
+    banded = _with_backlog(banded) if bit >= _TASK_BITS else banded.withColumn("backlog", F.lit(0))
+    lowest = F.least(F.min("balance").over(_earlier(in_time)), -F.col("backlog"))
+    is_free = is_slot & (F.col("balance") < lowest)
+    settled = rank + F.shiftleft(is_free.cast("bigint"), bit)
+    return banded.select("time", "is_slot", settled.alias("rank"), "piece")
+
+
+def _first_slots(shares: DataFrame, period: int, n_slots: int) -> DataFrame:
+    """Earliest-deadline-first over the first ``n_slots``: ``(source, turn, phase)`` for each."""
+    if not n_slots:
+        return shares.selectExpr("source", "0L AS turn", "0L AS phase").limit(0)
+    spark = shares.sparkSession
+    n_pieces = min(shuffle_partitions(spark), (n_slots >> _TASK_BITS) + 1)
+    turns = _ranked_turns(shares, period, n_slots, n_pieces)
+    n_bits = (turns.count() - 1).bit_length()
+    slots = spark.range(n_slots).selectExpr("id AS time", "true AS is_slot", "0L AS rank")
+    events = slots.union(turns.selectExpr("release", "false", "rank"))
+
+    # Wide bands are cut into pieces of time. Once they are narrow, each is a piece of its own.
+    if n_bits > _TASK_BITS:
+        events = _in_pieces(events, n_pieces, "time", "is_slot", "rank")
+    for bit in reversed(range(_TASK_BITS, n_bits)):
+        events = materialize(_settle_bit(events, bit))
+    events = events.withColumn("piece", F.shiftright("rank", _TASK_BITS))
+    events = events.repartition(n_pieces, "piece")
+    for bit in reversed(range(min(n_bits, _TASK_BITS))):
+        events = _settle_bit(events, bit)
+    played = events.where("is_slot").join(turns, "rank")
+    schedule = materialize(played.selectExpr("source", "turn", "time AS phase"))
+    return F.broadcast(schedule) if n_slots <= _BROADCAST_SLOTS else schedule
 
 
 def _with_slot(blocks: DataFrame, schedule: DataFrame, period: int) -> DataFrame:
     """Add the ``slot`` of each ``(source, share, block)``, null without a share."""
-    turns = blocks.withColumn("turn", F.col("block") % F.col("share"))
-    phased = null_safe_join(turns, F.broadcast(schedule.drop("share")), ["source", "turn"], "left")
+    turns = blocks.withColumn("turn", F.coalesce(F.col("block") % F.col("share"), "block"))
+    phased = null_safe_join(turns, schedule, ["source", "turn"], "left")
     return phased.withColumn("slot", F.expr(f"(block div share) * {period} + phase"))
 
 
@@ -115,52 +176,50 @@ def interleave_sources(
     marks the mix: all slots before the first that finds its source used up. Later slots continue
     the order with the sources that remain.
 
-    A source is numbered in hash ranges, each in its own task, however large it is.
+    A source is numbered in hash ranges, each in its own task, however large it is. Scheduling
+    takes work for every slot up to the documents' last deadline, and for one period at most.
 
     Every row is returned with all its columns, except that those named like the results are
     replaced. A source without a positive share has null times and is not selected, and a source
     with a share but no documents ends the mix at its first slot. Equal deadlines go by source name.
     Repeated rows and null ids each take a place, a null size is 0, and texts are not looked at.
     """
-    whole = F.greatest(F.sum("share"), F.lit(0)).cast("bigint").alias("share")
+    whole = F.nullif(F.greatest(F.sum("share"), F.lit(0)).cast("bigint"), F.lit(0)).alias("share")
     shares = materialize(shares.groupBy("source").agg(whole))
-    n_listed, period = shares.agg(F.count("*"), F.coalesce(F.sum("share"), F.lit(0))).first()
-    if max(n_listed, period) > LONGEST_PERIOD:
-        raise ValueError(f"state the weights in at most {LONGEST_PERIOD} shares")
-    schedule = materialize(_one_period(shares, period))
-    shares = F.broadcast(shares.withColumn("share", F.nullif("share", F.lit(0))))
+    period = shares.agg(F.sum("share")).first()[0] or 0
 
     range_bits = shuffle_partitions(docs.sparkSession).bit_length() + 3
     lot = F.xxhash64(F.lit(seed), "doc_id")
-    drawn = (
-        docs.select(whole_row(), "source", _size(size).alias("size"), lot.alias("lot"))
-        .join(shares.selectExpr("source AS listed"), F.expr("source = listed"), "left")
-        .selectExpr("row", "listed AS source", "size", "lot", f"lot >> {64 - range_bits} AS part")
-    )
-    part_sizes = materialize(drawn.groupBy("source", "part").agg(F.sum("size").alias("size")))
-
-    def size_before(order: str, *group: str) -> Column:
-        ordered = Window.partitionBy(*group).orderBy(order)
-        return F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    drawn = salted_join(
+        docs.select(whole_row(), "source", _size(size).alias("size"), lot.alias("lot")),
+        shares.selectExpr("source", "source AS listed"),
+        ["source"],
+        "left",
+    ).selectExpr("row", "listed AS source", "size", "lot", f"lot >> {64 - range_bits} AS part")
+    part_sizes = drawn.groupBy("source", "part").agg(F.sum("size").alias("size"))
+    part_sizes = materialize(null_safe_join(part_sizes, shares, ["source"], "left"))
 
-    part_starts = part_sizes.select("source", "part", size_before("part", "source").alias("start"))
     # Null-safe keys would hide from Spark that the window can reuse the shuffle of this join.
     part_key = F.struct("source", "part").alias("key")
-    start = F.col("start") + size_before("lot", "key")
+    part_start = _sum_before("size", Window.partitionBy("source").orderBy("part")).alias("start")
+    start = F.col("start") + _sum_before("size", Window.partitionBy("key").orderBy("lot"))
     blocks = (
         drawn.select("*", part_key)
-        .join(part_starts.select(part_key, "start"), "key")
-        .select("row", "source", F.call_function("div", start, F.lit(block_size)).alias("block"))
+        .join(part_sizes.select(part_key, "share", part_start), "key")
+        .withColumn("block", F.call_function("div", start, F.lit(block_size)))
+        .select("row", "source", "share", "block")
     )
 
-    n_blocks = F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("block")
-    supply = null_safe_join(shares, part_sizes.groupBy("source").agg(n_blocks), ["source"], "left")
+    block, share = F.col("block"), F.col("share")
+    ends = part_sizes.groupBy("source").agg(_n_blocks(F.sum("size"), block_size).alias("block"))
+    supply = null_safe_join(shares, ends, ["source"], "left")
+    n_slots = min(supply.agg(F.max(_deadline(block, share, period))).first()[0] or 0, period)
+    schedule = _first_slots(shares, period, n_slots)
     first_missing = _with_slot(supply.fillna({"block": 0}), schedule, period)
     run_out = first_missing.agg(F.min("slot")).first()[0]
 
-    block, share = F.col("block"), F.col("share")
     return unpack_row(
-        _with_slot(null_safe_join(blocks, shares, ["source"], "left"), schedule, period),
+        _with_slot(blocks, schedule, period),
         weight=share / period,
         block=block,
         release=_release(block, share, period),

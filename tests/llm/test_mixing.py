@@ -7,7 +7,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm.mixing import LONGEST_PERIOD, flattened_shares, interleave_sources
+from basketry.llm import mixing
+from basketry.llm.mixing import flattened_shares, interleave_sources
 from tests.llm.corpus import plan_of
 from tests.support import frame, session_with
 
@@ -39,6 +40,12 @@ def played_in_turn(shares, sizes):
         played[source] += 1
 
 
+def selected_blocks(mixed):
+    mix = sorted(mixed.where("selected").collect(), key=lambda row: row.slot)
+    assert [row.slot for row in mix] == list(range(len(mix)))
+    return [(row.source, row.block, row.release, row.deadline) for row in mix]
+
+
 @pytest.mark.parametrize(
     "shares", [{"a": 7, "b": 1, "c": 1, "d": 1}, {"a": 13, "b": 5, "c": 5, "d": 8}]
 )
@@ -84,16 +91,37 @@ def test_unlisted_sources_share_the_null_weight_and_a_zero_weight_excludes(spark
     assert [(row.slot, row.selected) for row in rows if row.source == "off"] == [(None, False)] * 2
 
 
-def test_flattening_damps_only_large_sources_and_pools_tiny_ones(spark):
-    docs = corpus(spark, {"big": 810, "b": 40, "c": 30, **{f"tiny{n}": 1 for n in range(20)}})
-    # The mean of the four streams is 225, so 810 counts as 427, and 517 blocks make 6 periods.
-    expected = {"big": 71, "b": 6, "c": 5, None: 3}
-    assert dict(flattened_shares(docs, period=100).collect()) == expected
+def test_flattening_damps_only_large_sources(spark):
+    small = {"c": 30, **{f"tiny{n}": 1 for n in range(20)}}
+    docs = corpus(spark, {"big": 810, "b": 40, **small})
+    # The mean of the 23 sources is 39.1, so 810 counts as 179.
+    assert dict(flattened_shares(docs).collect()) == {"big": 179, "b": 40, **small}
+
+
+def test_a_long_mix_keeps_small_sources_whole_and_every_slot_exact(spark):
+    sizes = {"big": 7000, "b": 2501, "c": 1999, "rare": 3}
+    docs = corpus(spark, sizes)
+    shares = flattened_shares(docs)
+    wanted = {**sizes, "big": 4487}
+    assert dict(shares.collect()) == wanted
+    mix = selected_blocks(interleave_sources(docs, shares))
+    assert mix == played_in_turn(wanted, sizes)
+    assert Counter(source for source, *_ in mix) >= Counter(wanted)
+
+
+@pytest.mark.parametrize("scale", [1 << 16, 10**17])
+def test_weights_may_be_finer_than_the_corpus(spark, scale):
+    sizes, shares = {"a": 60, "b": 20, "c": 9}, {"a": 7 * scale + 1, "b": 2 * scale, "c": scale - 1}
+    mixed = interleave_sources(corpus(spark, sizes), share_table(spark, shares))
+    assert selected_blocks(mixed) == played_in_turn(shares, sizes)
 
 
-def test_weights_that_are_too_fine_are_refused(spark):
-    with pytest.raises(ValueError, match="shares"):
-        interleave_sources(corpus(spark, {"a": 1}), share_table(spark, {"a": LONGEST_PERIOD + 1}))
+def test_waiting_blocks_are_carried_from_piece_to_piece(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_TASK_BITS", 4)
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "19"})
+    sizes = {"m": 211, "z": 97, **{f"s{n}": 1 + n % 7 for n in range(40)}}
+    mixed = interleave_sources(corpus(session, sizes), share_table(session, sizes))
+    assert selected_blocks(mixed) == played_in_turn(sizes, sizes)
 
 
 def test_no_python_runs_on_the_executors(spark):
