@@ -55,13 +55,11 @@ def flattened_shares(
     """Target weights ``(source, share)`` that damp large sources and repeat no document.
 
     A source up to the mean size is wanted whole. One ``r`` times the mean counts as
-    ``r ** (1 / temperature)`` times the mean. A share is the number of blocks wanted.
-    Sources below 1/4096 of the corpus are pooled with the null source.
+    ``r ** (1 / temperature)`` times the mean. A share is the number of blocks wanted, and every
+    source with a document has its own, the null source too.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.sum(_size(size)).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    major = F.when(F.col("size") * 4096 >= total, F.col("source")).alias("source")
-    sizes = sizes.groupBy(major).agg(_n_blocks(F.sum("size"), block_size).alias("blocks"))
+    blocks = _n_blocks(F.sum(_size(size)), block_size).alias("blocks")
+    sizes = materialize(docs.groupBy("source").agg(blocks))
     mean = F.lit(sizes.agg(F.avg("blocks")).first()[0] or 1.0)
     damped = F.ceil(mean * F.pow(F.col("blocks") / mean, 1 / temperature))
     return sizes.select("source", F.least("blocks", damped).alias("share"))

@@ -109,6 +109,22 @@ def test_a_long_mix_keeps_small_sources_whole_and_every_slot_exact(spark):
     assert Counter(source for source, *_ in mix) >= Counter(wanted)
 
 
+def test_each_source_of_a_long_tail_has_its_own_weight_and_deadlines(any_spark):
+    tail = {None: 1, **{f"tiny{n}": 1 + n % 2 for n in range(5000)}}
+    docs = corpus(any_spark, {"big": 2000, **tail})
+    # The mean of the 5,002 sources is 1.9, so 2,000 counts as 62.
+    wanted = {"big": 62, **tail}
+    total = sum(wanted.values())
+    mix = interleave_sources(docs, flattened_shares(docs)).where("selected").collect()
+    assert sorted(row.slot for row in mix) == list(range(len(mix)))
+    assert Counter(row.source for row in mix if row.slot < total) == wanted
+    for row in mix:
+        weight = Fraction(wanted[row.source], total)
+        assert row.weight == float(weight)
+        assert row.release == math.floor(row.block / weight) <= row.slot
+        assert row.deadline == math.ceil((row.block + 1) / weight) > row.slot
+
+
 @pytest.mark.parametrize("scale", [1 << 16, 10**17])
 def test_weights_may_be_finer_than_the_corpus(spark, scale):
     sizes, shares = {"a": 60, "b": 20, "c": 9}, {"a": 7 * scale + 1, "b": 2 * scale, "c": scale - 1}
