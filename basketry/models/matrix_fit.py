@@ -1,11 +1,14 @@
 """Fitting one linear system per group, from any number of rows.
 
 Rows are summed to cells, and cells to the :mod:`basketry.models.moments` of their group, so rows
-are never paired up. Hot groups are summed in slices, whose moments are then added.
+are never paired up. Hot groups are summed in slices, whose moments are then added. Under many
+labels slices sum to nothing smaller, so the cells of a large such group are never brought together.
 """
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +17,13 @@ from pyspark.sql import functions as F
 
 from basketry.functions.years import named
 from basketry.models.grouped import map_groups
-from basketry.models.moments import Design, Moments
+from basketry.models.moments import FEW_LABELS, Design, Moments, first_connected
 from basketry.scale.scratch import materialize
 from basketry.scale.skew import SLICE, hot_groups, shuffle_partitions, split_hot, with_slice
 
+# Up to so many cells, one task solves a group far sooner than a Spark job per step would.
+_TASK_CELLS = 1 << 20
+
 
 def _gathered(design: Design, batches: Iterator[pa.RecordBatch]) -> Moments:
     """The moments of rows that each hold the ``cells`` of a unit, or a slice's folded units."""
@@ -36,6 +42,61 @@ def _gathered(design: Design, batches: Iterator[pa.RecordBatch]) -> Moments:
     return moments
 
 
+class _SpreadMoments:
+    """Answers as :class:`Moments` does, for ``units`` that stay spread over the executors.
+
+    Each question is a Spark aggregation over the answers of all batches of units, so only values
+    per label come together.
+    """
+
+    def __init__(self, design: Design, units: DataFrame, labels: np.ndarray):
+        self._design, self._units, self.labels = design, units, labels
+
+    def _combined(
+        self, ask: Callable[[Moments, np.ndarray], np.ndarray], width: int = 1, how: str = "sum"
+    ) -> np.ndarray:
+        """``ask`` gets a batch and its labels' places, and gives ``width`` values per label."""
+        design, labels = self._design, self.labels
+
+        def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                moments = _gathered(design, [batch])
+                places = labels.searchsorted(moments.labels)
+                entries = np.add.outer(places * width, np.arange(width))
+                values = ask(moments, places).astype(float)
+                yield pa.record_batch({"entry": entries.ravel(), "value": values.ravel()})
+
+        answered = self._units.mapInArrow(answers, "entry bigint, value double")
+        entries, values = answered.groupBy("entry").agg({"value": how}).toArrow().columns
+        return values.to_numpy()[entries.to_numpy().argsort()]
+
+    def total(self, term: str, times: str | None = None) -> np.ndarray:
+        return self._combined(lambda moments, _: moments.total(term, times))
+
+    def between(self, left: str, right: str, columns: np.ndarray | None = None) -> np.ndarray:
+        if columns is None:
+            return self._combined(lambda moments, _: moments.between(left, right))
+        if not columns.any():
+            return np.zeros(columns.shape)
+        return self._combined(
+            lambda moments, places: moments.between(left, right, columns[places]), columns.shape[1]
+        ).reshape(columns.shape)
+
+    def linked_sets(self) -> np.ndarray:
+        leaders = np.arange(len(self.labels))
+
+        def least_linked(moments: Moments, places: np.ndarray) -> np.ndarray:
+            linked, least = moments.linked_sets(), leaders[places]
+            np.minimum.at(least, linked, leaders[places])
+            return least[linked]
+
+        while True:
+            reached = self._combined(least_linked, how="min").astype(int)
+            if np.array_equal(reached, leaders):
+                return leaders
+            leaders = first_connected(len(leaders), leaders, reached)[leaders]
+
+
 def _with_nulls(vector: np.ndarray) -> list[float | None]:
     return [None if math.isnan(value) else value for value in vector.tolist()]
 
@@ -90,12 +151,32 @@ def fit_groups(
         summed = map_groups(sliced.drop(unit), [*keys, SLICE], packed, slice_sums)
         return map_groups(summed, keys, solved, fitted)
 
+    def fit_large(large: DataFrame, sliced: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Fit the stored units of a few groups. Those with many cells and labels stay spread."""
+        sizes = large.groupBy(*keys).agg(F.sum(F.size("cells")).alias("n_cells"))
+        fits = []
+        for group in sizes.where(F.col("n_cells") > _TASK_CELLS).collect():
+            values = [F.lit(group[key]).cast(large.schema[key].dataType).alias(key) for key in keys]
+            in_group = reduce(and_, (F.col(key).eqNullSafe(group[key]) for key in keys))
+            own = large.where(in_group).select("cells")
+            listed = own.select(F.explode(f"cells.{label}").alias(label)).distinct()
+            labels = listed.toArrow().sort_by(label)[label]
+            if len(labels) > FEW_LABELS:
+                own = materialize(own.repartition(spark.sparkContext.defaultParallelism))
+                vectors = solve(_SpreadMoments(design, own, np.asarray(labels)))
+                columns = [pa.array(_with_nulls(vector), pa.float64()) for vector in vectors]
+                fit = spark.createDataFrame(pa.table([labels, *columns], [label, *results]))
+                fits.append(fit.select(*values, "*"))
+                large = large.where(~in_group)
+        return reduce(DataFrame.unionByName, fits, by_slices(sliced(large)))
+
+    spark = rows.sparkSession
     if all_hot:
-        n_slices = F.lit(shuffle_partitions(rows.sparkSession))
-        return by_slices(units(rows).withColumn(SLICE, F.pmod(F.xxhash64(unit), n_slices)))
+        salt = F.pmod(F.xxhash64(unit), F.lit(shuffle_partitions(spark)))
+        return fit_large(materialize(units(rows)), lambda part: part.withColumn(SLICE, salt))
     hot = hot_groups(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return map_groups(units(rows.repartition(*keys)).drop(unit), keys, solved, fitted)
     ordinary, large = split_hot(materialize(units(rows)), hot, keys)
     in_one_task = map_groups(ordinary.drop(unit), keys, solved, fitted)
-    return in_one_task.unionByName(by_slices(with_slice(large, hot, keys)))
+    return in_one_task.unionByName(fit_large(large, lambda part: with_slice(part, hot, keys)))

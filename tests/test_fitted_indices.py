@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketry.models import moments
+from basketry.models import matrix_fit, moments
 from basketry.models.quality_adjustment import quality_adjusted_index
 from basketry.models.raking import rake
 from basketry.plans import estimates
@@ -147,6 +147,51 @@ def test_parities_of_thousands_of_areas_that_share_a_staple(spark, tmp_path):
     assert len(gaps) == 6000 and gaps.abs().max() < 1e-9
 
 
+def test_the_cells_of_a_large_year_never_meet_in_one_task(spark, tmp_path, monkeypatch):
+    # Odd and even areas share no item. The second year is small enough for one task.
+    dice = np.random.default_rng(0)
+    sold = [(2024, area, area % 2 + item) for area in range(300) for item in (0, 2)]
+    sold += [(2025, area, 0) for area in range(5)]
+    days = {year: datetime.datetime(year, 1, 1) for year in (2024, 2025)}
+    data_dir = write_tables(
+        tmp_path,
+        baskets=[{"basket_id": area, "area": str(area)} for area in range(300)],
+        price_quotes=[
+            (number, area, str(item), 1, days[year], days[year], *dice.lognormal(size=2))
+            for number, (year, area, item) in enumerate(sold)
+        ],
+    )
+    map_groups, gathered_years = matrix_fit.map_groups, set()
+
+    def watched(rows, *arguments):
+        gathered_years.update(row.year for row in rows.select("year").collect())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(matrix_fit, "map_groups", watched)
+    monkeypatch.setattr(matrix_fit, "_TASK_CELLS", 100)
+    assert_geary_khamis(to_pandas(estimates.area_price_parities(spark, data_dir)), data_dir)
+    assert gathered_years == {2025}
+
+
+def test_a_basket_too_large_for_one_task(splitting_spark, tmp_path, monkeypatch):
+    levels = 1 + np.arange(300) % 7 / 10
+    sold = [(item, n, cost * levels[n]) for n in range(300) for item, cost in [("a", 1), ("b", 3)]]
+    days = [datetime.datetime(2020 + n // 12, 1 + n % 12, 1) for n in range(300)]
+    data_dir = write_tables(
+        tmp_path,
+        basket_panel=[(1, item, None, 2020 + n, price, 1.0) for item, n, price in sold],
+        price_quotes=[
+            (number, 1, item, 1, days[n], days[n], price, 1.0)
+            for number, (item, n, price) in enumerate(sold)
+        ],
+    )
+    monkeypatch.setattr(matrix_fit, "_TASK_CELLS", 100)
+    by_year = to_pandas(estimates.time_product_index(splitting_spark, data_dir)).sort_values("year")
+    by_month = to_pandas(estimates.chain_drift_geks(splitting_spark, data_dir))
+    for found in (by_year.index_level, by_month.sort_values("month_start").index_geks):
+        np.testing.assert_allclose(found, levels, rtol=1e-9)
+
+
 def test_a_basket_with_thousands_of_years_and_months(any_spark, tmp_path):
     periods = np.arange(5001)
     levels = 1 + periods % 7 / 10
