@@ -50,6 +50,8 @@ _NO_LETTER, _OTHER_SCRIPT = 0, 1
 _N_SCRIPTS = len(SCRIPT_RANGES) + 2
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 16
+# A task hands on its counts, 512 KB per language, whenever it holds those of so many.
+_LANGUAGES_HELD = 256
 _SMOOTHING = 0.1
 _RULED_OUT = -1e4
 _RESULT_SCHEMA = (
@@ -91,12 +93,27 @@ class _Spellings:
             unbroken &= np.roll(is_letter, behind)
 
 
+class _GramScores:
+    """A language's log probability of each n-gram bucket. Only buckets that occurred take space."""
+
+    def __init__(self, counts: np.ndarray):
+        total = (counts + _SMOOTHING).sum()
+        self._occurred = np.packbits(counts > 0)
+        self._scores = np.log((counts[counts > 0] + _SMOOTHING) / total).astype(np.float32)
+        self._unseen = np.log(_SMOOTHING / total)
+
+    def by_bucket(self) -> np.ndarray:
+        scores = np.full(1 << _BUCKET_BITS, self._unseen, np.float32)
+        scores[np.unpackbits(self._occurred).view(bool)] = self._scores
+        return scores
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Per language, the log probability of each n-gram bucket, and which scripts it writes."""
 
     languages: list[str]
-    gram_scores: np.ndarray
+    gram_scores: list[_GramScores]
     writes_script: np.ndarray
 
     def word_scores(self, spellings: _Spellings) -> np.ndarray:
@@ -106,8 +123,9 @@ class LanguageModel:
         is_candidate = self.writes_script[spellings.scripts]
         for language in np.flatnonzero(is_candidate[spellings.n_letters > 0].any(axis=0)):
             at_position = np.zeros(spellings.offsets[-1], np.float32)
+            by_bucket = self.gram_scores[language].by_bucket()
             for ends, buckets in grams:
-                at_position[ends] += self.gram_scores[language][buckets]
+                at_position[ends] += by_bucket[buckets]
             # Each letter was counted once per n-gram length.
             totals = np.add.reduceat(at_position, spellings.offsets[:-1]) / _LONGEST_GRAM
             scores[:, language] = totals
@@ -116,6 +134,15 @@ class LanguageModel:
         return relative * (spellings.n_letters > 0)[:, None]
 
 
+def _handed_on(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Empty ``totals`` into rows of ``language, feature, count``."""
+    while totals:
+        language, counts = totals.popitem()
+        seen = np.flatnonzero(counts).astype(np.int32)
+        keys = np.full(len(seen), language)
+        yield pa.record_batch({"language": keys, "feature": seen, "count": counts[seen]})
+
+
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per ``language`` number, how often each n-gram bucket, and after them each script, occurs."""
     n_buckets, totals = 1 << _BUCKET_BITS, {}
@@ -129,26 +156,25 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for ends, buckets in spellings.grams():
                 counts[:n_buckets] += np.bincount(buckets, uses_at[ends], n_buckets)
             counts[n_buckets:] += np.bincount(spellings.scripts, uses, _N_SCRIPTS)
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts).astype(np.int32)
-        keys = np.full(len(seen), language)
-        yield pa.record_batch({"language": keys, "feature": seen, "count": counts[seen]})
+            if len(totals) >= _LANGUAGES_HELD:
+                yield from _handed_on(totals)
+    yield from _handed_on(totals)
 
 
 def fit_languages(
     docs: DataFrame,
     docs_per_language: int = 10_000,
-    max_languages: int = 256,
+    *,
     least_script_share: float = 0.01,
 ) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``, on about ``docs_per_language`` whole texts each.
 
-    The model takes 256 KB per language and travels with the tasks, so it covers the
-    ``max_languages`` most frequent labels. A language writes a script if ``least_script_share`` of
+    Every label is learned. The model travels with the tasks and takes from 8 KB for a rare language
+    to 264 KB for one that uses all buckets. A language writes a script if ``least_script_share`` of
     its words do; a script that none writes is open to all. Without labels all text is undetermined.
     """
     sizes = docs.where("lang IS NOT NULL").groupBy("lang").count()
-    known = sizes.orderBy(F.desc("count"), "lang").limit(max_languages).toArrow()
+    known = sizes.orderBy(F.desc("count"), "lang").toArrow()
     known = known.append_column("language", pa.array(range(len(known)), pa.int32()))
     counted = (
         docs.select("lang", readable_text(), F.xxhash64("doc_id").alias("lot"))
@@ -158,16 +184,23 @@ def fit_languages(
         .mapInArrow(_count_features, "language int, feature int, count double")
         .groupBy("language", "feature")
         .agg(F.sum("count").alias("count"))
+        .groupBy("language")
+        .agg(F.collect_list(F.struct("feature", "count")).alias("features"))
         .toArrow()
     )
     languages = known["lang"].to_pylist() or [UNDETERMINED]
-    counts = np.zeros((len(languages), (1 << _BUCKET_BITS) + _N_SCRIPTS))
-    counts[counted["language"].to_numpy(), counted["feature"].to_numpy()] = counted["count"]
-    grams, scripts = counts[:, :-_N_SCRIPTS] + _SMOOTHING, counts[:, -_N_SCRIPTS:].T
+    features_of = dict(zip(counted["language"].to_pylist(), counted["features"]))
+    gram_scores, scripts = [], np.zeros((_N_SCRIPTS, len(languages)))
+    for language in range(len(languages)):
+        counts = np.zeros((1 << _BUCKET_BITS) + _N_SCRIPTS)
+        if language in features_of:
+            features, uses = map(np.asarray, features_of[language].values.flatten())
+            counts[features] = uses
+        gram_scores.append(_GramScores(counts[:-_N_SCRIPTS]))
+        scripts[:, language] = counts[-_N_SCRIPTS:]
     scripts[_NO_LETTER] = 0
     writes_script = scripts > least_script_share * scripts.sum(axis=0)
     writes_script[~writes_script.any(axis=1)] = True
-    gram_scores = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
     return LanguageModel(languages, gram_scores, writes_script)
 
 

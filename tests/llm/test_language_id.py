@@ -1,6 +1,7 @@
 """Language spans in made-up languages, and accuracy on held-out documents."""
 
 import zlib
+from itertools import product
 
 import pytest
 
@@ -63,6 +64,17 @@ def test_without_labels_nothing_is_determined(spark):
     assert by_id(identify_languages(docs, fit_languages(docs)))[0]["lang_pred"] == "und"
 
 
+def test_every_label_is_learned_however_many_and_rare(spark):
+    # Each of these 343 made-up languages has one word, which is also its name.
+    names = ["".join(letters) for letters in product("bdfgklm", "aeiouyä", "nprstvz")]
+    rows = [(n, f"{name} " * 20, name) for n, name in enumerate(names + names[:300])]
+    docs = frame(spark, DOCUMENTS, rows).coalesce(1)
+    model = fit_languages(docs)
+    assert sorted(model.languages) == sorted(names)
+    found = by_id(identify_languages(docs, model))
+    assert [row["lang_pred"] for row in found] == [name for _, _, name in rows]
+
+
 def test_held_out_accuracy(spark, sample_dir):
     found = to_pandas(jobs.document_languages(spark, sample_dir)).merge(
         load(sample_dir, "documents")
