@@ -31,6 +31,7 @@ _SLICES_PER_HOT_SIZE = 8
 _MOST_LISTED_IDS = 5_000
 _MOST_REMEMBERED_PROBES = 256
 _LEAST_SPREAD_BYTES = 4 << 20
+_FILES_PER_TASK = 2_000
 # What Spark reports for a table without statistics.
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -48,11 +49,27 @@ def _split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def count_files(scan: DataFrame) -> int:
+    """How many files a scan has listed."""
+    return len(scan._jdf.inputFiles())
+
+
 def most_splits(scan: DataFrame) -> int:
     """An upper bound on the pieces that a scan cuts its files into."""
     spark = scan.sparkSession
     full_splits = input_bytes(scan) // _split_bytes(spark)
-    return len(scan._jdf.inputFiles()) + max(full_splits, spark.sparkContext.defaultParallelism)
+    return count_files(scan) + max(full_splits, spark.sparkContext.defaultParallelism)
+
+
+def pack_small_files(scan: DataFrame) -> DataFrame:
+    """Merge a scan's tasks, without a shuffle, so that each has a split's bytes or many files.
+
+    Spark charges every file 4 MB, which gives a task to every few dozen files however tiny.
+    """
+    spark = scan.sparkSession
+    for_bytes = input_bytes(scan) // _split_bytes(spark)
+    for_files = count_files(scan) // _FILES_PER_TASK
+    return scan.coalesce(for_bytes + for_files + 2 * spark.sparkContext.defaultParallelism)
 
 
 def spread_evenly(rows: DataFrame) -> DataFrame:

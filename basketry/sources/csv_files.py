@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from basketry import files
 from basketry.functions.years import named
-from basketry.scale.skew import most_splits, shuffle_partitions
+from basketry.scale.skew import count_files, most_splits, pack_small_files, shuffle_partitions
 
 # Standard CSV: a header, doubled quotes, and white space kept as it is.
 CSV_OPTIONS = {
@@ -19,6 +19,12 @@ CSV_OPTIONS = {
 }
 # The offsets of this many input splits are some tens of megabytes.
 _MOST_BROADCAST_SPLITS = 1_000_000
+# Up to this many files, what it costs to open one does not matter.
+_FEW_FILES = 100
+# Files that fit into one row, and whose names say that they are not compressed.
+_SMALL_AND_PLAIN = (
+    f"(_metadata.file_size <= {1 << 20} AND _metadata.file_name RLIKE '(?i)[.](csv|txt)$')"
+)
 
 
 def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) -> None:
@@ -53,13 +59,15 @@ def _numbered(scan: DataFrame, name: str, restart_per_file: bool) -> DataFrame:
     and from that the shift that puts them into place. Only a scan with too many splits to
     broadcast their shifts is shuffled.
     """
-    rows = scan.selectExpr(
+    counted = scan.selectExpr(
         "*",
         "_metadata.file_path",
         "_metadata.file_block_start AS _start",
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS _split",
         "monotonically_increasing_id() AS _count",
     )
+    # Tasks are merged after counting, so that the counts do not depend on how they are merged.
+    rows = pack_small_files(counted)
     scope = "file_path" if restart_per_file else F.regexp_replace("file_path", "/[^/]*$", "")
     so_far = Window.partitionBy(scope).orderBy("file_path", "_start")
     shifts = (
@@ -77,16 +85,42 @@ def _numbered(scan: DataFrame, name: str, restart_per_file: bool) -> DataFrame:
     return shifted.select(*scan.columns, "file_path", number.alias(name))
 
 
-def read_lines(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:
-    """``file_path, line_no, line_text`` of a text file, or of all such files below a folder."""
-    scan = spark.read.text(
-        location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
+def _lines_of_splits(scan: DataFrame) -> DataFrame:
     return _numbered(scan, "line_no", restart_per_file=True).selectExpr(
         "file_path", "line_no", "value AS line_text"
     )
 
 
+def _lines_of_whole_files(scan: DataFrame) -> DataFrame:
+    """Cut files as the text reader does: no byte-order mark, no line after a final line feed."""
+    text = F.regexp_replace(F.col("content").cast("string"), r"\A\ufeff", "")
+    cut = scan.select("_metadata.file_path", F.split(text, "\n").alias("pieces"))
+    lines = F.expr("slice(pieces, 1, array_size(pieces) - int(element_at(pieces, -1) = ''))")
+    return (
+        pack_small_files(cut)
+        .select("file_path", F.posexplode(lines))
+        .selectExpr("file_path", "pos + 1L AS line_no", "col AS line_text")
+    )
+
+
+def read_lines(spark: SparkSession, location: str, name_pattern: str = "*") -> DataFrame:
+    """``file_path, line_no, line_text`` of a text file, or of all such files below a folder.
+
+    Spark's text reader is slow to open a file, and numbering its lines takes two passes. Among
+    many files, the small plain ones are therefore read whole, once and without a shuffle.
+    """
+    names = {} if name_pattern == "*" else {"pathGlobFilter": name_pattern}
+    options = {"recursiveFileLookup": True, **names}
+    by_line = spark.read.options(**options, lineSep="\n")
+    whole = spark.read.load(location, "binaryFile", **options)
+    if count_files(whole) <= _FEW_FILES:
+        return _lines_of_splits(by_line.text(location))
+    lines, other = _lines_of_whole_files(whole.where(_SMALL_AND_PLAIN)), f"NOT {_SMALL_AND_PLAIN}"
+    if whole.where(other).isEmpty():
+        return lines
+    return lines.unionByName(_lines_of_splits(by_line.text(location).where(other)))
+
+
 def read_export(
     spark: SparkSession, location: str, schema: StructType, numbered: bool = False
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Real CSV files on the way in and out."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,33 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     assert_rows(lines.drop("file_path"), list(enumerate(texts, start=1)) * 2)
 
 
+def test_a_file_reads_the_same_among_few_files_and_among_many(spark, tmp_path):
+    # The odd contents are made up for the test.
+    contents = {
+        "marked 100%.csv": "\ufeffa\r\n\ufeffb\rc größe\n\n".encode(),
+        "unended.TXT": b"\na\nb",
+        "blank.csv": b"\n",
+        "only_mark.csv": "\ufeff".encode(),
+        "empty.csv": b"",
+        "_hidden.csv": b"a\n",
+        "packed.csv.gz": gzip.compress(b"a\nb\n"),
+        "large.csv": b"".join(b"%999d\n" % number for number in range(1100)),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "300k"})
+    among_few = read_lines(session, str(tmp_path))
+    expected = sorted(among_few.collect())
+    assert len(expected) == 3 + 3 + 1 + 2 + 1100
+
+    for number in range(150):
+        (tmp_path / f"{number}.csv").write_text("filler\n")
+    among_many = read_lines(session, str(tmp_path))
+    rows = among_many.collect()
+    assert among_many.dtypes == among_few.dtypes and len(rows) == len(expected) + 150
+    assert sorted(row for row in rows if row.line_text != "filler") == expected
+
+
 def test_cells_bind_by_position_whatever_the_header_says(spark, tmp_path):
     (tmp_path / "basket.csv").write_bytes(b'\xef\xbb\xbfx,y\r\n"rent, flat",,100,0.5\r\n\r\n')
     (tmp_path / "official.csv").write_text("a,b,c\n2020,1.0,\n")

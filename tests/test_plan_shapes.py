@@ -15,6 +15,7 @@ from basketry.scale.skew import spread_evenly
 from basketry.sources.csv_files import read_lines
 from basketry.sources.deliveries import basket_layout, check_lines
 from basketry.sources.tables import read_table, read_tables
+from tests.support import session_with
 
 # These do their heavy passes while they are being built, so their final plan says little.
 ITERATIVE = {
@@ -104,6 +105,16 @@ def test_numbering_lines_shuffles_no_text(splitting_spark, tmp_path):
     assert not re.search("Exchange|Sort", lines) and "value" not in shifts
 
 
+def test_many_small_files_are_read_once_and_share_their_tasks(spark, tmp_path):
+    for number in range(600):
+        (tmp_path / f"{number}.csv").write_text("one\ntwo\n")
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4m"})
+    lines = read_lines(session, str(tmp_path))
+    assert plan(lines).count("FileScan") == 1 and "Exchange" not in plan(lines)
+    assert lines.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert lines.count() == 1200
+
+
 def test_cleaning_prices_is_one_scan(spark, awkward_dir):
     text = plan(with_clean_prices(read_table(spark, awkward_dir, "delivery_lines")))
     assert text.count("FileScan") == 1 and "Exchange" not in text
