clean_prices: split exported lines once, after the sort

Symptom: clean_prices split every cleaned line into cells twice for its export, and shuffled 14 strings per line.
Evidence: On 261,517 lines, the scan that finds the range bounds and the scan that feeds the shuffle both did the split, at 2 task seconds each; that shuffle wrote 30 MB.
Fix: Shuffle and sort whole lines, and split them in the tasks that write the files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1312 -> 1036 s, shuffle 0.48 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.66 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7212 -> 5142 s, shuffle 2.90 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 74 -> 59 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1300 -> 992 s, shuffle 0.48 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,5 +1,7 @@
 """Jobs that check, clean and load delivered CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.cleaning import clean_price_lines
@@ -59,8 +61,8 @@ def clean_prices(spark: SparkSession, data_dir: str, output_dir: str | None = No
     store.replace("set_aside_lines", outcome.where("n_unreadable IS NULL").select(*lines.columns))
     cleaned = outcome.where("n_unreadable IS NOT NULL")
     layout = deliveries.basket_layout().as_text()
-    cells = deliveries.typed_rows(cleaned, layout, keep=["delivery_id", "line_no"])
+    to_cells = partial(deliveries.typed_rows, layout=layout, keep=["delivery_id", "line_no"])
     export_csv_per_group(
-        cells, store.path("exports/cleaned"), "delivery_id", "line_no", layout.names
+        cleaned, store.path("exports/cleaned"), "delivery_id", "line_no", layout.names, to_cells
     )
     return cleaned.drop("file_kind", "line_text")

@@ -1,6 +1,6 @@
 """CSV exports, and reading text and CSV files with the position of every row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,15 +39,22 @@ def export_csv(rows: DataFrame, location: str, order_by: Sequence[str] = ()) ->
 
 
 def export_csv_per_group(
-    rows: DataFrame, location: str, group: str, order: str, cells: Sequence[str]
+    rows: DataFrame,
+    location: str,
+    group: str,
+    order: str,
+    cells: Sequence[str],
+    to_cells: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Like :func:`export_csv`, with the ``cells`` of each group in a subfolder ``GROUP=VALUE``.
 
     A large group is cut into several files, each with a header, that ascend by ``order``.
+    Finding the cuts reads ``rows`` twice. Cells that are costly to derive are best left to
+    ``to_cells``, a row-by-row projection that keeps ``group`` and runs once, after the sort.
     """
     files.check_replaceable(rows.sparkSession, location)
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, order)
-    in_order = ranged.sortWithinPartitions(group, order)
+    in_order = to_cells(ranged.sortWithinPartitions(group, order))
     writer = in_order.select(group, *cells).write.partitionBy(group)
     writer.options(**CSV_OPTIONS, partitionOverwriteMode="static").csv(location, mode="overwrite")
 

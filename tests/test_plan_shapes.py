@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketry.operators import panel_index, quotes
@@ -10,7 +11,7 @@ from basketry.operators.cleaning import with_clean_prices
 from basketry.operators.reshape import to_long
 from basketry.operators.revisions import revised_cells
 from basketry.operators.wide_index import fixed_series, summarise_baskets
-from basketry.plans import all_jobs, breakdowns, reports, steps, stores_output
+from basketry.plans import all_jobs, breakdowns, loading, reports, steps, stores_output
 from basketry.scale.skew import spread_evenly
 from basketry.sources.csv_files import read_lines
 from basketry.sources.deliveries import basket_layout, check_lines
@@ -120,6 +121,15 @@ def test_cleaning_prices_is_one_scan(spark, awkward_dir):
     assert text.count("FileScan") == 1 and "Exchange" not in text
 
 
+def test_cleaned_lines_are_shuffled_whole_and_split_afterwards(spark, awkward_dir, monkeypatch):
+    exported = []
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, *_, **__: exported.append(self._df))
+    loading.clean_prices(spark, awkward_dir)
+    after, before = plan(*exported).split("Exchange rangepartitioning")
+    assert "split(" in after and "split(" not in before
+    assert "price_" not in before
+
+
 def test_a_lopsided_scan_is_spread_before_parsing(spark):
     lopsided = spark.range(0, 700_000, 1, 1).union(spark.range(0, 300_000, 1, 7))
     sizes = [

@@ -7,7 +7,7 @@ import pytest
 
 from basketry.defaults import YEARS
 from basketry.plans import indices, loading, official, panels, quality, quotes, validation
-from basketry.sources.deliveries import read_basket_csv
+from basketry.sources.deliveries import basket_layout, read_basket_csv
 from tests.support import assert_rows, load, to_pandas, write_tables
 
 
@@ -18,6 +18,16 @@ def exported(folder):
     return pd.concat([pd.read_csv(path, **options) for path in paths], ignore_index=True)
 
 
+def exported_lines(export):
+    """The lines below the headers, in order, for each subfolder of an export of baskets."""
+    found = {}
+    for path in sorted(Path(export).glob("*/*.csv")):
+        header, *lines = path.read_bytes().decode().removesuffix("\n").split("\n")
+        assert header == ",".join(basket_layout().names)
+        found.setdefault(path.parent.name, []).extend(lines)
+    return found
+
+
 def assert_same_frame(actual, expected):
     ordered = (f.sort_values(list(f.columns), ignore_index=True) for f in (actual, expected))
     pd.testing.assert_frame_equal(*ordered, check_exact=True)
@@ -72,6 +82,29 @@ def test_the_loader_reads_the_cleaned_export(spark, tmp_path):
     assert pd.read_parquet(tmp_path / "out/set_aside_lines").line_text.tolist() == ["too,short"]
 
 
+def test_odd_lines_keep_their_place_in_the_cleaned_export(spark, tmp_path):
+    # The odd and broken lines are made up for the test.
+    rest = ",1" * 11
+    lines = [
+        (1, "basket", 9, f'"a ""b"", c", food ,"$1,200"{rest}\r'),
+        (1, "basket", 3, f'"",,n/a{rest}'),
+        (1, "basket", 3, f'"",,n/a{rest}'),
+        (1, "basket", 2, "," * 13),
+        (1, "basket", 4, None),
+        (1, "basket", 5, ""),
+        (1, "basket", None, f"unnumbered,,1{rest}"),
+        (2, "basket", 2, f'"open,,1{rest}'),
+        (3, None, 2, f"kindless,,1{rest}"),
+        (None, "basket", 2, f"größe,,€2{rest}"),
+    ]
+    loading.clean_prices(spark, write_tables(tmp_path, delivery_lines=lines), f"{tmp_path}/out")
+    assert exported_lines(tmp_path / "out/exports/cleaned") == {
+        "delivery_id=1": ["," * 13, f",,{rest}", f",,{rest}", f'"a ""b"", c", food ,1200{rest}'],
+        "delivery_id=__HIVE_DEFAULT_PARTITION__": [f"größe,,2{rest}"],
+    }
+    assert pd.read_parquet(tmp_path / "out/set_aside_lines").delivery_id.tolist() == [2]
+
+
 def test_the_loader_reads_each_baskets_wide_export(spark, sample_dir, tmp_path):
     wide = to_pandas(panels.panel_to_wide(spark, sample_dir, str(tmp_path))).fillna(
         {"category": ""}
