panel_to_wide: export each basket without a checksum side file

Symptom: panel_to_wide spent most of its CPU creating small CSV files, not reshaping rows.
Evidence: On 878,758 panel rows the writing stage took 82 task seconds, 20 of them JVM CPU, for 11 MB. Without its native library, Hadoop's local file system starts a chmod process for each basket's folder, CSV file and hidden .crc file.
Fix: On a mounted file system, exports per group (also that of clean_prices) use Hadoop's raw local file system. The CSV files are the same; they have no .crc file, so Hadoop no longer verifies them on reading. Other stores and writes are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1170 -> 898 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6014 -> 4408 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 55 -> 49 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1134 -> 857 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -17,6 +17,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Hadoop's local file system without checksum files. Left uncached, it serves one write only.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 # The offsets of this many input splits are some tens of megabytes.
 _MOST_BROADCAST_SPLITS = 1_000_000
 # Up to this many files, what it costs to open one does not matter.
@@ -51,11 +56,16 @@ def export_csv_per_group(
     A large group is cut into several files, each with a header, that ascend by ``order``.
     Finding the cuts reads ``rows`` twice. Cells that are costly to derive are best left to
     ``to_cells``, a row-by-row projection that keeps ``group`` and runs once, after the sort.
+
+    With small groups, creating files costs far more than filling them. On a mounted file system
+    the hidden ``.crc`` file that Hadoop would put beside each one is therefore left out.
     """
     files.check_replaceable(rows.sparkSession, location)
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, order)
     in_order = to_cells(ranged.sortWithinPartitions(group, order))
     writer = in_order.select(group, *cells).write.partitionBy(group)
+    if files.qualified(rows.sparkSession, location).startswith("file:"):
+        writer = writer.options(**_NO_CHECKSUM_FILES)
     writer.options(**CSV_OPTIONS, partitionOverwriteMode="static").csv(location, mode="overwrite")
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from basketry.cli import main
 from basketry.operators.report_views import summarise_report_files
-from basketry.sources.csv_files import export_csv, read_export, read_lines
+from basketry.sources.csv_files import export_csv, export_csv_per_group, read_export, read_lines
 from basketry.sources.deliveries import read_basket_csv, read_official_csv
 from tests.support import assert_rows, frame, session_with
 
@@ -51,6 +51,20 @@ def test_an_export_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_an_export_per_group_makes_one_file_for_a_small_group(spark, tmp_path):
+    rows, export = spark.range(20).selectExpr("id AS key", "-id AS value"), tmp_path / "export"
+    rows.selectExpr("key + 10 AS key", "value").write.partitionBy("key").csv(str(export))
+    export_csv_per_group(rows, str(export), "key", "value", ["value"])
+
+    folders = {f"key={key}" for key in range(20)}
+    assert {path.name for path in export.iterdir()} == {"_SUCCESS", *folders}
+    for key in range(20):
+        assert [path.suffix for path in (export / f"key={key}").iterdir()] == [".csv"]
+        assert exported_files(export / f"key={key}") == [[["value"], [str(-key)]]]
+    rows.write.parquet(f"{tmp_path}/table")
+    assert any((tmp_path / "table").glob(".part-*.crc")), "other writes keep their checksums"
+
+
 def test_exported_text_survives_and_columns_bind_by_name(spark, tmp_path):
     texts = [" padded ", 'a "15", b', "back\\slash", "#first", "größe 特価", None]
     rows = frame(spark, "text string, number bigint", [(t, n) for n, t in enumerate(texts)])

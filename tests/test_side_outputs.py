@@ -117,6 +117,25 @@ def test_the_loader_reads_each_baskets_wide_export(spark, sample_dir, tmp_path):
         assert_same_frame(loaded.fillna({"category": ""}), rows.drop(columns="basket_id"))
 
 
+def test_odd_panel_rows_keep_their_place_in_the_wide_export(any_spark, tmp_path):
+    panel = [
+        (1, 'b, "c"', "old", 2020, 1.5, None),
+        (1, 'b, "c"', " new ", 2021, None, None),
+        (1, 'b, "c"', None, 2025, None, 2.0),
+        (1, "", None, 2020, None, None),
+        (1, None, "no item", 2020, 1.0, 1.0),
+        (1, "too early", None, 2019, 1.0, 1.0),
+        *[(2, "twice", None, 2020, 1.0, 1.0)] * 2,
+        (None, "größe", "", 2020, -1.0, None),
+    ]
+    panels.panel_to_wide(any_spark, write_tables(tmp_path, basket_panel=panel), f"{tmp_path}/out")
+    assert exported_lines(tmp_path / "out/exports/wide") == {
+        "basket_id=1": ['""' + "," * 13, '"b, ""c""", new ,1.5' + "," * 11 + "2.0"],
+        "basket_id=__HIVE_DEFAULT_PARTITION__": ['größe,"",-1.0' + "," * 11],
+    }
+    assert pd.read_parquet(tmp_path / "out/wide_refused").basket_id.tolist() == [2]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_every_refusal_has_a_cause(spark, data_root, tmp_path, scale):
     validation.compare_to_official(spark, f"{data_root}/{scale}", str(tmp_path))
