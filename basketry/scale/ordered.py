stream_price_jumps: send new quotes straight to the window

Symptom: stream_price_jumps joined each batch to a summary of itself, and read the first batch four times although there was no history to narrow down.
Evidence: 2,020,000 quotes took 17,982,890 rows read, 3 sort-merge joins and 16 sorts; the largest task held 97 MB.
Fix: Only earlier batches go through the basket filter, the join and its aggregate. New quotes meet them at the window, which lags column by column so that its shuffle carries no second copy of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1383 -> 1160 s, shuffle 5.17 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.99 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 622 -> 302 MB; at 6 GB of input CPU 5754 -> 5047 s, shuffle 34.17 -> 18.80 GB, spill 0.00 -> 0.00 GB, read 25.52 -> 17.83 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1497 -> 1177 s, shuffle 5.54 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.96 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 491 -> 302 MB.

@@ -31,16 +31,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_COLUMN`` from the row directly before. ``order`` must have no ties."""
     values = F.struct(*columns)
-
-    def lagged(*partition: str) -> Column:
-        return F.lag(values).over(Window.partitionBy(*partition).orderBy(*order))
-
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    # Lagging ``values`` as a whole would send a second copy of the columns through the shuffle.
+    lagged = F.struct(*(F.lag(column).over(in_group).alias(column) for column in columns))
     hot = hot_groups(rows if sized_by is None else sized_by, keys)
     if hot is None:
-        linked = rows.withColumn("_previous", lagged(*keys))
+        linked = rows.withColumn("_previous", lagged)
     else:
         ordinary, large = split_hot(rows, hot, keys)
         pieces = _cut_into_pieces(large, keys, order)
+        in_piece = Window.partitionBy(*keys, _PIECE).orderBy(*order)
         across = Window.partitionBy(*keys).orderBy(_PIECE)
         carried = (
             pieces.groupBy(*keys, _PIECE)
@@ -49,9 +49,9 @@ def with_previous(
         )
         linked = (
             null_safe_join(pieces, carried, [*keys, _PIECE])
-            .withColumn("_previous", F.coalesce(lagged(*keys, _PIECE), "_previous"))
+            .withColumn("_previous", F.coalesce(F.lag(values).over(in_piece), "_previous"))
             .drop(_PIECE)
-            .unionByName(ordinary.withColumn("_previous", lagged(*keys)))
+            .unionByName(ordinary.withColumn("_previous", lagged))
         )
     unpacked = (f"_previous.{column} AS previous_{column}" for column in columns)
     return linked.selectExpr(*rows.columns, *unpacked)

@@ -188,13 +188,14 @@ class PriceJumps(StatefulStreamJob):
     def last_batch_read(self) -> int:
         return self.history.last_version()
 
-    def _surroundings(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
-        """Of each series with new quotes: all from the first new one on, and the one before."""
-        starts = arrived.groupBy(*self.SERIES).agg(F.min("observed_at").alias("since"))
-        # The earlier quotes of a series form one group, which shrinks to its last on the map side.
+    def _surroundings(
+        self, starts: DataFrame, earlier: DataFrame, sized_by: DataFrame
+    ) -> DataFrame:
+        """Of each series' earlier batches: all quotes from its start on, and the one before."""
+        # The quotes before the start form one group, which shrinks to its last on the map side.
         slot = F.expr("if(observed_at < since, NULL, quote_id)")
         return (
-            salted_join(history, starts, self.SERIES)
+            salted_join(earlier, starts, self.SERIES, sized_by=sized_by)
             .groupBy(*self.SERIES, slot)
             .agg(*named(quote="max(struct(observed_at, quote_id, price, batch_id))"))
             .select(*self.SERIES, "quote.*")
@@ -202,13 +203,17 @@ class PriceJumps(StatefulStreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch_id, batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-        history = self.history.read(touched=Touched(arrived, "basket_id"))
+        starts = arrived.groupBy(*self.SERIES).agg(F.min("observed_at").alias("since"))
+        touched = Touched(arrived, "basket_id") if batch_id else None
+        earlier = self.history.read(as_of=batch_id - 1, touched=touched)
+        sized_by = arrived.unionByName(earlier)
+        surroundings = self._surroundings(starts, earlier, sized_by)
         neighbours = with_previous(
-            self._surroundings(arrived, history),
+            arrived.where("basket_id IS NOT NULL").unionByName(surroundings),
             self.SERIES,
             order=["observed_at", "quote_id"],
             columns=["quote_id", "price", "batch_id"],
-            sized_by=history,
+            sized_by=sized_by,
         )
         rises = f"price >= {JUMP_FACTOR} * previous_price"
         falls = f"{JUMP_FACTOR} * price <= previous_price"

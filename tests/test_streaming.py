@@ -113,6 +113,35 @@ def test_a_late_quote_withdraws_and_changes_alerts(spark, tmp_path):
     assert any((tmp_path / "store/checkpoint/state").rglob("*.changelog")), "state is in RocksDB"
 
 
+def milk_quotes(days):
+    """One quote a day in one series, each at twice the price of the day before."""
+    return [(day, 1, "milk", 1, datetime.datetime(2024, 1, day), None, 2.0**day) for day in days]
+
+
+def test_new_quotes_are_judged_without_being_joined_to_themselves(spark, tmp_path):
+    job, plans = PriceJumps(TableStore(spark, str(tmp_path))), []
+    job.alerts.upsert = lambda _, rows, remove_if: plans.append(rows._jdf.queryExecution())
+    job.apply_batch(frame(spark, "price_quotes", milk_quotes([1, 2])), 0)
+    plan = plans[0].executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "struct(" not in plan.split("Exchange")[1]
+
+
+def test_unusable_and_repeated_quotes_change_no_alert(any_spark, tmp_path):
+    moment = datetime.datetime(2024, 1, 2)
+    unusable = [
+        (11, 1, None, 1, moment, None, 5.0),
+        (12, 1, "milk", None, moment, None, 5.0),
+        (13, 1, "milk", 1, moment, None, None),
+        (14, 1, "milk", 1, moment, None, 0.0),
+    ]
+    known_id = [(1, 1, "milk", 1, moment, None, 5.0)]
+    job = PriceJumps(TableStore(any_spark, f"{tmp_path}/store"))
+    for rows in (unusable, milk_quotes([1, 3, 3]), known_id + unusable):
+        feed(job, tmp_path, "price_quotes", rows)
+    assert_rows(job.alerts.read().select("quote_id", "previous_quote_id"), [(3, 1)])
+
+
 def test_a_delivery_waits_is_published_and_is_withdrawn(spark, tmp_path):
     job = DeliveryRefresh(TableStore(spark, f"{tmp_path}/store"), years=(2020, 2021))
     arrivals = [
