stream_price_jumps: plan each batch from one summary of its series

Symptom: For every batch, stream_price_jumps scanned the new quotes once for their baskets and once for their series, and the whole history once more to look for hot series.
Evidence: 2,020,000 quotes took 16,639,806 rows read; the search for hot series read 3,991,019 of them and found none.
Fix: One scan stores a row per series of the batch. It gives the baskets, is hash-joined while each of its partitions is small enough to broadcast, and adds to a noted bound on series length, so the search runs only once a series can be hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1383 -> 1160 s, shuffle 5.17 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.99 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 622 -> 302 MB; at 6 GB of input CPU 5754 -> 5047 s, shuffle 34.17 -> 18.80 GB, spill 0.00 -> 0.00 GB, read 25.52 -> 17.83 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1497 -> 1177 s, shuffle 5.54 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.96 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 491 -> 302 MB.

@@ -95,6 +95,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hashed_if_small(lookup: DataFrame) -> DataFrame:
+    """Ask for a hash join on a stored table with one row per key, so the other side needs no sort.
+
+    A hash table cannot spill, so each partition of ``lookup`` must be small enough to broadcast.
+    """
+    spark = lookup.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    fits_in_parts = limit < input_bytes(lookup) <= limit * shuffle_partitions(spark)
+    return lookup.hint("shuffle_hash") if fits_in_parts else lookup
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups too large for one task, ready to broadcast, or None if there are none.
 

@@ -1,16 +1,17 @@
 """Jobs on the stream of price quotes. Quotes may come twice, late and in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from basketry import files
 from basketry.defaults import BASE_YEAR, BASKET
 from basketry.functions.years import all_positive, named
 from basketry.incremental.change_log import AppendLog, Touched, UpsertLog
 from basketry.operators.quotes import BASKET_ITEM, IS_USABLE_QUOTE, observed_month, with_month_start
 from basketry.operators.screening import first_reason
 from basketry.scale.ordered import with_previous
-from basketry.scale.scratch import cached
-from basketry.scale.skew import salted_join
+from basketry.scale.scratch import cached, materialize
+from basketry.scale.skew import DEFAULT_HOT_ROWS, HOT_ROWS_SETTING, hashed_if_small, salted_join
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS
 from basketry.streaming.job import StatefulStreamJob, StreamJob
@@ -188,6 +189,28 @@ class PriceJumps(StatefulStreamJob):
     def last_batch_read(self) -> int:
         return self.history.last_version()
 
+    def _starts(self, arrived: DataFrame) -> tuple[DataFrame, int]:
+        """Each series' first new time as ``since``, stored, and the most new quotes of any."""
+        sizes = Observation()
+        starts = materialize(
+            arrived.groupBy(*self.SERIES)
+            .agg(*named(since="min(observed_at)", n_quotes="count(*)"))
+            .observe(sizes, F.max("n_quotes").alias("most"))
+            .drop("n_quotes")
+        )
+        return starts, sizes.get["most"] or 0
+
+    def _raise_length_bound(self, batch_id: int, most_new: int) -> float:
+        """Add a batch to the noted length that no series exceeds, and return that length.
+
+        It only chooses a plan and may be too high: a repeated batch adds twice, and if the note of
+        the earlier batches is missing, there is no bound.
+        """
+        spark, note = self.store.spark, self.store.path("series_length_bound.txt")
+        before = float(files.read_note(spark, note) or "inf") if batch_id else 0
+        files.write_note(spark, note, str(before + most_new))
+        return before + most_new
+
     def _surroundings(
         self, starts: DataFrame, earlier: DataFrame, sized_by: DataFrame
     ) -> DataFrame:
@@ -195,7 +218,7 @@ class PriceJumps(StatefulStreamJob):
         # The quotes before the start form one group, which shrinks to its last on the map side.
         slot = F.expr("if(observed_at < since, NULL, quote_id)")
         return (
-            salted_join(earlier, starts, self.SERIES, sized_by=sized_by)
+            salted_join(earlier, hashed_if_small(starts), self.SERIES, sized_by=sized_by)
             .groupBy(*self.SERIES, slot)
             .agg(*named(quote="max(struct(observed_at, quote_id, price, batch_id))"))
             .select(*self.SERIES, "quote.*")
@@ -203,10 +226,13 @@ class PriceJumps(StatefulStreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.history.append(batch_id, batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-        starts = arrived.groupBy(*self.SERIES).agg(F.min("observed_at").alias("since"))
-        touched = Touched(arrived, "basket_id") if batch_id else None
+        starts, most_new = self._starts(arrived)
+        touched = Touched(starts, "basket_id") if batch_id else None
         earlier = self.history.read(as_of=batch_id - 1, touched=touched)
-        sized_by = arrived.unionByName(earlier)
+        # Looking for hot series scans the history once more, so it waits until there can be one.
+        hot_rows = int(self.store.spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        may_be_hot = self._raise_length_bound(batch_id, most_new) >= hot_rows
+        sized_by = arrived.unionByName(earlier) if may_be_hot else arrived.limit(0)
         surroundings = self._surroundings(starts, earlier, sized_by)
         neighbours = with_previous(
             arrived.where("basket_id IS NOT NULL").unionByName(surroundings),

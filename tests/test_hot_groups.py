@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.scale import skew
 from basketry.scale.ordered import running_totals, with_previous
 from basketry.scale.quantiles import exact_quantiles
+from basketry.scale.scratch import materialize
 from tests.support import AS_IF_HUGE, assert_rows, frame, session_with, to_pandas
 
 N_ROWS = 3000
@@ -81,6 +82,18 @@ def test_group_filter_with_few_and_with_many_ids(spark, n_ids):
     assert keep(spark.range(10_000)).count() == n_ids
 
 
+@pytest.mark.parametrize(
+    "share, join", [(1, "BroadcastHashJoin"), (0.5, "ShuffledHashJoin"), (0.01, "SortMergeJoin")]
+)
+def test_a_lookup_is_hashed_only_while_its_partitions_are_small(spark, share, join):
+    session = spark.newSession()
+    lookup = materialize(session.range(1000))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", int(share * skew.input_bytes(lookup)))
+    joined = skew.salted_join(session.range(100_000), skew.hashed_if_small(lookup), ["id"])
+    assert join in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
+
+
 def test_previous_row(any_spark):
     linked = with_previous(skewed(any_spark), ["key"], ["value", "id"], ["id"])
     rows = to_pandas(linked).sort_values(["value", "id"])

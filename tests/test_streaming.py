@@ -14,12 +14,13 @@ from basketry.incremental.change_log import MOST_FOLDERS, AppendLog
 from basketry.incremental.revised_panel import RevisedPanel
 from basketry.plans import streams, streams_sql
 from basketry.plans.refresh_sql import FULL_REFRESH
+from basketry.scale import skew
 from basketry.sources.store import TableStore
 from basketry.sources.tables import SCHEMAS, read_table
 from basketry.streaming.deliveries import DeliveryRefresh
 from basketry.streaming.quotes import LiveIndex, MonthlyPrices, PriceJumps, QuoteIngest
 from basketry.streaming.revisions import RevisedIndex
-from tests.support import arrow_table, assert_rows, assert_same_table, frame, run_sql
+from tests.support import arrow_table, assert_rows, assert_same_table, frame, run_sql, session_with
 
 # Per job: its feed, the table it starts from, and each result with the SQL that states it.
 JOBS = {
@@ -118,6 +119,41 @@ def milk_quotes(days):
     return [(day, 1, "milk", 1, datetime.datetime(2024, 1, day), None, 2.0**day) for day in days]
 
 
+@pytest.fixture
+def probes(monkeypatch):
+    """The hot groups found by each search for them that had files to read."""
+    found, probe = [], skew._probe
+
+    def recorded(key_rows, *limits):
+        hot = probe(key_rows, *limits)
+        if key_rows.inputFiles():
+            found.append([group["item"] for group in hot])
+        return hot
+
+    monkeypatch.setattr(skew, "_probe", recorded)
+    return found
+
+
+def test_the_history_is_probed_only_once_a_series_can_be_hot(spark, tmp_path, probes):
+    session = session_with(spark, {skew.HOT_ROWS_SETTING: "10"})
+    for first_day, expected in [(1, []), (5, []), (9, [["milk"]])]:
+        job = PriceJumps(TableStore(session, f"{tmp_path}/store"))
+        feed(job, tmp_path, "price_quotes", milk_quotes(range(first_day, first_day + 4)))
+        assert probes == expected
+    alerts = job.alerts.read().select("quote_id", "previous_quote_id")
+    assert_rows(alerts, [(day, day - 1) for day in range(2, 13)])
+
+
+def test_a_history_of_unknown_lengths_is_always_probed(spark, tmp_path, probes):
+    session = session_with(spark, {skew.HOT_ROWS_SETTING: "10"})
+    job = PriceJumps(TableStore(session, str(tmp_path)))
+    earlier = frame(session, "price_quotes", milk_quotes(range(1, 11)))
+    job.history.append(0, earlier.selectExpr("*", "0L AS batch_id"))
+    for batch_id in (1, 2):
+        job.apply_batch(frame(session, "price_quotes", milk_quotes([10 + batch_id])), batch_id)
+    assert probes == [["milk"]] * 2
+
+
 def test_new_quotes_are_judged_without_being_joined_to_themselves(spark, tmp_path):
     job, plans = PriceJumps(TableStore(spark, str(tmp_path))), []
     job.alerts.upsert = lambda _, rows, remove_if: plans.append(rows._jdf.queryExecution())
