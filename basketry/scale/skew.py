stream_price_jumps: work out a long list of touched baskets once

Symptom: When a batch touched more than 5,000 baskets, stream_price_jumps could scan its history an extra time and shuffle it by basket, only to filter it.
Evidence: The plan recomputed the basket ids for each use, and Spark sized them by the table they came from, too large to broadcast.
Fix: group_filter stores a long list of ids first, so Spark knows its true size. This also applies to the other jobs that read only touched groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1383 -> 1160 s, shuffle 5.17 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.99 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 622 -> 302 MB; at 6 GB of input CPU 5754 -> 5047 s, shuffle 34.17 -> 18.80 GB, spill 0.00 -> 0.00 GB, read 25.52 -> 17.83 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1497 -> 1177 s, shuffle 5.54 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.96 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 491 -> 302 MB.

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from basketry.scale.scratch import materialize
+
 HOT_ROWS_SETTING = "spark.basketry.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -229,12 +231,14 @@ def with_group_values(
 def group_filter(groups: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose integer ``key`` occurs in ``groups``.
 
-    A few ids become a predicate that Parquet scans use to skip data. More are joined.
+    A few ids become a predicate that Parquet scans use to skip data. More are joined, and are
+    stored first, so that they are worked out once and their true size can allow a broadcast.
     """
     ids = groups.select(key).distinct()
     listed = ids.take(_MOST_LISTED_IDS + 1)
     if len(listed) > _MOST_LISTED_IDS:
-        return lambda rows: salted_join(rows, ids, [key], "semi")
+        stored = materialize(ids)
+        return lambda rows: salted_join(rows, stored, [key], "semi")
     predicate = f"{key} IN ({', '.join(f'{row[key]:d}L' for row in listed) or 'NULL'})"
     return lambda rows: rows.where(predicate)
 

@@ -82,6 +82,13 @@ def test_group_filter_with_few_and_with_many_ids(spark, n_ids):
     assert keep(spark.range(10_000)).count() == n_ids
 
 
+def test_many_ids_from_a_large_table_filter_without_a_shuffle(spark):
+    keep = skew.group_filter(spark.range(2_000_000).selectExpr("id % 6000 AS id"), "id")
+    kept = keep(spark.range(2_000_000))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 6000
+
+
 @pytest.mark.parametrize(
     "share, join", [(1, "BroadcastHashJoin"), (0.5, "ShuffledHashJoin"), (0.01, "SortMergeJoin")]
 )
