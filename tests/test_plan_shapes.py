@@ -122,8 +122,15 @@ def test_cleaning_prices_is_one_scan(spark, awkward_dir):
 
 
 def test_cleaned_lines_are_shuffled_whole_and_split_afterwards(spark, awkward_dir, monkeypatch):
-    exported = []
-    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, *_, **__: exported.append(self._df))
+    exported, write = [], DataFrameWriter.csv
+
+    def recorded(writer, *arguments, **options):
+        # Jobs of other sessions run in the background.
+        if writer._df.sparkSession is spark:
+            exported.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", recorded)
     loading.clean_prices(spark, awkward_dir)
     after, before = plan(*exported).split("Exchange rangepartitioning")
     assert "split(" in after and "split(" not in before
