@@ -120,13 +120,19 @@ def milk_quotes(days):
 
 
 @pytest.fixture
-def probes(monkeypatch):
-    """The hot groups found by each search for them that had files to read."""
+def session(spark):
+    """A session in which ten quotes make a series hot."""
+    return session_with(spark, {skew.HOT_ROWS_SETTING: "10"})
+
+
+@pytest.fixture
+def probes(session, monkeypatch):
+    """The hot items found by each search in ``session`` that had files to read."""
     found, probe = [], skew._probe
 
     def recorded(key_rows, *limits):
         hot = probe(key_rows, *limits)
-        if key_rows.inputFiles():
+        if key_rows.sparkSession is session and key_rows.inputFiles():
             found.append([group["item"] for group in hot])
         return hot
 
@@ -134,8 +140,7 @@ def probes(monkeypatch):
     return found
 
 
-def test_the_history_is_probed_only_once_a_series_can_be_hot(spark, tmp_path, probes):
-    session = session_with(spark, {skew.HOT_ROWS_SETTING: "10"})
+def test_the_history_is_probed_only_once_a_series_can_be_hot(session, tmp_path, probes):
     for first_day, expected in [(1, []), (5, []), (9, [["milk"]])]:
         job = PriceJumps(TableStore(session, f"{tmp_path}/store"))
         feed(job, tmp_path, "price_quotes", milk_quotes(range(first_day, first_day + 4)))
@@ -144,8 +149,7 @@ def test_the_history_is_probed_only_once_a_series_can_be_hot(spark, tmp_path, pr
     assert_rows(alerts, [(day, day - 1) for day in range(2, 13)])
 
 
-def test_a_history_of_unknown_lengths_is_always_probed(spark, tmp_path, probes):
-    session = session_with(spark, {skew.HOT_ROWS_SETTING: "10"})
+def test_a_history_of_unknown_lengths_is_always_probed(session, tmp_path, probes):
     job = PriceJumps(TableStore(session, str(tmp_path)))
     earlier = frame(session, "price_quotes", milk_quotes(range(1, 11)))
     job.history.append(0, earlier.selectExpr("*", "0L AS batch_id"))
